@@ -1,0 +1,157 @@
+"""Joining two streams by key and time, on Spark's watermarked state.
+
+State is keyed by key, time cell and lane. An arriving record is therefore compared only with the
+partners in its own cell rather than with its key's whole history, a best seller's state is spread
+over many partitions, and a cell is forgotten as a whole once the watermark has passed it.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field, replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType, TimestampType
+
+from rillway.functions.clock import LAST_EPOCH_MS
+from rillway.operators.interval import CELL, JoinWindow, left_cells, right_cells
+from rillway.operators.skew import Lanes, key_hash, min_share_rows
+from rillway.session import shuffle_width
+from rillway.sources.stored import StoredTable
+from rillway.streaming.replay import Inbox
+from rillway.streaming.runner import Progress
+
+_CELL_END = "_cell_end"
+_MAX_HOT_KEYS = 1_000
+_LANES = StructType().add("key_hash", LongType()).add("lanes", LongType())
+
+
+@dataclass(frozen=True)
+class StreamJoin:
+    """The terms of a join of two streams on ``key`` and on ``time`` in epoch milliseconds.
+
+    ``lateness_ms`` is how far a record's time may trail the latest time on the slower stream.
+    Anything later may be dropped, and is then counted in the run's report. ``lanes`` spreads hot
+    keys of the right stream, and must stay the same for as long as the saved state is used.
+    """
+
+    key: str
+    time: str
+    window: JoinWindow
+    lateness_ms: int
+    lanes: Lanes = field(default_factory=Lanes)
+
+    def sized_for(
+        self, spark: SparkSession, history: DataFrame | None, progress: Progress
+    ) -> StreamJoin:
+        """This join with lanes for the hot keys in ``history``, a table of past right records.
+
+        Lanes are measured on a job's first start and saved with its progress, because records
+        already in state could not be found under other lanes.
+        """
+        saved = StoredTable(spark, progress.path("lanes"), _LANES)
+        if history is not None and not progress.has_started(spark):
+            saved.append(self._crowded_keys(history, progress), batch=0)
+        return replace(self, lanes=Lanes([self.key], dict(saved.read().collect())))
+
+    def pairs(self, left: DataFrame, right: DataFrame, left_name: str) -> DataFrame:
+        """The rows of ``interval_join``, each as soon as its second record arrives."""
+        candidates = self._watermarked(self._right(right)).join(
+            self._watermarked(self._left(left)), self._state_key
+        )
+        matches = candidates.where(self.window.holds(F.col("left")[self.time], F.col(self.time)))
+        return matches.select(*right.columns, F.col("left").alias(left_name))
+
+    def unmatched(self, left: DataFrame, right: DataFrame, end: EndOfInput) -> DataFrame:
+        """The right records without a partner, each once no partner can arrive any more.
+
+        A window is as long as a cell, so it covers either the start or the end of a cell that it
+        touches. All left records of a cell thus reduce to two numbers, and no pairs are formed.
+        """
+        cell_start = F.unix_millis(_CELL_END) - self.window.length_ms
+        opens = F.col("left")[self.time] - self.window.before_ms
+        closes = F.col("left")[self.time] + self.window.after_ms
+        coverage = (
+            self._watermarked(self._left(left), end)
+            .groupBy(*self._state_key)
+            .agg(
+                F.max(F.when(opens < cell_start, closes)).alias("_covered_until"),
+                F.min(F.when(opens >= cell_start, opens)).alias("_covered_from"),
+            )
+        )
+        covered = F.expr(f"{self.time} <= _covered_until OR {self.time} >= _covered_from")
+        return (
+            self._watermarked(self._right(right), end)
+            .join(coverage, self._state_key, "left")
+            .where(~F.coalesce(covered, F.lit(False)))
+            .select(*right.columns)
+        )
+
+    def _crowded_keys(self, history: DataFrame, progress: Progress) -> DataFrame:
+        """The hottest keys, with the lanes that their busiest cell needs. All others keep one."""
+        spark = history.sparkSession
+        lane_rows = min_share_rows(spark)
+        most_lanes = 4 * (progress.state_partitions or shuffle_width(spark))
+        needed = F.least(F.floor(F.max("count") / lane_rows), F.lit(most_lanes))
+        return (
+            right_cells(history, self.key, self.time, self.window)
+            .groupBy(self.key, CELL)
+            .count()
+            .where(F.col("count") >= 2 * lane_rows)
+            .groupBy(key_hash([self.key]).alias("key_hash"))
+            .agg(needed.alias("lanes"))
+            .orderBy(F.desc("lanes"), "key_hash")
+            .limit(_MAX_HOT_KEYS)
+        )
+
+    @property
+    def _state_key(self) -> list[str]:
+        return [self.key, _CELL_END, "_lane"]
+
+    def _left(self, left: DataFrame) -> DataFrame:
+        return self._keyed(left_cells(left, self.key, self.time, self.window), self.lanes.every())
+
+    def _right(self, right: DataFrame) -> DataFrame:
+        cells = right_cells(right, self.key, self.time, self.window)
+        return self._keyed(cells, self.lanes.pick(["seq"]))
+
+    def _keyed(self, cells: DataFrame, lane: Column) -> DataFrame:
+        cell_end = F.timestamp_millis((F.col(CELL) + 1) * self.window.length_ms)
+        return (
+            cells.where(F.col(CELL) >= 0)
+            .withColumn(_CELL_END, cell_end)
+            .withColumn("_lane", lane)
+            .drop(CELL)
+        )
+
+    def _watermarked(self, keyed: DataFrame, end: EndOfInput | None = None) -> DataFrame:
+        if end is not None:
+            # The marker gets a key so that filters inferred from the join do not remove it.
+            any_key = F.lit(0).cast(keyed.schema[self.key].dataType)
+            marker = end.stream().withColumns({self.key: any_key, "_lane": F.lit(0)})
+            keyed = keyed.unionByName(marker, allowMissingColumns=True)
+            # Saved state must keep one schema, so columns are nullable with or without a marker.
+            always = F.col(_CELL_END).isNotNull()
+            keyed = keyed.withColumns({name: F.when(always, F.col(name)) for name in keyed.columns})
+        # The watermark follows cell ends, which run up to two cells ahead of the times in them.
+        delay_ms = self.lateness_ms + 2 * self.window.length_ms
+        return keyed.withWatermark(_CELL_END, f"{delay_ms} milliseconds")
+
+
+class EndOfInput:
+    """The signal that a job's inputs are complete, which releases everything it is waiting on.
+
+    It moves the watermark past the end of time, so the job accepts no records afterwards.
+    """
+
+    def __init__(self, spark: SparkSession, progress: Progress):
+        self._spark = spark
+        schema = StructType().add(_CELL_END, TimestampType())
+        self._inbox = Inbox(spark, progress.path("end_of_input"), schema)
+
+    def announce(self) -> None:
+        never = F.timestamp_millis(F.lit(2 * LAST_EPOCH_MS))
+        self._inbox.deliver(self._spark.range(1, numPartitions=1).select(never.alias(_CELL_END)))
+
+    def stream(self) -> DataFrame:
+        return self._inbox.stream()
