@@ -152,7 +152,8 @@ def _write(column: pa.Array, kind: str) -> pa.Array:
         data = (rest.astype(np.uint8) | (rest > 127).view(np.uint8) << 7)[used]
         lengths = used.sum(axis=1)
     else:
-        data = numbers.astype(_NUMPY_TYPES[kind])
+        # Processors differ in the NaN they compute, so one bit pattern is written for all.
+        data = np.where(numbers == numbers, numbers, np.nan).astype(_NUMPY_TYPES[kind])
         lengths = np.full(len(data), data.itemsize)
     offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]

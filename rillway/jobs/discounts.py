@@ -169,7 +169,7 @@ def repair_late_discounts(
 
 
 def _counted_filter(records: DataFrame, name: str, keep: Column) -> DataFrame:
-    counters = F.count("*").alias("read"), F.count_if(~keep).alias("skipped")
+    counters = F.count("*").alias("read"), F.count(F.when(~keep, 1)).alias("skipped")
     return records.observe(name, *counters).where(keep)
 
 

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillway.operators.keyed import map_values, route
-from rillway.operators.lookup import FOUND, Lookup
+from rillway.operators.lookup import FOUND, Lookup, require_unique
 from rillway.plans import sales as plans
 from rillway.records import SALE, SALE_AND_STORE
-from rillway.session import cached, in_parallel, materialize
+from rillway.session import in_parallel, materialize
 from rillway.sources.stored import StoredTable
 from rillway.streaming.lookups import LiveLookup
 from rillway.streaming.runner import Progress, start_fan_out
@@ -35,7 +35,7 @@ def start_live_enrichment(
 
     Both outputs record the ``lookup_version`` that decided each sale.
     """
-    stores = LiveLookup(sales.sparkSession, store_table, plans.store_lookup, progress)
+    stores = LiveLookup(sales.sparkSession, store_table, _open_store_lookup, progress)
 
     def match(batch: DataFrame, number: int) -> DataFrame:
         version, lookup = stores.for_batch(number)
@@ -113,7 +113,7 @@ def start_city_changelog(
 
 def create_store_table(stores: DataFrame, store_table: str) -> None:
     """Publish version 0 of a stored lookup, unless there is one."""
-    _publish(stores.withColumn("last_seq", F.lit(None).cast("long")), store_table, version=0)
+    _publish(plans.store_entries(stores), store_table, version=0)
 
 
 def update_stores(updates: DataFrame, store_table: str) -> None:
@@ -123,7 +123,15 @@ def update_stores(updates: DataFrame, store_table: str) -> None:
     _publish(changed, store_table, version=current.last_batch() + 1)
 
 
-def _publish(stores: DataFrame, store_table: str, version: int) -> None:
-    with cached(stores):
-        unique = Lookup(stores, "storeid")
-        StoredTable(stores.sparkSession, store_table).replace(unique.entries, version)
+def read_stores(spark: SparkSession, store_table: str) -> DataFrame:
+    """The newest version of a stored lookup, with the ``last_seq`` that changed each store."""
+    return plans.open_stores(StoredTable(spark, store_table).read())
+
+
+def _publish(entries: DataFrame, store_table: str, version: int) -> None:
+    require_unique(entries, "storeid")
+    StoredTable(entries.sparkSession, store_table).replace(entries, version)
+
+
+def _open_store_lookup(entries: DataFrame) -> Lookup:
+    return plans.store_lookup(plans.open_stores(entries))

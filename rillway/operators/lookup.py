@@ -24,7 +24,9 @@ class RepeatedKey(ValueError):
     """A lookup has several entries for one key, which would multiply the records that match."""
 
 
-class _Footprint(NamedTuple):
+class Footprint(NamedTuple):
+    """What one pass over a keyed table found."""
+
     fits_broadcast: bool
     most_rows_of_a_key: int
     that_key: object
@@ -38,29 +40,26 @@ class Lookup:
     """
 
     def __init__(self, entries: DataFrame, key: str):
-        footprint = _measure(entries, key)
-        if footprint.most_rows_of_a_key > 1:
-            raise RepeatedKey(f"the lookup repeats {key} {footprint.that_key!r}")
-        self.entries = entries
+        self._entries = entries
         self._key = key
-        self._fits_broadcast = footprint.fits_broadcast
+        self._fits_broadcast = require_unique(entries, key).fits_broadcast
 
     def enrich(self, records: DataFrame) -> DataFrame:
         """The records that have an entry, with its columns added."""
-        return self._join(records, self.entries, "inner")
+        return self._join(records, self._entries, "inner")
 
     def attach(self, records: DataFrame) -> DataFrame:
         """Every record with its entry's columns, and ``found`` to say whether it has one."""
-        attached = self._join(records, self.entries.withColumn(FOUND, F.lit(True)), "left")
+        attached = self._join(records, self._entries.withColumn(FOUND, F.lit(True)), "left")
         return attached.withColumn(FOUND, F.col(FOUND).isNotNull())
 
     def known(self, records: DataFrame) -> DataFrame:
         """The records that have an entry, unchanged."""
-        return self._join(records, self.entries.select(self._key), "left_semi")
+        return self._join(records, self._entries.select(self._key), "left_semi")
 
     def unknown(self, records: DataFrame) -> DataFrame:
         """The records that have no entry, unchanged."""
-        return self._join(records, self.entries.select(self._key), "left_anti")
+        return self._join(records, self._entries.select(self._key), "left_anti")
 
     def _join(self, records: DataFrame, entries: DataFrame, how: str) -> DataFrame:
         if self._fits_broadcast:
@@ -74,6 +73,14 @@ class Lookup:
         return joined.select(*records.columns, *added)
 
 
+def require_unique(table: DataFrame, key: str) -> Footprint:
+    """Measure a table, and raise ``RepeatedKey`` unless it has one row per ``key``."""
+    footprint = _measure(table, key)
+    if footprint.most_rows_of_a_key > 1:
+        raise RepeatedKey(f"the lookup repeats {key} {footprint.that_key!r}")
+    return footprint
+
+
 def as_of_join(records: DataFrame, versions: DataFrame, key: str, name: str) -> DataFrame:
     """Add to each record the version of its key that held at the record's ``record_time``.
 
@@ -124,7 +131,7 @@ def _carry_forward(records: DataFrame, history: DataFrame, key: str, name: str)
     return carried.where(F.col("_is_record") == 1).withColumn(name, F.col("_latest")[name])
 
 
-def _measure(table: DataFrame, key: str) -> _Footprint:
+def _measure(table: DataFrame, key: str) -> Footprint:
     row_bytes = sum(_value_bytes(column) for column in table.schema)
     per_key = group_by_key(table, [key]).agg(
         F.count("*").alias("_rows"), F.sum(row_bytes).alias("_bytes")
@@ -133,7 +140,7 @@ def _measure(table: DataFrame, key: str) -> _Footprint:
         F.sum("_bytes"), F.max("_rows"), F.max_by(key, "_rows")
     ).first()
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_BYTES, str(_DEFAULT_BROADCAST_LIMIT)))
-    return _Footprint((size or 0) <= limit, most_rows or 0, that_key)
+    return Footprint((size or 0) <= limit, most_rows or 0, that_key)
 
 
 def _value_bytes(column: T.StructField) -> Column:

@@ -36,8 +36,10 @@ def heavy_keys(records: DataFrame, key: str, share: float, error: float) -> Data
         .groupBy(_merge_group())
         .agg(F.expr(f"approx_top_k_accumulate({key}, {tracked}) AS summary"), F.expr("count(*) n"))
     )
+    # The constant key keeps empty input from being merged, which Spark's function fails on.
     return (
-        partial.selectExpr(f"approx_top_k_combine(summary, {tracked}) AS summary", "sum(n) AS n")
+        partial.groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(summary, {tracked}) AS summary"), F.expr("sum(n) AS n"))
         .selectExpr(f"inline(approx_top_k_estimate(summary, {candidates}))", "n")
         .where(F.col("count") >= share * F.col("n"))
         .select(F.col("item").alias(key), F.col("count").alias("estimated_count"))

@@ -51,17 +51,26 @@ def dead_letter_summary(dead_letters: DataFrame) -> DataFrame:
     )
 
 
-def apply_store_updates(stores: DataFrame, updates: DataFrame) -> DataFrame:
-    """The lookup after the updates, taken in order of arrival.
+def store_entries(stores: DataFrame) -> DataFrame:
+    """Stores in the form that takes updates: with a null ``last_seq``, and not ``deleted``."""
+    return stores.withColumns({"last_seq": F.lit(None).cast("long"), "deleted": F.lit(False)})
 
-    ``last_seq`` is the position of a store's last update. If ``stores`` has that column already,
-    older updates are ignored.
+
+def apply_store_updates(entries: DataFrame, updates: DataFrame) -> DataFrame:
+    """The entries after the updates, taken in order of arrival.
+
+    A deleted store keeps a marked entry, so an older update that is applied again, or late,
+    cannot bring it back.
     """
-    entries = stores.withColumn("deleted", F.lit(False)).unionByName(
-        updates.select(*STORES.names, F.col("seq").alias("last_seq"), _deletes().alias("deleted")),
-        allowMissingColumns=True,
+    changes = updates.select(
+        *STORES.names, F.col("seq").alias("last_seq"), _deletes().alias("deleted")
     )
-    return latest_by_key(entries, ["storeid"], "last_seq").where("NOT deleted").drop("deleted")
+    return latest_by_key(entries.unionByName(changes), ["storeid"], "last_seq")
+
+
+def open_stores(entries: DataFrame) -> DataFrame:
+    """The entries that are not marked as deleted."""
+    return entries.where("NOT deleted").drop("deleted")
 
 
 def enrich_as_of(sales: DataFrame, stores: DataFrame, updates: DataFrame) -> DataFrame:

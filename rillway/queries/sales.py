@@ -129,7 +129,7 @@ def store_lookup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     stores, updates = read_tables(spark, data_dir, "stores", "store_updates")
     jobs.create_store_table(stores, table)
     jobs.update_stores(updates, table)
-    return read_output(spark, table)
+    return jobs.read_stores(spark, table)
 
 
 RETRIED_DEAD_LETTERS_SQL = f"""
@@ -144,7 +144,7 @@ def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_workspace(spark, "dead-letter-replay")
     sales, stores, updates = read_tables(spark, data_dir, "sale_events", "stores", "store_updates")
     jobs.backfill_enrichment(sales, stores, f"{work}/enriched", f"{work}/error")
-    updated = plans.apply_store_updates(stores, updates)
+    updated = plans.open_stores(plans.apply_store_updates(plans.store_entries(stores), updates))
     return jobs.replay_dead_letters(updated, f"{work}/enriched", f"{work}/error")
 
 

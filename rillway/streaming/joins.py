@@ -131,7 +131,7 @@ class StreamJoin:
             marker = end.stream().withColumns({self.key: any_key, "_lane": F.lit(0)})
             keyed = keyed.unionByName(marker, allowMissingColumns=True)
             # Saved state must keep one schema, so columns are nullable with or without a marker.
-            always = F.col(_CELL_END).isNotNull()
+            always = F.unix_millis(_CELL_END) > 0
             keyed = keyed.withColumns({name: F.when(always, F.col(name)) for name in keyed.columns})
         # The watermark follows cell ends, which run up to two cells ahead of the times in them.
         delay_ms = self.lateness_ms + 2 * self.window.length_ms
