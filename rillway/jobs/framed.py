@@ -33,7 +33,7 @@ from rillway.records import (
     SONG,
     RecordType,
 )
-from rillway.session import cached, in_parallel
+from rillway.session import in_parallel, materialize
 from rillway.sources.stored import StoredTable
 from rillway.streaming.runner import Progress, start_fan_out
 from rillway.streaming.state import not_seen_before
@@ -158,7 +158,8 @@ def _start(
         seen = reduce(DataFrame.union, (table.read(before_batch=number) for table in written))
         return prepare(not_seen_before(batch.distinct(), seen, ["seq"], "seq"))
 
-    return start_fan_out(archive.where(_is_of([record_type])), outputs, progress, prepare_new)
+    records = archive.where(_is_of([record_type]))
+    return start_fan_out(records, outputs, progress, prepare_new, cache=True)
 
 
 def _backfill(
@@ -166,9 +167,10 @@ def _backfill(
 ) -> None:
     """Decode once, and replace every output and the quarantine."""
     spark = records.sparkSession
-    with cached(decoder.decode(records)) as decoded:
-        StoredTable(spark, quarantine).replace(_quarantined(decoded))
-        in_parallel(lambda path: StoredTable(spark, path).replace(outputs[path](decoded)), outputs)
+    only_if_failed = F.when(F.col("status") != OK, F.col("payload"))
+    decoded = materialize(decoder.decode(records).withColumn("payload", only_if_failed), "decoded")
+    shapes = {**outputs, quarantine: _quarantined}
+    in_parallel(lambda path: StoredTable(spark, path).replace(shapes[path](decoded)), shapes)
 
 
 def _is_of(record_types: Sequence[RecordType]) -> Column:

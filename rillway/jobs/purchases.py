@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillway.jobs.discounts import Terms
-from rillway.operators.aggregates import first_copies, max_by_key
+from rillway.operators.aggregates import first_copies, sum_by_key
 from rillway.operators.keyed import payload_time, rekey
 from rillway.plans.discounts import PRODUCT, TIME
 from rillway.session import cached
 from rillway.sources.stored import StoredTable, UpsertTable
-from rillway.streaming.runner import Progress, start_batches, start_updates
+from rillway.streaming.runner import Progress, start_batches, start_upserts
 from rillway.streaming.state import not_seen_before
 
 
@@ -48,17 +48,14 @@ def start_sliding_demand(
 ) -> StreamingQuery:
     """Keep purchases per product and sliding window in ``table``; see ``read_sliding_demand``.
 
-    Open windows are published as they change. Closed ones leave the state but stay in the table.
+    Each batch's counts are added to the table, so open windows show at once, the order of arrival
+    does not matter, and the job holds no state for its many overlapping windows.
     """
-    counts = (
-        terms.accept(purchases, "purchases")
-        .withColumn("event_time", payload_time(TIME))
-        .withWatermark("event_time", f"{terms.lateness_ms} milliseconds")
-        .groupBy(PRODUCT, F.window("event_time", length, step))
-        .count()
-        .selectExpr(PRODUCT, "window.start AS window_start", "count AS purchase_count")
+    window = F.window(payload_time(TIME), length, step)
+    counts = terms.accept(purchases, "purchases").select(
+        PRODUCT, window["start"].alias("window_start"), F.lit(1).alias("purchase_count")
     )
-    return start_updates(counts, _demand(purchases.sparkSession, table), progress)
+    return start_upserts(counts, _demand(purchases.sparkSession, table), progress)
 
 
 def read_sliding_demand(spark: SparkSession, table: str) -> DataFrame:
@@ -67,4 +64,4 @@ def read_sliding_demand(spark: SparkSession, table: str) -> DataFrame:
 
 
 def _demand(spark: SparkSession, path: str) -> UpsertTable:
-    return UpsertTable(spark, path, lambda rows: max_by_key(rows, [PRODUCT, "window_start"]))
+    return UpsertTable(spark, path, lambda rows: sum_by_key(rows, [PRODUCT, "window_start"]))

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rillway.operators.skew import ordered_slice
+from rillway.operators.skew import Slices
 
 
 class Total(NamedTuple):
@@ -69,11 +69,11 @@ def running_totals(
         scanned = scanned.unionByName(opening.select(*keys, *totals), allowMissingColumns=True)
 
     groups = list(keys)
-    slice_number = ordered_slice(rows, keys, order)
-    if slice_number is not None:
+    if slices := Slices.measure(rows, keys, order):
         groups.append("_slice")
-        scanned = scanned.withColumn("_slice", slice_number)
-        per_slice = combine_totals(scanned.where(F.col("_slice").isNotNull()), groups, totals)
+        hot = slices.number(scanned.where(slices.is_hot()), "_slice")
+        scanned = slices.number(scanned, "_slice")
+        per_slice = combine_totals(hot, groups, totals)
         carried = per_slice.withColumns(so_far(Window.partitionBy(*keys).orderBy("_slice"), -1))
         scanned = scanned.unionByName(carried, allowMissingColumns=True)
 

@@ -6,6 +6,7 @@ every row is still processed, and results are the same whatever it finds.
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
@@ -106,37 +107,49 @@ def salted_join(
     return sides[0].join(sides[1], [*keys, *lane_columns], how).drop(*lane_columns)
 
 
-def ordered_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """Number consecutive stretches of each hot key's rows, or None if no key is hot.
+@dataclass(frozen=True)
+class Slices:
+    """Cuts that divide each hot key's rows into consecutive stretches along integer columns.
 
-    Within a key the number never falls along the integer columns ``order``. It is null for keys
-    that fit one task. Unlike ``repartitionByRange``, the cuts are constants of the plan, so every
-    branch of a query and every retried task sees the same slices.
+    A cut is a ``key_hash`` followed by values of ``order``. Unlike those of
+    ``repartitionByRange``, the cuts are constants of the plan, so every branch of a query and
+    every retried task sees the same slices.
     """
-    position = [key_hash(keys), *(F.col(name).cast("long") for name in order)]
-    probe, per_share = _probe(rows.select(*position))
-    cuts = []
-    for _, group in groupby(sorted(probe), itemgetter(0)):
-        seen = list(group)
-        if len(seen) >= 2 * per_share:
-            cuts += seen[per_share::per_share]
-    if not cuts:
-        return None
-    hot_hashes = list({cut[0] for cut in cuts})
-    return F.when(position[0].isin(hot_hashes), _cuts_passed(F.array(*position), cuts))
-
-
-def _cuts_passed(position: Column, cuts: Sequence[tuple[int, ...]]) -> Column:
-    """How many of the sorted ``cuts`` are at or before ``position``, by binary search."""
-    entries = ("array(" + ", ".join(f"{value}L" for value in cut) + ")" for cut in cuts)
-    table = F.expr(f"array({', '.join(entries)})")
-    steps = [1 << power for power in reversed(range(len(cuts).bit_length()))]
-
-    def advance(passed: Column, step: Column) -> Column:
-        reached = F.try_element_at(table, passed + step) <= position
-        return F.when(reached, passed + step).otherwise(passed)
-
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    cuts: Sequence[tuple[int, ...]] = ()
+
+    @classmethod
+    def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
+        """The cuts that bring every hot key of ``rows`` down to an even share of them."""
+        probe, per_share = _probe(rows.select(key_hash(keys), *order))
+        cuts = []
+        for _, group in groupby(sorted(probe), itemgetter(0)):
+            seen = list(group)
+            if len(seen) >= 2 * per_share:
+                cuts += seen[per_share::per_share]
+        return cls(keys, order, cuts)
+
+    def __bool__(self) -> bool:
+        return bool(self.cuts)
+
+    def is_hot(self) -> Column:
+        return key_hash(self.keys).isin(list({cut[0] for cut in self.cuts}))
+
+    def number(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the slice's number, which never falls along ``order`` and is 0 for other keys.
+
+        The number is found by binary search, unrolled so that it compiles to straight code. Each
+        step settles one bit by looking at one of the cuts that belong to that step.
+        """
+        position = F.array(key_hash(self.keys), *(F.col(c).cast("long") for c in self.order))
+        rows = rows.withColumns({"_position": F.when(self.is_hot(), position), name: F.lit(0)})
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            middles = json.dumps(self.cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            middle = f"get(from_json('{middles}', 'array<array<long>>'), {name})"
+            rows = rows.withColumn(name, F.expr(f"2 * {name} + IF(_position >= {middle}, 1, 0)"))
+        return rows.drop("_position")
 
 
 def _probe(rows: DataFrame) -> tuple[list[tuple[int, ...]], int]:

@@ -88,10 +88,11 @@ def count_with(songs: DataFrame, keep: Column, key_of: Callable[[Column], Column
     Songs are first counted per exact spelling, so ``key_of`` runs once per spelling and may well
     be a Python function. Null and empty keys are left out.
     """
-    spellings = artist_totals(songs.where(keep))
-    keyed = map_records(spellings, key_of(F.col("artist")), "song_count")
+    # A filter on the key would be pushed below the count, and ``key_of`` with it. Exploding an
+    # array of the one key, or of none, drops the same rows but stays in place.
+    usable_key = F.explode(F.array_remove(F.array(key_of(F.col("artist"))), ""))
     return (
-        group_by_key(keyed.where(F.col("record_key") != ""))
+        group_by_key(map_records(artist_totals(songs.where(keep)), usable_key, "song_count"))
         .agg(F.sum("song_count").alias("song_count"), F.count("*").alias("spellings"))
         .withColumnRenamed("record_key", "artist_key")
     )

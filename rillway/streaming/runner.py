@@ -6,6 +6,7 @@ import logging
 import threading
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ _log = logging.getLogger(__name__)
 _starting = threading.Lock()
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_STATE_STORE = "spark.sql.streaming.stateStore"
 
 
 @dataclass(frozen=True)
@@ -102,16 +103,18 @@ def start_fan_out(
     outputs: Mapping[str, Callable[[DataFrame], DataFrame]],
     progress: Progress,
     prepare: Callable[[DataFrame, int], DataFrame] = lambda batch, number: batch,
+    cache: bool = False,
 ) -> StreamingQuery:
     """Feed several output folders from one stream, each through its own transformation.
 
-    ``prepare`` does the work they share, once per batch. After a failure between two writes, the
-    retried batch goes only to the outputs that lack it.
+    After a failure between two writes, the retried batch goes only to the outputs that lack it.
+    ``prepare`` is the work that the outputs share. Ask to ``cache`` its result if it shuffles or
+    decodes; a plain scan is cheaper to repeat.
     """
     tables = {StoredTable(stream.sparkSession, path): shape for path, shape in outputs.items()}
 
     def write_all(batch: DataFrame, number: int) -> None:
-        with cached(prepare(batch, number)) as shared:
+        with (cached if cache else nullcontext)(prepare(batch, number)) as shared:
             for table, shape in tables.items():
                 table.append(shape(shared), number)
 
@@ -166,13 +169,14 @@ def _stream_settings(spark: SparkSession, progress: Progress, flush_state: bool)
     """The job's own settings, and defaults for those that the session leaves open."""
     # Unlike the default INT96, this timestamp encoding lets readers skip files by time.
     defaults = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-    if spark.conf.get(_STATE_PROVIDER, None) is None:
-        # RocksDB keeps state on disk, so it is not limited by the executors' heap.
-        defaults[_STATE_PROVIDER] = f"{_STREAMING}.state.RocksDBStateStoreProvider"
-        defaults["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
-        defaults["spark.sql.streaming.join.stateFormatVersion"] = "3"
+    # Batches are cached only briefly, and compressing them costs more than it saves.
+    defaults["spark.sql.inMemoryColumnarStorage.compressed"] = "false"
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    else:
+        # RocksDB keeps state on disk, so it is not limited by the executors' heap.
+        defaults[f"{_STATE_STORE}.providerClass"] = f"{_STREAMING}.state.RocksDBStateStoreProvider"
+        defaults[f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled"] = "true"
     if Folder(spark, progress.folder).is_on_local_disk():
         # The default manager starts a process for every rename on a local disk.
         defaults["spark.sql.streaming.checkpointFileManagerClass"] = (

@@ -24,7 +24,7 @@ from rillway.operators.lookup import Lookup, RepeatedKey, as_of_join
 from rillway.operators.nearby import NearbyMax, NearbySum, aggregate_nearby
 from rillway.operators.running import Total, running_totals
 from rillway.operators.sketches import estimate_distinct, estimate_quantiles, heavy_keys
-from rillway.operators.skew import measure_lanes, ordered_slice, salted_join
+from rillway.operators.skew import Slices, measure_lanes, salted_join
 from rillway.operators.spans import merge_spans
 from rillway.records import PURCHASE, SALE
 from tests.builders import purchase, record, table
@@ -220,8 +220,8 @@ class TestHotKeysAreDivided:
         assert self.largest_group(skewed, lanes.pick(["seq"])) < self.ROWS / 30
 
     def test_into_ordered_slices(self, skewed):
-        slice_number = ordered_slice(skewed, ["key"], ["time", "seq"])
-        assert self.largest_group(skewed, slice_number.alias("slice")) < self.ROWS / 30
+        sliced = Slices.measure(skewed, ["key"], ["time", "seq"]).number(skewed, "slice")
+        assert self.largest_group(sliced, "slice") < self.ROWS / 30
 
     def test_without_changing_a_running_total_over_the_whole_table(self, skewed):
         result = running_totals(skewed, [], ["seq"], {"total": Total.sum(F.col("key"))})

@@ -289,12 +289,15 @@ def test_a_resend_is_dropped_long_after_a_restart(spark, tmp_path, output, progr
     assert rows_of(read_output(spark, output).select("seq")) == [(1,), (3,), (5,)]
 
 
-def test_closed_demand_windows_leave_the_state_but_not_the_table(spark, tmp_path, output, progress):
+def test_a_purchase_counts_in_its_five_windows_whenever_it_arrives(spark, tmp_path, output, progress):
     topic = Topic(spark, tmp_path / "purchases", PURCHASE)
-    for rows in ([purchase(1, 0)], [purchase(2, 1), purchase(3, 9 * DAY_MS)], [purchase(4, 9 * DAY_MS)]):
-        report = finish(purchases.start_sliding_demand(topic.send(*rows), output, progress))
-    assert (report.rows_evicted, report.rows_in_state) == (5, 5)
-    assert [row[2] for row in rows_of(purchases.read_sliding_demand(spark, output))] == [2] * 10
+    for seq, at_ms in enumerate([0, 9 * DAY_MS, 9 * DAY_MS, 59_999]):
+        finish(purchases.start_sliding_demand(topic.send(purchase(seq, at_ms)), output, progress))
+    assert rows_of(purchases.read_sliding_demand(spark, output)) == [
+        ("lamp", (T0 + day * DAY_MS + minute * MINUTE_MS) * 1_000, 2)
+        for day in (0, 9)
+        for minute in range(-4, 1)
+    ]
 
 
 def test_a_framed_record_delivered_again_after_a_restart_counts_once(
