@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,13 +15,14 @@ from rillway.operators.interval import JoinWindow
 from rillway.operators.keyed import branch, merge_topics
 from rillway.plans import discounts as plans
 from rillway.plans.discounts import PRODUCT, TIME
+from rillway.records import COUPON, PURCHASE
 from rillway.session import materialize
 from rillway.sources.stored import StoredTable, UpsertTable
 from rillway.streaming.joins import EndOfInput, StreamJoin
 from rillway.streaming.retained import RetainedRecords, Retention
 from rillway.streaming.runner import Progress, start_append, start_batches, start_upserts
 
-MAX_LAG_MS = 7 * DAY_MS
+LIVE_RETENTION = Retention(keep_ms=plans.RETENTION_MS, max_lag_ms=7 * DAY_MS)
 
 
 @dataclass(frozen=True)
@@ -51,12 +53,12 @@ def start_discounts(
     output: str,
     progress: Progress,
     terms: Terms = Terms(),
-    history: DataFrame | None = None,
+    history: Sequence[DataFrame] = (),
 ) -> StreamingQuery:
     """Append a discounted purchase to ``output`` for every matching coupon and purchase.
 
-    ``history`` is a table of past purchases. It is read on the first start only, to find the
-    products whose purchases have to be spread over several tasks.
+    ``history`` is the stored coupon and purchase logs. They are read on the first start only, to
+    find the products whose records have to be spread over several tasks.
     """
     discounts = StoredTable(coupons.sparkSession, output)
     bought = terms.accept(purchases, "purchases").drop("record_key", "record_time")
@@ -72,7 +74,7 @@ def start_discount_costs(
     table: str,
     progress: Progress,
     terms: Terms = Terms(),
-    history: DataFrame | None = None,
+    history: Sequence[DataFrame] = (),
 ) -> StreamingQuery:
     """Keep the cost of discounts per product and day in ``table``; see ``read_discount_costs``."""
     bought = terms.accept(purchases, "purchases").select("seq", PRODUCT, TIME, "amount")
@@ -93,7 +95,7 @@ def start_full_price(
     output: str,
     progress: Progress,
     terms: Terms = Terms(),
-    history: DataFrame | None = None,
+    history: Sequence[DataFrame] = (),
     final: bool = False,
 ) -> StreamingQuery:
     """Append each purchase that no coupon matches, once it is too late for one to arrive.
@@ -118,32 +120,47 @@ def start_live_discounts(
     output: str,
     progress: Progress,
     window: JoinWindow = plans.EITHER_SIDE,
-    retention: Retention = Retention(plans.RETENTION_MS, MAX_LAG_MS),
+    retention: Retention = LIVE_RETENTION,
 ) -> StreamingQuery:
     """Discount purchases on unevenly paced streams, joining any record whose partner is retained.
 
     No usable record is skipped for being late. A pair is missed only if its first record had
     been evicted when the second arrived.
     """
-    spark = coupons.sparkSession
     streams = {
-        "coupon": _counted_filter(coupons, "coupons", plans.is_usable()),
-        "purchase": _counted_filter(purchases, "purchases", plans.is_usable()),
+        COUPON.topic: _counted_filter(coupons, "coupons", plans.is_usable()),
+        PURCHASE.topic: _counted_filter(purchases, "purchases", plans.is_usable()),
     }
-    by_topic = {topic: F.col("topic") == topic for topic in streams}
-    records = RetainedRecords(spark, progress, list(streams), TIME, retention)
-    discounts = StoredTable(spark, output)
-
-    def join_arrivals(batch: DataFrame, number: int) -> None:
-        new, kept = (branch(rows, by_topic) for rows in records.admit(batch, number))
-        all_purchases = new["purchase"].unionByName(kept["purchase"])
-        pairs = plans.discounted_purchases(new["coupon"], all_purchases, window).unionByName(
-            plans.discounted_purchases(kept["coupon"], new["purchase"], window)
+    join_arrivals = live_join(coupons.sparkSession, progress, window, retention)
+    discounts = StoredTable(coupons.sparkSession, output)
+
+    def append_pairs(batch: DataFrame, number: int) -> None:
+        discounts.append(join_arrivals(batch, number), number)
+
+    return start_batches(merge_topics(streams), append_pairs, [discounts], progress)
+
+
+def live_join(
+    spark: SparkSession,
+    progress: Progress,
+    window: JoinWindow = plans.EITHER_SIDE,
+    retention: Retention = LIVE_RETENTION,
+) -> Callable[[DataFrame, int], DataFrame]:
+    """A function from a numbered batch of coupons and purchases to the discounts it completes."""
+    by_topic = {each.topic: F.col("topic") == each.topic for each in (COUPON, PURCHASE)}
+    columns = ["topic", "seq", "record_time", *{**COUPON.fields, **PURCHASE.fields}]
+    records = RetainedRecords(spark, progress, list(by_topic), TIME, retention)
+
+    def join_arrivals(batch: DataFrame, number: int) -> DataFrame:
+        arrived, retained = records.admit(batch.where(plans.is_usable()).select(columns), number)
+        new_coupons, new_purchases = branch(arrived, by_topic).values()
+        old_coupons, old_purchases = branch(retained, by_topic).values()
+        all_purchases = new_purchases.unionByName(old_purchases)
+        return plans.discounted_purchases(new_coupons, all_purchases, window).unionByName(
+            plans.discounted_purchases(old_coupons, new_purchases, window)
         )
-        discounts.append(pairs, number)
 
-    arrivals = merge_topics(streams).drop("record_key")
-    return start_batches(arrivals, join_arrivals, [discounts], progress)
+    return join_arrivals
 
 
 def backfill_discounts(
@@ -174,7 +191,7 @@ def _counted_filter(records: DataFrame, name: str, keep: Column) -> DataFrame:
 
 
 def _join(
-    spark: SparkSession, terms: Terms, history: DataFrame | None, progress: Progress
+    spark: SparkSession, terms: Terms, history: Sequence[DataFrame], progress: Progress
 ) -> StreamJoin:
     join = StreamJoin(PRODUCT, TIME, terms.window, terms.lateness_ms)
     return join.sized_for(spark, history, progress)

@@ -7,20 +7,20 @@ be processed goes to a quarantine with its bytes and a ``status`` that says why.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from rillway.operators.keyed import map_values, merge_topics
+from rillway.jobs.discounts import live_join
+from rillway.operators.keyed import map_records, map_values, merge_topics
 from rillway.operators.lookup import FOUND
 from rillway.operators.wire import OK, Decoder, frame, long_bytes
 from rillway.plans.clients import vip_clients
 from rillway.plans.discounts import discounted_purchases
 from rillway.plans.sales import store_lookup
-from rillway.plans.songs import artist_changelog
+from rillway.plans.songs import artist_changelog, plays, song_counts
 from rillway.records import (
     ARCHIVE,
     CLIENT,
@@ -33,23 +33,27 @@ from rillway.records import (
     SONG,
     RecordType,
 )
-from rillway.session import in_parallel, materialize
-from rillway.sources.stored import StoredTable
-from rillway.streaming.runner import Progress, start_fan_out
-from rillway.streaming.state import not_seen_before
+from rillway.session import cached, in_parallel, materialize
+from rillway.sources.stored import SeenRows, StoredTable, replace_outputs
+from rillway.streaming.runner import Progress, start_batches
+from rillway.streaming.state import RunningState
 
 # The registered ids of the schemas that output records are written under by default.
 CLIENT_SCHEMA_ID = 1
 SALE_AND_STORE_SCHEMA_ID = 3
 PURCHASE_SCHEMA_ID = 5
 
-_Shape = Callable[[DataFrame], DataFrame]
+_POSITION = StructType([ARCHIVE["topic"], ARCHIVE["seq"]])
+
+# The rows for each output folder.
+_Outputs = Mapping[str, DataFrame]
 
 
 def decode_archive(archive: DataFrame, schemas: DataFrame, output: str) -> None:
     """Write one typed table per known topic under ``output``, and a ``quarantine`` beside them."""
-    outputs = {f"{output}/{each.topic}": _typed(each) for each in INPUT_TYPES}
-    _backfill(archive.distinct(), Decoder(schemas, INPUT_TYPES), outputs, f"{output}/quarantine")
+    decoded = _decode_all(archive, schemas, INPUT_TYPES)
+    tables = {f"{output}/{each.topic}": _typed(decoded, each) for each in INPUT_TYPES}
+    replace_outputs({**tables, f"{output}/quarantine": _quarantined(decoded)})
 
 
 def read_decoded_archive(spark: SparkSession, output: str) -> DataFrame:
@@ -72,11 +76,12 @@ def start_framed_vip_filter(
     schema_id: int = CLIENT_SCHEMA_ID,
 ) -> StreamingQuery:
     """Decode a stream's client records, and append the VIP ones framed anew."""
-    outputs = {
-        output: lambda decoded: _reframed(vip_clients(decoded), CLIENT, schema_id),
-        quarantine: _quarantined,
-    }
-    return _start(archive, CLIENT, Decoder(schemas, [CLIENT]).decode, outputs, progress)
+
+    def route(decoded: DataFrame, number: int) -> _Outputs:
+        vips = _reframed(vip_clients(decoded), CLIENT, schema_id)
+        return {output: vips, quarantine: _quarantined(decoded)}
+
+    return _start(archive, schemas, [CLIENT], route, [output, quarantine], progress)
 
 
 def start_framed_enrichment(
@@ -93,20 +98,54 @@ def start_framed_enrichment(
 
     The output schema requires address and city, so a sale whose store lacks one is quarantined.
     """
-    decoder, lookup = Decoder(schemas, [SALE]), store_lookup(stores)
-    decoded, known = F.col("status") == OK, F.col(FOUND)
-
-    def match(records: DataFrame) -> DataFrame:
-        incomplete = F.when(known & ~SALE_AND_STORE.is_complete(), "incomplete_store")
-        matched = lookup.attach(decoder.decode(records))
-        return matched.withColumn("status", F.coalesce(incomplete, "status"))
-
-    outputs = {
-        enriched: lambda rows: _reframed(rows.where(decoded & known), SALE_AND_STORE, schema_id),
-        errors: lambda rows: map_values(rows.where(decoded & ~known), "payload"),
-        quarantine: _quarantined,
-    }
-    return _start(archive, SALE, match, outputs, progress)
+    lookup = store_lookup(stores)
+    known = F.col(FOUND)
+    status = F.coalesce(F.when(known & ~SALE_AND_STORE.is_complete(), "incomplete_store"), "status")
+
+    def route(decoded: DataFrame, number: int) -> _Outputs:
+        matched = lookup.attach(decoded).withColumn("status", status)
+        usable = matched.where(F.col("status") == OK)
+        return {
+            enriched: _reframed(usable.where(known), SALE_AND_STORE, schema_id),
+            errors: map_values(usable.where(~known), "payload"),
+            quarantine: _quarantined(matched),
+        }
+
+    return _start(archive, schemas, [SALE], route, [enriched, errors, quarantine], progress)
+
+
+def start_framed_discounts(
+    archive: DataFrame,
+    schemas: DataFrame,
+    output: str,
+    quarantine: str,
+    progress: Progress,
+    schema_id: int = PURCHASE_SCHEMA_ID,
+) -> StreamingQuery:
+    """Decode a stream's coupons and purchases, and append the discounted purchases framed.
+
+    A record joins, however late it is, as long as its partner is retained.
+    """
+    join_arrivals = live_join(archive.sparkSession, progress)
+
+    def route(decoded: DataFrame, number: int) -> _Outputs:
+        discounts = _framed_discounts(join_arrivals(decoded, number), schema_id)
+        return {output: discounts, quarantine: _quarantined(decoded)}
+
+    return _start(archive, schemas, [COUPON, PURCHASE], route, [output, quarantine], progress)
+
+
+def start_framed_artist_counts(
+    archive: DataFrame, schemas: DataFrame, output: str, quarantine: str, progress: Progress
+) -> StreamingQuery:
+    """Decode a stream's songs, and append each running count as an artist key and eight bytes."""
+    counts = RunningState(archive.sparkSession, progress.path("totals"), ["artist"], song_counts())
+
+    def route(decoded: DataFrame, number: int) -> _Outputs:
+        updates = _framed_counts(counts.advance(plays(decoded), number))
+        return {output: updates, quarantine: _quarantined(decoded)}
+
+    return _start(archive, schemas, [SONG], route, [output, quarantine], progress)
 
 
 def backfill_framed_discounts(
@@ -117,69 +156,71 @@ def backfill_framed_discounts(
     schema_id: int = PURCHASE_SCHEMA_ID,
 ) -> None:
     """Join the archived coupons and purchases, and write the discounted purchases framed."""
-
-    def discounts(decoded: DataFrame) -> DataFrame:
-        pairs = discounted_purchases(_typed(COUPON)(decoded), _typed(PURCHASE)(decoded))
-        payload = frame(PURCHASE, schema_id).alias("payload")
-        return pairs.select("coupon_seq", "purchase_seq", "record_key", payload)
-
-    records = archive.where(_is_of([COUPON, PURCHASE])).distinct()
-    _backfill(records, Decoder(schemas, [COUPON, PURCHASE]), {output: discounts}, quarantine)
+    decoded = _decode_all(archive.where(_is_of([COUPON, PURCHASE])), schemas, [COUPON, PURCHASE])
+    pairs = discounted_purchases(_typed(decoded, COUPON), _typed(decoded, PURCHASE))
+    discounts = _framed_discounts(pairs, schema_id)
+    replace_outputs({output: discounts, quarantine: _quarantined(decoded)})
 
 
 def backfill_framed_artist_counts(
     archive: DataFrame, schemas: DataFrame, output: str, quarantine: str
 ) -> None:
     """Write the running count after each archived song, as an artist key and eight bytes."""
-
-    def counts(decoded: DataFrame) -> DataFrame:
-        return artist_changelog(decoded).select(
-            "seq",
-            F.col("artist").alias("record_key"),
-            long_bytes(F.col("song_count")).alias("payload"),
-        )
-
-    records = archive.where(_is_of([SONG])).distinct()
-    _backfill(records, Decoder(schemas, [SONG]), {output: counts}, quarantine)
+    decoded = _decode_all(archive.where(_is_of([SONG])), schemas, [SONG])
+    updates = _framed_counts(artist_changelog(decoded))
+    replace_outputs({output: updates, quarantine: _quarantined(decoded)})
 
 
 def _start(
     archive: DataFrame,
-    record_type: RecordType,
-    prepare: _Shape,
-    outputs: Mapping[str, _Shape],
+    schemas: DataFrame,
+    record_types: Sequence[RecordType],
+    route: Callable[[DataFrame, int], _Outputs],
+    outputs: Sequence[str],
     progress: Progress,
 ) -> StreamingQuery:
-    """Fan one topic out. Any record that must not be written again is already in an output."""
-    positions = StructType([ARCHIVE["seq"]])
-    written = [StoredTable(archive.sparkSession, path, positions) for path in outputs]
-
-    def prepare_new(batch: DataFrame, number: int) -> DataFrame:
-        seen = reduce(DataFrame.union, (table.read(before_batch=number) for table in written))
-        return prepare(not_seen_before(batch.distinct(), seen, ["seq"], "seq"))
-
-    records = archive.where(_is_of([record_type]))
-    return start_fan_out(records, outputs, progress, prepare_new, cache=True)
-
-
-def _backfill(
-    records: DataFrame, decoder: Decoder, outputs: Mapping[str, _Shape], quarantine: str
-) -> None:
-    """Decode once, and replace every output and the quarantine."""
-    spark = records.sparkSession
+    """Decode each batch's new records once, and append what ``route`` makes of them."""
+    spark = archive.sparkSession
+    decoder = Decoder(schemas, record_types)
+    tables = {path: StoredTable(spark, path) for path in outputs}
+    seen = SeenRows(spark, progress.path("seen"), _POSITION, _POSITION.names, "seq")
+
+    def process(batch: DataFrame, number: int) -> None:
+        with cached(decoder.decode(seen.unseen(batch.distinct(), number))) as decoded:
+            seen.append(decoded.select(*_POSITION.names), number)
+            routed = route(decoded, number)
+            in_parallel(lambda path: tables[path].append(routed[path], number), routed)
+
+    records = archive.where(_is_of(record_types))
+    return start_batches(records, process, list(tables.values()), progress)
+
+
+def _decode_all(
+    records: DataFrame, schemas: DataFrame, record_types: Sequence[RecordType]
+) -> DataFrame:
+    """Decode each record once for all its readers. Only failed ones keep their bytes."""
+    decoded = Decoder(schemas, record_types).decode(records.distinct())
     only_if_failed = F.when(F.col("status") != OK, F.col("payload"))
-    decoded = materialize(decoder.decode(records).withColumn("payload", only_if_failed), "decoded")
-    shapes = {**outputs, quarantine: _quarantined}
-    in_parallel(lambda path: StoredTable(spark, path).replace(shapes[path](decoded)), shapes)
+    return materialize(decoded.withColumn("payload", only_if_failed), "decoded")
 
 
 def _is_of(record_types: Sequence[RecordType]) -> Column:
     return F.col("topic").isin([each.topic for each in record_types])
 
 
-def _typed(record_type: RecordType) -> _Shape:
+def _typed(decoded: DataFrame, record_type: RecordType) -> DataFrame:
     wanted = _is_of([record_type]) & (F.col("status") == OK)
-    return lambda decoded: decoded.where(wanted).select(*record_type.schema.names)
+    return decoded.where(wanted).select(*record_type.schema.names)
+
+
+def _framed_discounts(pairs: DataFrame, schema_id: int) -> DataFrame:
+    payload = frame(PURCHASE, schema_id).alias("payload")
+    return pairs.select("coupon_seq", "purchase_seq", "record_key", payload)
+
+
+def _framed_counts(changelog: DataFrame) -> DataFrame:
+    payload = long_bytes(F.col("song_count")).alias("payload")
+    return map_records(changelog, F.col("artist"), payload).select("seq", "record_key", "payload")
 
 
 def _reframed(records: DataFrame, record_type: RecordType, schema_id: int) -> DataFrame:

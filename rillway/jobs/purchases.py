@@ -10,10 +10,8 @@ from rillway.jobs.discounts import Terms
 from rillway.operators.aggregates import first_copies, sum_by_key
 from rillway.operators.keyed import payload_time, rekey
 from rillway.plans.discounts import PRODUCT, TIME
-from rillway.session import cached
-from rillway.sources.stored import StoredTable, UpsertTable
+from rillway.sources.stored import SeenRows, StoredTable, UpsertTable
 from rillway.streaming.runner import Progress, start_batches, start_upserts
-from rillway.streaming.state import not_seen_before
 
 
 def republish_by_product(purchases: DataFrame, output: str) -> None:
@@ -27,13 +25,11 @@ def start_resend_filter(purchases: DataFrame, output: str, progress: Progress) -
     The output is the job's memory. Copies share their ``record_time``, so each batch is compared
     only with the stored purchases of its own time range.
     """
-    firsts = StoredTable(purchases.sparkSession, output, purchases.schema)
     identity = [name for name in purchases.columns if name != "seq"]
+    firsts = SeenRows(purchases.sparkSession, output, purchases.schema, identity, "record_time")
 
     def append_firsts(batch: DataFrame, number: int) -> None:
-        with cached(first_copies(batch)) as distinct:
-            seen = firsts.read(before_batch=number)
-            firsts.append(not_seen_before(distinct, seen, identity, "record_time"), number)
+        firsts.append(firsts.unseen(first_copies(batch), number), number)
 
     return start_batches(purchases, append_firsts, [firsts], progress)
 

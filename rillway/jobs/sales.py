@@ -12,8 +12,8 @@ from rillway.operators.keyed import map_values, route
 from rillway.operators.lookup import FOUND, Lookup, require_unique
 from rillway.plans import sales as plans
 from rillway.records import SALE, SALE_AND_STORE
-from rillway.session import in_parallel, materialize
-from rillway.sources.stored import StoredTable
+from rillway.session import materialize
+from rillway.sources.stored import StoredTable, replace_outputs
 from rillway.streaming.lookups import LiveLookup
 from rillway.streaming.runner import Progress, start_fan_out
 from rillway.streaming.state import start_changelog
@@ -53,8 +53,7 @@ def start_live_enrichment(
 def backfill_enrichment(sales: DataFrame, stores: DataFrame, enriched: str, errors: str) -> None:
     """Rebuild both outputs of the enrichment from the stored log."""
     matched = plans.store_lookup(stores).attach(sales)
-    outputs = {enriched: plans.enriched(matched), errors: plans.rejected(matched)}
-    in_parallel(lambda path: StoredTable(sales.sparkSession, path).replace(outputs[path]), outputs)
+    replace_outputs({enriched: plans.enriched(matched), errors: plans.rejected(matched)})
 
 
 def extract_dead_letters(sales: DataFrame, stores: DataFrame, errors: str) -> None:
@@ -72,7 +71,8 @@ def replay_dead_letters(stores: DataFrame, enriched: str, errors: str) -> DataFr
     spark = stores.sparkSession
     dead_letters = StoredTable(spark, errors, SALE.schema)
     matched = materialize(plans.store_lookup(stores).attach(dead_letters.read()), "dead-letters")
-    StoredTable(spark, enriched, SALE_AND_STORE.schema).add_missing(plans.enriched(matched), ["seq"])
+    recovered = plans.enriched(matched)
+    StoredTable(spark, enriched, SALE_AND_STORE.schema).add_missing(recovered, ["seq"])
     dead_letters.replace(plans.rejected(matched))
     outcome = F.when(F.col(FOUND), "recovered").otherwise("error").alias("route")
     return matched.select("seq", outcome, "record_key", *SALE.fields, "storeaddress", "storecity")

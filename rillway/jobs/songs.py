@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillway.operators.aggregates import count_by_key, max_by_key, sum_by_key
-from rillway.operators.running import Total
 from rillway.plans import songs as plans
 from rillway.sources.stored import StoredTable, UpsertTable
 from rillway.streaming.replay import position_at
@@ -19,8 +18,7 @@ from rillway.streaming.state import start_changelog
 
 def start_artist_changelog(songs: DataFrame, output: str, progress: Progress) -> StreamingQuery:
     """Append the artist's new count to ``output`` after every single song."""
-    totals = {"song_count": Total.count()}
-    return start_changelog(plans.plays(songs), "artist", totals, output, progress)
+    return start_changelog(plans.plays(songs), "artist", plans.song_counts(), output, progress)
 
 
 def backfill_artist_changelog(songs: DataFrame, output: str) -> None:
@@ -102,12 +100,13 @@ def start_genre_charts(
 
     Counts only grow, so the new chart lies within the old one and the artists just played.
     """
-    counts = count_by_key(songs, ["genre", "artist"], "song_count")
+    entry = ["genre", "artist"]
+    counts = count_by_key(songs, entry, "song_count")
     charts = StoredTable(songs.sparkSession, table, counts.schema)
 
     def refresh(changed: DataFrame, number: int) -> bool:
         contenders = changed.unionByName(charts.read(before_batch=number))
-        return charts.replace(plans.chart(max_by_key(contenders, ["genre", "artist"]), size), number)
+        return charts.replace(plans.chart(max_by_key(contenders, entry), size), number)
 
     return start_batches(counts, refresh, [charts], progress, mode="update")
 

@@ -22,7 +22,7 @@ def start_mirror(records: DataFrame, output: str | Location, progress: Progress)
 def start_ingest(
     records: DataFrame, table: str, quarantine: str, progress: Progress, record_type: RecordType
 ) -> StreamingQuery:
-    """Append complete records to ``table``, and those lacking a required field to ``quarantine``."""
+    """Append complete records to ``table``, and those that lack a field to ``quarantine``."""
     outputs = {
         table: lambda batch: batch.where(record_type.is_complete()),
         quarantine: lambda batch: batch.where(~record_type.is_complete()),

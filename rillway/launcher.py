@@ -24,14 +24,14 @@ class LaunchError(ValueError):
 class Job:
     """A function that takes its streams, tables and outputs in that order, then its progress.
 
-    If ``history`` names one of the streams, the job also gets that input's present content.
+    A ``sized`` job also gets the present content of its streams, as ``history``.
     """
 
     start: Callable[..., StreamingQuery]
     streams: Mapping[str, StructType]
     outputs: tuple[str, ...]
     tables: Mapping[str, StructType] = field(default_factory=dict)
-    history: str | None = None
+    sized: bool = False
 
     @property
     def inputs(self) -> tuple[str, ...]:
@@ -53,7 +53,7 @@ JOBS = {
         sales.start_enrichment, _SALES, ("enriched_sales", "error_sales"), _STORES
     ),
     "coupon_discounts": Job(
-        discounts.start_discounts, _OFFERS, ("discounted_purchases",), history="purchases"
+        discounts.start_discounts, _OFFERS, ("discounted_purchases",), sized=True
     ),
     "artist_changelog": Job(songs.start_artist_changelog, _SONGS, ("artist_counts",)),
     "client_profiles": Job(clients.start_profile_table, _CLIENTS, ("profiles",)),
@@ -61,8 +61,8 @@ JOBS = {
     "vip_counts_by_age": Job(clients.start_vip_counts_by_age, _CLIENTS, ("counts",)),
     "city_changelog": Job(sales.start_city_changelog, _SALES, ("city_totals",), _STORES),
     "live_discounts": Job(discounts.start_live_discounts, _OFFERS, ("discounted_purchases",)),
-    "discount_costs": Job(discounts.start_discount_costs, _OFFERS, ("costs",), history="purchases"),
-    "full_price": Job(discounts.start_full_price, _OFFERS, ("full_price",), history="purchases"),
+    "discount_costs": Job(discounts.start_discount_costs, _OFFERS, ("costs",), sized=True),
+    "full_price": Job(discounts.start_full_price, _OFFERS, ("full_price",), sized=True),
     "resend_filter": Job(purchases.start_resend_filter, _PURCHASES, ("first_copies",)),
     "sliding_demand": Job(purchases.start_sliding_demand, _PURCHASES, ("demand",)),
     "artist_totals": Job(songs.start_artist_totals, _SONGS, ("totals",)),
@@ -78,6 +78,12 @@ JOBS = {
         ("enriched_sales", "error_sales", "quarantine"),
         {**_SCHEMAS, **_STORES},
     ),
+    "framed_coupon_discounts": Job(
+        framed.start_framed_discounts, _ARCHIVE, ("discounted_purchases", "quarantine"), _SCHEMAS
+    ),
+    "framed_artist_changelog": Job(
+        framed.start_framed_artist_counts, _ARCHIVE, ("artist_counts", "quarantine"), _SCHEMAS
+    ),
 }
 
 
@@ -99,8 +105,8 @@ def launch(
     streams = [stream_log(spark, inputs[key], schema) for key, schema in job.streams.items()]
     tables = [read_log(spark, inputs[key], schema) for key, schema in job.tables.items()]
     extras = {}
-    if job.history and not progress.has_started(spark):
-        extras["history"] = read_log(spark, inputs[job.history], job.streams[job.history])
+    if job.sized and not progress.has_started(spark):
+        extras["history"] = [read_log(spark, inputs[key], job.streams[key]) for key in job.streams]
     _claim(spark, progress, name)
     return job.start(*streams, *tables, *(outputs[key] for key in job.outputs), progress, **extras)
 

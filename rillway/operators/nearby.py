@@ -90,15 +90,15 @@ def aggregate_nearby(
     )
 
     placed = records.withColumn(CELL, F.when(is_placed(key, time), cell_of(time, width)))
-    (lanes,) = measure_lanes([placed], [key, CELL])
-    asking = placed.withColumns({"_lane": lanes.pick(records.columns), "_asks": F.lit(True)})
-    answering = (
+    merged = (
         partners.where(is_placed(key, time))
         .groupBy(key, time)
         .agg(*map(F.expr, merges))
         .withColumn(CELL, cells_reached(time, reach.mirrored(), width))
-        .withColumn("_lane", lanes.every())
     )
+    lanes = measure_lanes([placed], [key, CELL])[0].limited_by(merged)
+    asking = placed.withColumns({"_lane": lanes.pick(records.columns), "_asks": F.lit(True)})
+    answering = merged.withColumn("_lane", lanes.every())
 
     offset_in_cell = F.expr(f"{time} % {width} + ({time} div {width} - {CELL}) * {width}")
     partition = f"{key}, {CELL}, _lane"

@@ -56,7 +56,9 @@ def estimate_distinct(value: Column) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _DISTINCT_PRECISION))
 
 
-def estimate_quantiles(rows: DataFrame, key: str, value: str, permilles: Sequence[int]) -> DataFrame:
+def estimate_quantiles(
+    rows: DataFrame, key: str, value: str, permilles: Sequence[int]
+) -> DataFrame:
     """Per key and ``permille``, one of the key's integer values whose rank is about that.
 
     The summary holds 64-bit integers, so even huge values come back exactly.

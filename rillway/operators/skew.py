@@ -10,10 +10,11 @@ import json
 import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from rillway.session import shuffle_width
 
 MIN_SHARE_ROWS = "spark.rillway.minShareRows"
 
+# The rows are thought of as this many even shares; a key with two shares or more is hot.
+_SHARES_PER_TASK = 4
 _MIN_SHARES = 64
 _MAX_SHARES = 16_384
 _PROBES_PER_SHARE = 32
@@ -45,8 +48,9 @@ class Lanes:
     pair of rows with equal keys still meets exactly once.
     """
 
-    keys: Sequence[str] = ()
-    by_hash: Mapping[int, int] = field(default_factory=dict)
+    keys: Sequence[str]
+    by_hash: Mapping[int, int]
+    lane_rows: int = 1
 
     def __bool__(self) -> bool:
         return bool(self.by_hash)
@@ -55,18 +59,29 @@ class Lanes:
         """One lane for the row, from its own values so that a retried task picks the same."""
         if not self:
             return F.lit(0)
-        return F.when(self._is_hot(), F.pmod(F.hash(*spread_by), self._count())).otherwise(0)
+        return F.when(self.is_hot(), F.pmod(F.hash(*spread_by), self._count())).otherwise(0)
 
     def every(self) -> Column:
         """A copy of the row for each lane of its key."""
         if not self:
             return F.lit(0)
-        last = F.when(self._is_hot(), self._count() - 1).otherwise(0)
+        last = F.when(self.is_hot(), self._count() - 1).otherwise(0)
         return F.explode(F.sequence(F.lit(0), last))
 
-    def _is_hot(self) -> Column:
+    def is_hot(self) -> Column:
         return key_hash(self.keys).isin(list(self.by_hash))
 
+    def limited_by(self, copied: DataFrame) -> Lanes:
+        """Fewer lanes where the ``copied`` rows of a key would outnumber the ones being spread."""
+        if not self:
+            return self
+        sizes = dict(copied.where(self.is_hot()).groupBy(key_hash(self.keys)).count().collect())
+        affordable = {
+            hashed: min(count, math.ceil(count * self.lane_rows / sizes.get(hashed, 1)))
+            for hashed, count in self.by_hash.items()
+        }
+        return replace(self, by_hash=affordable)
+
     def _count(self) -> Column:
         entries = ", ".join(f"{hashed}L, {count}" for hashed, count in self.by_hash.items())
         return F.expr(f"map({entries})")[key_hash(self.keys)]
@@ -75,12 +90,12 @@ class Lanes:
 def measure_lanes(sides: Sequence[DataFrame], keys: Sequence[str]) -> list[Lanes]:
     """For each side, the lanes that bring its hot keys down to an even share of all rows."""
     tagged = [side.select(F.lit(index), key_hash(keys)) for index, side in enumerate(sides)]
-    probe, per_share = _probe(reduce(DataFrame.union, tagged))
+    probe = _probe(reduce(DataFrame.union, tagged))
     hot: list[dict[int, int]] = [{} for _ in sides]
-    for (index, hashed), seen in Counter(probe).items():
-        if seen >= 2 * per_share:
-            hot[index][hashed] = math.ceil(seen / per_share)
-    return [Lanes(keys, by_hash) for by_hash in hot]
+    for (index, hashed), seen in Counter(probe.rows).items():
+        if seen >= 2 * probe.per_share:
+            hot[index][hashed] = math.ceil(seen / probe.per_share)
+    return [Lanes(keys, by_hash, probe.share_rows) for by_hash in hot]
 
 
 def salted_join(
@@ -123,12 +138,12 @@ class Slices:
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
         """The cuts that bring every hot key of ``rows`` down to an even share of them."""
-        probe, per_share = _probe(rows.select(key_hash(keys), *order))
+        probe = _probe(rows.select(key_hash(keys), *order))
         cuts = []
-        for _, group in groupby(sorted(probe), itemgetter(0)):
+        for _, group in groupby(sorted(probe.rows), itemgetter(0)):
             seen = list(group)
-            if len(seen) >= 2 * per_share:
-                cuts += seen[per_share::per_share]
+            if len(seen) >= 2 * probe.per_share:
+                cuts += seen[probe.per_share :: probe.per_share]
         return cls(keys, order, cuts)
 
     def __bool__(self) -> bool:
@@ -152,17 +167,22 @@ class Slices:
         return rows.drop("_position")
 
 
-def _probe(rows: DataFrame) -> tuple[list[tuple[int, ...]], int]:
-    """A random probe of integer rows, and how many of them stand for one even share.
+class _Probe(NamedTuple):
+    """Random rows of a table. Any ``per_share`` of them stand for ``share_rows`` of its rows."""
 
-    The probe has about ``_MAX_SHARES * _PROBES_PER_SHARE`` rows at most, whatever the input.
-    """
+    rows: list[tuple[int, ...]]
+    per_share: int
+    share_rows: int
+
+
+def _probe(rows: DataFrame) -> _Probe:
+    """At most about ``_MAX_SHARES * _PROBES_PER_SHARE`` integer rows, whatever the input's size."""
     spark = rows.sparkSession
     total = rows.count()
-    wanted = max(_MIN_SHARES, 4 * shuffle_width(spark))
+    wanted = max(_MIN_SHARES, _SHARES_PER_TASK * shuffle_width(spark))
     shares = min(wanted, _MAX_SHARES, total // min_share_rows(spark))
     if shares < 2:
-        return [], 1
+        return _Probe([], 1, total)
     per_share = min(_PROBES_PER_SHARE, total // shares)
-    probe = rows.sample(fraction=shares * per_share / total, seed=0).collect()
-    return [tuple(row) for row in probe], per_share
+    drawn = rows.sample(fraction=shares * per_share / total, seed=0).collect()
+    return _Probe([tuple(row) for row in drawn], per_share, total // shares)

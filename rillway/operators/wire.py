@@ -7,7 +7,7 @@ can make a job fail: each gets a ``status``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -119,6 +119,17 @@ class Decoder:
         ]
 
 
+def rename_fields(schemas: DataFrame, new_names: Mapping[str, str]) -> DataFrame:
+    """The registered schemas with fields renamed, for producers that call them something else.
+
+    Avro binary holds no names, so the payloads can stay as they are.
+    """
+    renamed = F.col("schema_json")
+    for old, new in new_names.items():
+        renamed = F.regexp_replace(renamed, rf'"name"\s*:\s*"{old}"', f'"name": "{new}"')
+    return schemas.withColumn("schema_json", renamed)
+
+
 def with_fields(schemas: DataFrame) -> DataFrame:
     """Add each schema's ``fields`` as ``name:type`` and whether it ``is_flat``.
 

@@ -13,7 +13,7 @@ from rillway.operators.keyed import merge_topics, with_event_time
 from rillway.operators.lookup import Lookup
 from rillway.operators.running import Total, running_totals
 from rillway.operators.sketches import estimate_quantiles
-from rillway.operators.wire import schema_id_of
+from rillway.operators.wire import OK, Decoder, missing_fields, schema_id_of, with_fields
 from rillway.records import RecordType
 
 Logs = Mapping[RecordType, DataFrame]
@@ -113,5 +113,27 @@ def schema_usage(archive: DataFrame, schemas: DataFrame) -> DataFrame:
     return named.select("topic", *versions.columns, "record_count", "first_time", "last_time")
 
 
+def decode_failures(
+    archive: DataFrame, schemas: DataFrame, record_types: Sequence[RecordType]
+) -> DataFrame:
+    """The undecodable records by topic, fault and schema id, with any fields that schema lacks."""
+    failures = (
+        Decoder(schemas, record_types)
+        .decode(archive)
+        .where(F.col("status") != OK)
+        .withColumn("schema_id", schema_id_of(F.col("payload")))
+        .groupBy("topic", "status", "schema_id")
+        .agg(
+            F.count_distinct("seq").alias("record_count"),
+            F.min("seq").alias("first_seq"),
+            F.max("record_time").alias("last_time"),
+        )
+    )
+    lacking = [F.when(F.col("topic") == each.topic, missing_fields(each)) for each in record_types]
+    listed = F.when(F.col("status") == "incompatible", F.array_join(F.coalesce(*lacking), ", "))
+    layouts = Lookup(with_fields(schemas).select("schema_id", "fields"), "schema_id")
+    return layouts.attach(failures).select(*failures.columns, listed.alias("missing_fields"))
+
+
 def _together(logs: Logs, *columns: Column | str) -> DataFrame:
     return merge_topics({kind.topic: log.select(*columns) for kind, log in logs.items()})

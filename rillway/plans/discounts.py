@@ -79,7 +79,7 @@ def late_discounts(
     pairs = _pairs(coupons.where("late"), purchases, window).unionByName(
         _pairs(coupons.where("NOT late"), purchases.where("late"), window)
     )
-    side = F.expr("CASE WHEN NOT late THEN 'coupon' WHEN coupon.late THEN 'both' ELSE 'purchase' END")
+    side = F.when(~F.col("late"), "coupon").when(F.col("coupon.late"), "both").otherwise("purchase")
     return apply_discounts(pairs, side.alias("late_side"))
 
 

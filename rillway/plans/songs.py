@@ -37,9 +37,14 @@ def plays(songs: DataFrame) -> DataFrame:
     return with_keys(songs, ["artist"]).select("seq", "artist")
 
 
+def song_counts() -> dict[str, Total]:
+    """The running number of songs."""
+    return {"song_count": Total.count()}
+
+
 def artist_changelog(songs: DataFrame) -> DataFrame:
     """The artist's new count after every single song, in order of arrival."""
-    return running_totals(plays(songs), ["artist"], ["seq"], {"song_count": Total.count()})
+    return running_totals(plays(songs), ["artist"], ["seq"], song_counts())
 
 
 def restore_totals(changelog: DataFrame) -> DataFrame:

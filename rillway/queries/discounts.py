@@ -90,11 +90,11 @@ FROM pairs WHERE NOT on_time
 def coupon_late_pair_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming join, then add and return the discounts it missed for being late."""
     work = new_workspace(spark, "late-repair")
-    coupons, purchases = read_tables(spark, data_dir, *_LOGS)
+    logs = read_tables(spark, data_dir, *_LOGS)
     streams = [stream_table(spark, data_dir, name) for name in _LOGS]
     progress = Progress(f"{work}/progress")
-    finish(jobs.start_discounts(*streams, f"{work}/discounts", progress, history=purchases))
-    return jobs.repair_late_discounts(coupons, purchases, f"{work}/discounts").drop("event_ms")
+    finish(jobs.start_discounts(*streams, f"{work}/discounts", progress, history=logs))
+    return jobs.repair_late_discounts(*logs, f"{work}/discounts").drop("event_ms")
 
 
 def coupon_join_live_eviction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +125,7 @@ def full_price_purchases_stream(spark: SparkSession, data_dir: str) -> DataFrame
     logs = read_tables(spark, data_dir, *_LOGS)
     output, progress = f"{work}/purchases", Progress(f"{work}/progress")
     for final, streams in zip((False, True), _in_sending_order(logs, work)):
-        finish(jobs.start_full_price(*streams, output, progress, history=logs[1], final=final))
+        finish(jobs.start_full_price(*streams, output, progress, history=logs, final=final))
     return read_output(spark, output)
 
 
@@ -141,10 +141,10 @@ FROM pairs WHERE on_time GROUP BY ALL
 def discount_cost_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain the streaming join into a table of what the discounts cost per product and day."""
     work = new_workspace(spark, "discount-costs")
+    logs = read_tables(spark, data_dir, *_LOGS)
     streams = [stream_table(spark, data_dir, name) for name in _LOGS]
-    (history,) = read_tables(spark, data_dir, "purchase_events")
     progress = Progress(f"{work}/progress")
-    finish(jobs.start_discount_costs(*streams, f"{work}/costs", progress, history=history))
+    finish(jobs.start_discount_costs(*streams, f"{work}/costs", progress, history=logs))
     return jobs.read_discount_costs(spark, f"{work}/costs")
 
 
@@ -153,7 +153,7 @@ def _stream_discounts(spark: SparkSession, data_dir: str, window: JoinWindow) ->
     logs = read_tables(spark, data_dir, *_LOGS)
     output, progress = f"{work}/discounts", Progress(f"{work}/progress")
     for streams in _in_sending_order(logs, work):
-        finish(jobs.start_discounts(*streams, output, progress, jobs.Terms(window), logs[1]))
+        finish(jobs.start_discounts(*streams, output, progress, jobs.Terms(window), logs))
     return read_output(spark, output)
 
 

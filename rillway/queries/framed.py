@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from rillway.jobs import framed as jobs
 from rillway.operators.keyed import merge_topics
-from rillway.plans.audits import schema_usage
-from rillway.records import CLIENT, SALE
+from rillway.plans.audits import decode_failures, schema_usage
+from rillway.records import CLIENT, COUPON, INPUT_TYPES, PURCHASE, SALE, SONG
 from rillway.session import new_workspace
 from rillway.sources.stored import read_output
 from rillway.sources.tables import read_tables
-from rillway.streaming.replay import replay
+from rillway.streaming.replay import replay, replay_together
 from rillway.streaming.runner import Progress, finish
 
 _TABLES = ("topic_archive", "record_schemas")
@@ -41,6 +41,11 @@ def archive_schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_usage(*read_tables(spark, data_dir, *_TABLES))
 
 
+def archive_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what keeps archived records from being decoded, so that their producers can be fixed."""
+    return decode_failures(*read_tables(spark, data_dir, *_TABLES), INPUT_TYPES)
+
+
 def framed_vip_clients_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the VIP filter from wire format to wire format."""
     work = new_workspace(spark, "framed-vip")
@@ -63,6 +68,27 @@ def framed_sale_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFra
     return _as_hex(merge_topics(written, "route"), "seq", "route")
 
 
+def framed_coupon_discount_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the coupon join as a stream from wire format to wire format, with a day's retention."""
+    work = new_workspace(spark, "framed-discount-stream")
+    archive, schemas = read_tables(spark, data_dir, *_TABLES)
+    offers = archive.where(F.col("topic").isin(COUPON.topic, PURCHASE.topic))
+    outputs, progress = (f"{work}/discounts", f"{work}/quarantine"), Progress(f"{work}/progress")
+    for (records,) in replay_together([offers], work, [F.unix_millis("record_time")]):
+        finish(jobs.start_framed_discounts(records, schemas, *outputs, progress))
+    return _as_hex(read_output(spark, f"{work}/discounts"), "coupon_seq", "purchase_seq")
+
+
+def framed_artist_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the per-song count as a stream from wire format to artist keys and eight-byte values."""
+    work = new_workspace(spark, "framed-count-stream")
+    archive, schemas = read_tables(spark, data_dir, *_TABLES)
+    outputs, progress = (f"{work}/counts", f"{work}/quarantine"), Progress(f"{work}/progress")
+    for records in replay(archive.where(F.col("topic") == SONG.topic), work):
+        finish(jobs.start_framed_artist_counts(records, schemas, *outputs, progress))
+    return _as_hex(read_output(spark, f"{work}/counts"), "seq")
+
+
 def framed_coupon_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the archived coupons and purchases, and write the discounts in wire format."""
     work = new_workspace(spark, "framed-discounts")

@@ -118,7 +118,7 @@ GROUP BY ALL
 
 
 def coupon_offer_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each product's overlapping offers into periods, and count each purchase in them once."""
+    """Merge each product's overlapping offers into periods, and count the purchases in each."""
     return plans.offer_periods(*read_tables(spark, data_dir, *_LOGS))
 
 

@@ -153,7 +153,8 @@ WITH updates AS (
   SELECT * FROM store_updates QUALIFY seq = max(seq) OVER (PARTITION BY storeid, record_time))
 SELECT s.seq,
        CASE WHEN coalesce(u.storeaddress, u.storecity) IS NOT NULL
-              OR (u.seq IS NULL AND o.storeid IS NOT NULL) THEN 'enriched' ELSE 'error' END AS route,
+              OR (u.seq IS NULL AND o.storeid IS NOT NULL)
+            THEN 'enriched' ELSE 'error' END AS route,
        s.record_key, s.amount, s.product, s.storeid,
        CASE WHEN u.seq IS NULL THEN o.storeaddress ELSE u.storeaddress END AS storeaddress,
        CASE WHEN u.seq IS NULL THEN o.storecity ELSE u.storecity END AS storecity

@@ -1,4 +1,4 @@
-"""Helpers around the Spark session: settings, shared working space, caching and parallel actions."""
+"""Session helpers: settings, shared working space, caching and parallel actions."""
 
 from __future__ import annotations
 

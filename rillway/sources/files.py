@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -11,7 +11,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._new_path = self._java("org.apache.hadoop.fs.Path")
         hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._at("").getFileSystem(hadoop_settings)
 
@@ -28,8 +29,17 @@ class Folder:
 
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names of the entries here or in a subfolder; none if it is missing."""
-        entries = self._files.listStatus(self._at(subfolder)) if self.exists(subfolder) else []
-        return sorted(entry.getPath().getName() for entry in entries)
+        if not self.exists(subfolder):
+            return []
+        # The list crosses into Python as one string, since a call per entry would be slow.
+        entries = self._files.listStatus(self._at(subfolder))
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in joined.splitlines())
+
+    def size(self, name: str) -> int:
+        """The bytes in all files under an entry."""
+        return self._files.getContentSummary(self._at(name)).getLength()
 
     def create(self, subfolder: str = "") -> None:
         self._files.mkdirs(self._at(subfolder))
@@ -39,5 +49,8 @@ class Folder:
         if self.exists(name) or not self._files.rename(self._at(hidden_name), self._at(name)):
             raise OSError(f"could not publish {self.path}/{name}")
 
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self._jvm, class_name)
+
     def _at(self, name: str) -> JavaObject:
         return self._new_path(f"{self.path}/{name}")

@@ -16,6 +16,9 @@ AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 _SELF_DESCRIBING = ("parquet", "orc", "avro")
 
+# Stored types that can be read as another one. A time without a zone is taken as UTC.
+_WIDENINGS = ((T.IntegerType(), T.LongType()), (T.TimestampNTZType(), T.TimestampType()))
+
 
 class SchemaMismatch(ValueError):
     """An input lacks a declared field, or holds it under a type that cannot be read as declared."""
@@ -76,4 +79,4 @@ def check_fields(spark: SparkSession, location: Location, schema: T.StructType)
 
 
 def _reads_as(stored: T.DataType | None, declared: T.DataType) -> bool:
-    return stored == declared or (stored, declared) == (T.IntegerType(), T.LongType())
+    return stored == declared or (stored, declared) in _WIDENINGS

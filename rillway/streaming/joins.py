@@ -7,14 +7,16 @@ over many partitions, and a cell is forgotten as a whole once the watermark has
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType, TimestampType
+from pyspark.sql.types import StructType
 
 from rillway.functions.clock import LAST_EPOCH_MS
 from rillway.operators.interval import CELL, JoinWindow, left_cells, right_cells
+from rillway.operators.keyed import merge_topics
 from rillway.operators.skew import Lanes, key_hash, min_share_rows
 from rillway.session import shuffle_width
 from rillway.sources.stored import StoredTable
@@ -22,8 +24,16 @@ from rillway.streaming.replay import Inbox
 from rillway.streaming.runner import Progress
 
 _CELL_END = "_cell_end"
-_MAX_HOT_KEYS = 1_000
-_LANES = StructType().add("key_hash", LongType()).add("lanes", LongType())
+
+# Per side, the column whose values spread its rows over lanes.
+_SPREAD_BY = {"left": "left", "right": "seq"}
+
+_SAVED_LANES = StructType().add("side", "string").add("hash", "long").add("lanes", "long")
+_MAX_SAVED_LANES = 1_000
+_LANES_PER_PARTITION = 4
+
+# A key with this many crowded cells is taken to be crowded in future cells too.
+_STEADY_CELLS = 8
 
 
 @dataclass(frozen=True)
@@ -31,33 +41,36 @@ class StreamJoin:
     """The terms of a join of two streams on ``key`` and on ``time`` in epoch milliseconds.
 
     ``lateness_ms`` is how far a record's time may trail the latest time on the slower stream.
-    Anything later may be dropped, and is then counted in the run's report. ``lanes`` spreads hot
-    keys of the right stream, and must stay the same for as long as the saved state is used.
+    Anything later may be dropped, and is then counted in the run's report.
     """
 
     key: str
     time: str
     window: JoinWindow
     lateness_ms: int
-    lanes: Lanes = field(default_factory=Lanes)
+    lanes_by_side: Mapping[str, Mapping[int, int]] = field(default_factory=dict)
 
     def sized_for(
-        self, spark: SparkSession, history: DataFrame | None, progress: Progress
+        self, spark: SparkSession, history: Sequence[DataFrame], progress: Progress
     ) -> StreamJoin:
-        """This join with lanes for the hot keys in ``history``, a table of past right records.
+        """This join with lanes for what is hot in ``history``, the two streams' stored logs.
 
         Lanes are measured on a job's first start and saved with its progress, because records
         already in state could not be found under other lanes.
         """
-        saved = StoredTable(spark, progress.path("lanes"), _LANES)
-        if history is not None and not progress.has_started(spark):
-            saved.append(self._crowded_keys(history, progress), batch=0)
-        return replace(self, lanes=Lanes([self.key], dict(saved.read().collect())))
+        saved = StoredTable(spark, progress.path("lanes"), _SAVED_LANES)
+        if history and not progress.has_started(spark):
+            partitions = progress.state_partitions or shuffle_width(spark)
+            saved.append(self._needed_lanes(history, partitions), batch=0)
+        lanes: dict[str, dict[int, int]] = {}
+        for side, hashed, count in saved.read().collect():
+            lanes.setdefault(side, {})[hashed] = count
+        return replace(self, lanes_by_side=lanes)
 
     def pairs(self, left: DataFrame, right: DataFrame, left_name: str) -> DataFrame:
         """The rows of ``interval_join``, each as soon as its second record arrives."""
-        candidates = self._watermarked(self._right(right)).join(
-            self._watermarked(self._left(left)), self._state_key
+        candidates = self._watermarked(self._keyed(right, "right")).join(
+            self._watermarked(self._keyed(left, "left")), self._state_key
         )
         matches = candidates.where(self.window.holds(F.col("left")[self.time], F.col(self.time)))
         return matches.select(*right.columns, F.col("left").alias(left_name))
@@ -66,14 +79,17 @@ class StreamJoin:
         """The right records without a partner, each once no partner can arrive any more.
 
         A window is as long as a cell, so it covers either the start or the end of a cell that it
-        touches. All left records of a cell thus reduce to two numbers, and no pairs are formed.
+        touches. All left records of a cell thus reduce to two numbers: they need no lanes of
+        their own, and no pairs are formed.
         """
+        lanes = {side: hot for side, hot in self.lanes_by_side.items() if side == "right"}
+        join = replace(self, lanes_by_side=lanes)
         cell_start = F.unix_millis(_CELL_END) - self.window.length_ms
         opens = F.col("left")[self.time] - self.window.before_ms
         closes = F.col("left")[self.time] + self.window.after_ms
         coverage = (
-            self._watermarked(self._left(left), end)
-            .groupBy(*self._state_key)
+            join._watermarked(join._with_marker(join._keyed(left, "left"), end))
+            .groupBy(*join._state_key)
             .agg(
                 F.max(F.when(opens < cell_start, closes)).alias("_covered_until"),
                 F.min(F.when(opens >= cell_start, opens)).alias("_covered_from"),
@@ -81,58 +97,68 @@ class StreamJoin:
         )
         covered = F.expr(f"{self.time} <= _covered_until OR {self.time} >= _covered_from")
         return (
-            self._watermarked(self._right(right), end)
-            .join(coverage, self._state_key, "left")
+            join._watermarked(join._with_marker(join._keyed(right, "right"), end))
+            .join(coverage, join._state_key, "left")
             .where(~F.coalesce(covered, F.lit(False)))
             .select(*right.columns)
         )
 
-    def _crowded_keys(self, history: DataFrame, progress: Progress) -> DataFrame:
-        """The hottest keys, with the lanes that their busiest cell needs. All others keep one."""
-        spark = history.sparkSession
-        lane_rows = min_share_rows(spark)
-        most_lanes = 4 * (progress.state_partitions or shuffle_width(spark))
-        needed = F.least(F.floor(F.max("count") / lane_rows), F.lit(most_lanes))
-        return (
-            right_cells(history, self.key, self.time, self.window)
-            .groupBy(self.key, CELL)
-            .count()
-            .where(F.col("count") >= 2 * lane_rows)
-            .groupBy(key_hash([self.key]).alias("key_hash"))
-            .agg(needed.alias("lanes"))
-            .orderBy(F.desc("lanes"), "key_hash")
-            .limit(_MAX_HOT_KEYS)
-        )
+    @property
+    def _lane_columns(self) -> dict[str, str]:
+        return {side: f"_{side}_lane" for side in sorted(self.lanes_by_side)}
 
     @property
     def _state_key(self) -> list[str]:
-        return [self.key, _CELL_END, "_lane"]
-
-    def _left(self, left: DataFrame) -> DataFrame:
-        return self._keyed(left_cells(left, self.key, self.time, self.window), self.lanes.every())
+        return [self.key, _CELL_END, *self._lane_columns.values()]
 
-    def _right(self, right: DataFrame) -> DataFrame:
-        cells = right_cells(right, self.key, self.time, self.window)
-        return self._keyed(cells, self.lanes.pick(["seq"]))
+    def _needed_lanes(self, history: Sequence[DataFrame], partitions: int) -> DataFrame:
+        """Lanes for the hottest keys as a whole, and for single bursts of the others.
 
-    def _keyed(self, cells: DataFrame, lane: Column) -> DataFrame:
-        cell_end = F.timestamp_millis((F.col(CELL) + 1) * self.window.length_ms)
+        Whatever is not listed has one lane, and is joined just as exactly.
+        """
+        lane_rows = min_share_rows(history[0].sparkSession)
+        cells = {
+            side: right_cells(log, self.key, self.time, self.window).select(self.key, CELL)
+            for side, log in zip(_SPREAD_BY, history, strict=True)
+        }
+        is_steady = F.count("*").over(Window.partitionBy("side", self.key)) >= _STEADY_CELLS
+        most_lanes = F.lit(_LANES_PER_PARTITION * partitions)
+        lanes = F.least(F.floor(F.avg("count") / lane_rows), most_lanes)
         return (
-            cells.where(F.col(CELL) >= 0)
-            .withColumn(_CELL_END, cell_end)
-            .withColumn("_lane", lane)
-            .drop(CELL)
+            merge_topics(cells, "side")
+            .groupBy("side", self.key, CELL)
+            .count()
+            .where(F.col("count") >= 2 * lane_rows)
+            .withColumn("_burst", F.when(~is_steady, F.col(CELL)))
+            .groupBy("side", key_hash([self.key, "_burst"]).alias("hash"))
+            .agg(lanes.alias("lanes"))
+            .orderBy(F.desc("lanes"), "hash")
+            .limit(_MAX_SAVED_LANES)
         )
 
-    def _watermarked(self, keyed: DataFrame, end: EndOfInput | None = None) -> DataFrame:
-        if end is not None:
-            # The marker gets a key so that filters inferred from the join do not remove it.
-            any_key = F.lit(0).cast(keyed.schema[self.key].dataType)
-            marker = end.stream().withColumns({self.key: any_key, "_lane": F.lit(0)})
-            keyed = keyed.unionByName(marker, allowMissingColumns=True)
-            # Saved state must keep one schema, so columns are nullable with or without a marker.
-            always = F.unix_millis(_CELL_END) > 0
-            keyed = keyed.withColumns({name: F.when(always, F.col(name)) for name in keyed.columns})
+    def _keyed(self, records: DataFrame, side: str) -> DataFrame:
+        to_cells = left_cells if side == "left" else right_cells
+        rows = to_cells(records, self.key, self.time, self.window).where(F.col(CELL) >= 0)
+        for hot_side, column in self._lane_columns.items():
+            # A null adds nothing to a hash, so a steadily hot key is listed under its own.
+            by_hash = self.lanes_by_side[hot_side]
+            burst = F.when(~Lanes([self.key], by_hash).is_hot(), F.col(CELL))
+            lanes = Lanes([self.key, "_burst"], by_hash)
+            lane = lanes.pick([_SPREAD_BY[side]]) if hot_side == side else lanes.every()
+            rows = rows.withColumn("_burst", burst).withColumn(column, lane)
+        cell_end = F.timestamp_millis((F.col(CELL) + 1) * self.window.length_ms)
+        return rows.withColumn(_CELL_END, cell_end).drop(CELL, "_burst")
+
+    def _with_marker(self, keyed: DataFrame, end: EndOfInput) -> DataFrame:
+        # The marker gets a whole key, so that filters inferred from the join do not remove it.
+        key_columns = [keyed.schema[name] for name in self._state_key if name != _CELL_END]
+        marker = end.stream().withColumns({c.name: F.lit(0).cast(c.dataType) for c in key_columns})
+        marked = keyed.unionByName(marker, allowMissingColumns=True)
+        # Saved state must keep one schema, so columns are nullable with or without a marker.
+        always = F.unix_millis(_CELL_END) > 0
+        return marked.withColumns({name: F.when(always, F.col(name)) for name in marked.columns})
+
+    def _watermarked(self, keyed: DataFrame) -> DataFrame:
         # The watermark follows cell ends, which run up to two cells ahead of the times in them.
         delay_ms = self.lateness_ms + 2 * self.window.length_ms
         return keyed.withWatermark(_CELL_END, f"{delay_ms} milliseconds")
@@ -146,7 +172,7 @@ class EndOfInput:
 
     def __init__(self, spark: SparkSession, progress: Progress):
         self._spark = spark
-        schema = StructType().add(_CELL_END, TimestampType())
+        schema = StructType().add(_CELL_END, "timestamp")
         self._inbox = Inbox(spark, progress.path("end_of_input"), schema)
 
     def announce(self) -> None:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,10 +26,14 @@ class Inbox:
         self._folder.create()
 
     def deliver(self, records: DataFrame) -> None:
-        """Add records. They are written out of sight first, so a stream sees all or none."""
+        """Add records so that a stream sees all of them or none."""
+        self.stage(records)()
+
+    def stage(self, records: DataFrame) -> Callable[[], None]:
+        """Write records out of the stream's sight. Calling the result delivers them."""
         name = f"delivery-{uuid.uuid4().hex}"
         records.write.parquet(f"{self._folder.path}/_{name}")
-        self._folder.reveal(f"_{name}", name)
+        return lambda: self._folder.reveal(f"_{name}", name)
 
     def stream(self) -> DataFrame:
         reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
@@ -70,9 +74,15 @@ def replay_together(
         for index, log in enumerate(logs)
     ]
     cuts = even_cuts(logs[0], positions[0], deliveries)
-    for filters in zip(*(between_cuts(position, cuts) for position in positions)):
-        parts = zip(inboxes, map(DataFrame.where, logs, filters))
-        in_parallel(lambda part: Inbox.deliver(*part), parts)
+    parts = [
+        (inbox, log.where(in_range))
+        for inbox, log, position in zip(inboxes, logs, positions, strict=True)
+        for in_range in between_cuts(position, cuts)
+    ]
+    staged = in_parallel(lambda part: Inbox.stage(*part), parts)
+    for turn in range(deliveries):
+        for deliver in staged[turn::deliveries]:
+            deliver()
         yield [inbox.stream() for inbox in inboxes]
 
 

@@ -6,13 +6,12 @@ import logging
 import threading
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rillway.session import cached, is_local, settings
+from rillway.session import in_parallel, is_local, settings
 from rillway.sources.files import Folder
 from rillway.sources.stored import StoredTable, UpsertTable
 from rillway.sources.topics import Location
@@ -103,20 +102,18 @@ def start_fan_out(
     outputs: Mapping[str, Callable[[DataFrame], DataFrame]],
     progress: Progress,
     prepare: Callable[[DataFrame, int], DataFrame] = lambda batch, number: batch,
-    cache: bool = False,
 ) -> StreamingQuery:
     """Feed several output folders from one stream, each through its own transformation.
 
     After a failure between two writes, the retried batch goes only to the outputs that lack it.
-    ``prepare`` is the work that the outputs share. Ask to ``cache`` its result if it shuffles or
-    decodes; a plain scan is cheaper to repeat.
+    ``prepare`` is the step that the outputs share. It is not cached, since scanning a batch again
+    costs less than caching it.
     """
     tables = {StoredTable(stream.sparkSession, path): shape for path, shape in outputs.items()}
 
     def write_all(batch: DataFrame, number: int) -> None:
-        with (cached if cache else nullcontext)(prepare(batch, number)) as shared:
-            for table, shape in tables.items():
-                table.append(shape(shared), number)
+        shared = prepare(batch, number)
+        in_parallel(lambda table: table.append(tables[table](shared), number), tables)
 
     return start_batches(stream, write_all, list(tables), progress)
 
@@ -127,7 +124,7 @@ def start_upserts(changes: DataFrame, table: UpsertTable, progress: Progress) ->
 
 
 def start_updates(aggregate: DataFrame, table: UpsertTable, progress: Progress) -> StreamingQuery:
-    """Keep ``table`` equal to a streaming aggregate, writing one update per changed key and batch."""
+    """Keep ``table`` equal to a streaming aggregate, with one update per changed key and batch."""
 
     def upsert(updates: DataFrame, number: int) -> bool:
         return table.upsert(updates, number, merged=True)
@@ -178,7 +175,9 @@ def _stream_settings(spark: SparkSession, progress: Progress, flush_state: bool)
         defaults[f"{_STATE_STORE}.providerClass"] = f"{_STREAMING}.state.RocksDBStateStoreProvider"
         defaults[f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled"] = "true"
     if Folder(spark, progress.folder).is_on_local_disk():
-        # The default manager starts a process for every rename on a local disk.
+        # On a local disk the default manager starts a process for every rename. This one does
+        # not, and keeps checksums of its own.
+        defaults["spark.sql.streaming.checkpoint.fileChecksum.enabled"] = "false"
         defaults["spark.sql.streaming.checkpointFileManagerClass"] = (
             f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
         )

@@ -10,9 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import TimestampType
 
 from rillway.operators.running import Total, combine_totals, contributions, running_totals
 from rillway.session import cached
@@ -66,22 +64,3 @@ def start_changelog(
             changelog.append(state.advance(records, number).select("seq", key, *totals), number)
 
     return start_batches(stream, append_updates, [changelog], progress)
-
-
-def not_seen_before(
-    batch: DataFrame, seen: DataFrame, identity: Sequence[str], clustered_by: str
-) -> DataFrame:
-    """The rows of ``batch`` whose ``identity`` is not in ``seen``. Null equals null.
-
-    Nothing is ever forgotten, yet the work follows the batch rather than the history.
-    ``clustered_by`` is a part of the identity that grows with arrival, such as a position or a
-    time, so the files of ``seen`` outside the batch's range of it are skipped.
-    """
-    column = F.col(clustered_by)
-    is_time = isinstance(batch.schema[clustered_by].dataType, TimestampType)
-    position = F.unix_micros(column) if is_time else column
-    ends = [F.lit(end).cast("long") for end in batch.agg(F.min(position), F.max(position)).first()]
-    in_range = column.between(*(map(F.timestamp_micros, ends) if is_time else ends))
-    earlier = seen.where(in_range).select(*(F.col(name).alias(f"_{name}") for name in identity))
-    same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in identity]
-    return batch.join(earlier, same, "left_anti")

@@ -39,7 +39,7 @@ REGISTRY = {
     301: ("Song", {**SONG.fields, "duration": "long"}),
 }
 
-_TEXTS = ["", " ", "\u00e9", "e\u0301", "É", "Ａ\u00a0b", "a \tB ", "🎵", 'x"\n', "ΟΔΟΣ", "İ"]
+_TEXTS = ["", " ", "\u00e9", "e\u0301", "É", "Ａ\u00a0b", "a \tB ", '🎵"\n', "ΟΔΟΣ", "İ"]
 _FLOATS = [0.0, -0.0, math.nan, math.inf, -math.inf, 1e-42, -5.0, 100.0, 120.0, 500.0, 10.99, 15.0]
 _WINDOW_EDGES = [0, 1, 60_000, 299_999, 300_000, 300_001, 600_000, 600_001, 899_999, 900_000]
 _BROKEN_TIMES = [0, 1, -1, -(2**63), 2**63 - 1, 2**63 - 300_001, LAST_EPOCH_MS, LAST_EPOCH_MS + 1]
@@ -178,8 +178,8 @@ class _Maker(random.Random):
 
     def payload(self, topic: str, record: Row) -> bytes | None:
         schema_id = self.choice([n for n, (name, _) in REGISTRY.items() if name.lower() == topic])
-        extras = {"note": self.choice([None, "é"]), "score": 0.5, "channel": "web", "featured": True}
-        values = {"age": 1, "amount": 1.0, **extras, **record}
+        extras = {"score": 0.5, "channel": "web", "featured": True, "age": 1, "amount": 1.0}
+        values = {"note": self.choice([None, "é"]), **extras, **record}
         framed = plain_avro.encode(schema_id, REGISTRY[schema_id][1], values)
         at = self.randrange(len(framed))
         damaged = [

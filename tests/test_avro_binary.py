@@ -21,6 +21,8 @@ RECORDS = st.fixed_dictionaries(
         "flag": st.booleans(),
     }
 )
+TELLING_BYTES = st.sampled_from(b"\0\1\2\4a\x80\xc3\xa9\xed\xff")
+BODIES = st.binary(max_size=24) | st.lists(TELLING_BYTES).map(bytes)
 
 thorough = settings(max_examples=300, deadline=None, database=None)
 
@@ -38,26 +40,20 @@ def test_the_examples_of_the_avro_specification():
     numbers = pa.array([0, -1, 1, -2, 2, -64, 64])
     written = [body.hex() for body in write_records([numbers], ["long"]).to_pylist()]
     assert written == ["00", "01", "02", "03", "04", "7f", "8001"]
-    assert read([bytes.fromhex("3606666f6f")], {"a": "long", "b": "string"}) == [{"a": 27, "b": "foo"}]
+    assert read([b"\x36\x06foo"], {"a": "long", "b": "string"}) == [{"a": 27, "b": "foo"}]
 
 
 @thorough
 @given(st.lists(RECORDS, max_size=20))
 def test_records_are_written_exactly_and_read_back(records):
-    columns = [pa.array([r[name] for r in records], kind) for name, kind in zip(FIELDS, ARROW_TYPES)]
+    columns = pa.array(records, pa.struct(zip(FIELDS, ARROW_TYPES))).flatten()
     bodies = write_records(columns, list(FIELDS.values())).to_pylist()
     assert bodies == [plain_avro.encode(0, FIELDS, record)[5:] for record in records]
     assert read(bodies, FIELDS) == records
 
 
 @thorough
-@given(
-    st.sampled_from([CLIENT, PURCHASE]),
-    st.lists(
-        st.binary(max_size=24) | st.lists(st.sampled_from(b"\0\1\2\4a\x80\xc3\xa9\xed\xff")).map(bytes),
-        max_size=20,
-    ),
-)
+@given(st.sampled_from([CLIENT, PURCHASE]), st.lists(BODIES, max_size=20))
 def test_arbitrary_bytes_decode_as_they_do_one_at_a_time(record_type, bodies):
     expected = [
         plain_avro.decode(record_type.topic, bytes(5) + body, {0: record_type.fields})[1]

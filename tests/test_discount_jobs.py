@@ -1,5 +1,7 @@
 """The coupon join: its window, its state, late records, and their repair."""
 
+from pathlib import Path
+
 import pytest
 
 from rillway.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
@@ -50,12 +52,14 @@ def join(request, spark, run, output):
 
 
 def test_a_purchase_three_minutes_after_its_coupon_is_discounted_and_one_after_eight_is_not(join):
-    bought = [purchase(2, 3 * MINUTE_MS), purchase(3, 8 * MINUTE_MS), purchase(4, 0, product="Lamp")]
+    bought = [purchase(2, 3 * MINUTE_MS), purchase(3, 8 * MINUTE_MS), purchase(4, 0, product="rug")]
     at = T0 + 3 * MINUTE_MS
     assert join([coupon(1, 0)], bought) == [(1, 2, "lamp", at, "lamp", "Desk lamp", 22.5, at)]
 
 
-@pytest.mark.parametrize("window, matching", [(EITHER_SIDE, [1, 2, 3, 4, 5]), (AFTER_LAUNCH, [3, 4, 5])])
+@pytest.mark.parametrize(
+    "window, matching", [(EITHER_SIDE, [1, 2, 3, 4, 5]), (AFTER_LAUNCH, [3, 4, 5])]
+)
 def test_both_ends_of_the_window_are_included(join, window, matching):
     bought = [purchase(seq, offset) for seq, offset in enumerate(OFFSETS_MS)]
     assert [row[1] for row in join([coupon(1, 0)], bought, window)] == matching
@@ -89,7 +93,7 @@ def test_broken_times_are_reported_and_do_not_flush_the_state(run, pairs):
     assert pairs() == [(1, 2), (1, 3)]
 
 
-def test_the_latest_acceptable_record_joins_after_the_earliest_and_then_state_is_dropped(run, pairs):
+def test_state_outlasts_the_latest_acceptable_record_and_is_then_dropped(run, pairs):
     def ahead(seq, at_ms):
         early = {"at_ms": at_ms, "sent_ms": at_ms - DAY_MS}
         others = [coupon(seq, product="a", **early)], [purchase(seq, product="b", **early)]
@@ -105,12 +109,16 @@ def test_the_latest_acceptable_record_joins_after_the_earliest_and_then_state_is
     assert ahead(5, 30 * DAY_MS).rows_evicted == report.rows_in_state
 
 
-def test_a_hot_product_keeps_its_lanes_after_a_restart(spark, at_scale, run, pairs, progress):
-    rush = [purchase(seq, seq) for seq in range(40)]
-    run(jobs.start_discounts, [coupon(1, 0)], rush[:20], history=table(spark, PURCHASE.schema, rush))
-    assert StoredTable(spark, progress.path("lanes")).read().first().lanes == 8
-    run(jobs.start_discounts, [coupon(2, 0)], rush[20:])
-    assert pairs() == [(offer, seq) for offer in (1, 2) for seq in range(40)]
+@pytest.mark.parametrize("hours", [1, 8], ids=["one burst", "steadily hot"])
+def test_a_hot_product_keeps_its_lanes_on_restart(spark, at_scale, run, output, progress, hours):
+    offers = [coupon(seq, seq % hours * HOUR_MS) for seq in range(8 * hours)]
+    rush = [purchase(seq, seq % hours * HOUR_MS) for seq in range(12 * hours)]
+    history = table(spark, COUPON.schema, offers), table(spark, PURCHASE.schema, rush)
+    run(jobs.start_discounts, offers[:5], rush[5:], history=history)
+    saved = StoredTable(spark, progress.path("lanes")).read()
+    assert rows_of(saved.drop("hash")) == [("left", 2), ("right", 3)]
+    run(jobs.start_discounts, offers[5:], rush[:5])
+    assert rows_of(read_output(spark, output)) == rows_of(discounted_purchases(*history))
 
 
 def test_repair_adds_what_the_stream_missed_exactly_once(spark, run, output):
@@ -132,7 +140,12 @@ def test_discount_costs_count_a_retried_batch_once(spark, run, output):
     assert (product, str(day), count, cost) == ("lamp", "2024-01-01", 3, 7.5)
 
 
-def test_a_purchase_is_full_price_only_when_no_coupon_can_come(spark, run, output):
+@pytest.mark.parametrize("on_cluster", [False, True], ids=["state in memory", "state in RocksDB"])
+def test_a_purchase_is_full_price_only_when_no_coupon_can_come(
+    spark, run, output, progress, monkeypatch, on_cluster
+):
+    monkeypatch.setattr("rillway.streaming.runner.is_local", lambda spark: not on_cluster)
+
     def settled(coupons, purchases, **options):
         run(jobs.start_full_price, coupons, purchases, **options)
         return [row[0] for row in rows_of(read_output(spark, output))]
@@ -143,6 +156,7 @@ def test_a_purchase_is_full_price_only_when_no_coupon_can_come(spark, run, outpu
     assert settled([coupon(2, week, product="rug")], [purchase(3, week)]) == [2]
     assert settled([], [], final=True) == [2, 3]
     assert settled([], [], final=True) == [2, 3]
+    assert any(Path(progress.folder).rglob("*.changelog")) == on_cluster
 
 
 class TestLiveJoin:

@@ -34,7 +34,7 @@ KEYS = st.sampled_from(["hot", "hot", "hot", "Hot", "", None])
 TIMES = st.integers(-2, 60) | st.sampled_from([None, 2**63 - 1, 2**63 - 3])
 MOMENTS = st.lists(st.tuples(KEYS, TIMES, st.integers(-9, 9)), min_size=25, max_size=60)
 WINDOWS = st.builds(
-    lambda before, length: JoinWindow(before, length - before), st.integers(-4, 7), st.integers(0, 9)
+    lambda before, span: JoinWindow(before, span - before), st.integers(-4, 7), st.integers(0, 9)
 )
 MOMENT_SCHEMA = "seq long, key string, time long, value long"
 
@@ -179,7 +179,8 @@ class TestAgainstBruteForce:
     def test_salted_join_equals_a_plain_one(self, spark, how):
         left = table(spark, "a long, key string", numbered(zip([*"x" * 90, *"yyz", *[None] * 40])))
         right = table(spark, "b long, key string", numbered(zip([*"y" * 90, *"x" * 30, "w", None])))
-        assert rows_of(salted_join(left, right, ["key"], how)) == rows_of(left.join(right, "key", how))
+        plain = left.join(right, "key", how)
+        assert rows_of(salted_join(left, right, ["key"], how)) == rows_of(plain)
 
     @a_few_examples
     @given(st.lists(st.tuples(st.integers(-90, 90), st.integers(0, 15)), min_size=12, max_size=25))
@@ -232,12 +233,14 @@ class TestHotKeysAreDivided:
 class TestSummariesBeyondTheirExactRange:
     def test_heavy_keys(self, spark):
         key = "CASE WHEN id < 2500 THEN 'in' WHEN id < 4499 THEN 'out' WHEN id < 90000 THEN '' END"
-        rows = spark.range(500_000, numPartitions=70).selectExpr(f"coalesce({key}, string(id)) AS key")
+        numbers = spark.range(500_000, numPartitions=70)
+        rows = numbers.selectExpr(f"coalesce({key}, string(id)) AS key")
         estimates = dict(rows_of(heavy_keys(rows, "key", share=0.0045, error=0.0004)))
-        assert estimates == {"": pytest.approx(85_501, abs=200), "in": pytest.approx(2_500, abs=200)}
+        assert estimates == pytest.approx({"": 85_501, "in": 2_500}, abs=200)
 
     def test_distinct_counts(self, spark):
-        estimate = spark.range(400_000).agg(estimate_distinct(F.expr("string(id div 2)"))).first()[0]
+        each_twice = F.expr("string(id div 2)")
+        estimate = spark.range(400_000).agg(estimate_distinct(each_twice)).first()[0]
         assert estimate == pytest.approx(200_000, rel=0.03)
 
     def test_quantiles_of_values_too_large_for_a_double(self, spark):

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from rillway.functions.clock import DAY_MS
 from rillway.queries import discounts, framed, logs, offers, sales, songs
 from rillway.records import CLIENT, INPUT_TYPES, PURCHASE, SALE_AND_STORE
 from tests import plain_avro
@@ -47,6 +48,24 @@ def test_archive_decode(spark, data_dir):
     assert rows_of(result) == in_order(map(row.get, columns) for row in decoded_archive(data_dir))
 
 
+def test_failure_report_accounts_for_every_undecodable_record(spark, data_dir):
+    groups = defaultdict(list)
+    for row in decoded_archive(data_dir):
+        header = (row["payload"] or b"")[:5]
+        schema_id = int.from_bytes(header[1:], signed=True) if header[:-4] == b"\0" else None
+        groups[row["topic"], row["status"], schema_id].append(row)
+    report = rows_of(framed.archive_failure_report(spark, data_dir))
+    assert [row[:-1] for row in report] == in_order(
+        (*group, len(rows), rows[0]["seq"], max(row["record_time"] for row in rows))
+        for group, rows in groups.items()
+        if group[1] != "ok"
+    )
+    for topic, status, schema_id, *_, missing in report:
+        assert bool(missing) == (status == "incompatible")
+        if (topic, schema_id) == ("sale", 300):
+            assert missing == "storeid:long"
+
+
 def test_framed_vip_filter(spark, data_dir):
     assert rows_of(framed.framed_vip_clients_stream(spark, data_dir)) == in_order(
         (row["seq"], row["record_key"], hex_frame(1, CLIENT, row))
@@ -83,16 +102,30 @@ def framed_discounts(coupons, purchases):
 
 
 def test_framed_discounts(spark, data_dir):
-    expected = framed_discounts(only_decoded(data_dir, "coupon"), only_decoded(data_dir, "purchase"))
+    coupons, purchases = only_decoded(data_dir, "coupon"), only_decoded(data_dir, "purchase")
+    expected = framed_discounts(coupons, purchases)
     assert rows_of(framed.framed_coupon_discounts(spark, data_dir)) == in_order(expected)
 
 
-def test_framed_artist_counts(spark, data_dir):
+def test_framed_discount_stream_misses_only_pairs_sent_over_a_day_apart(spark, data_dir):
+    coupons, purchases = only_decoded(data_dir, "coupon"), only_decoded(data_dir, "purchase")
+    sent = {(row["topic"], row["seq"]): row["record_time"] for row in coupons + purchases}
+    found = Counter(rows_of(framed.framed_coupon_discount_stream(spark, data_dir)))
+    possible = Counter(framed_discounts(coupons, purchases))
+    assert found <= possible
+    for coupon_seq, purchase_seq, *_ in possible - found:
+        assert abs(sent["coupon", coupon_seq] - sent["purchase", purchase_seq]) > DAY_MS * 1_000
+
+
+@pytest.mark.parametrize(
+    "query", [framed.framed_artist_count_changelog, framed.framed_artist_count_stream]
+)
+def test_framed_artist_counts(spark, data_dir, query):
     counts, expected = Counter(), []
     for row in only_decoded(data_dir, "song"):
         counts[row["artist"]] += 1
         expected.append((row["seq"], row["artist"], f"{counts[row['artist']]:016x}"))
-    assert rows_of(framed.framed_artist_count_changelog(spark, data_dir)) == in_order(expected)
+    assert rows_of(query(spark, data_dir)) == in_order(expected)
 
 
 def test_counts_under_folded_spellings(spark, data_dir):
@@ -145,7 +178,8 @@ SELECT seq, timestamp_ms < epoch_ms(TIMESTAMP '2025-03-24') AS trains,
        EXISTS (FROM purchase_events p WHERE p.productid = c.productid
                AND p.timestamp_ms::HUGEINT - c.timestamp_ms BETWEEN 0 AND 300000) AS redeemed,
        discount, timestamp_ms % 86400000 >= 18 * 3600000 AS evening
-FROM coupon_events c WHERE productid IS NOT NULL AND timestamp_ms >= 0 AND discount BETWEEN 0 AND 100
+FROM coupon_events c
+WHERE productid IS NOT NULL AND timestamp_ms >= 0 AND discount BETWEEN 0 AND 100
 """
 
 
@@ -159,7 +193,7 @@ def test_uptake_model_scores_every_later_coupon(spark, data_dir):
         assert by_inputs.setdefault((discount, evening), probability) == probability
 
 
-def test_uptake_model_is_as_good_as_plain_logistic_regression_on_held_out_coupons(spark, sample_dir):
+def test_uptake_model_matches_plain_logistic_regression_on_held_out_coupons(spark, sample_dir):
     outcomes = np.array(rows_of(run_sql(sample_dir, COUPON_OUTCOMES_SQL)), dtype=float)
     trains, label = outcomes[:, 1] == 1, outcomes[:, 2]
     inputs = np.column_stack([np.ones(len(outcomes)), outcomes[:, 3:]])
@@ -189,7 +223,8 @@ def test_live_join_finds_all_pairs_sent_within_the_retention_and_no_false_one(sp
 
 def test_live_lookup_routes_each_sale_once_and_ends_on_the_updated_stores(spark, data_dir):
     result = sales.sale_enrichment_live_lookup(spark, data_dir)
-    assert rows_of(result.select("seq")) == rows_of(run_sql(data_dir, "SELECT seq FROM sale_events"))
+    every_sale = run_sql(data_dir, "SELECT seq FROM sale_events")
+    assert rows_of(result.select("seq")) == rows_of(every_sale)
     versions = [version for _, version in rows_of(result.select("record_time", "lookup_version"))]
     assert versions == sorted(versions)
 

@@ -71,7 +71,7 @@ class TestClients:
         assert report.batches == 0
         assert rows_of(read_output(spark, output)) == [first, second]
 
-    def test_a_deleted_profile_returns_only_with_a_newer_record(self, spark, topic, output, progress):
+    def test_only_a_newer_record_undoes_a_deletion(self, spark, topic, output, progress):
         def profiles_after(*rows):
             finish(clients.start_profile_table(topic.send(*rows), output, progress))
             return rows_of(clients.read_profiles(spark, output))
@@ -217,7 +217,7 @@ class TestSongs:
         finish(songs.start_artist_totals(topic.send(*self.PLAYS[3:]), output, progress))
         assert rows_of(songs.read_artist_totals(spark, output)) == [("Owls", 3), ("Wren", 2)]
 
-    def test_a_replay_starts_at_a_position_and_needs_new_progress(self, spark, topic, output, progress):
+    def test_a_replay_starts_at_a_position_with_new_progress(self, spark, topic, output, progress):
         rows = [song(1, "Owls", at_ms=-1), song(2, None), song(3, "Wren", at_ms=-DAY_MS)]
         start = datetime.fromtimestamp(T0 / 1_000, UTC)
         arguments = topic.send(*rows), table(spark, SONG.schema, rows), start, output, progress
@@ -255,7 +255,8 @@ class TestSongs:
         assert chart_after(song(7, "Wren")) == [("folk", 1, "Wren", 4), jazz]
 
     def test_a_running_job_picks_up_new_records(self, spark, topic, output, progress):
-        running = songs.start_artist_changelog(topic.send(), output, replace(progress, every="0 seconds"))
+        continuous = replace(progress, every="0 seconds")
+        running = songs.start_artist_changelog(topic.send(), output, continuous)
         try:
             for play in self.PLAYS[:2]:
                 topic.send(play)
@@ -289,7 +290,7 @@ def test_a_resend_is_dropped_long_after_a_restart(spark, tmp_path, output, progr
     assert rows_of(read_output(spark, output).select("seq")) == [(1,), (3,), (5,)]
 
 
-def test_a_purchase_counts_in_its_five_windows_whenever_it_arrives(spark, tmp_path, output, progress):
+def test_a_purchase_counts_in_five_windows_whenever_it_arrives(spark, tmp_path, output, progress):
     topic = Topic(spark, tmp_path / "purchases", PURCHASE)
     for seq, at_ms in enumerate([0, 9 * DAY_MS, 9 * DAY_MS, 59_999]):
         finish(purchases.start_sliding_demand(topic.send(purchase(seq, at_ms)), output, progress))
