@@ -10,7 +10,9 @@ from dataclasses import asdict
 
 from pyspark.sql import SparkSession
 
+from rillway.jobs.discounts import Terms
 from rillway.launcher import JOBS, launch
+from rillway.operators.interval import JoinWindow
 from rillway.queries import catalogue
 from rillway.sources.topics import Location
 from rillway.streaming.runner import Progress, finish
@@ -41,6 +43,10 @@ def _parser() -> argparse.ArgumentParser:
     start.add_argument("--format", default="parquet", help="file format of the inputs")
     start.add_argument("--every", help="keep running, with a batch every '10 seconds' or the like")
     start.add_argument("--state-partitions", type=int, help="fixed on the first start")
+    start.add_argument(
+        "--window-ms", type=int, nargs=2, metavar=("BEFORE", "AFTER"), help="bounds of an offer"
+    )
+    start.add_argument("--final", action="store_true", help="settle and close the full_price job")
     start.set_defaults(run=_start)
 
     query = commands.add_parser("query", help="run a query over a data folder")
@@ -77,7 +83,10 @@ def _start(options: argparse.Namespace) -> None:
     spark = SparkSession.builder.appName(f"rillway {options.job}").getOrCreate()
     inputs = {name: Location(path, options.format) for name, path in options.input}
     progress = Progress(options.progress, options.every, options.state_partitions)
-    report = finish(launch(spark, options.job, inputs, dict(options.output), progress))
+    extras: dict[str, object] = {"final": True} if options.final else {}
+    if options.window_ms:
+        extras["terms"] = Terms(JoinWindow(*options.window_ms))
+    report = finish(launch(spark, options.job, inputs, dict(options.output), progress, **extras))
     print(json.dumps(asdict(report)))
 
 

@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rillway.operators.aggregates import sum_by_key, with_keys
 from rillway.plans import clients as plans
-from rillway.sources.stored import StoredTable, UpsertTable
+from rillway.sources.stored import StoredTable
 from rillway.sources.topics import Location
+from rillway.sources.upserts import UpsertTable
 from rillway.streaming.runner import Progress, start_append, start_batches, start_upserts
 from rillway.streaming.state import RunningState
 

@@ -17,25 +17,27 @@ from rillway.plans import discounts as plans
 from rillway.plans.discounts import PRODUCT, TIME
 from rillway.records import COUPON, PURCHASE
 from rillway.session import materialize
-from rillway.sources.stored import StoredTable, UpsertTable
+from rillway.sources.stored import StoredTable
+from rillway.sources.upserts import UpsertTable
 from rillway.streaming.joins import EndOfInput, StreamJoin
 from rillway.streaming.retained import RetainedRecords, Retention
 from rillway.streaming.runner import Progress, start_append, start_batches, start_upserts
 
-LIVE_RETENTION = Retention(keep_ms=plans.RETENTION_MS, max_lag_ms=7 * DAY_MS)
-
 
 @dataclass(frozen=True)
 class Terms:
     """Which purchases a coupon applies to, and how long a stream waits for them.
 
     A record sent more than ``retention_ms`` from its own event time is skipped and counted.
-    ``disorder_ms`` is how far out of sending order records may arrive.
+    ``disorder_ms`` is how far out of sending order records may arrive. The live join skips
+    nothing: it keeps each record for ``retention_ms``, and waits up to ``max_lag_ms`` longer for
+    a stream that has fallen behind.
     """
 
     window: JoinWindow = plans.EITHER_SIDE
     retention_ms: int = plans.RETENTION_MS
     disorder_ms: int = HOUR_MS
+    max_lag_ms: int = 7 * DAY_MS
 
     @property
     def lateness_ms(self) -> int:
@@ -47,12 +49,15 @@ class Terms:
         return _counted_filter(records, name, plans.is_on_time(self.retention_ms))
 
 
+STANDARD_TERMS = Terms()
+
+
 def start_discounts(
     coupons: DataFrame,
     purchases: DataFrame,
     output: str,
     progress: Progress,
-    terms: Terms = Terms(),
+    terms: Terms = STANDARD_TERMS,
     history: Sequence[DataFrame] = (),
 ) -> StreamingQuery:
     """Append a discounted purchase to ``output`` for every matching coupon and purchase.
@@ -73,7 +78,7 @@ def start_discount_costs(
     purchases: DataFrame,
     table: str,
     progress: Progress,
-    terms: Terms = Terms(),
+    terms: Terms = STANDARD_TERMS,
     history: Sequence[DataFrame] = (),
 ) -> StreamingQuery:
     """Keep the cost of discounts per product and day in ``table``; see ``read_discount_costs``."""
@@ -94,7 +99,7 @@ def start_full_price(
     purchases: DataFrame,
     output: str,
     progress: Progress,
-    terms: Terms = Terms(),
+    terms: Terms = STANDARD_TERMS,
     history: Sequence[DataFrame] = (),
     final: bool = False,
 ) -> StreamingQuery:
@@ -119,8 +124,7 @@ def start_live_discounts(
     purchases: DataFrame,
     output: str,
     progress: Progress,
-    window: JoinWindow = plans.EITHER_SIDE,
-    retention: Retention = LIVE_RETENTION,
+    terms: Terms = STANDARD_TERMS,
 ) -> StreamingQuery:
     """Discount purchases on unevenly paced streams, joining any record whose partner is retained.
 
@@ -131,7 +135,7 @@ def start_live_discounts(
         COUPON.topic: _counted_filter(coupons, "coupons", plans.is_usable()),
         PURCHASE.topic: _counted_filter(purchases, "purchases", plans.is_usable()),
     }
-    join_arrivals = live_join(coupons.sparkSession, progress, window, retention)
+    join_arrivals = live_join(coupons.sparkSession, progress, terms)
     discounts = StoredTable(coupons.sparkSession, output)
 
     def append_pairs(batch: DataFrame, number: int) -> None:
@@ -143,12 +147,12 @@ def start_live_discounts(
 def live_join(
     spark: SparkSession,
     progress: Progress,
-    window: JoinWindow = plans.EITHER_SIDE,
-    retention: Retention = LIVE_RETENTION,
+    terms: Terms = STANDARD_TERMS,
 ) -> Callable[[DataFrame, int], DataFrame]:
     """A function from a numbered batch of coupons and purchases to the discounts it completes."""
     by_topic = {each.topic: F.col("topic") == each.topic for each in (COUPON, PURCHASE)}
     columns = ["topic", "seq", "record_time", *{**COUPON.fields, **PURCHASE.fields}]
+    retention = Retention(terms.retention_ms, terms.max_lag_ms)
     records = RetainedRecords(spark, progress, list(by_topic), TIME, retention)
 
     def join_arrivals(batch: DataFrame, number: int) -> DataFrame:
@@ -156,8 +160,8 @@ def live_join(
         new_coupons, new_purchases = branch(arrived, by_topic).values()
         old_coupons, old_purchases = branch(retained, by_topic).values()
         all_purchases = new_purchases.unionByName(old_purchases)
-        return plans.discounted_purchases(new_coupons, all_purchases, window).unionByName(
-            plans.discounted_purchases(old_coupons, new_purchases, window)
+        return plans.discounted_purchases(new_coupons, all_purchases, terms.window).unionByName(
+            plans.discounted_purchases(old_coupons, new_purchases, terms.window)
         )
 
     return join_arrivals
@@ -172,7 +176,7 @@ def backfill_discounts(
 
 
 def repair_late_discounts(
-    coupons: DataFrame, purchases: DataFrame, output: str, terms: Terms = Terms()
+    coupons: DataFrame, purchases: DataFrame, output: str, terms: Terms = STANDARD_TERMS
 ) -> DataFrame:
     """Add the pairs with a late record to the output of ``start_discounts``, while it is stopped.
 

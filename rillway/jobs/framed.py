@@ -1,7 +1,8 @@
 """Jobs whose input, and mostly output, is in wire format (see ``rillway.operators.wire``).
 
 Rows with equal topic and ``seq`` are one record delivered twice, and count once. Whatever cannot
-be processed goes to a quarantine with its bytes and a ``status`` that says why.
+be processed goes to a quarantine with its bytes and a ``status`` that says why. A quarantine is
+itself an archive, so it can be fed to a backfill once a missing schema has been registered.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from rillway.jobs.discounts import live_join
+from rillway.jobs.discounts import STANDARD_TERMS, Terms, live_join
 from rillway.operators.keyed import map_records, map_values, merge_topics
 from rillway.operators.lookup import FOUND
 from rillway.operators.wire import OK, Decoder, frame, long_bytes
@@ -34,8 +35,9 @@ from rillway.records import (
     RecordType,
 )
 from rillway.session import cached, in_parallel, materialize
-from rillway.sources.stored import SeenRows, StoredTable, replace_outputs
+from rillway.sources.stored import StoredTable, replace_outputs
 from rillway.streaming.runner import Progress, start_batches
+from rillway.streaming.seen import SeenRows
 from rillway.streaming.state import RunningState
 
 # The registered ids of the schemas that output records are written under by default.
@@ -120,13 +122,14 @@ def start_framed_discounts(
     output: str,
     quarantine: str,
     progress: Progress,
+    terms: Terms = STANDARD_TERMS,
     schema_id: int = PURCHASE_SCHEMA_ID,
 ) -> StreamingQuery:
     """Decode a stream's coupons and purchases, and append the discounted purchases framed.
 
     A record joins, however late it is, as long as its partner is retained.
     """
-    join_arrivals = live_join(archive.sparkSession, progress)
+    join_arrivals = live_join(archive.sparkSession, progress, terms)
 
     def route(decoded: DataFrame, number: int) -> _Outputs:
         discounts = _framed_discounts(join_arrivals(decoded, number), schema_id)
@@ -199,7 +202,7 @@ def _decode_all(
     records: DataFrame, schemas: DataFrame, record_types: Sequence[RecordType]
 ) -> DataFrame:
     """Decode each record once for all its readers. Only failed ones keep their bytes."""
-    decoded = Decoder(schemas, record_types).decode(records.distinct())
+    decoded = Decoder(schemas, record_types).decode(records.select(*ARCHIVE.names).distinct())
     only_if_failed = F.when(F.col("status") != OK, F.col("payload"))
     return materialize(decoded.withColumn("payload", only_if_failed), "decoded")
 

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rillway.jobs.discounts import Terms
+from rillway.jobs.discounts import STANDARD_TERMS, Terms
 from rillway.operators.aggregates import first_copies, sum_by_key
 from rillway.operators.keyed import payload_time, rekey
 from rillway.plans.discounts import PRODUCT, TIME
-from rillway.sources.stored import SeenRows, StoredTable, UpsertTable
+from rillway.sources.stored import StoredTable
+from rillway.sources.upserts import UpsertTable
 from rillway.streaming.runner import Progress, start_batches, start_upserts
+from rillway.streaming.seen import SeenRows
 
 
 def republish_by_product(purchases: DataFrame, output: str) -> None:
@@ -40,7 +42,7 @@ def start_sliding_demand(
     progress: Progress,
     length: str = "5 minutes",
     step: str = "1 minute",
-    terms: Terms = Terms(),
+    terms: Terms = STANDARD_TERMS,
 ) -> StreamingQuery:
     """Keep purchases per product and sliding window in ``table``; see ``read_sliding_demand``.
 

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rillway.operators.aggregates import count_by_key, max_by_key, sum_by_key
 from rillway.plans import songs as plans
-from rillway.sources.stored import StoredTable, UpsertTable
+from rillway.sources.stored import StoredTable
+from rillway.sources.upserts import UpsertTable
 from rillway.streaming.replay import position_at
 from rillway.streaming.runner import Progress, start_batches, start_updates, start_upserts
 from rillway.streaming.state import start_changelog

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
@@ -22,21 +23,20 @@ class LaunchError(ValueError):
 
 @dataclass(frozen=True)
 class Job:
-    """A function that takes its streams, tables and outputs in that order, then its progress.
-
-    A ``sized`` job also gets the present content of its streams, as ``history``.
-    """
+    """A function that takes its streams, tables and outputs in that order, then its progress."""
 
     start: Callable[..., StreamingQuery]
     streams: Mapping[str, StructType]
     outputs: tuple[str, ...]
     tables: Mapping[str, StructType] = field(default_factory=dict)
-    sized: bool = False
 
     @property
     def inputs(self) -> tuple[str, ...]:
         return (*self.streams, *self.tables)
 
+    def takes(self, option: str) -> bool:
+        return option in inspect.signature(self.start).parameters
+
 
 _CLIENTS = {"clients": CLIENT.schema}
 _SALES = {"sales": SALE.schema}
@@ -52,17 +52,15 @@ JOBS = {
     "sale_enrichment": Job(
         sales.start_enrichment, _SALES, ("enriched_sales", "error_sales"), _STORES
     ),
-    "coupon_discounts": Job(
-        discounts.start_discounts, _OFFERS, ("discounted_purchases",), sized=True
-    ),
+    "coupon_discounts": Job(discounts.start_discounts, _OFFERS, ("discounted_purchases",)),
     "artist_changelog": Job(songs.start_artist_changelog, _SONGS, ("artist_counts",)),
     "client_profiles": Job(clients.start_profile_table, _CLIENTS, ("profiles",)),
     "vip_status_changes": Job(clients.start_vip_status_changes, _CLIENTS, ("changes",)),
     "vip_counts_by_age": Job(clients.start_vip_counts_by_age, _CLIENTS, ("counts",)),
     "city_changelog": Job(sales.start_city_changelog, _SALES, ("city_totals",), _STORES),
     "live_discounts": Job(discounts.start_live_discounts, _OFFERS, ("discounted_purchases",)),
-    "discount_costs": Job(discounts.start_discount_costs, _OFFERS, ("costs",), sized=True),
-    "full_price": Job(discounts.start_full_price, _OFFERS, ("full_price",), sized=True),
+    "discount_costs": Job(discounts.start_discount_costs, _OFFERS, ("costs",)),
+    "full_price": Job(discounts.start_full_price, _OFFERS, ("full_price",)),
     "resend_filter": Job(purchases.start_resend_filter, _PURCHASES, ("first_copies",)),
     "sliding_demand": Job(purchases.start_sliding_demand, _PURCHASES, ("demand",)),
     "artist_totals": Job(songs.start_artist_totals, _SONGS, ("totals",)),
@@ -93,22 +91,28 @@ def launch(
     inputs: Mapping[str, Location],
     outputs: Mapping[str, str],
     progress: Progress,
+    **options: object,
 ) -> StreamingQuery:
-    """Start the job ``name``, or resume it if it has run under ``progress`` before."""
+    """Start the job ``name``, or resume it if it has run under ``progress`` before.
+
+    ``options`` go to the job's function. One that sizes itself on ``history`` is given the
+    present content of its streams.
+    """
     if name not in JOBS:
         raise LaunchError(f"unknown job {name!r}; the jobs are {', '.join(JOBS)}")
     job = JOBS[name]
     _require_names("input", job.inputs, {key: at.path for key, at in inputs.items()})
     _require_names("output", job.outputs, outputs)
     _require_locations(spark, inputs, outputs, progress)
+    if unknown := [option for option in options if not job.takes(option)]:
+        raise LaunchError(f"{name} has no option called {', '.join(unknown)}")
 
     streams = [stream_log(spark, inputs[key], schema) for key, schema in job.streams.items()]
     tables = [read_log(spark, inputs[key], schema) for key, schema in job.tables.items()]
-    extras = {}
-    if job.sized and not progress.has_started(spark):
-        extras["history"] = [read_log(spark, inputs[key], job.streams[key]) for key in job.streams]
-    _claim(spark, progress, name)
-    return job.start(*streams, *tables, *(outputs[key] for key in job.outputs), progress, **extras)
+    if job.takes("history") and not progress.has_started(spark):
+        options["history"] = [read_log(spark, inputs[key], job.streams[key]) for key in job.streams]
+    progress.require(spark, "job", name)
+    return job.start(*streams, *tables, *(outputs[key] for key in job.outputs), progress, **options)
 
 
 def _require_names(kind: str, needed: tuple[str, ...], given: Mapping[str, str]) -> None:
@@ -133,11 +137,3 @@ def _require_locations(
     read = {location.path.rstrip("/") for location in inputs.values()}
     if len(set(written) - read) < len(written):
         raise LaunchError("each output and the progress need a folder of their own")
-
-
-def _claim(spark: SparkSession, progress: Progress, name: str) -> None:
-    """Tie the progress folder to one job, since another could not make sense of its state."""
-    folder = Folder(spark, progress.folder)
-    if others := [owner for owner in folder.names("job") if owner != name]:
-        raise LaunchError(f"{progress.folder} holds the progress of {others[0]}")
-    folder.create(f"job/{name}")

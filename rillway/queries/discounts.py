@@ -97,10 +97,19 @@ def coupon_late_pair_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.repair_late_discounts(*logs, f"{work}/discounts").drop("event_ms")
 
 
+DISCOUNTS_SENT_WITHIN_A_DAY_SQL = f"""
+SELECT d.* FROM ({ALL_DISCOUNTS_SQL}) d
+JOIN coupon_events c ON c.seq = coupon_seq JOIN purchase_events p ON p.seq = purchase_seq
+WHERE abs(epoch_us(c.record_time) - epoch_us(p.record_time)) <= 86400000000
+"""
+
+
 def coupon_join_live_eviction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join unevenly paced streams, where a late record still joins while its partner is retained.
 
-    The logs are played back with the coupons two days behind the purchases.
+    The logs are played back with the coupons two days behind the purchases. Every pair whose
+    records were sent within a day of each other is found, and so are others while the first is
+    still retained.
     """
     work = new_workspace(spark, "live-discounts")
     logs = read_tables(spark, data_dir, *_LOGS)

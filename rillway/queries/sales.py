@@ -36,34 +36,6 @@ def sale_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_both_routes(spark, work)
 
 
-def sale_enrichment_live_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enrich one running stream of sales while new versions of the store lookup are published.
-
-    Sales and store updates are played back in step by time. Each stretch of updates is published
-    before the sales of that stretch are delivered, and the job is never restarted.
-    """
-    work = new_workspace(spark, "live-enrichment")
-    sales, stores, updates = read_tables(spark, data_dir, "sale_events", "stores", "store_updates")
-    jobs.create_store_table(stores, f"{work}/stores")
-    inbox = Inbox(spark, f"{work}/inbox", sales.schema)
-    running = jobs.start_live_enrichment(
-        inbox.stream(),
-        f"{work}/stores",
-        f"{work}/enriched",
-        f"{work}/error",
-        Progress(f"{work}/progress", every="100 milliseconds"),
-    )
-    try:
-        time = F.unix_millis("record_time")
-        for stretch in between_cuts(time, even_cuts(sales, time, _LOOKUP_CHANGES)):
-            jobs.update_stores(updates.where(stretch), f"{work}/stores")
-            inbox.deliver(sales.where(stretch))
-            running.processAllAvailable()
-    finally:
-        running.stop()
-    return _read_both_routes(spark, work, "lookup_version")
-
-
 ENRICHED_SALES_SQL = """
 SELECT seq, record_key, record_time, amount, product, storeaddress, storecity
 FROM sale_events JOIN stores USING (storeid)
@@ -132,6 +104,41 @@ def store_lookup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_stores(spark, table)
 
 
+ROUTES_UNDER_UPDATED_STORES_SQL = f"""
+SELECT seq, CASE WHEN s.storeid IS NULL THEN 'error' ELSE 'enriched' END AS route,
+       storeaddress, storecity
+FROM sale_events LEFT JOIN ({UPDATED_STORES_SQL}) s USING (storeid)
+"""
+
+
+def sale_enrichment_live_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrich one running stream of sales while new versions of the store lookup are published.
+
+    Sales and store updates are played back in step by time. Each stretch of updates is published
+    before the sales of that stretch are delivered, and the job is never restarted.
+    """
+    work = new_workspace(spark, "live-enrichment")
+    sales, stores, updates = read_tables(spark, data_dir, "sale_events", "stores", "store_updates")
+    jobs.create_store_table(stores, f"{work}/stores")
+    inbox = Inbox(spark, f"{work}/inbox", sales.schema)
+    running = jobs.start_live_enrichment(
+        inbox.stream(),
+        f"{work}/stores",
+        f"{work}/enriched",
+        f"{work}/error",
+        Progress(f"{work}/progress", every="100 milliseconds"),
+    )
+    try:
+        time = F.unix_millis("record_time")
+        for stretch in between_cuts(time, even_cuts(sales, time, _LOOKUP_CHANGES)):
+            jobs.update_stores(updates.where(stretch), f"{work}/stores")
+            inbox.deliver(sales.where(stretch))
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    return _read_both_routes(spark, work, "lookup_version")
+
+
 RETRIED_DEAD_LETTERS_SQL = f"""
 SELECT seq, CASE WHEN last_seq IS NULL THEN 'error' ELSE 'recovered' END AS route,
        record_key, amount, product, storeid, storeaddress, storecity

@@ -136,7 +136,8 @@ FROM song_events WHERE artist IS NOT NULL GROUP BY ALL
 def artist_hourly_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly counts per artist, correcting past hours when late songs arrive."""
     work = new_workspace(spark, "hourly-counts")
-    for songs in replay(read_table(spark, data_dir, "song_events"), work):
+    log = read_table(spark, data_dir, "song_events")
+    for songs in replay(log.select("seq", "record_time", "artist"), work):
         finish(jobs.start_hourly_counts(songs, f"{work}/hours", Progress(f"{work}/progress")))
     return jobs.read_hourly_counts(spark, f"{work}/hours")
 
@@ -159,7 +160,8 @@ FROM numbered GROUP BY record_key, session
 def listening_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each listener's songs into sessions, merging those that a late song connects."""
     work = new_workspace(spark, "sessions")
-    for songs in replay(read_table(spark, data_dir, "song_events"), work):
+    log = read_table(spark, data_dir, "song_events")
+    for songs in replay(log.select("seq", "record_key", "record_time", "duration"), work):
         finish(jobs.start_sessions(songs, f"{work}/sessions", Progress(f"{work}/progress")))
     return jobs.read_sessions(spark, f"{work}/sessions")
 
@@ -177,7 +179,8 @@ GROUP BY genre, artist QUALIFY chart_position <= 10
 def top_artists_per_genre_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a chart of the ten most played artists of each genre."""
     work = new_workspace(spark, "charts")
-    for songs in replay(read_table(spark, data_dir, "song_events"), work):
+    log = read_table(spark, data_dir, "song_events")
+    for songs in replay(log.select("seq", "artist", "genre"), work):
         finish(jobs.start_genre_charts(songs, f"{work}/charts", Progress(f"{work}/progress")))
     return read_output(spark, f"{work}/charts")
 
@@ -194,6 +197,12 @@ def heavy_artists_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return heavy_keys(songs, "artist", HEAVY_SHARE, HEAVY_ERROR)
 
 
+EXACT_AUDIENCES_SQL = """
+SELECT artist, count(*) AS song_count, count(DISTINCT record_key) AS listeners
+FROM song_events WHERE artist IS NOT NULL GROUP BY artist
+"""
+
+
 def artist_listeners_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different listeners each artist has, beside the exact song count."""
     return plans.artist_audiences(read_table(spark, data_dir, "song_events"))

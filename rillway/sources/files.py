@@ -27,12 +27,12 @@ class Folder:
         """Whether the entry ``name``, or else the folder itself, is there."""
         return self._files.exists(self._at(name))
 
-    def names(self, subfolder: str = "") -> list[str]:
-        """The sorted names of the entries here or in a subfolder; none if it is missing."""
-        if not self.exists(subfolder):
+    def names(self) -> list[str]:
+        """The sorted names of the folder's entries; none if the folder is missing."""
+        if not self.exists():
             return []
         # The list crosses into Python as one string, since a call per entry would be slow.
-        entries = self._files.listStatus(self._at(subfolder))
+        entries = self._files.listStatus(self._at(""))
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
         return sorted(path.rpartition("/")[2] for path in joined.splitlines())

@@ -11,13 +11,12 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
-from functools import cache
+from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import StructType
 
 from rillway.session import in_parallel
 from rillway.sources.files import Folder
@@ -26,8 +25,8 @@ from rillway.sources.topics import Location
 _PART_NAME = re.compile(r"(\d+)\.(\d+)-(add|all)-\w+")
 
 
-class _Part(NamedTuple):
-    """``batch`` is -1 before any numbered batch; ``revision`` counts the writes since that one."""
+class Part(NamedTuple):
+    """A subfolder. ``batch`` is -1 before the first; ``revision`` counts the writes since it."""
 
     batch: int
     revision: int
@@ -43,7 +42,7 @@ class StoredTable:
         self._location = Location(at) if isinstance(at, str) else at
         self._folder = Folder(spark, self._location.path)
         self._schema = schema
-        self._finished: set[_Part] = set()
+        self._finished: set[Part] = set()
 
     @property
     def path(self) -> str:
@@ -130,7 +129,7 @@ class StoredTable:
         )
         return True
 
-    def _load(self, parts: Sequence[_Part]) -> DataFrame:
+    def _load(self, parts: Sequence[Part]) -> DataFrame:
         if not parts:
             if self._schema is None:
                 raise FileNotFoundError(f"nothing is stored at {self.path}")
@@ -139,20 +138,20 @@ class StoredTable:
         location = self._location
         return self._spark.read.load(paths, location.provider, self._schema, **location.options)
 
-    def _parts(self) -> list[_Part]:
+    def _parts(self) -> list[Part]:
         matches = filter(None, map(_PART_NAME.fullmatch, self._folder.names()))
-        return sorted(_Part(int(m[1]) - 1, int(m[2]), m[3] == "all", m[0]) for m in matches)
+        return sorted(Part(int(m[1]) - 1, int(m[2]), m[3] == "all", m[0]) for m in matches)
 
-    def _is_finished(self, part: _Part) -> bool:
+    def _is_finished(self, part: Part) -> bool:
         if part not in self._finished and self._folder.exists(f"{part.name}/_SUCCESS"):
             self._finished.add(part)
         return part in self._finished
 
-    def _batch_parts(self, batches: Collection[int]) -> list[_Part]:
+    def _batch_parts(self, batches: Collection[int]) -> list[Part]:
         written = (part for part in self._parts() if part.batch in batches and part.revision == 0)
         return [part for part in written if self._is_finished(part)]
 
-    def _current_parts(self, before_batch: int | None) -> list[_Part]:
+    def _current_parts(self, before_batch: int | None) -> list[Part]:
         """The finished parts, newest first, back to the last one that replaced all before it."""
         current = []
         for part in reversed(self._parts()):
@@ -163,100 +162,6 @@ class StoredTable:
         return current
 
 
-class UpsertTable(StoredTable):
-    """A stored table with one row per key, kept current at a cost that follows the changes.
-
-    ``merge`` folds the rows of a key into one, for example by taking the newest or by adding
-    them up. It must give the same result when applied in stages. An upsert stores only its own
-    merged changes; readers merge those with the rest. The table is written out whole once there
-    are more than ``compact_after`` parts and the changes have reached a quarter of its size, so
-    rewriting never costs more than a fixed multiple of what was upserted.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        at: str | Location,
-        merge: Callable[[DataFrame], DataFrame],
-        compact_after: int = 16,
-    ):
-        super().__init__(spark, at)
-        self._merge = merge
-        self._compact_after = compact_after
-        self._size = cache(self._folder.size)
-
-    def upsert(self, changes: DataFrame, batch: int, merged: bool = False) -> bool:
-        """Apply a batch of changes once. Say ``merged`` if they already have one row per key."""
-        written = self.append(changes if merged else self._merge(changes), batch)
-        parts = self._current_parts(None)
-        if len(parts) > self._compact_after:
-            *changed_bytes, base_bytes = (self._size(part.name) for part in parts)
-            if 4 * sum(changed_bytes) >= base_bytes:
-                self.compact()
-        return written
-
-    def read(self, before_batch: int | None = None) -> DataFrame:
-        parts = self._current_parts(before_batch)
-        return self._merge(self._load(parts)) if len(parts) > 1 else self._load(parts)
-
-    def rows_changed_by(self, batch: int, keys: Sequence[str]) -> DataFrame:
-        """The rows that a stored batch changed, as they were before it."""
-        earlier = super().read(before_batch=batch)
-        return self._merge(earlier.join(self.read_batches([batch]), list(keys), "left_semi"))
-
-
-class SeenRows(StoredTable):
-    """An append-only table that tells which rows of a batch it has never held.
-
-    Nothing is forgotten, yet the work follows the batch rather than the history. ``clustered_by``
-    is an integer or time column of the ``identity`` that is never null and grows with arrival.
-    Only the parts whose range of it overlaps the batch's are read.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        at: str,
-        schema: StructType,
-        identity: Sequence[str],
-        clustered_by: str,
-    ):
-        super().__init__(spark, at, schema)
-        self._identity = identity
-        self._column = F.col(clustered_by)
-        self._is_time = isinstance(schema[clustered_by].dataType, TimestampType)
-        self._ranges: dict[str, tuple[int, int] | None] = {}
-
-    def unseen(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Those of ``rows`` whose identity no earlier batch stored. Null equals null."""
-        earlier = self._current_parts(batch)
-        low, high = rows.agg(*self._ends()).first() if earlier else (None, None)
-        if low is None:
-            return rows
-        self._measure([part for part in earlier if part.name not in self._ranges])
-        near = [
-            part
-            for part in earlier
-            if (ends := self._ranges[part.name]) and ends[0] <= high and low <= ends[1]
-        ]
-        bounds = [F.timestamp_micros(F.lit(end)) if self._is_time else end for end in (low, high)]
-        seen = self._load(near).where(self._column.between(*bounds))
-        seen = seen.select(*(F.col(name).alias(f"_{name}") for name in self._identity))
-        same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in self._identity]
-        return rows.join(seen, same, "left_anti")
-
-    def _ends(self) -> tuple[Column, Column]:
-        position = F.unix_micros(self._column) if self._is_time else self._column
-        return F.min(position), F.max(position)
-
-    def _measure(self, parts: Sequence[_Part]) -> None:
-        """Note the range of each part, or None if it is empty. Parts never change."""
-        part_name = F.element_at(F.split("_metadata.file_path", "/"), -2)
-        found = self._load(parts).groupBy(part_name).agg(*self._ends()).collect() if parts else []
-        self._ranges.update(dict.fromkeys(part.name for part in parts))
-        self._ranges.update({name: (low, high) for name, low, high in found})
-
-
 def replace_outputs(outputs: Mapping[str, DataFrame]) -> None:
     """Replace the content of several output folders, side by side."""
 

@@ -56,8 +56,9 @@ class StreamJoin:
         """This join with lanes for what is hot in ``history``, the two streams' stored logs.
 
         Lanes are measured on a job's first start and saved with its progress, because records
-        already in state could not be found under other lanes.
+        already in state could not be found under other lanes. Nor can the window change.
         """
+        progress.require(spark, "window", f"{-self.window.before_ms}_to_{self.window.after_ms}_ms")
         saved = StoredTable(spark, progress.path("lanes"), _SAVED_LANES)
         if history and not progress.has_started(spark):
             partitions = progress.state_partitions or shuffle_width(spark)

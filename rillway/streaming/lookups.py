@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rillway.operators.lookup import Lookup
-from rillway.sources.files import Folder
 from rillway.sources.stored import StoredTable
 from rillway.streaming.runner import Progress
 
@@ -30,14 +30,12 @@ class LiveLookup:
         if self._table.last_batch() < 0:
             raise FileNotFoundError(f"no lookup has been published at {table}")
         self._wrap = wrap
-        self._choices = Folder(spark, progress.path("lookup_versions"))
+        self._remember = partial(progress.remember, spark)
         self._loaded: tuple[int, Lookup] | None = None
 
     def for_batch(self, number: int) -> tuple[int, Lookup]:
         """The version for a batch and its lookup, which is checked once per version."""
-        chosen = self._choices.names(str(number))
-        version = int(chosen[0]) if chosen else self._table.last_batch()
+        version = int(self._remember(f"lookup_versions/{number}", str(self._table.last_batch())))
         if self._loaded is None or self._loaded[0] != version:
             self._loaded = version, self._wrap(self._table.read_batches([version]))
-        self._choices.create(f"{number}/{version}")
         return self._loaded

@@ -3,6 +3,7 @@
 Spark's own stream join drops every record behind the watermark, even if its partner is still in
 state, and forgets nothing while one input is idle. Here each micro-batch is stored once and
 joined, as a table, with the records still retained, so lateness and retention are independent.
+The price is that every batch reads all retained records, which suits batches of minutes or hours.
 """
 
 from __future__ import annotations

@@ -13,8 +13,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rillway.session import in_parallel, is_local, settings
 from rillway.sources.files import Folder
-from rillway.sources.stored import StoredTable, UpsertTable
+from rillway.sources.stored import StoredTable
 from rillway.sources.topics import Location
+from rillway.sources.upserts import UpsertTable
 
 _log = logging.getLogger(__name__)
 _starting = threading.Lock()
@@ -43,6 +44,19 @@ class Progress:
         """Whether a job has ever run under this progress."""
         return Folder(spark, self.path("checkpoint")).exists("metadata")
 
+    def remember(self, spark: SparkSession, name: str, value: str) -> str:
+        """Save a short value under ``name`` unless one is there, and return the saved one."""
+        folder = Folder(spark, self.path(name))
+        if saved := folder.names():
+            return saved[0]
+        folder.create(value)
+        return value
+
+    def require(self, spark: SparkSession, name: str, value: str) -> None:
+        """Refuse to go on under another ``value`` than the one that the saved state relies on."""
+        if (saved := self.remember(spark, name, value)) != value:
+            raise ValueError(f"{self.folder} holds progress for the {name} {saved}, not {value}")
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -57,6 +71,12 @@ class RunReport:
     rows_behind_watermark: int
     observed: Mapping[str, int]
 
+    @property
+    def rows_left_out(self) -> int:
+        """The rows that the job skipped or that came too late."""
+        skipped = sum(n for name, n in self.observed.items() if name.endswith(".skipped"))
+        return skipped + self.rows_behind_watermark
+
 
 def start_append(
     stream: DataFrame, output: str | Location, progress: Progress, flush_state: bool = False
@@ -148,7 +168,7 @@ def finish(query: StreamingQuery) -> RunReport:
         rows_behind_watermark=sum(operator.numRowsDroppedByWatermark for operator in operators),
         observed=dict(observed),
     )
-    _log.log(logging.WARNING if report.rows_behind_watermark else logging.INFO, "%s", report)
+    _log.log(logging.WARNING if report.rows_left_out else logging.INFO, "%s", report)
     return report
 
 

@@ -14,7 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rillway.operators.running import Total, combine_totals, contributions, running_totals
 from rillway.session import cached
-from rillway.sources.stored import StoredTable, UpsertTable
+from rillway.sources.stored import StoredTable
+from rillway.sources.upserts import UpsertTable
 from rillway.streaming.runner import Progress, start_batches
 
 

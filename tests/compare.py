@@ -1,18 +1,31 @@
-"""Comparing results as multisets of rows."""
+"""Running queries on every data folder, and comparing results as multisets of rows."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from rillway.sources.tables import TABLE_SCHEMAS
 
 
+def checks(
+    *queries: Callable, on: Sequence[str] = ("sample", "awkward", "empty")
+) -> pytest.MarkDecorator:
+    """Run a test once per query and data folder, with the fixtures ``result`` and ``data_dir``.
+
+    On the awkward folder, queries take the paths meant for large inputs.
+    """
+    cases = [(query, data) for query in queries for data in on]
+    ids = [f"{query.__name__}-{data}" for query, data in cases]
+    return pytest.mark.parametrize("query, data", cases, ids=ids)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:

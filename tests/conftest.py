@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rillway.operators.lookup import BROADCAST_LIMIT_BYTES
 from rillway.operators.skew import MIN_SHARE_ROWS
@@ -15,6 +16,13 @@ from rillway.session import settings
 from rillway.streaming.runner import Progress
 from tests.awkward import awkward_tables, write_tables
 
+# Take the paths meant for large inputs: divide even tiny hot keys, and broadcast nothing.
+AT_SCALE = {
+    MIN_SHARE_ROWS: "4",
+    BROADCAST_LIMIT_BYTES: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -38,13 +46,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def at_scale(spark: SparkSession) -> Iterator[None]:
-    """Take the paths meant for large inputs: divide even tiny hot keys, and broadcast nothing."""
-    values = {
-        MIN_SHARE_ROWS: "4",
-        BROADCAST_LIMIT_BYTES: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with settings(spark, values):
+    with settings(spark, AT_SCALE):
         yield
 
 
@@ -74,9 +76,37 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def data_dir(request: pytest.FixtureRequest) -> str:
-    """Each data folder in turn. The awkward one also takes the paths for large inputs."""
-    if request.param == "awkward":
-        request.getfixturevalue("at_scale")
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture
+def data_dir(request: pytest.FixtureRequest, data: str) -> str:
+    return request.getfixturevalue(f"{data}_dir")
+
+
+@pytest.fixture
+def result(started_queries: Mapping[tuple, Future], query: Callable, data: str) -> DataFrame:
+    """What the query named by ``tests.compare.checks`` returned for the test's data folder."""
+    return started_queries[query, data].result()
+
+
+@pytest.fixture(scope="module")
+def started_queries(
+    request: pytest.FixtureRequest, spark: SparkSession
+) -> Iterator[dict[tuple, Future]]:
+    """Run the queries of a module's selected tests side by side, each in a session of its own."""
+
+    def run(query: Callable, data: str, folder: str) -> DataFrame:
+        session = spark.newSession()
+        for key, value in AT_SCALE.items() if data == "awkward" else ():
+            session.conf.set(key, value)
+        return query(session, folder)
+
+    wanted = dict.fromkeys(
+        (item.callspec.params["query"], item.callspec.params["data"])
+        for item in request.session.items
+        if item.module is request.module and "result" in item.fixturenames
+    )
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (query, data): pool.submit(run, query, data, request.getfixturevalue(f"{data}_dir"))
+        for query, data in wanted
+    }
+    pool.shutdown(cancel_futures=True)

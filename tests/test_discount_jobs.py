@@ -9,7 +9,6 @@ from rillway.jobs import discounts as jobs
 from rillway.plans.discounts import AFTER_LAUNCH, EITHER_SIDE, discounted_purchases
 from rillway.records import COUPON, PURCHASE
 from rillway.sources.stored import StoredTable, read_output
-from rillway.streaming.retained import Retention
 from rillway.streaming.runner import finish
 from tests.builders import T0, Topic, coupon, failing_after_write, failing_write, purchase, table
 from tests.compare import rows_of
@@ -121,6 +120,12 @@ def test_a_hot_product_keeps_its_lanes_on_restart(spark, at_scale, run, output,
     assert rows_of(read_output(spark, output)) == rows_of(discounted_purchases(*history))
 
 
+def test_the_window_cannot_change_under_saved_state(run):
+    run(jobs.start_discounts, [], [])
+    with pytest.raises(ValueError, match="window"):
+        run(jobs.start_discounts, [], [], terms=jobs.Terms(AFTER_LAUNCH))
+
+
 def test_repair_adds_what_the_stream_missed_exactly_once(spark, run, output):
     coupons = [coupon(1, 0), coupon(2, 0, sent_ms=2 * DAY_MS)]
     bought = [purchase(1, 0), purchase(2, 0, sent_ms=2 * DAY_MS)]
@@ -162,8 +167,8 @@ def test_a_purchase_is_full_price_only_when_no_coupon_can_come(
 class TestLiveJoin:
     @pytest.fixture
     def send(self, run):
-        retention = Retention(keep_ms=DAY_MS, max_lag_ms=5 * DAY_MS)
-        return lambda *logs: run(jobs.start_live_discounts, *logs, retention=retention)
+        terms = jobs.Terms(retention_ms=DAY_MS, max_lag_ms=5 * DAY_MS)
+        return lambda *logs: run(jobs.start_live_discounts, *logs, terms=terms)
 
     def test_a_fast_stream_waits_for_a_slow_one(self, send, pairs):
         send([coupon(1, -DAY_MS)], [purchase(1, 0), purchase(2, 4 * DAY_MS)])

@@ -50,10 +50,16 @@ def test_a_bad_request_is_refused_before_anything_is_written(
     assert not any(tmp_path.iterdir())
 
 
+def test_an_option_of_another_job_is_refused(spark, empty_dir, tmp_path, progress):
+    inputs = {"clients": table_location(empty_dir, "client_events")}
+    with pytest.raises(LaunchError, match="no option called final"):
+        launch(spark, "vip_filter", inputs, {"vip_clients": f"{tmp_path}/a"}, progress, final=True)
+
+
 def test_two_jobs_cannot_share_progress(spark, empty_dir, tmp_path, progress):
     inputs = {"clients": table_location(empty_dir, "client_events")}
     finish(launch(spark, "vip_filter", inputs, {"vip_clients": f"{tmp_path}/a"}, progress))
-    with pytest.raises(LaunchError, match="progress of vip_filter"):
+    with pytest.raises(ValueError, match="progress for the job vip_filter"):
         launch(spark, "client_profiles", inputs, {"profiles": f"{tmp_path}/b"}, progress)
 
 

@@ -1,7 +1,6 @@
 """The general operators, on hand-made rows and against brute force on generated ones."""
 
 import random
-from collections import Counter
 from itertools import accumulate
 
 import pytest

@@ -13,7 +13,7 @@ from rillway.functions.clock import DAY_MS
 from rillway.queries import discounts, framed, logs, offers, sales, songs
 from rillway.records import CLIENT, INPUT_TYPES, PURCHASE, SALE_AND_STORE
 from tests import plain_avro
-from tests.compare import in_order, rows_of, run_sql
+from tests.compare import checks, in_order, rows_of, run_sql
 
 PAYLOAD_FIELDS = list(dict.fromkeys(name for each in INPUT_TYPES for name in each.fields))
 
@@ -41,20 +41,21 @@ def hex_frame(schema_id, record_type, values):
     return plain_avro.encode(schema_id, record_type.fields, values).hex()
 
 
-def test_archive_decode(spark, data_dir):
+@checks(framed.archive_decode)
+def test_archive_decode(result, data_dir):
     columns = ["topic", "seq", "record_key", "record_time", "status", *PAYLOAD_FIELDS]
-    result = framed.archive_decode(spark, data_dir)
     assert result.columns == columns
     assert rows_of(result) == in_order(map(row.get, columns) for row in decoded_archive(data_dir))
 
 
-def test_failure_report_accounts_for_every_undecodable_record(spark, data_dir):
+@checks(framed.archive_failure_report)
+def test_failure_report_accounts_for_every_undecodable_record(result, data_dir):
     groups = defaultdict(list)
     for row in decoded_archive(data_dir):
         header = (row["payload"] or b"")[:5]
         schema_id = int.from_bytes(header[1:], signed=True) if header[:-4] == b"\0" else None
         groups[row["topic"], row["status"], schema_id].append(row)
-    report = rows_of(framed.archive_failure_report(spark, data_dir))
+    report = rows_of(result)
     assert [row[:-1] for row in report] == in_order(
         (*group, len(rows), rows[0]["seq"], max(row["record_time"] for row in rows))
         for group, rows in groups.items()
@@ -66,15 +67,17 @@ def test_failure_report_accounts_for_every_undecodable_record(spark, data_dir):
             assert missing == "storeid:long"
 
 
-def test_framed_vip_filter(spark, data_dir):
-    assert rows_of(framed.framed_vip_clients_stream(spark, data_dir)) == in_order(
+@checks(framed.framed_vip_clients_stream)
+def test_framed_vip_filter(result, data_dir):
+    assert rows_of(result) == in_order(
         (row["seq"], row["record_key"], hex_frame(1, CLIENT, row))
         for row in only_decoded(data_dir, "client")
         if row["vip"]
     )
 
 
-def test_framed_enrichment(spark, data_dir):
+@checks(framed.framed_sale_enrichment_stream)
+def test_framed_enrichment(result, data_dir):
     stores = {store["storeid"]: store for store in run_sql(data_dir, "FROM stores").to_pylist()}
     expected = []
     for row in decoded_archive(data_dir, "sale"):
@@ -84,7 +87,7 @@ def test_framed_enrichment(spark, data_dir):
         elif row["status"] == "ok" and None not in stores[row["storeid"]].values():
             route, payload = "enriched", hex_frame(3, SALE_AND_STORE, row | stores[row["storeid"]])
         expected.append((row["seq"], route, row["record_key"], payload))
-    assert rows_of(framed.framed_sale_enrichment_stream(spark, data_dir)) == in_order(expected)
+    assert rows_of(result) == in_order(expected)
 
 
 def framed_discounts(coupons, purchases):
@@ -101,69 +104,71 @@ def framed_discounts(coupons, purchases):
                 yield offer["seq"], bought["seq"], bought["productid"], payload
 
 
-def test_framed_discounts(spark, data_dir):
+@checks(framed.framed_coupon_discounts)
+def test_framed_discounts(result, data_dir):
     coupons, purchases = only_decoded(data_dir, "coupon"), only_decoded(data_dir, "purchase")
     expected = framed_discounts(coupons, purchases)
-    assert rows_of(framed.framed_coupon_discounts(spark, data_dir)) == in_order(expected)
+    assert rows_of(result) == in_order(expected)
 
 
-def test_framed_discount_stream_misses_only_pairs_sent_over_a_day_apart(spark, data_dir):
+@checks(framed.framed_coupon_discount_stream)
+def test_framed_discount_stream_misses_only_pairs_sent_over_a_day_apart(result, data_dir):
     coupons, purchases = only_decoded(data_dir, "coupon"), only_decoded(data_dir, "purchase")
     sent = {(row["topic"], row["seq"]): row["record_time"] for row in coupons + purchases}
-    found = Counter(rows_of(framed.framed_coupon_discount_stream(spark, data_dir)))
+    found = Counter(rows_of(result))
     possible = Counter(framed_discounts(coupons, purchases))
     assert found <= possible
     for coupon_seq, purchase_seq, *_ in possible - found:
         assert abs(sent["coupon", coupon_seq] - sent["purchase", purchase_seq]) > DAY_MS * 1_000
 
 
-@pytest.mark.parametrize(
-    "query", [framed.framed_artist_count_changelog, framed.framed_artist_count_stream]
-)
-def test_framed_artist_counts(spark, data_dir, query):
+@checks(framed.framed_artist_count_changelog, framed.framed_artist_count_stream)
+def test_framed_artist_counts(result, data_dir):
     counts, expected = Counter(), []
     for row in only_decoded(data_dir, "song"):
         counts[row["artist"]] += 1
         expected.append((row["seq"], row["artist"], f"{counts[row['artist']]:016x}"))
-    assert rows_of(query(spark, data_dir)) == in_order(expected)
+    assert rows_of(result) == in_order(expected)
 
 
-def test_counts_under_folded_spellings(spark, data_dir):
+@checks(songs.custom_logic_artist_counts)
+def test_counts_under_folded_spellings(result, data_dir):
     kept = "SELECT artist FROM song_events WHERE artist IS NOT NULL AND duration >= 30"
     spellings = defaultdict(list)
     for (artist,) in rows_of(run_sql(data_dir, kept)):
         folded = unicodedata.normalize("NFKC", artist).lower()
         spellings[re.sub(r"[ \t\r\n]+", " ", folded).strip(" ")].append(artist)
-    assert rows_of(songs.custom_logic_artist_counts(spark, data_dir)) == in_order(
+    assert rows_of(result) == in_order(
         (key, len(names), len(set(names))) for key, names in spellings.items() if key
     )
 
 
-def test_heavy_artists_keep_their_bounds(spark, data_dir):
+@checks(songs.heavy_artists_approx)
+def test_heavy_artists_keep_their_bounds(result, data_dir):
     exact = dict(rows_of(run_sql(data_dir, songs.ARTIST_TOTALS_SQL)))
     total = sum(exact.values())
-    reported = dict(rows_of(songs.heavy_artists_approx(spark, data_dir)))
+    reported = dict(rows_of(result))
     assert {artist for artist, count in exact.items() if count >= 0.005 * total} <= set(reported)
     for artist, estimate in reported.items():
         assert exact[artist] >= 0.004 * total
         assert abs(estimate - exact[artist]) <= 0.001 * total
 
 
-def test_listener_estimates_are_close(spark, data_dir):
-    exact = """SELECT artist, count(*), count(DISTINCT record_key)
-               FROM song_events WHERE artist IS NOT NULL GROUP BY artist"""
-    estimates = rows_of(songs.artist_listeners_approx(spark, data_dir))
-    for estimate, truth in zip(estimates, rows_of(run_sql(data_dir, exact)), strict=True):
+@checks(songs.artist_listeners_approx)
+def test_listener_estimates_are_close(result, data_dir):
+    exact = rows_of(run_sql(data_dir, songs.EXACT_AUDIENCES_SQL))
+    for estimate, truth in zip(rows_of(result), exact, strict=True):
         assert estimate[:2] == truth[:2]
         assert estimate[2] == pytest.approx(truth[2], rel=0.05)
 
 
-def test_delay_quantiles_are_real_delays_of_about_the_right_rank(spark, data_dir):
-    result = rows_of(logs.send_delay_quantiles_approx(spark, data_dir))
+@checks(logs.send_delay_quantiles_approx)
+def test_delay_quantiles_are_real_delays_of_about_the_right_rank(result, data_dir):
+    rows = rows_of(result)
     for topic in ("coupon", "purchase"):
         times = f"SELECT record_time, timestamp_ms FROM {topic}_events WHERE timestamp_ms >= 0"
         delays = sorted(sent // 1_000 - event for sent, event in rows_of(run_sql(data_dir, times)))
-        quantiles = {permille: delay for name, permille, delay in result if name == topic}
+        quantiles = {permille: delay for name, permille, delay in rows if name == topic}
         assert list(quantiles) == ([500, 900, 990, 999] if delays else [])
         assert list(quantiles.values()) == sorted(quantiles.values())
         for permille, delay in quantiles.items():
@@ -173,19 +178,10 @@ def test_delay_quantiles_are_real_delays_of_about_the_right_rank(spark, data_dir
             assert first - slack <= len(delays) * permille / 1_000 <= last + slack
 
 
-COUPON_OUTCOMES_SQL = """
-SELECT seq, timestamp_ms < epoch_ms(TIMESTAMP '2025-03-24') AS trains,
-       EXISTS (FROM purchase_events p WHERE p.productid = c.productid
-               AND p.timestamp_ms::HUGEINT - c.timestamp_ms BETWEEN 0 AND 300000) AS redeemed,
-       discount, timestamp_ms % 86400000 >= 18 * 3600000 AS evening
-FROM coupon_events c
-WHERE productid IS NOT NULL AND timestamp_ms >= 0 AND discount BETWEEN 0 AND 100
-"""
-
-
-def test_uptake_model_scores_every_later_coupon(spark, data_dir):
-    later = [row for row in rows_of(run_sql(data_dir, COUPON_OUTCOMES_SQL)) if not row[1]]
-    scored = rows_of(offers.coupon_uptake_model(spark, data_dir))
+@checks(offers.coupon_uptake_model)
+def test_uptake_model_scores_every_later_coupon(result, data_dir):
+    later = [row for row in rows_of(run_sql(data_dir, offers.COUPON_OUTCOMES_SQL)) if not row[1]]
+    scored = rows_of(result)
     assert [row[:2] for row in scored] == [(seq, redeemed) for seq, _, redeemed, *_ in later]
     by_inputs = {}
     for (*_, probability), (*_, discount, evening) in zip(scored, later):
@@ -193,8 +189,9 @@ def test_uptake_model_scores_every_later_coupon(spark, data_dir):
         assert by_inputs.setdefault((discount, evening), probability) == probability
 
 
-def test_uptake_model_matches_plain_logistic_regression_on_held_out_coupons(spark, sample_dir):
-    outcomes = np.array(rows_of(run_sql(sample_dir, COUPON_OUTCOMES_SQL)), dtype=float)
+@checks(offers.coupon_uptake_model, on=["sample"])
+def test_uptake_model_matches_plain_logistic_regression_on_held_out_coupons(result, sample_dir):
+    outcomes = np.array(rows_of(run_sql(sample_dir, offers.COUPON_OUTCOMES_SQL)), dtype=float)
     trains, label = outcomes[:, 1] == 1, outcomes[:, 2]
     inputs = np.column_stack([np.ones(len(outcomes)), outcomes[:, 3:]])
     weights = np.zeros(3)
@@ -206,30 +203,25 @@ def test_uptake_model_matches_plain_logistic_regression_on_held_out_coupons(spar
     def log_loss(chance):
         return -np.mean(np.log(np.where(label[~trains] == 1, chance, 1 - chance)))
 
-    ours = np.array([row[2] for row in rows_of(offers.coupon_uptake_model(spark, sample_dir))])
+    ours = np.array([row[2] for row in rows_of(result)])
     assert log_loss(ours) <= log_loss(1 / (1 + np.exp(-inputs[~trains] @ weights))) + 1e-4
 
 
-def test_live_join_finds_all_pairs_sent_within_the_retention_and_no_false_one(spark, data_dir):
-    sent_close_together = f"""
-        SELECT d.* FROM ({discounts.ALL_DISCOUNTS_SQL}) d
-        JOIN coupon_events c ON c.seq = coupon_seq JOIN purchase_events p ON p.seq = purchase_seq
-        WHERE abs(epoch_us(c.record_time) - epoch_us(p.record_time)) <= 86400000000"""
-    found = rows_of(discounts.coupon_join_live_eviction(spark, data_dir))
+@checks(discounts.coupon_join_live_eviction)
+def test_live_join_finds_all_pairs_sent_within_the_retention_and_no_false_one(result, data_dir):
+    found = rows_of(result)
     assert len(found) == len(set(found))
-    assert set(rows_of(run_sql(data_dir, sent_close_together))) <= set(found)
+    assert set(rows_of(run_sql(data_dir, discounts.DISCOUNTS_SENT_WITHIN_A_DAY_SQL))) <= set(found)
     assert set(found) <= set(rows_of(run_sql(data_dir, discounts.ALL_DISCOUNTS_SQL)))
 
 
-def test_live_lookup_routes_each_sale_once_and_ends_on_the_updated_stores(spark, data_dir):
-    result = sales.sale_enrichment_live_lookup(spark, data_dir)
+@checks(sales.sale_enrichment_live_lookup)
+def test_live_lookup_routes_each_sale_once_and_ends_on_the_updated_stores(result, data_dir):
     every_sale = run_sql(data_dir, "SELECT seq FROM sale_events")
     assert rows_of(result.select("seq")) == rows_of(every_sale)
     versions = [version for _, version in rows_of(result.select("record_time", "lookup_version"))]
     assert versions == sorted(versions)
 
-    final = f"""SELECT seq, CASE WHEN s.storeid IS NULL THEN 'error' ELSE 'enriched' END,
-                       storeaddress, storecity
-                FROM sale_events LEFT JOIN ({sales.UPDATED_STORES_SQL}) s USING (storeid)"""
+    final = sales.ROUTES_UNDER_UPDATED_STORES_SQL
     last = result.where("lookup_version = 3").select("seq", "route", "storeaddress", "storecity")
     assert set(rows_of(last)) <= set(rows_of(run_sql(data_dir, final)))

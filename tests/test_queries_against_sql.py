@@ -1,9 +1,7 @@
 """Every query that has a SQL definition returns what DuckDB computes from it."""
 
-import pytest
-
 from rillway.queries import clients, discounts, framed, logs, offers, purchases, sales, songs
-from tests.compare import assert_same_result, run_sql
+from tests.compare import assert_same_result, checks, run_sql
 
 DEFINITIONS = {
     clients.vip_clients_stream: clients.VIP_CLIENTS_SQL,
@@ -61,6 +59,6 @@ DEFINITIONS = {
 }
 
 
-@pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: query.__name__)
-def test_query_matches_its_definition(spark, data_dir, query):
-    assert_same_result(query(spark, data_dir), run_sql(data_dir, DEFINITIONS[query]))
+@checks(*DEFINITIONS)
+def test_query_matches_its_definition(result, data_dir, query):
+    assert_same_result(result, run_sql(data_dir, DEFINITIONS[query]))

@@ -1,6 +1,7 @@
 """Frames, schema resolution and the broker adapters. The damaged frames are made up."""
 
 import json
+from unittest import mock
 
 import pytest
 
@@ -8,7 +9,7 @@ from rillway.jobs.framed import start_framed_vip_filter
 from rillway.jobs.transfer import start_mirror
 from rillway.operators.wire import Decoder, rename_fields
 from rillway.records import ARCHIVE, CLIENT, SCHEMA_REGISTRY
-from rillway.sources.broker import from_connector, to_connector
+from rillway.sources.broker import broker_topic, stream_broker, to_connector
 from rillway.sources.stored import StoredTable, read_output
 from rillway.streaming.runner import Progress, finish
 from tests import plain_avro
@@ -16,6 +17,8 @@ from tests.builders import Topic, table
 from tests.compare import rows_of
 
 ANN = {"clientname": "Ann", "age": 39, "vip": True}
+# A made-up address; nothing connects to it.
+SERVERS = "broker.invalid:9092"
 CONNECTOR_ROWS = (
     "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
 )
@@ -72,10 +75,25 @@ def test_a_job_runs_from_connector_rows_to_connector_rows(spark, tmp_path, progr
     schemas = rename_fields(registry(spark, {1: theirs}), {"name": "clientname"})
     broker = Topic(spark, tmp_path / "broker", table(spark, CONNECTOR_ROWS, []).schema)
     vips, sent = f"{tmp_path}/vips", f"{tmp_path}/sent"
+    connector = mock.Mock()
     for partition in (0, 1):
-        rows = broker.send((b"ann", frame(1), "crm.clients", partition, 7, 0))
-        records = from_connector(rows, {"crm.clients": CLIENT})
+        connector.readStream.load.return_value = broker.send(
+            (b"ann", frame(1), "crm.clients", partition, 7, 0)
+        )
+        records = stream_broker(connector, SERVERS, {"crm.clients": CLIENT})
         finish(start_framed_vip_filter(records, schemas, vips, f"{tmp_path}/bad", progress))
         outgoing = to_connector(StoredTable(spark, vips).stream())
         finish(start_mirror(outgoing, sent, Progress(f"{tmp_path}/sending")))
     assert rows_of(read_output(spark, sent)) == [(b"ann", frame(1))] * 2
+    assert connector.readStream.load.call_args.kwargs == {
+        "format": "kafka",
+        "kafka.bootstrap.servers": SERVERS,
+        "subscribe": "crm.clients",
+        "startingOffsets": "earliest",
+    }
+
+
+def test_a_broker_topic_is_a_sink_for_the_connector():
+    sink = broker_topic(SERVERS, "crm.vips")
+    assert sink.provider == "kafka"
+    assert sink.options == {"kafka.bootstrap.servers": SERVERS, "topic": "crm.vips"}
