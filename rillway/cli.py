@@ -36,11 +36,12 @@ def _parser() -> argparse.ArgumentParser:
 
     start = commands.add_parser("start", help="start or resume a streaming job")
     start.add_argument("job", choices=JOBS, metavar="job")
-    located = {"action": "append", "type": _named_path, "default": [], "metavar": "NAME=PATH"}
-    start.add_argument("--input", help="one for each of the job's inputs", **located)
-    start.add_argument("--output", help="one for each of the job's outputs", **located)
+    named = {"action": "append", "type": _name_and_value, "default": [], "metavar": "NAME=VALUE"}
+    start.add_argument("--input", help="the path of one of the job's inputs", **named)
+    start.add_argument("--output", help="the path of one of the job's outputs", **named)
     start.add_argument("--progress", required=True, help="folder for the job's position and state")
     start.add_argument("--format", default="parquet", help="file format of the inputs")
+    start.add_argument("--read-option", help="such as maxBytesPerTrigger=1000000000", **named)
     start.add_argument("--every", help="keep running, with a batch every '10 seconds' or the like")
     start.add_argument("--state-partitions", type=int, help="fixed on the first start")
     start.add_argument(
@@ -57,11 +58,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _named_path(text: str) -> tuple[str, str]:
-    name, separator, path = text.partition("=")
+def _name_and_value(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
     if not separator:
-        raise argparse.ArgumentTypeError(f"expected NAME=PATH, got {text!r}")
-    return name, path
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
+    return name, value
 
 
 def _summary(function: Callable) -> str:
@@ -81,7 +82,8 @@ def _list_queries(options: argparse.Namespace) -> None:
 
 def _start(options: argparse.Namespace) -> None:
     spark = SparkSession.builder.appName(f"rillway {options.job}").getOrCreate()
-    inputs = {name: Location(path, options.format) for name, path in options.input}
+    reading = options.format, dict(options.read_option)
+    inputs = {name: Location(path, *reading) for name, path in options.input}
     progress = Progress(options.progress, options.every, options.state_partitions)
     extras: dict[str, object] = {"final": True} if options.final else {}
     if options.window_ms:

@@ -90,10 +90,12 @@ def dominant_keys(logs: Logs, size: int) -> DataFrame:
 
 def send_delays(logs: Logs, permilles: Sequence[int]) -> DataFrame:
     """Estimated quantiles of the time from an event's ``timestamp_ms`` to its sending."""
+    # A delay too negative for 64 bits is held at the least one that fits.
+    delay = F.try_subtract(F.unix_millis("record_time"), "timestamp_ms")
     delays = (
         _together(logs, "record_time", "timestamp_ms")
         .where("timestamp_ms >= 0")
-        .selectExpr("topic", "unix_millis(record_time) - timestamp_ms AS delay_ms")
+        .select("topic", F.coalesce(delay, F.lit(-(2**63))).alias("delay_ms"))
     )
     return estimate_quantiles(delays, "topic", "delay_ms", permilles)
 

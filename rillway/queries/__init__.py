@@ -2,7 +2,7 @@
 
 A query is a function of ``(spark, data_dir)`` that returns its result as a DataFrame. Jobs write
 to a fresh workspace under ``spark.checkpoint.dir`` and the result is read back from there. Most
-streaming queries play the stored log in two deliveries, stopping and resuming the job in between.
+streaming queries play the stored log in deliveries, stopping and resuming the job in between.
 
 Where SQL can state a result, a ``*_SQL`` constant beside the query does so in DuckDB's dialect.
 It is the plain definition that the tests hold the query to.

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +11,8 @@ from rillway.operators.interval import JoinWindow
 from rillway.plans.discounts import AFTER_LAUNCH, EITHER_SIDE
 from rillway.session import new_workspace
 from rillway.sources.stored import read_output
-from rillway.sources.tables import read_tables, stream_table
-from rillway.streaming.replay import replay_together
+from rillway.sources.tables import read_tables
+from rillway.streaming.replay import Replay
 from rillway.streaming.runner import Progress, finish
 
 _LOGS = ("coupon_events", "purchase_events")
@@ -91,9 +89,9 @@ def coupon_late_pair_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming join, then add and return the discounts it missed for being late."""
     work = new_workspace(spark, "late-repair")
     logs = read_tables(spark, data_dir, *_LOGS)
-    streams = [stream_table(spark, data_dir, name) for name in _LOGS]
     progress = Progress(f"{work}/progress")
-    finish(jobs.start_discounts(*streams, f"{work}/discounts", progress, history=logs))
+    for streams in _in_sending_order(logs, work, at_least=1):
+        finish(jobs.start_discounts(*streams, f"{work}/discounts", progress, history=logs))
     return jobs.repair_late_discounts(*logs, f"{work}/discounts").drop("event_ms")
 
 
@@ -116,7 +114,7 @@ def coupon_join_live_eviction(spark: SparkSession, data_dir: str) -> DataFrame:
     sent_ms = F.unix_millis("record_time")
     arrivals = [sent_ms + _COUPON_LAG_MS, sent_ms]
     progress = Progress(f"{work}/progress")
-    for coupons, purchases in replay_together(logs, work, arrivals, _UNEVEN_DELIVERIES):
+    for coupons, purchases in Replay(logs, work, arrivals, _UNEVEN_DELIVERIES):
         finish(jobs.start_live_discounts(coupons, purchases, f"{work}/discounts", progress))
     return read_output(spark, f"{work}/discounts")
 
@@ -133,7 +131,9 @@ def full_price_purchases_stream(spark: SparkSession, data_dir: str) -> DataFrame
     work = new_workspace(spark, "full-price")
     logs = read_tables(spark, data_dir, *_LOGS)
     output, progress = f"{work}/purchases", Progress(f"{work}/progress")
-    for final, streams in zip((False, True), _in_sending_order(logs, work)):
+    deliveries = _in_sending_order(logs, work)
+    for turn, streams in enumerate(deliveries, start=1):
+        final = turn == len(deliveries)
         finish(jobs.start_full_price(*streams, output, progress, history=logs, final=final))
     return read_output(spark, output)
 
@@ -151,9 +151,9 @@ def discount_cost_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain the streaming join into a table of what the discounts cost per product and day."""
     work = new_workspace(spark, "discount-costs")
     logs = read_tables(spark, data_dir, *_LOGS)
-    streams = [stream_table(spark, data_dir, name) for name in _LOGS]
     progress = Progress(f"{work}/progress")
-    finish(jobs.start_discount_costs(*streams, f"{work}/costs", progress, history=logs))
+    for streams in _in_sending_order(logs, work):
+        finish(jobs.start_discount_costs(*streams, f"{work}/costs", progress, history=logs))
     return jobs.read_discount_costs(spark, f"{work}/costs")
 
 
@@ -166,6 +166,6 @@ def _stream_discounts(spark: SparkSession, data_dir: str, window: JoinWindow) ->
     return read_output(spark, output)
 
 
-def _in_sending_order(logs: list[DataFrame], work: str) -> Iterator[list[DataFrame]]:
-    """Two deliveries cut by sending time, so that no stored record falls behind the watermark."""
-    return replay_together(logs, work, [F.unix_millis("record_time")] * len(logs), deliveries=2)
+def _in_sending_order(logs: list[DataFrame], work: str, at_least: int = 2) -> Replay:
+    """Deliveries cut by sending time, so that no stored record falls behind the watermark."""
+    return Replay(logs, work, [F.unix_millis("record_time")] * len(logs), at_least)

@@ -12,7 +12,7 @@ from rillway.records import CLIENT, COUPON, INPUT_TYPES, PURCHASE, SALE, SONG
 from rillway.session import new_workspace
 from rillway.sources.stored import read_output
 from rillway.sources.tables import read_tables
-from rillway.streaming.replay import replay, replay_together
+from rillway.streaming.replay import Replay, replay
 from rillway.streaming.runner import Progress, finish
 
 _TABLES = ("topic_archive", "record_schemas")
@@ -74,7 +74,7 @@ def framed_coupon_discount_stream(spark: SparkSession, data_dir: str) -> DataFra
     archive, schemas = read_tables(spark, data_dir, *_TABLES)
     offers = archive.where(F.col("topic").isin(COUPON.topic, PURCHASE.topic))
     outputs, progress = (f"{work}/discounts", f"{work}/quarantine"), Progress(f"{work}/progress")
-    for (records,) in replay_together([offers], work, [F.unix_millis("record_time")]):
+    for (records,) in Replay([offers], work, [F.unix_millis("record_time")]):
         finish(jobs.start_framed_discounts(records, schemas, *outputs, progress))
     return _as_hex(read_output(spark, f"{work}/discounts"), "coupon_seq", "purchase_seq")
 

@@ -12,7 +12,7 @@ from rillway.records import SALE
 from rillway.session import new_workspace
 from rillway.sources.stored import read_output
 from rillway.sources.tables import read_table, read_tables
-from rillway.streaming.replay import Inbox, between_cuts, even_cuts, replay
+from rillway.streaming.replay import Replay, replay
 from rillway.streaming.runner import Progress, finish
 
 _LOOKUP_CHANGES = 3
@@ -120,19 +120,19 @@ def sale_enrichment_live_lookup(spark: SparkSession, data_dir: str) -> DataFrame
     work = new_workspace(spark, "live-enrichment")
     sales, stores, updates = read_tables(spark, data_dir, "sale_events", "stores", "store_updates")
     jobs.create_store_table(stores, f"{work}/stores")
-    inbox = Inbox(spark, f"{work}/inbox", sales.schema)
+    time = F.unix_millis("record_time")
+    deliveries = Replay([sales], work, [time], at_least=_LOOKUP_CHANGES)
     running = jobs.start_live_enrichment(
-        inbox.stream(),
+        *deliveries.streams(),
         f"{work}/stores",
         f"{work}/enriched",
         f"{work}/error",
         Progress(f"{work}/progress", every="100 milliseconds"),
     )
     try:
-        time = F.unix_millis("record_time")
-        for stretch in between_cuts(time, even_cuts(sales, time, _LOOKUP_CHANGES)):
-            jobs.update_stores(updates.where(stretch), f"{work}/stores")
-            inbox.deliver(sales.where(stretch))
+        for turn in range(len(deliveries)):
+            jobs.update_stores(updates.where(deliveries.turn_of(time) == turn), f"{work}/stores")
+            deliveries.deliver(turn)
             running.processAllAvailable()
     finally:
         running.stop()

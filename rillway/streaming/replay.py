@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,79 +15,104 @@ from pyspark.sql.types import StructType
 from rillway.session import in_parallel
 from rillway.sources.files import Folder
 
-_CUT_ACCURACY = 100
+REPLAY_ROWS_PER_CORE = "spark.rillway.replayRowsPerCore"
+
+_MAX_DELIVERIES = 240
 
 
 class Inbox:
-    """A folder that receives records in deliveries and is read as a stream."""
+    """A folder that receives records in deliveries and is read as a stream.
+
+    A delivery is written under a name that streams ignore, so they see all of it or none.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self._spark = spark
         self._schema = schema
-        self._folder = Folder(spark, path)
-        self._folder.create()
+        self.folder = Folder(spark, path)
+        self.folder.create()
 
     def deliver(self, records: DataFrame) -> None:
-        """Add records so that a stream sees all of them or none."""
-        self.stage(records)()
-
-    def stage(self, records: DataFrame) -> Callable[[], None]:
-        """Write records out of the stream's sight. Calling the result delivers them."""
         name = f"delivery-{uuid.uuid4().hex}"
-        records.write.parquet(f"{self._folder.path}/_{name}")
-        return lambda: self._folder.reveal(f"_{name}", name)
+        records.write.parquet(f"{self.folder.path}/_{name}")
+        self.folder.reveal(f"_{name}", name)
 
     def stream(self) -> DataFrame:
         reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
-        return reader.parquet(self._folder.path)
-
-
-def even_cuts(log: DataFrame, position: Column, parts: int) -> list[int]:
-    """Values of an integer ``position`` that cut a log into ``parts`` of about equal size."""
-    shares = [index / parts for index in range(1, parts)]
-    if not shares:
-        return []
-    cuts = log.agg(F.percentile_approx(position, shares, _CUT_ACCURACY)).first()[0]
-    return cuts or [0] * len(shares)
+        return reader.parquet(self.folder.path)
 
 
-def between_cuts(position: Column, cuts: Sequence[int]) -> list[Column]:
-    """Filters for the consecutive ranges that the cuts leave. Each row passes exactly one."""
-    lower = [F.lit(True), *(position > cut for cut in cuts)]
-    upper = [*(position <= cut for cut in cuts), F.lit(True)]
-    return [above & below for above, below in zip(lower, upper)]
+class Replay:
+    """Stored logs, cut into consecutive deliveries at the same values of their ``positions``.
 
+    The order of a table's files says nothing about the order of its records, so a job that needs
+    order is fed this way. There are enough deliveries to keep each within
+    ``spark.rillway.replayRowsPerCore``, which lets a stateful job forget as it goes. Each log is
+    copied once, however many there are.
 
-def replay(log: DataFrame, folder: str, deliveries: int = 2) -> Iterator[DataFrame]:
-    """Deliver a log in ``seq`` order, yielding its stream after each delivery.
-
-    A job that is run to the end of its input at each step stops and resumes between deliveries.
+    Iterating makes the next delivery and yields the logs' streams. A job that is run to the end
+    of its input at each step stops and resumes between deliveries.
     """
-    for (stream,) in replay_together([log], folder, [F.col("seq")], deliveries):
-        yield stream
-
 
-def replay_together(
-    logs: Sequence[DataFrame], folder: str, positions: Sequence[Column], deliveries: int = 2
-) -> Iterator[list[DataFrame]]:
-    """Deliver several logs in step, each by its own position on a shared scale such as time."""
-    inboxes = [
-        Inbox(log.sparkSession, f"{folder}/inbox-{index}", log.schema)
-        for index, log in enumerate(logs)
-    ]
-    cuts = even_cuts(logs[0], positions[0], deliveries)
-    parts = [
-        (inbox, log.where(in_range))
-        for inbox, log, position in zip(inboxes, logs, positions, strict=True)
-        for in_range in between_cuts(position, cuts)
-    ]
-    staged = in_parallel(lambda part: Inbox.stage(*part), parts)
-    for turn in range(deliveries):
-        for deliver in staged[turn::deliveries]:
-            deliver()
-        yield [inbox.stream() for inbox in inboxes]
+    def __init__(
+        self, logs: Sequence[DataFrame], folder: str, positions: Sequence[Column], at_least: int = 2
+    ):
+        self._logs = logs
+        self._cuts = _even_cuts(logs, positions, at_least)
+        self._inboxes = [
+            Inbox(log.sparkSession, f"{folder}/inbox-{index}", log.schema)
+            for index, log in enumerate(logs)
+        ]
+
+        def stage(index: int) -> None:
+            by_turn = logs[index].withColumn("turn", self.turn_of(positions[index]))
+            by_turn.write.partitionBy("turn").parquet(f"{self._inboxes[index].folder.path}/_staged")
+
+        in_parallel(stage, range(len(logs)))
+
+    def __len__(self) -> int:
+        return len(self._cuts) + 1
+
+    def __iter__(self) -> Iterator[list[DataFrame]]:
+        for turn in range(len(self)):
+            self.deliver(turn)
+            yield self.streams()
+
+    def turn_of(self, position: Column) -> Column:
+        """The number of the delivery that a position belongs to."""
+        earlier = [F.when(position <= cut, turn) for turn, cut in enumerate(self._cuts)]
+        return F.coalesce(*earlier, F.lit(len(self._cuts)))
+
+    def deliver(self, turn: int) -> None:
+        for log, inbox in zip(self._logs, self._inboxes):
+            if inbox.folder.exists(f"_staged/turn={turn}"):
+                inbox.folder.reveal(f"_staged/turn={turn}", f"delivery-{turn}")
+            else:
+                inbox.deliver(log.where(F.lit(False)))
+
+    def streams(self) -> list[DataFrame]:
+        return [inbox.stream() for inbox in self._inboxes]
+
+
+def replay(log: DataFrame, folder: str) -> Iterator[DataFrame]:
+    """Deliver one log in ``seq`` order, yielding its stream after each delivery."""
+    for (stream,) in Replay([log], folder, [F.col("seq")]):
+        yield stream
 
 
 def position_at(log: DataFrame, start: datetime) -> int | None:
     """The lowest ``seq`` stamped at or after ``start``; None if the log ends before then."""
     return log.where(F.col("record_time") >= F.lit(start)).agg(F.min("seq")).first()[0]
+
+
+def _even_cuts(logs: Sequence[DataFrame], positions: Sequence[Column], at_least: int) -> list[int]:
+    spark = logs[0].sparkSession
+    together = reduce(DataFrame.union, map(DataFrame.select, logs, positions)).toDF("position")
+    shares = ", ".join(f"{index} / {_MAX_DELIVERIES}" for index in range(_MAX_DELIVERIES))
+    total, quantiles = together.selectExpr(
+        "count(*)", f"percentile_approx(position, array({shares}), {2 * _MAX_DELIVERIES})"
+    ).first()
+    per_core = int(spark.conf.get(REPLAY_ROWS_PER_CORE, "1000000"))
+    needed = math.ceil(total / (per_core * spark.sparkContext.defaultParallelism))
+    parts = min(max(needed, at_least), _MAX_DELIVERIES)
+    return [quantiles[turn * _MAX_DELIVERIES // parts] if total else 0 for turn in range(1, parts)]

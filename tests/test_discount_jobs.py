@@ -108,6 +108,14 @@ def test_state_outlasts_the_latest_acceptable_record_and_is_then_dropped(run, pa
     assert ahead(5, 30 * DAY_MS).rows_evicted == report.rows_in_state
 
 
+def test_a_record_far_out_of_sending_order_is_dropped_and_reported(run, pairs):
+    run(jobs.start_discounts, [coupon(1, 0)], [])
+    for seq in (2, 3):
+        run(jobs.start_discounts, [coupon(seq, 9 * DAY_MS)], [purchase(seq, 10 * DAY_MS)])
+    report = run(jobs.start_discounts, [], [purchase(4, 0)])
+    assert (pairs(), report.rows_behind_watermark, report.rows_left_out) == ([], 1, 1)
+
+
 @pytest.mark.parametrize("hours", [1, 8], ids=["one burst", "steadily hot"])
 def test_a_hot_product_keeps_its_lanes_on_restart(spark, at_scale, run, output, progress, hours):
     offers = [coupon(seq, seq % hours * HOUR_MS) for seq in range(8 * hours)]

@@ -1,13 +1,16 @@
 """The streaming jobs across restarts, retried batches and failures between writes."""
 
+import math
 from dataclasses import replace
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from rillway.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
 from rillway.jobs import clients, framed, purchases, sales, songs, transfer
-from rillway.operators.lookup import RepeatedKey
+from rillway.operators.keyed import branch
+from rillway.operators.lookup import Lookup, RepeatedKey
 from rillway.records import (
     ARCHIVE,
     CLIENT,
@@ -18,7 +21,9 @@ from rillway.records import (
     STORE_UPDATES,
     STORES,
 )
+from rillway.session import settings
 from rillway.sources.stored import read_output
+from rillway.streaming.replay import REPLAY_ROWS_PER_CORE, replay
 from rillway.streaming.runner import Progress, finish
 from tests import plain_avro
 from tests.builders import (
@@ -278,6 +283,30 @@ class TestSongs:
         assert spark.conf.getAll == before
 
 
+def test_a_larger_log_is_replayed_in_more_deliveries_in_order(spark, tmp_path, output, progress):
+    log = spark.range(1_000).selectExpr("id * 7 % 1000 AS seq")
+    per_core = math.ceil(250 / spark.sparkContext.defaultParallelism)
+    with settings(spark, {REPLAY_ROWS_PER_CORE: str(per_core)}):
+        for turn, stream in enumerate(replay(log, str(tmp_path)), start=1):
+            finish(transfer.start_mirror(stream, output, progress))
+            so_far = rows_of(read_output(spark, output))
+            assert so_far == [(seq,) for seq in range(len(so_far))]
+            assert len(so_far) == pytest.approx(250 * turn, abs=10)
+    assert len(so_far) == 1_000
+
+
+def test_lookups_and_branches_work_directly_on_a_stream(spark, either_scale, stores, tmp_path):
+    rows = [record(1, 5.0, "Hat", 1), record(2, -5.0, "Hat", 9), record(3, None, "Hat", None)]
+    stream = Topic(spark, tmp_path / "sales", SALE).send(*rows)
+    lookup = Lookup(stores, "storeid")
+    steps = [lookup.known, lookup.unknown, lookup.enrich, lookup.attach]
+    steps.append(lambda sales: branch(sales, {"refund": F.col("amount") < 0})["refund"])
+    for index, step in enumerate(steps):
+        output = f"{tmp_path}/output{index}"
+        finish(transfer.start_mirror(step(stream), output, Progress(f"{output}-progress")))
+        assert rows_of(read_output(spark, output)) == rows_of(step(table(spark, SALE.schema, rows)))
+
+
 def test_a_resend_is_dropped_long_after_a_restart(spark, tmp_path, output, progress):
     topic = Topic(spark, tmp_path / "purchases", PURCHASE)
     deliveries = [

@@ -5,7 +5,7 @@ from unittest import mock
 
 import pytest
 
-from rillway.jobs.framed import start_framed_vip_filter
+from rillway.jobs.framed import decode_archive, start_framed_vip_filter
 from rillway.jobs.transfer import start_mirror
 from rillway.operators.wire import Decoder, rename_fields
 from rillway.records import ARCHIVE, CLIENT, SCHEMA_REGISTRY
@@ -70,6 +70,15 @@ def test_each_record_gets_the_first_status_that_applies(spark):
     ]
 
 
+def test_a_quarantine_can_be_decoded_once_its_schema_is_registered(spark, tmp_path):
+    archive = table(spark, ARCHIVE, [(1, "client", "ann", 0, frame(2))])
+    decode_archive(archive, registry(spark, {}), f"{tmp_path}/first")
+    held_back = read_output(spark, f"{tmp_path}/first/quarantine")
+    assert rows_of(held_back) == [(1, "client", "ann", 0, frame(2), "unknown_schema")]
+    decode_archive(held_back, registry(spark, {2: client_schema()}), f"{tmp_path}/again")
+    assert rows_of(read_output(spark, f"{tmp_path}/again/client")) == [(1, "ann", 0, *ANN.values())]
+
+
 def test_a_job_runs_from_connector_rows_to_connector_rows(spark, tmp_path, progress):
     theirs = plain_avro.schema_json("Client", {"name": "string", "age": "int", "vip": "boolean"})
     schemas = rename_fields(registry(spark, {1: theirs}), {"name": "clientname"})
