@@ -5,9 +5,10 @@ from __future__ import annotations
 import argparse
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from rillway.jobs.discounts import Terms
@@ -24,7 +25,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(level=logging.WARNING)
     try:
         options.run(options)
-    except ValueError as error:
+    except (ValueError, AnalysisException) as error:
         parser.exit(2, f"rillway: {error}\n")
 
 
@@ -65,19 +66,22 @@ def _name_and_value(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _summary(function: Callable) -> str:
-    return function.__doc__.strip().splitlines()[0].replace("``", "")
+def _describe(functions: Mapping[str, Callable]) -> None:
+    summaries = (each.__doc__.splitlines()[0].replace("``", "") for each in functions.values())
+    print("".join(map("{}\n    {}\n".format, functions, summaries)), end="")
 
 
 def _list_jobs(options: argparse.Namespace) -> None:
-    for name, job in JOBS.items():
-        print(f"{name}: {', '.join(job.inputs)} -> {', '.join(job.outputs)}")
-        print(f"    {_summary(job.start)}")
+    _describe(
+        {
+            f"{name}: {', '.join(job.inputs)} -> {', '.join(job.outputs)}": job.start
+            for name, job in JOBS.items()
+        }
+    )
 
 
 def _list_queries(options: argparse.Namespace) -> None:
-    for name, query in catalogue().items():
-        print(f"{name}\n    {_summary(query)}")
+    _describe(catalogue())
 
 
 def _start(options: argparse.Namespace) -> None:

@@ -29,6 +29,9 @@ class JoinWindow:
         if self.before_ms + self.after_ms < 0:
             raise ValueError("the window ends before it starts")
 
+    def __str__(self) -> str:
+        return f"from {-self.before_ms} to {self.after_ms} ms"
+
     @property
     def length_ms(self) -> int:
         """The number of distinct milliseconds in the window, which is also the width of a cell."""

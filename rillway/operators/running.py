@@ -56,7 +56,8 @@ def running_totals(
 
     A hot key is cut into slices along ``order``. The totals of the slices, which are few, give
     each slice its starting values, and then all slices are scanned side by side. The rows
-    themselves are shuffled once.
+    themselves are shuffled once. Without keys, Spark warns of a window with no partition; that
+    window holds only the one row per slice.
     """
 
     def so_far(window: WindowSpec, last_row: int) -> dict[str, Column]:

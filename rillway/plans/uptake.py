@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rillway.functions.clock import DAY_MS, HOUR_MS
 from rillway.operators.nearby import NearbySum, aggregate_nearby
 from rillway.plans.discounts import AFTER_LAUNCH, OFFER_MS, PRODUCT, TIME, is_usable
-from rillway.session import cached
+from rillway.session import materialize
 
 EVENING_FROM_MS = 18 * HOUR_MS
 
@@ -32,17 +32,15 @@ class UptakeModel:
     @classmethod
     def fit(cls, outcomes: DataFrame) -> UptakeModel:
         """Train on ``coupon_outcomes``. Equal examples become one weighted row first."""
-        examples = outcomes.groupBy("discount", "evening", "redeemed").count()
-        with cached(examples):
-            if examples.isEmpty():
-                return cls()
-            model = LogisticRegression(weightCol="count", regParam=_PENALTY).fit(
-                examples.select(
-                    array_to_vector(F.array("discount", "evening")).alias("features"),
-                    F.col("redeemed").cast("double").alias("label"),
-                    "count",
-                )
-            )
+        counted = outcomes.groupBy("discount", "evening", "redeemed").count()
+        examples = materialize(counted, "uptake-examples").select(
+            array_to_vector(F.array("discount", "evening")).alias("features"),
+            F.col("redeemed").cast("double").alias("label"),
+            "count",
+        )
+        if examples.isEmpty():
+            return cls()
+        model = LogisticRegression(weightCol="count", regParam=_PENALTY).fit(examples)
         return cls(model.intercept, *map(float, model.coefficients))
 
     def probability(self) -> Column:

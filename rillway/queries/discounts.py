@@ -88,7 +88,7 @@ FROM pairs WHERE NOT on_time
 def coupon_late_pair_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming join, then add and return the discounts it missed for being late."""
     work = new_workspace(spark, "late-repair")
-    logs = read_tables(spark, data_dir, *_LOGS)
+    logs = _unkeyed_logs(spark, data_dir)
     progress = Progress(f"{work}/progress")
     for streams in _in_sending_order(logs, work, at_least=1):
         finish(jobs.start_discounts(*streams, f"{work}/discounts", progress, history=logs))
@@ -110,7 +110,7 @@ def coupon_join_live_eviction(spark: SparkSession, data_dir: str) -> DataFrame:
     still retained.
     """
     work = new_workspace(spark, "live-discounts")
-    logs = read_tables(spark, data_dir, *_LOGS)
+    logs = _unkeyed_logs(spark, data_dir)
     sent_ms = F.unix_millis("record_time")
     arrivals = [sent_ms + _COUPON_LAG_MS, sent_ms]
     progress = Progress(f"{work}/progress")
@@ -150,7 +150,7 @@ FROM pairs WHERE on_time GROUP BY ALL
 def discount_cost_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain the streaming join into a table of what the discounts cost per product and day."""
     work = new_workspace(spark, "discount-costs")
-    logs = read_tables(spark, data_dir, *_LOGS)
+    logs = [log.drop("productdescription") for log in _unkeyed_logs(spark, data_dir)]
     progress = Progress(f"{work}/progress")
     for streams in _in_sending_order(logs, work):
         finish(jobs.start_discount_costs(*streams, f"{work}/costs", progress, history=logs))
@@ -159,13 +159,18 @@ def discount_cost_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stream_discounts(spark: SparkSession, data_dir: str, window: JoinWindow) -> DataFrame:
     work = new_workspace(spark, "discounts")
-    logs = read_tables(spark, data_dir, *_LOGS)
+    logs = _unkeyed_logs(spark, data_dir)
     output, progress = f"{work}/discounts", Progress(f"{work}/progress")
     for streams in _in_sending_order(logs, work):
         finish(jobs.start_discounts(*streams, output, progress, jobs.Terms(window), logs))
     return read_output(spark, output)
 
 
+def _unkeyed_logs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """Both logs without their own keys, which the join replaces by the product."""
+    return [log.drop("record_key") for log in read_tables(spark, data_dir, *_LOGS)]
+
+
 def _in_sending_order(logs: list[DataFrame], work: str, at_least: int = 2) -> Replay:
     """Deliveries cut by sending time, so that no stored record falls behind the watermark."""
     return Replay(logs, work, [F.unix_millis("record_time")] * len(logs), at_least)

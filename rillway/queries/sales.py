@@ -127,7 +127,7 @@ def sale_enrichment_live_lookup(spark: SparkSession, data_dir: str) -> DataFrame
         f"{work}/stores",
         f"{work}/enriched",
         f"{work}/error",
-        Progress(f"{work}/progress", every="100 milliseconds"),
+        Progress(f"{work}/progress", every="0 seconds"),
     )
     try:
         for turn in range(len(deliveries)):
@@ -222,7 +222,7 @@ def city_sales_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame
     work = new_workspace(spark, "city-changelog")
     log, stores = read_tables(spark, data_dir, "sale_events", "stores")
     progress = Progress(f"{work}/progress")
-    for sales in replay(log, work):
+    for sales in replay(log.select("seq", "storeid", "amount"), work):
         finish(jobs.start_city_changelog(sales, stores, f"{work}/changelog", progress))
     return read_output(spark, f"{work}/changelog")
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
+
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
@@ -41,8 +44,19 @@ class Folder:
         """The bytes in all files under an entry."""
         return self._files.getContentSummary(self._at(name)).getLength()
 
-    def create(self, subfolder: str = "") -> None:
-        self._files.mkdirs(self._at(subfolder))
+    def create(self) -> None:
+        self._files.mkdirs(self._at(""))
+
+    def read_text(self, name: str) -> str:
+        with closing(self._files.open(self._at(name))) as file:
+            return bytes(file.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small new file, which appears whole or not at all."""
+        hidden_name = f"_{name}-{uuid.uuid4().hex}"
+        with closing(self._files.create(self._at(hidden_name))) as file:
+            file.write(text.encode())
+        self.reveal(hidden_name, name)
 
     def reveal(self, hidden_name: str, name: str) -> None:
         """Give a finished entry the name under which readers look for it."""

@@ -86,6 +86,10 @@ class StoredTable:
         """Just the rows that the given batches wrote."""
         return self._load(self._batch_parts(batches))
 
+    def batch_folders(self, batches: Collection[int]) -> list[str]:
+        """Where the given batches are stored."""
+        return [f"{self.path}/{part.name}" for part in self._batch_parts(batches)]
+
     def has_batch(self, batch: int) -> bool:
         return bool(self._batch_parts([batch]))
 
@@ -172,7 +176,7 @@ def replace_outputs(outputs: Mapping[str, DataFrame]) -> None:
 
 
 def read_output(spark: SparkSession, path: str) -> DataFrame:
-    """Read an append-only Parquet output, whether of Spark's file sink or a ``StoredTable``."""
+    """Read a Parquet output, whether of Spark's file sink or a ``StoredTable``."""
     if Folder(spark, path).exists("_spark_metadata"):
         return spark.read.parquet(path)
     return StoredTable(spark, path).read()

@@ -8,7 +8,6 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from rillway.sources.stored import StoredTable
-from rillway.sources.topics import Location
 
 
 class UpsertTable(StoredTable):
@@ -24,11 +23,12 @@ class UpsertTable(StoredTable):
     def __init__(
         self,
         spark: SparkSession,
-        at: str | Location,
+        path: str,
         merge: Callable[[DataFrame], DataFrame],
         compact_after: int = 16,
     ):
-        super().__init__(spark, at)
+        # The parts lie one level down, where no reader of plain outputs takes them unmerged.
+        super().__init__(spark, f"{path.rstrip('/')}/upserts")
         self._merge = merge
         self._compact_after = compact_after
         self._size = cache(self._folder.size)

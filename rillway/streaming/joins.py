@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,7 +19,6 @@ from rillway.operators.interval import CELL, JoinWindow, left_cells, right_cells
 from rillway.operators.keyed import merge_topics
 from rillway.operators.skew import Lanes, key_hash, min_share_rows
 from rillway.session import shuffle_width
-from rillway.sources.stored import StoredTable
 from rillway.streaming.replay import Inbox
 from rillway.streaming.runner import Progress
 
@@ -28,7 +27,6 @@ _CELL_END = "_cell_end"
 # Per side, the column whose values spread its rows over lanes.
 _SPREAD_BY = {"left": "left", "right": "seq"}
 
-_SAVED_LANES = StructType().add("side", "string").add("hash", "long").add("lanes", "long")
 _MAX_SAVED_LANES = 1_000
 _LANES_PER_PARTITION = 4
 
@@ -58,13 +56,14 @@ class StreamJoin:
         Lanes are measured on a job's first start and saved with its progress, because records
         already in state could not be found under other lanes. Nor can the window change.
         """
-        progress.require(spark, "window", f"{-self.window.before_ms}_to_{self.window.after_ms}_ms")
-        saved = StoredTable(spark, progress.path("lanes"), _SAVED_LANES)
-        if history and not progress.has_started(spark):
+
+        def measure() -> list[Row]:
             partitions = progress.state_partitions or shuffle_width(spark)
-            saved.append(self._needed_lanes(history, partitions), batch=0)
+            return self._needed_lanes(history, partitions).take(_MAX_SAVED_LANES) if history else []
+
+        progress.require(spark, "window", str(self.window))
         lanes: dict[str, dict[int, int]] = {}
-        for side, hashed, count in saved.read().collect():
+        for side, hashed, count in progress.remember(spark, "lanes", measure):
             lanes.setdefault(side, {})[hashed] = count
         return replace(self, lanes_by_side=lanes)
 
@@ -134,7 +133,6 @@ class StreamJoin:
             .groupBy("side", key_hash([self.key, "_burst"]).alias("hash"))
             .agg(lanes.alias("lanes"))
             .orderBy(F.desc("lanes"), "hash")
-            .limit(_MAX_SAVED_LANES)
         )
 
     def _keyed(self, records: DataFrame, side: str) -> DataFrame:

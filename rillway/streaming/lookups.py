@@ -35,7 +35,7 @@ class LiveLookup:
 
     def for_batch(self, number: int) -> tuple[int, Lookup]:
         """The version for a batch and its lookup, which is checked once per version."""
-        version = int(self._remember(f"lookup_versions/{number}", str(self._table.last_batch())))
+        version = self._remember(f"lookup-version-{number}", self._table.last_batch)
         if self._loaded is None or self._loaded[0] != version:
             self._loaded = version, self._wrap(self._table.read_batches([version]))
         return self._loaded

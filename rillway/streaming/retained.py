@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from rillway.sources.stored import StoredTable
 from rillway.streaming.runner import Progress
 
+_RECORDS = "retained"
+_LEDGER = "retained_ledger"
+
 
 @dataclass(frozen=True)
 class Retention:
@@ -54,8 +57,8 @@ class RetainedRecords:
         time: str,
         retention: Retention,
     ):
-        self._records = StoredTable(spark, progress.path("retained"))
-        self._ledger = StoredTable(spark, progress.path("retained_ledger"))
+        self._records = StoredTable(spark, progress.path(_RECORDS))
+        self._ledger = StoredTable(spark, progress.path(_LEDGER))
         self._topics = topics
         self._time = time
         self._retention = retention
@@ -84,3 +87,13 @@ class RetainedRecords:
 
         batches = {entry.batch for entry in known if entry.last_sent_ms >= horizon_ms}
         return arrived, self._records.read_batches(batches).where(sent_ms >= horizon_ms)
+
+
+def evicted_folders(spark: SparkSession, progress: Progress) -> list[str]:
+    """The stored batches that not even a retry will read, for a retention policy to clear away."""
+    ledger = StoredTable(spark, progress.path(_LEDGER))
+    last = ledger.last_batch()
+    if last < 1:
+        return []
+    live = {entry.batch for entry in ledger.read(before_batch=last).collect()}
+    return StoredTable(spark, progress.path(_RECORDS)).batch_folders(set(range(last)) - live)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import threading
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -17,6 +19,8 @@ from rillway.sources.stored import StoredTable
 from rillway.sources.topics import Location
 from rillway.sources.upserts import UpsertTable
 
+Choice = TypeVar("Choice")
+
 _log = logging.getLogger(__name__)
 _starting = threading.Lock()
 
@@ -44,17 +48,19 @@ class Progress:
         """Whether a job has ever run under this progress."""
         return Folder(spark, self.path("checkpoint")).exists("metadata")
 
-    def remember(self, spark: SparkSession, name: str, value: str) -> str:
-        """Save a short value under ``name`` unless one is there, and return the saved one."""
-        folder = Folder(spark, self.path(name))
-        if saved := folder.names():
-            return saved[0]
-        folder.create(value)
-        return value
+    def has_finished_a_batch(self, spark: SparkSession) -> bool:
+        return any(map(str.isdigit, Folder(spark, self.path("checkpoint/commits")).names()))
+
+    def remember(self, spark: SparkSession, name: str, choose: Callable[[], Choice]) -> Choice:
+        """Make a small choice once, save it as JSON, and return the saved one ever after."""
+        folder = Folder(spark, self.path("choices"))
+        if not folder.exists(name):
+            folder.write_text(name, json.dumps(choose()))
+        return json.loads(folder.read_text(name))
 
     def require(self, spark: SparkSession, name: str, value: str) -> None:
         """Refuse to go on under another ``value`` than the one that the saved state relies on."""
-        if (saved := self.remember(spark, name, value)) != value:
+        if (saved := self.remember(spark, name, lambda: value)) != value:
             raise ValueError(f"{self.folder} holds progress for the {name} {saved}, not {value}")
 
 
@@ -87,7 +93,7 @@ def start_append(
     batch after their last input.
     """
     sink = Location(output) if isinstance(output, str) else output
-    if Folder(stream.sparkSession, sink.path).exists("_spark_metadata/0"):
+    if Folder(stream.sparkSession, f"{sink.path}/_spark_metadata").names():
         _require_saved_progress(stream.sparkSession, progress, sink.path)
     writer = stream.writeStream.format(sink.provider).options(path=sink.path, **sink.options)
     return _start(stream.sparkSession, writer, progress, flush_state)
@@ -108,6 +114,8 @@ def start_batches(
     for output in outputs:
         if output.last_batch() >= 0:
             _require_saved_progress(stream.sparkSession, progress, output.path)
+        elif progress.has_finished_a_batch(stream.sparkSession):
+            raise ValueError(f"{output.path} lacks the batches that {progress.folder} has passed")
 
     def process(batch: DataFrame, number: int) -> None:
         if handle(batch, number) is False:

@@ -68,7 +68,7 @@ def failing_write(path: str) -> Iterator[None]:
     write = StoredTable._write
 
     def refuse(self: StoredTable, *arguments: object) -> bool:
-        if self.path == path:
+        if Path(self.path).is_relative_to(path):
             raise OSError("simulated outage")
         return write(self, *arguments)
 
@@ -84,7 +84,7 @@ def failing_after_write(path: str) -> Iterator[None]:
 
     def crash(self: StoredTable, *arguments: object) -> bool:
         written = write(self, *arguments)
-        if self.path == path:
+        if Path(self.path).is_relative_to(path):
             raise OSError("simulated crash")
         return written
 

@@ -8,7 +8,8 @@ from rillway.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
 from rillway.jobs import discounts as jobs
 from rillway.plans.discounts import AFTER_LAUNCH, EITHER_SIDE, discounted_purchases
 from rillway.records import COUPON, PURCHASE
-from rillway.sources.stored import StoredTable, read_output
+from rillway.sources.stored import read_output
+from rillway.streaming.retained import evicted_folders
 from rillway.streaming.runner import finish
 from tests.builders import T0, Topic, coupon, failing_after_write, failing_write, purchase, table
 from tests.compare import rows_of
@@ -122,8 +123,8 @@ def test_a_hot_product_keeps_its_lanes_on_restart(spark, at_scale, run, output,
     rush = [purchase(seq, seq % hours * HOUR_MS) for seq in range(12 * hours)]
     history = table(spark, COUPON.schema, offers), table(spark, PURCHASE.schema, rush)
     run(jobs.start_discounts, offers[:5], rush[5:], history=history)
-    saved = StoredTable(spark, progress.path("lanes")).read()
-    assert rows_of(saved.drop("hash")) == [("left", 2), ("right", 3)]
+    saved = progress.remember(spark, "lanes", list)
+    assert sorted((side, lanes) for side, _, lanes in saved) == [("left", 2), ("right", 3)]
     run(jobs.start_discounts, offers[5:], rush[:5])
     assert rows_of(read_output(spark, output)) == rows_of(discounted_purchases(*history))
 
@@ -188,8 +189,10 @@ class TestLiveJoin:
         send([], [purchase(2, 7 * DAY_MS)])
         send([coupon(1, 0), coupon(2, 7 * DAY_MS)], [])
         assert pairs() == [(2, 2)]
-        ledger = StoredTable(spark, progress.path("retained_ledger")).read()
-        assert rows_of(ledger.select("batch")) == [(1,), (2,)]
+        assert evicted_folders(spark, progress) == []
+        send([coupon(3, 8 * DAY_MS)], [])
+        evicted = spark.read.parquet(*evicted_folders(spark, progress))
+        assert rows_of(evicted.select("topic", "seq")) == [("purchase", 1)]
 
     def test_two_very_late_records_still_meet_and_a_broken_clock_evicts_nothing(
         self, send, pairs, output

@@ -1,7 +1,9 @@
 """Starting jobs by name, from Python and from the command line."""
 
 import json
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from rillway.cli import main
@@ -24,7 +26,8 @@ def test_every_job_starts_and_writes_all_its_outputs(spark, sample_dir, tmp_path
     inputs = {key: table_location(sample_dir, tables[schema]) for key, schema in schemas.items()}
     outputs = {key: f"{tmp_path}/{key}" for key in job.outputs}
     assert finish(launch(spark, name, inputs, outputs, progress)).batches > 0
-    assert not any(read_output(spark, path).isEmpty() for path in outputs.values())
+    for path in outputs.values():
+        assert sum(pq.read_metadata(file).num_rows for file in Path(path).rglob("*.parquet")) > 0
     assert finish(launch(spark, name, inputs, outputs, progress)).batches == 0
 
 

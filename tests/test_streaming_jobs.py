@@ -277,6 +277,11 @@ class TestSongs:
         with pytest.raises(ValueError, match="other progress"):
             start(topic.send(), output, Progress(f"{progress.folder}-new"))
 
+    def test_a_new_output_is_refused_for_used_progress(self, topic, output, progress):
+        finish(songs.start_hourly_counts(topic.send(*self.PLAYS), output, progress))
+        with pytest.raises(ValueError, match="lacks the batches"):
+            songs.start_hourly_counts(topic.send(), f"{output}-new", progress)
+
     def test_starting_a_job_leaves_the_session_settings_alone(self, spark, topic, output, progress):
         before = spark.conf.getAll
         finish(songs.start_artist_totals(topic.send(*self.PLAYS), output, progress))
