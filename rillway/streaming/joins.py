@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from rillway.functions.clock import LAST_EPOCH_MS
 from rillway.operators.interval import CELL, JoinWindow, left_cells, right_cells
 from rillway.operators.keyed import merge_topics
-from rillway.operators.skew import Lanes, key_hash, min_share_rows
+from rillway.operators.skew import Lanes, key_hash, measure_lanes, min_share_rows
 from rillway.session import shuffle_width
 from rillway.streaming.replay import Inbox
 from rillway.streaming.runner import Progress
@@ -117,9 +117,10 @@ class StreamJoin:
         Whatever is not listed has one lane, and is joined just as exactly.
         """
         lane_rows = min_share_rows(history[0].sparkSession)
+        logs = [log.select(self.key, self.time) for log in history]
         cells = {
-            side: right_cells(log, self.key, self.time, self.window).select(self.key, CELL)
-            for side, log in zip(_SPREAD_BY, history, strict=True)
+            side: right_cells(log.where(hot.is_hot()), self.key, self.time, self.window)
+            for side, log, hot in zip(_SPREAD_BY, logs, measure_lanes(logs, [self.key]))
         }
         is_steady = F.count("*").over(Window.partitionBy("side", self.key)) >= _STEADY_CELLS
         most_lanes = F.lit(_LANES_PER_PARTITION * partitions)
