@@ -21,6 +21,6 @@ def fold_spelling(text: Column) -> Column:
 
     @F.pandas_udf("string")
     def normalize(values: pd.Series) -> pd.Series:
-        return values.astype("string").str.normalize("NFKC").str.lower()
+        return values.astype("string[python]").str.normalize("NFKC").str.lower()
 
     return F.trim(F.regexp_replace(normalize(text), r"[ \t\r\n]+", " "))
