@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from rillway.sources.stored import StoredTable
 from rillway.sources.upserts import UpsertTable
 from rillway.streaming.joins import EndOfInput, StreamJoin
 from rillway.streaming.retained import RetainedRecords, Retention
-from rillway.streaming.runner import Progress, start_append, start_batches, start_upserts
+from rillway.streaming.runner import Progress, finish, start_append, start_batches, start_upserts
 
 
 @dataclass(frozen=True)
@@ -109,13 +109,15 @@ def start_full_price(
     the job for good.
     """
     end = EndOfInput(coupons.sparkSession, progress)
-    if final:
-        end.announce()
     unmatched = _join(coupons.sparkSession, terms, history, progress).unmatched(
         terms.accept(coupons, "coupons").select(PRODUCT, TIME),
         terms.accept(purchases, "purchases"),
         end,
     )
+    if final:
+        # The signal would overtake any input that is still waiting, so that is worked off first.
+        finish(start_append(unmatched, output, replace(progress, every=None)))
+        end.announce()
     return start_append(unmatched, output, progress, flush_state=True)
 
 
@@ -145,9 +147,7 @@ def start_live_discounts(
 
 
 def live_join(
-    spark: SparkSession,
-    progress: Progress,
-    terms: Terms = STANDARD_TERMS,
+    spark: SparkSession, progress: Progress, terms: Terms = STANDARD_TERMS
 ) -> Callable[[DataFrame, int], DataFrame]:
     """A function from a numbered batch of coupons and purchases to the discounts it completes."""
     by_topic = {each.topic: F.col("topic") == each.topic for each in (COUPON, PURCHASE)}

@@ -9,6 +9,7 @@ from rillway.jobs import discounts as jobs
 from rillway.plans.discounts import AFTER_LAUNCH, EITHER_SIDE, discounted_purchases
 from rillway.records import COUPON, PURCHASE
 from rillway.sources.stored import read_output
+from rillway.sources.topics import Location, stream_log
 from rillway.streaming.retained import evicted_folders
 from rillway.streaming.runner import finish
 from tests.builders import T0, Topic, coupon, failing_after_write, failing_write, purchase, table
@@ -173,6 +174,18 @@ def test_a_purchase_is_full_price_only_when_no_coupon_can_come(
     assert any(Path(progress.folder).rglob("*.changelog")) == on_cluster
 
 
+def test_closing_the_full_price_job_waits_for_input_that_takes_several_batches(
+    spark, tmp_path, output, progress
+):
+    bought = [purchase(seq, seq) for seq in range(4)]
+    one_by_one = Location(f"{tmp_path}/bought", options={"maxFilesPerTrigger": "1"})
+    table(spark, PURCHASE.schema, bought).write.save(one_by_one.path, maxRecordsPerFile=1)
+    coupons = Topic(spark, tmp_path / "coupons", COUPON).send()
+    purchases = stream_log(spark, one_by_one, PURCHASE.schema)
+    finish(jobs.start_full_price(coupons, purchases, output, progress, final=True))
+    assert rows_of(read_output(spark, output)) == bought
+
+
 class TestLiveJoin:
     @pytest.fixture
     def send(self, run):
