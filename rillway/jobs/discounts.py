@@ -16,7 +16,7 @@ from rillway.operators.keyed import branch, merge_topics
 from rillway.plans import discounts as plans
 from rillway.plans.discounts import PRODUCT, TIME
 from rillway.records import COUPON, PURCHASE
-from rillway.session import materialize
+from rillway.session import in_parallel, materialize
 from rillway.sources.stored import StoredTable
 from rillway.sources.upserts import UpsertTable
 from rillway.streaming.joins import EndOfInput, StreamJoin
@@ -159,10 +159,9 @@ def live_join(
         arrived, retained = records.admit(batch.where(plans.is_usable()).select(columns), number)
         new_coupons, new_purchases = branch(arrived, by_topic).values()
         old_coupons, old_purchases = branch(retained, by_topic).values()
-        all_purchases = new_purchases.unionByName(old_purchases)
-        return plans.discounted_purchases(new_coupons, all_purchases, terms.window).unionByName(
-            plans.discounted_purchases(old_coupons, new_purchases, terms.window)
-        )
+        sides = [(new_coupons, new_purchases.union(old_purchases)), (old_coupons, new_purchases)]
+        pairs = in_parallel(lambda logs: plans.discounted_purchases(*logs, terms.window), sides)
+        return DataFrame.union(*pairs)
 
     return join_arrivals
 
