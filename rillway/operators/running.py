@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -74,9 +72,8 @@ def running_totals(
     groups = list(keys)
     if slices := Slices.measure(rows, keys, order):
         groups.append("_slice")
-        # Leaving out the rows that add nothing can spare a whole input its second scan.
-        adds = reduce(operator.or_, (F.col(name).isNotNull() for name in totals))
-        hot = slices.number(scanned.where(adds & slices.is_hot()), "_slice")
+        # Rows that add nothing stay in, since their slices need starting values too.
+        hot = slices.number(scanned.where(slices.is_hot()), "_slice")
         scanned = slices.number(scanned, "_slice")
         per_slice = combine_totals(hot, groups, totals)
         carried = per_slice.withColumns(so_far(Window.partitionBy(*keys).orderBy("_slice"), -1))
