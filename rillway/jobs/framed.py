@@ -3,6 +3,9 @@
 Rows with equal topic and ``seq`` are one record delivered twice, and count once. Whatever cannot
 be processed goes to a quarantine with its bytes and a ``status`` that says why. A quarantine is
 itself an archive, so it can be fed to a backfill once a missing schema has been registered.
+
+The streams read schemas and stores when they start. After a failure, let a stream finish its
+batch before changing those, or the batch's outputs could disagree with each other.
 """
 
 from __future__ import annotations

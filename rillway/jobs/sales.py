@@ -15,7 +15,7 @@ from rillway.records import SALE, SALE_AND_STORE
 from rillway.session import materialize
 from rillway.sources.stored import StoredTable, replace_outputs
 from rillway.streaming.lookups import LiveLookup
-from rillway.streaming.runner import Progress, start_fan_out
+from rillway.streaming.runner import Progress, start_batches, start_fan_out
 from rillway.streaming.state import start_changelog
 
 
@@ -24,8 +24,18 @@ def start_enrichment(
 ) -> StreamingQuery:
     """Add store details to a stream of sales, and send those of unknown stores to ``errors``."""
     lookup = plans.store_lookup(stores)
-    outputs = {enriched: plans.enriched, errors: plans.rejected}
-    return start_fan_out(sales, outputs, progress, lambda batch, number: lookup.attach(batch))
+    known, unknown = (StoredTable(sales.sparkSession, path) for path in (enriched, errors))
+
+    def write_both(batch: DataFrame, number: int) -> None:
+        matched = lookup.attach(batch)
+        if known.append(plans.enriched(matched), number):
+            rest = plans.rejected(matched)
+        else:
+            # An earlier attempt wrote the enriched sales, perhaps from an older lookup.
+            rest = batch.join(known.read_batches([number]), "seq", "left_anti")
+        unknown.append(map_values(rest, *SALE.fields), number)
+
+    return start_batches(sales, write_both, [known, unknown], progress)
 
 
 def start_live_enrichment(

@@ -96,7 +96,7 @@ def launch(
     """Start the job ``name``, or resume it if it has run under ``progress`` before.
 
     ``options`` go to the job's function. One that sizes itself on ``history`` is given the
-    present content of its streams.
+    present content of its streams, unless the caller passes another.
     """
     if name not in JOBS:
         raise LaunchError(f"unknown job {name!r}; the jobs are {', '.join(JOBS)}")
@@ -109,7 +109,7 @@ def launch(
 
     streams = [stream_log(spark, inputs[key], schema) for key, schema in job.streams.items()]
     tables = [read_log(spark, inputs[key], schema) for key, schema in job.tables.items()]
-    if job.takes("history") and not progress.has_started(spark):
+    if job.takes("history") and "history" not in options and not progress.has_started(spark):
         options["history"] = [read_log(spark, inputs[key], job.streams[key]) for key in job.streams]
     progress.require(spark, "job", name)
     return job.start(*streams, *tables, *(outputs[key] for key in job.outputs), progress, **options)

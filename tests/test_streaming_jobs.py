@@ -118,14 +118,16 @@ class TestSales:
     def topic(self, spark, tmp_path):
         return Topic(spark, tmp_path / "sales", SALE)
 
+    @pytest.mark.parametrize("renumbered_by", [0, 8], ids=["same stores", "changed stores"])
     def test_each_sale_reaches_one_output_despite_a_failure_between_the_writes(
-        self, spark, topic, stores, output, errors, progress
+        self, spark, topic, stores, output, errors, progress, renumbered_by
     ):
         stream = topic.send(self.KNOWN, self.UNKNOWN)
         with failing_write(errors):
             finish(sales.start_enrichment(stream, stores, output, errors, progress))
         assert rows_of(read_output(spark, output)) == [self.ENRICHED]
-        finish(sales.start_enrichment(stream, stores, output, errors, progress))
+        stores_now = stores.withColumn("storeid", F.col("storeid") + renumbered_by)
+        finish(sales.start_enrichment(stream, stores_now, output, errors, progress))
         assert rows_of(read_output(spark, output)) == [self.ENRICHED]
         assert rows_of(read_output(spark, errors)) == [self.UNKNOWN]
         assert read_output(spark, errors).schema == SALE.schema
