@@ -61,9 +61,14 @@ def new_workspace(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into shared storage, where the result outlives any executor."""
+    return store_at(rows, new_workspace(rows.sparkSession, label))
+
+
+def store_at(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` to a new folder and read them back; their shuffle files are freed at once."""
     spark = rows.sparkSession
-    folder = new_workspace(spark, label)
-    rows.write.parquet(folder)
+    with settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

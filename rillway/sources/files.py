@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+from rillway.session import new_workspace
+
 
 class Folder:
-    """A folder on shared storage. Nothing here deletes or overwrites."""
+    """A folder on shared storage."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
@@ -19,6 +22,16 @@ class Folder:
         hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._at("").getFileSystem(hadoop_settings)
 
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession, label: str) -> Iterator[Folder]:
+        """A fresh folder in the shared working space, removed when the block ends."""
+        folder = cls(spark, new_workspace(spark, label))
+        try:
+            yield folder
+        finally:
+            folder._files.delete(folder._at(""), True)
+
     def is_on_local_disk(self) -> bool:
         return self._files.getUri().getScheme() == "file"
 
@@ -52,10 +65,13 @@ class Folder:
             return bytes(file.readAllBytes()).decode()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Write a small new file, which appears whole or not at all."""
         hidden_name = f"_{name}-{uuid.uuid4().hex}"
         with closing(self._files.create(self._at(hidden_name))) as file:
-            file.write(text.encode())
+            file.write(content)
         self.reveal(hidden_name, name)
 
     def reveal(self, hidden_name: str, name: str) -> None:

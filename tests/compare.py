@@ -11,8 +11,6 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from rillway.sources.tables import TABLE_SCHEMAS
-
 
 def checks(
     *queries: Callable, on: Sequence[str] = ("sample", "awkward", "empty")
@@ -29,10 +27,9 @@ def checks(
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return pa.table(database.sql(sql))
 
 
