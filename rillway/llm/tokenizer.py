@@ -20,6 +20,9 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 
 _CACHED_PIECES = 400_000
 _LONGEST_CACHED_PIECE = 48
+_LINES = 100
+# How a byte-level vocabulary spells a space.
+_SPACE = "\u0120"
 
 
 @dataclass(frozen=True)
@@ -61,6 +64,8 @@ class Encoder:
             and not splitter["add_prefix_space"]
         )
         self._added_tokens = [token["content"].encode() for token in parsed["added_tokens"]]
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        self._opens_word = np.array([(token or "").startswith(_SPACE) for token in tokens])
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.StringArray, end_id: int) -> pa.ListArray:
@@ -79,24 +84,40 @@ class Encoder:
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
         pieces = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
         pieces = pieces.dictionary_encode()
-        ids = self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False)).take(pieces.indices)
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = self._ids_of(distinct).take(pieces.indices)
         offsets = ids.offsets.to_numpy()[cuts.searchsorted(bounds)]
         ended = np.insert(ids.values.to_numpy(), offsets[1:], end_id)
         return pa.ListArray.from_arrays(offsets + np.arange(len(offsets)), ended)
 
-    def _ids_of(self, pieces: np.ndarray) -> pa.ListArray:
-        packed = list(map(self._known.get, pieces))
-        new = [at for at, ids in enumerate(packed) if ids is None]
-        encoded = self._tokenizer.encode_batch_fast(list(pieces[new]), add_special_tokens=False)
-        for at, piece, encoding in zip(new, pieces[new], encoded):
-            packed[at] = array("i", encoding.ids).tobytes()
-            if len(piece) <= _LONGEST_CACHED_PIECE:
-                self._known[piece] = packed[at]
+    def _ids_of(self, pieces: list[str]) -> pa.ListArray:
+        known = list(map(self._known.get, pieces))
+        new = self._encode_pieces([piece for piece, ids in zip(pieces, known) if not ids])
+        packed = [ids or new[piece] for piece, ids in zip(pieces, known)]
+
+        self._known.update(entry for entry in new.items() if len(entry[0]) <= _LONGEST_CACHED_PIECE)
         if len(self._known) > _CACHED_PIECES:
             # Common words are met early, so it is the newer half that goes.
             self._known = dict(itertools.islice(self._known.items(), _CACHED_PIECES // 2))
         ids = np.frombuffer(b"".join(packed), np.int32)
-        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, packed)]) // ids.itemsize, ids)
+        ends = np.fromiter(map(len, packed), np.int64, len(packed)).cumsum() // ids.itemsize
+        return pa.ListArray.from_arrays(np.append(0, ends), ids)
+
+    def _encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
+        """Plain words are encoded in long lines, at half the cost, and parted at their spaces."""
+        words, others = [], []
+        for piece in pieces:
+            is_word = self._splits_at_words and piece[0] == " " and piece[1:].isalpha()
+            (words if is_word else others).append(piece)
+        lines = ["".join(some) for some in np.array_split(np.array(words, object), _LINES)]
+        encoded = self._tokenizer.encode_batch_fast(lines + others, add_special_tokens=False)
+        packed = [array("i", encoding.ids).tobytes() for encoding in encoded]
+
+        of_words = b"".join(packed[:_LINES])
+        ids = np.frombuffer(of_words, np.int32)
+        starts = (np.flatnonzero(self._opens_word[ids]) * ids.itemsize).tolist()
+        parted = [of_words[start:end] for start, end in itertools.pairwise([*starts, None])]
+        return dict(zip(words + others, parted + packed[_LINES:], strict=True))
 
 
 def _word_edges(content: np.ndarray) -> np.ndarray:
