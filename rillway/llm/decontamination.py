@@ -41,6 +41,7 @@ _WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
 # Blank words between texts, so that no window reaches from one into the next.
 _GAP = np.zeros(2 * PASSAGE_WORDS, np.uint64)
 _WINDOWS_AT_ONCE = 256
+_MOST_KEYS_TO_BROADCAST = 500_000
 
 
 @dataclass(frozen=True)
@@ -87,6 +88,8 @@ def drop_leaks(
 ) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, with all their columns unchanged."""
     leaked = _leaks(documents, benchmark, search).select("document")
+    if leaked.count() <= _MOST_KEYS_TO_BROADCAST:
+        leaked = F.broadcast(leaked)
     return keyed_rows(documents).join(leaked, "document", "left_anti").select("row.*")
 
 
