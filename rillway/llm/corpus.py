@@ -30,7 +30,9 @@ def document_id() -> Column:
 
 def document_key() -> Column:
     """A join key that sorts by ``doc_id``, and still tells texts apart if it is null or reused."""
-    return F.struct(document_id(), F.xxhash64(whole_text()).alias("text_hash")).alias("document")
+    # The cast gives the key the type it is stored with, or a join on it would shuffle again.
+    key = F.struct(document_id(), F.xxhash64(whole_text())).cast(DOCUMENT_KEY_TYPE)
+    return key.alias("document")
 
 
 def keyed_texts(documents: DataFrame) -> DataFrame:

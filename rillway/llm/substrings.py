@@ -11,7 +11,8 @@
 5. Overlapping matches are merged into maximal repeats.
 
 Nothing is ever paired with more than the earliest of its group, so a passage in a third of all
-documents costs a constant amount for each of them.
+documents costs a constant amount for each of them. Lists of places and spans grow with the corpus,
+and are far larger in memory than the stored size that Spark goes by, so they are never broadcast.
 """
 
 from __future__ import annotations
@@ -75,7 +76,7 @@ def remove_repeats(documents: DataFrame, least_words: int = LEAST_WORDS) -> Data
     text = F.coalesce(cut(marked).cast("string"), "row.text")
     return (
         keyed_rows(documents.drop("n_removed"))
-        .join(spans, "document", "left")
+        .join(spans.hint("merge"), "document", "left")
         .withColumn("row", F.col("row").withField("text", text))
         .select("row.*", F.coalesce("n_removed", F.lit(0)).alias("n_removed"))
     )
@@ -127,7 +128,7 @@ def _extended_matches(
         .groupBy("document")
         .agg(F.collect_list(F.struct(*_VARIANT, "start", "lead", "length")).alias("places"))
     )
-    holders = texts.dropDuplicates(["document"]).join(wanted, "document")
+    holders = texts.dropDuplicates(["document"]).join(wanted.hint("merge"), "document")
     requests = holders.select("document.doc_id", "text", "places")
     schema = "anchor long, stretch long, doc_id long, lead int, words binary"
     excerpts = store(flat_map(requests, _excerpt, schema))
