@@ -39,6 +39,8 @@ def map_partitions(
         for columns in function(piece for batch in batches for piece in _slices(batch)):
             if columns:
                 yield pa.record_batch(list(columns), schema=arrow_schema)
+        # The worker stays for later tasks, and would keep its peak memory meanwhile.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

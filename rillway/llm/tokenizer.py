@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import itertools
 import json
 import os
-from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
@@ -13,14 +11,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-_CACHED_PIECES = 400_000
+_CACHED_PIECES = 800_000
 _LONGEST_CACHED_PIECE = 48
-_LINES = 100
+_MOST_CHUNKS = 200
+_LINE_WORDS = 100
 # How a byte-level vocabulary spells a space.
 _SPACE = "\u0120"
 
@@ -66,7 +66,7 @@ class Encoder:
         self._added_tokens = [token["content"].encode() for token in parsed["added_tokens"]]
         tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
         self._opens_word = np.array([(token or "").startswith(_SPACE) for token in tokens])
-        self._known: dict[str, bytes] = {}
+        self._known = self._encode_pieces(pa.array([], pa.string()))
 
     def encode(self, texts: pa.StringArray, end_id: int) -> pa.ListArray:
         raw = texts.cast(pa.binary()).to_pylist()
@@ -81,52 +81,51 @@ class Encoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
 
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
-        pieces = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
-        pieces = pieces.dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = self._ids_of(distinct).take(pieces.indices)
+        pieces = pa.StringArray.from_buffers(
+            len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(content)
+        ).dictionary_encode()
+        ids = self._ids_of(pieces.dictionary).take(pieces.indices)
         offsets = ids.offsets.to_numpy()[cuts.searchsorted(bounds)]
         ended = np.insert(ids.values.to_numpy(), offsets[1:], end_id)
         return pa.ListArray.from_arrays(offsets + np.arange(len(offsets)), ended)
 
-    def _ids_of(self, pieces: list[str]) -> pa.ListArray:
-        known = list(map(self._known.get, pieces))
-        new = self._encode_pieces([piece for piece, ids in zip(pieces, known) if not ids])
-        packed = [ids or new[piece] for piece, ids in zip(pieces, known)]
-
-        self._known.update(entry for entry in new.items() if len(entry[0]) <= _LONGEST_CACHED_PIECE)
+    def _ids_of(self, pieces: pa.Array) -> pa.ListArray:
+        met = self._known.filter(pc.is_in(self._known["piece"], pieces)).combine_chunks()
+        new = self._encode_pieces(pieces.filter(pc.invert(pc.is_in(pieces, met["piece"]))))
+        is_short = pc.less_equal(pc.binary_length(new["piece"]), _LONGEST_CACHED_PIECE)
+        self._known = pa.concat_tables([self._known, new.filter(is_short)])
         if len(self._known) > _CACHED_PIECES:
-            # Common words are met early, so it is the newer half that goes.
-            self._known = dict(itertools.islice(self._known.items(), _CACHED_PIECES // 2))
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        ends = np.fromiter(map(len, packed), np.int64, len(packed)).cumsum() // ids.itemsize
-        return pa.ListArray.from_arrays(np.append(0, ends), ids)
-
-    def _encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
+            # Common words are met early, so it is the newer ones that go.
+            self._known = self._known[: _CACHED_PIECES * 3 // 4]
+        if self._known["piece"].num_chunks > _MOST_CHUNKS:
+            self._known = self._known.combine_chunks()
+        both = pa.concat_tables([met, new])
+        return both["ids"].combine_chunks().take(pc.index_in(pieces, both["piece"]))
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Table:
         """Plain words are encoded in long lines, at half the cost, and parted at their spaces."""
-        words, others = [], []
-        for piece in pieces:
-            is_word = self._splits_at_words and piece[0] == " " and piece[1:].isalpha()
-            (words if is_word else others).append(piece)
-        lines = ["".join(some) for some in np.array_split(np.array(words, object), _LINES)]
-        encoded = self._tokenizer.encode_batch_fast(lines + others, add_special_tokens=False)
-        packed = [array("i", encoding.ids).tobytes() for encoding in encoded]
+        is_word = pc.and_(pc.match_substring_regex(pieces, r"\A \pL+\z"), self._splits_at_words)
+        words, others = pieces.filter(is_word), pieces.filter(pc.invert(is_word))
+        lines = pa.ListArray.from_arrays([*range(0, len(words), _LINE_WORDS), len(words)], words)
+        ids = self._encode_each(pc.binary_join(lines, "")).values
+        starts = np.flatnonzero(self._opens_word[ids.to_numpy()])
+        of_words = pa.ListArray.from_arrays(np.append(starts, len(ids)), ids)
+        columns = {"piece": [words, others], "ids": [of_words, self._encode_each(others)]}
+        return pa.table({name: pa.concat_arrays(parts) for name, parts in columns.items()})
 
-        of_words = b"".join(packed[:_LINES])
-        ids = np.frombuffer(of_words, np.int32)
-        starts = (np.flatnonzero(self._opens_word[ids]) * ids.itemsize).tolist()
-        parted = [of_words[start:end] for start, end in itertools.pairwise([*starts, None])]
-        return dict(zip(words + others, parted + packed[_LINES:], strict=True))
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        encoded = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encoded], pa.list_(pa.int32()))
 
 
 def _word_edges(content: np.ndarray) -> np.ndarray:
     """For each byte and for the end, whether the pre-tokenizer is certain to cut before it."""
     is_space, is_newline = content == ord(" "), content == ord("\n")
-    # Printable ASCII, or the first byte of a character in U+00C0 to U+0FFF: never white space.
-    is_visible = ((content > 0x20) & (content < 0x7F)) | ((content >= 0xC3) & (content <= 0xE0))
-    is_letter = (content >= ord("a")) & (content <= ord("z"))
-    is_stop = (content == ord(".")) | (content == ord(","))
+    is_printable = (content > 0x20) & (content < 0x7F)
+    # No character from U+00C0 to U+0FFF, whose first bytes these are, is white space.
+    is_visible = is_printable | ((content >= 0xC3) & (content <= 0xE0))
+    is_letter = (content | 0x20 >= ord("a")) & (content | 0x20 <= ord("z"))
+    is_stop = is_printable & ~is_letter
     is_cut = np.zeros(len(content) + 1, bool)
     is_cut[:-2] = (is_space | is_newline)[:-1] & is_visible[1:]
     is_cut[1:-1] |= (is_newline[:-1] & is_visible[1:]) | (is_letter[:-1] & is_stop[1:])
