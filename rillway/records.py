@@ -94,6 +94,9 @@ SONG = RecordType(
 
 INPUT_TYPES = (CLIENT, SALE, COUPON, PURCHASE, SONG)
 
+# The names that producers commonly use for two of the fields.
+FIELD_ALIASES = {"name": "clientname", "timestamp": "timestamp_ms"}
+
 STORES = _struct(storeid="long", storeaddress="string", storecity="string")
 STORE_UPDATES = _struct(
     seq="long", storeid="long", record_time="timestamp", storeaddress="string", storecity="string"

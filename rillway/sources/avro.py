@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
 
-from rillway.records import RecordType
+from rillway.records import FIELD_ALIASES, RecordType
 from rillway.sources.topics import Location
 
 _ENVELOPE_FIELDS = [
@@ -31,6 +32,11 @@ def avro_output(path: str, record_type: RecordType) -> Location:
     return Location(path, "avro", {"avroSchema": avro_schema(record_type)})
 
 
-def avro_input(path: str, record_type: RecordType) -> Location:
-    """Files of any version of a record. Fields match by name, and absent ones read as null."""
-    return Location(path, "avro", {"avroSchema": avro_schema(record_type, required=False)})
+def avro_input(
+    path: str, record_type: RecordType, aliases: Mapping[str, str] = FIELD_ALIASES
+) -> Location:
+    """Files of any version of a record. Fields match by name or alias; absent ones read as null."""
+    schema = json.loads(avro_schema(record_type, required=False))
+    for field in schema["fields"]:
+        field["aliases"] = [alias for alias, name in aliases.items() if name == field["name"]]
+    return Location(path, "avro", {"avroSchema": json.dumps(schema)})

@@ -43,12 +43,12 @@ class Folder:
         """Whether the entry ``name``, or else the folder itself, is there."""
         return self._files.exists(self._at(name))
 
-    def names(self) -> list[str]:
+    def names(self, subfolder: str = "") -> list[str]:
         """The sorted names of the folder's entries; none if the folder is missing."""
-        if not self.exists():
+        if not self.exists(subfolder):
             return []
         # The list crosses into Python as one string, since a call per entry would be slow.
-        entries = self._files.listStatus(self._at(""))
+        entries = self._files.listStatus(self._at(subfolder))
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
         return sorted(path.rpartition("/")[2] for path in joined.splitlines())
@@ -57,8 +57,8 @@ class Folder:
         """The bytes in all files under an entry."""
         return self._files.getContentSummary(self._at(name)).getLength()
 
-    def create(self) -> None:
-        self._files.mkdirs(self._at(""))
+    def create(self, subfolder: str = "") -> None:
+        self._files.mkdirs(self._at(subfolder))
 
     def read_text(self, name: str) -> str:
         with closing(self._files.open(self._at(name))) as file:
@@ -72,12 +72,12 @@ class Folder:
         hidden_name = f"_{name}-{uuid.uuid4().hex}"
         with closing(self._files.create(self._at(hidden_name))) as file:
             file.write(content)
-        self.reveal(hidden_name, name)
+        self.rename(hidden_name, name)
 
-    def reveal(self, hidden_name: str, name: str) -> None:
-        """Give a finished entry the name under which readers look for it."""
-        if self.exists(name) or not self._files.rename(self._at(hidden_name), self._at(name)):
-            raise OSError(f"could not publish {self.path}/{name}")
+    def rename(self, name: str, new_name: str) -> None:
+        """Publish or hide an entry in one step. An existing entry is never replaced."""
+        if self.exists(new_name) or not self._files.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"could not rename {name} to {self.path}/{new_name}")
 
     def _java(self, class_name: str) -> JavaClass:
         return getattr(self._jvm, class_name)

@@ -1,10 +1,11 @@
 """Output folders that can be added to or replaced safely, however often a write is retried.
 
-An output is a folder of *parts*. Each part is an ordinary Spark output in a subfolder of its own,
-written once and counted only when Spark has put its ``_SUCCESS`` file there. A part either adds
-rows or replaces everything before it. So a failed write leaves the earlier content intact, a
-retried micro-batch is recognised by its number, and nothing is ever overwritten or deleted.
-An output has one writer at a time.
+An output is an ordinary partitioned folder, in which any Spark reader finds each row once. Every
+write becomes a *part*, ``batch=N``: it is made under a hidden name and renamed when complete. A
+part either adds rows or replaces all before it, which then move to the hidden ``_replaced``.
+
+So a failed write leaves the content as it was, a retried micro-batch is recognised by its number,
+and nothing is overwritten or deleted. An output has one writer at a time.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Collection, Mapping, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +22,10 @@ from pyspark.sql.types import StructType
 
 from rillway.session import in_parallel
 from rillway.sources.files import Folder
-from rillway.sources.topics import Location
+from rillway.sources.topics import VERSIONS, Location
 
-_PART_NAME = re.compile(r"(\d+)\.(\d+)-(add|all)-\w+")
+_PART_NAME = re.compile(r"batch=(\d+)?(?:-?r(\d+))?(-all)?")
+_REPLACED = "_replaced"
 
 
 class Part(NamedTuple):
@@ -31,18 +34,28 @@ class Part(NamedTuple):
     batch: int
     revision: int
     replaces: bool
-    name: str
+
+    @property
+    def name(self) -> str:
+        marks = {str(self.batch): self.batch >= 0, f"r{self.revision}": self.revision}
+        marks["all"] = self.replaces
+        return "batch=" + "-".join(mark for mark, applies in marks.items() if applies)
 
 
 class StoredTable:
-    """An output folder. ``schema`` saves looking into the files and lets an empty one be read."""
+    """An output folder. ``schema`` saves looking into the files and lets an empty one be read.
+
+    The folder is listed once, so an object sees its own writes but not later ones of others.
+    """
+
+    _hides_replaced = True
 
     def __init__(self, spark: SparkSession, at: str | Location, schema: StructType | None = None):
         self._spark = spark
-        self._location = Location(at) if isinstance(at, str) else at
+        self._location = Location.of(at)
         self._folder = Folder(spark, self._location.path)
         self._schema = schema
-        self._finished: set[Part] = set()
+        self._has_written = False
 
     @property
     def path(self) -> str:
@@ -50,13 +63,13 @@ class StoredTable:
 
     def append(self, rows: DataFrame, batch: int | None = None) -> bool:
         """Add ``rows``. A ``batch`` that is already stored is skipped, and gives False."""
-        return self._write(rows, "add", batch)
+        return self._write(rows, False, batch)
 
     def replace(
         self, rows: DataFrame, batch: int | None = None, partition_by: Sequence[str] = ()
     ) -> bool:
         """Make ``rows`` the whole content. They may be computed from the content they replace."""
-        return self._write(rows, "all", batch, partition_by)
+        return self._write(rows, True, batch, partition_by)
 
     def add_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add those of ``rows`` whose unique ``keys`` are not stored yet.
@@ -76,11 +89,10 @@ class StoredTable:
         return self._load(self._current_parts(before_batch))
 
     def stream(self) -> DataFrame:
-        """The added rows as a stream. Those of a write that failed at its very end come twice."""
+        """The rows of every part as a stream; meant for outputs that are only added to."""
         location = self._location
-        schema = self._schema or self.read().schema
-        added = f"{self.path}/*-add-*"
-        return self._spark.readStream.load(added, location.provider, schema, **location.options)
+        reader = self._spark.readStream.options(recursiveFileLookup=True, **location.options)
+        return reader.load(self.path, location.provider, self._schema or self.read().schema)
 
     def read_batches(self, batches: Collection[int]) -> DataFrame:
         """Just the rows that the given batches wrote."""
@@ -88,84 +100,101 @@ class StoredTable:
 
     def batch_folders(self, batches: Collection[int]) -> list[str]:
         """Where the given batches are stored."""
-        return [f"{self.path}/{part.name}" for part in self._batch_parts(batches)]
+        return self._paths(self._batch_parts(batches))
 
     def has_batch(self, batch: int) -> bool:
         return bool(self._batch_parts([batch]))
 
     def last_batch(self) -> int:
         """The highest batch stored, or -1."""
-        finished = (part for part in reversed(self._parts()) if self._is_finished(part))
-        return next((part.batch for part in finished), -1)
+        return max((part.batch for part in self._places), default=-1)
 
     def obsolete_folders(self) -> list[str]:
-        """The replaced parts and failed attempts, for a retention policy to clear away.
-
-        Whatever a retry of the last batch would read is not listed, nor is a write in progress.
-        """
+        """The replaced parts that no retry would read, for a retention policy to clear away."""
         last = self.last_batch()
-        current = self._current_parts(None)
-        needed = {*current, *self._current_parts(last), *self._batch_parts([last])}
-        return [
-            f"{self.path}/{part.name}"
-            for part in self._parts()
-            if current and part not in needed and part[:2] <= current[0][:2]
-        ]
+        needed = self._current_parts(None) + self._current_parts(last) + self._batch_parts([last])
+        return self._paths(sorted(self._places.keys() - needed))
 
     def _write(
-        self, rows: DataFrame, kind: str, batch: int | None, partition_by: Sequence[str] = ()
+        self, rows: DataFrame, replaces: bool, batch: int | None, partition_by: Sequence[str] = ()
     ) -> bool:
         self._schema = self._schema or rows.schema
         if batch is None:
-            batch = self.last_batch()
-            revision = 1 + max((p.revision for p in self._parts() if p.batch == batch), default=0)
+            last = max(self._places, default=Part(-1, 0, False))
+            part = Part(last.batch, last.revision + 1, replaces)
         elif self.has_batch(batch):
             return False
         else:
-            revision = 0
-        name = f"{batch + 1:010d}.{revision:04d}-{kind}-{uuid.uuid4().hex[:8]}"
-        (
-            rows.write.format(self._location.provider)
-            .options(**self._location.options)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy(*partition_by)
-            .save(f"{self.path}/{name}")
-        )
+            part = Part(batch, 0, replaces)
+        unfinished = f"_unfinished-{uuid.uuid4().hex}"
+        writer = rows.write.options(**self._location.options).partitionBy(*partition_by)
+        writer.save(f"{self.path}/{unfinished}", self._location.provider)
+
+        # Old parts go first, so that no row is ever seen twice. If a replacement was cut off
+        # between the two steps, the next writer's first addition brings them back.
+        if self._hides_replaced and (replaces or not self._has_written):
+            self._show_only([] if replaces else self._current_parts(None))
+        self._folder.rename(unfinished, part.name)
+        self._places[part] = part.name
+        self._has_written = True
         return True
 
+    def _show_only(self, parts: Collection[Part]) -> None:
+        shown = set(parts)
+        for part, place in self._places.items():
+            wanted = part.name if part in shown else f"{_REPLACED}/{part.name}"
+            if place != wanted:
+                self._folder.create(_REPLACED)
+                self._folder.rename(place, wanted)
+                self._places[part] = wanted
+
     def _load(self, parts: Sequence[Part]) -> DataFrame:
         if not parts:
             if self._schema is None:
                 raise FileNotFoundError(f"nothing is stored at {self.path}")
             return self._spark.createDataFrame([], self._schema).where(F.lit(False))
-        paths = [f"{self.path}/{part.name}" for part in parts]
-        location = self._location
-        return self._spark.read.load(paths, location.provider, self._schema, **location.options)
+        reader = self._spark.read.options(**self._location.options)
+        return reader.load(self._paths(parts), self._location.provider, self._schema)
 
-    def _parts(self) -> list[Part]:
-        matches = filter(None, map(_PART_NAME.fullmatch, self._folder.names()))
-        return sorted(Part(int(m[1]) - 1, int(m[2]), m[3] == "all", m[0]) for m in matches)
+    @cached_property
+    def _places(self) -> dict[Part, str]:
+        """Where each part lies within the folder."""
+        return {
+            Part(int(match[1] or -1), int(match[2] or 0), bool(match[3])): prefix + match[0]
+            for prefix in ("", f"{_REPLACED}/")
+            for match in filter(None, map(_PART_NAME.fullmatch, self._folder.names(prefix)))
+        }
 
-    def _is_finished(self, part: Part) -> bool:
-        if part not in self._finished and self._folder.exists(f"{part.name}/_SUCCESS"):
-            self._finished.add(part)
-        return part in self._finished
+    def _paths(self, parts: Sequence[Part]) -> list[str]:
+        return [f"{self.path}/{self._places[part]}" for part in parts]
 
     def _batch_parts(self, batches: Collection[int]) -> list[Part]:
-        written = (part for part in self._parts() if part.batch in batches and part.revision == 0)
-        return [part for part in written if self._is_finished(part)]
+        possible = (Part(batch, 0, replaces) for batch in batches for replaces in (False, True))
+        return sorted(part for part in possible if part in self._places)
 
     def _current_parts(self, before_batch: int | None) -> list[Part]:
-        """The finished parts, newest first, back to the last one that replaced all before it."""
+        """The parts, newest first, back to the last one that replaced all before it."""
         current = []
-        for part in reversed(self._parts()):
-            if (before_batch is None or part.batch < before_batch) and self._is_finished(part):
+        for part in sorted(self._places, reverse=True):
+            if before_batch is None or part.batch < before_batch:
                 current.append(part)
                 if part.replaces:
                     break
         return current
 
 
+class VersionedTable(StoredTable):
+    """A table whose replaced parts stay where they are, for jobs that are still reading them.
+
+    The parts lie in a hidden folder, where no plain reader takes them all for the content.
+    """
+
+    _hides_replaced = False
+
+    def __init__(self, spark: SparkSession, at: str | Location):
+        super().__init__(spark, Location.of(at).child(VERSIONS))
+
+
 def replace_outputs(outputs: Mapping[str, DataFrame]) -> None:
     """Replace the content of several output folders, side by side."""
 
@@ -176,7 +205,7 @@ def replace_outputs(outputs: Mapping[str, DataFrame]) -> None:
 
 
 def read_output(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet output, whether of Spark's file sink or a ``StoredTable``."""
+    """Read a Parquet output, without the ``batch`` column that a plain read would add."""
     if Folder(spark, path).exists("_spark_metadata"):
         return spark.read.parquet(path)
     return StoredTable(spark, path).read()

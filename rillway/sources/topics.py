@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,9 @@ from rillway.sources.files import Folder
 # Spark ships this file format in its core, but registers the short name only with spark-avro.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
+# The hidden subfolder of tables whose parts mean nothing to a plain reader.
+VERSIONS = "_versions"
+
 _SELF_DESCRIBING = ("parquet", "orc", "avro")
 
 # Stored types that can be read as another one. A time without a zone is taken as UTC.
@@ -26,11 +29,32 @@ class SchemaMismatch(ValueError):
 
 @dataclass(frozen=True)
 class Location:
-    """Where a log is kept: a file or folder, its Spark format, and options for that format."""
+    """Where a log is kept: a file or folder, its Spark format, and options for that format.
+
+    ``aliases`` maps the names under which the files hold fields to the declared ones.
+    """
 
     path: str
     format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict, hash=False)
+    aliases: Mapping[str, str] = field(default_factory=dict, hash=False)
+
+    @classmethod
+    def of(cls, place: str | Location) -> Location:
+        """A bare path stands for Parquet files."""
+        return cls(place) if isinstance(place, str) else place
+
+    def child(self, name: str) -> Location:
+        return replace(self, path=f"{self.path.rstrip('/')}/{name}")
+
+    def with_defaults(self, **options: str) -> Location:
+        return replace(self, options={**options, **self.options})
+
+    def stored_schema(self, declared: T.StructType) -> T.StructType:
+        """``declared`` under the names that the files use."""
+        stored = {name: alias for alias, name in self.aliases.items()}
+        columns = [T.StructField(stored.get(c.name, c.name), c.dataType) for c in declared]
+        return T.StructType(columns)
 
     @property
     def provider(self) -> str:
@@ -41,42 +65,68 @@ class Location:
 def read_log(spark: SparkSession, location: Location, schema: T.StructType) -> DataFrame:
     """Everything that is stored at ``location`` now."""
     check_fields(spark, location, schema)
-    return spark.read.load(location.path, location.provider, schema, **location.options)
+    stored = location.stored_schema(schema)
+    rows = spark.read.load(location.path, location.provider, stored, **location.options)
+    return rows.select(*stored.names).toDF(*schema.names)
 
 
 def stream_log(spark: SparkSession, location: Location, schema: T.StructType) -> DataFrame:
-    """The files at ``location`` as a stream, from the earliest on."""
+    """The files at ``location`` as a stream, from the earliest on, however old they are."""
     check_fields(spark, location, schema)
-    path = location.path
+    stored, path = location.stored_schema(schema), location.path
     if Folder(spark, path).is_file():
         # A file stream takes folders and patterns only, so the file becomes a pattern of one name.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    return spark.readStream.load(path, location.provider, schema, **location.options)
+    else:
+        # Partition folders such as ``batch=N`` would add a column, perhaps only after the start.
+        sample = "".join(files_of(spark, location, schema)[:1])
+        if not any(f"/{name}=" in sample for name in stored.names):
+            location = location.with_defaults(recursiveFileLookup="true")
+    options = location.with_defaults(maxFileAge="36500d").options
+    rows = spark.readStream.load(path, location.provider, stored, **options)
+    return rows.select(*stored.names).toDF(*schema.names)
+
+
+def files_of(spark: SparkSession, location: Location, schema: T.StructType) -> list[str]:
+    """The URIs of the files that Spark finds at ``location``."""
+    rows = spark.read.load(location.path, location.provider, schema, **location.options)
+    return sorted(rows.inputFiles())
 
 
 def check_fields(spark: SparkSession, location: Location, schema: T.StructType) -> None:
-    """Refuse files that lack a declared field, which Spark would quietly fill with nulls.
+    """Refuse a log that lacks a declared field, which Spark would quietly fill with nulls.
 
-    Text formats carry no schema and a folder may still be empty; both pass.
+    This looks at one file, and passes text formats; ``inspection.check_every_file`` does the rest.
+    An empty folder passes too, but not one whose content Spark would overlook.
     """
     if location.format not in _SELF_DESCRIBING:
+        if not files_of(spark, location, schema):
+            _require_empty(spark, location)
         return
     try:
         stored = spark.read.load(location.path, location.provider, **location.options).schema
     except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return
-        raise
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        _require_empty(spark, location)
+        return
     found = {column.name: column.dataType for column in stored}
     unreadable = [
         column.simpleString()
-        for column in schema
+        for column in location.stored_schema(schema)
         if not _reads_as(found.get(column.name), column.dataType)
     ]
     if unreadable:
         raise SchemaMismatch(f"{location.path} lacks declared fields: {', '.join(unreadable)}")
 
 
+def _require_empty(spark: SparkSession, location: Location) -> None:
+    folder = Folder(spark, location.path)
+    content = (name for name in folder.names() if name == VERSIONS or name[0] not in "_.")
+    if "pathGlobFilter" not in location.options and any(map(folder.size, content)):
+        raise SchemaMismatch(f"{location.path} is not empty, but has no files where Spark looks")
+
+
 def _reads_as(stored: T.DataType | None, declared: T.DataType) -> bool:
     return stored == declared or (stored, declared) in _WIDENINGS

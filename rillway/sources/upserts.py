@@ -7,10 +7,10 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rillway.sources.stored import StoredTable
+from rillway.sources.stored import VersionedTable
 
 
-class UpsertTable(StoredTable):
+class UpsertTable(VersionedTable):
     """A stored table with one row per key, kept current at a cost that follows the changes.
 
     ``merge`` folds the rows of a key into one, for example by taking the newest or by adding
@@ -27,8 +27,7 @@ class UpsertTable(StoredTable):
         merge: Callable[[DataFrame], DataFrame],
         compact_after: int = 16,
     ):
-        # The parts lie one level down, where no reader of plain outputs takes them unmerged.
-        super().__init__(spark, f"{path.rstrip('/')}/upserts")
+        super().__init__(spark, path)
         self._merge = merge
         self._compact_after = compact_after
         self._size = cache(self._folder.size)

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from rillway.session import in_parallel
 from rillway.sources.files import Folder
+from rillway.sources.tables import TABLE_SCHEMAS, table_location
+from rillway.sources.topics import Location, files_of, read_log, stream_log
 
 REPLAY_ROWS_PER_CORE = "spark.rillway.replayRowsPerCore"
 
@@ -33,9 +36,9 @@ class Inbox:
         self.folder.create()
 
     def deliver(self, records: DataFrame) -> None:
-        name = f"delivery-{uuid.uuid4().hex}"
+        name = uuid.uuid4().hex
         records.write.parquet(f"{self.folder.path}/_{name}")
-        self.folder.reveal(f"_{name}", name)
+        self.folder.rename(f"_{name}", f"delivery=x{name}")
 
     def stream(self) -> DataFrame:
         reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
@@ -48,17 +51,22 @@ class Replay:
     The order of a table's files says nothing about the order of its records, so a job that needs
     order is fed this way. There are enough deliveries to keep each within
     ``spark.rillway.replayRowsPerCore``, which lets a stateful job forget as it goes. Each log is
-    copied once, however many there are.
+    copied once, however many there are. ``cuts`` sets the last position of each delivery instead.
 
     Iterating makes the next delivery and yields the logs' streams. A job that is run to the end
     of its input at each step stops and resumes between deliveries.
     """
 
     def __init__(
-        self, logs: Sequence[DataFrame], folder: str, positions: Sequence[Column], at_least: int = 2
+        self,
+        logs: Sequence[DataFrame],
+        folder: str,
+        positions: Sequence[Column],
+        at_least: int = 2,
+        cuts: Sequence[int] | None = None,
     ):
         self._logs = logs
-        self._cuts = _even_cuts(logs, positions, at_least)
+        self._cuts = _even_cuts(logs, positions, at_least) if cuts is None else cuts
         self._inboxes = [
             Inbox(log.sparkSession, f"{folder}/inbox-{index}", log.schema)
             for index, log in enumerate(logs)
@@ -86,13 +94,17 @@ class Replay:
     def deliver(self, turn: int) -> None:
         for log, inbox in zip(self._logs, self._inboxes):
             if inbox.folder.exists(f"_staged/turn={turn}"):
-                inbox.folder.reveal(f"_staged/turn={turn}", f"delivery-{turn}")
+                inbox.folder.rename(f"_staged/turn={turn}", f"delivery={turn}")
             else:
                 inbox.deliver(log.where(F.lit(False)))
 
     def streams(self) -> list[DataFrame]:
         return [inbox.stream() for inbox in self._inboxes]
 
+    def locations(self) -> list[Location]:
+        """Where the deliveries arrive, for a job that is launched by name."""
+        return [Location(inbox.folder.path) for inbox in self._inboxes]
+
 
 def replay(log: DataFrame, folder: str) -> Iterator[DataFrame]:
     """Deliver one log in ``seq`` order, yielding its stream after each delivery."""
@@ -100,6 +112,26 @@ def replay(log: DataFrame, folder: str) -> Iterator[DataFrame]:
         yield stream
 
 
+def in_two_runs(
+    spark: SparkSession, data_dir: str, work: str, *tables: str, columns: Sequence[str] = ("*",)
+) -> Iterator[list[DataFrame]]:
+    """Stream tables as they lie, for a job that needs no order: some files first, then all.
+
+    Only a single file cannot be stopped partway, and is cut into deliveries under ``work``.
+    """
+    logs = [(table_location(data_dir, name), TABLE_SCHEMAS[name]) for name in tables]
+    files = [files_of(spark, *log) for log in logs]
+    if len(tables) == len(files[0]) == 1:
+        yield from Replay([read_log(spark, *logs[0]).select(*columns)], work, [F.col("seq")])
+        return
+    firsts = [own[0] if len(own) > min(index, 1) else "-" for index, own in enumerate(files)]
+    for names in ([unquote(first).rpartition("/")[2] for first in firsts], ["*"] * len(logs)):
+        yield [
+            stream_log(spark, at.with_defaults(pathGlobFilter=name), schema).select(*columns)
+            for (at, schema), name in zip(logs, names)
+        ]
+
+
 def position_at(log: DataFrame, start: datetime) -> int | None:
     """The lowest ``seq`` stamped at or after ``start``; None if the log ends before then."""
     return log.where(F.col("record_time") >= F.lit(start)).agg(F.min("seq")).first()[0]

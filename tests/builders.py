@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -15,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from rillway.records import RecordType
 from rillway.sources.stored import StoredTable
+from rillway.sources.topics import Location
 from rillway.streaming.replay import Inbox
 
 # 2024-01-01 00:00 UTC, in milliseconds
@@ -48,6 +51,17 @@ def song(seq, artist, genre="folk", listener="ann", at_ms=0, seconds=100) -> tup
     return record(seq, "Tune", seconds, artist, "Album", genre, key=listener, sent_ms=T0 + at_ms)
 
 
+def arriving_files(log: DataFrame, folder: Path, order: Sequence[int]) -> Location:
+    """The log cut by ``seq`` into files, which a stream finds one by one in the given order."""
+    rows = log.toArrow().sort_by("seq")
+    size = -(-len(rows) // len(order))
+    folder.mkdir()
+    for arrival, part in enumerate(order):
+        pq.write_table(rows.slice(part * size, size), folder / f"{part}.parquet")
+        os.utime(folder / f"{part}.parquet", (T0 // 1_000 + arrival,) * 2)
+    return Location(str(folder), options={"maxFilesPerTrigger": "1"})
+
+
 class Topic:
     """A log that a test adds to, and that a job reads as a stream."""
 
