@@ -25,6 +25,10 @@ class Total(NamedTuple):
     def sum(cls, value: Column) -> Total:
         return cls(F.sum, value)
 
+    @classmethod
+    def least(cls, value: Column) -> Total:
+        return cls(F.min, value)
+
     @classmethod
     def greatest(cls, value: Column) -> Total:
         return cls(F.max, value)
@@ -48,11 +52,13 @@ def running_totals(
     *,
     opening: DataFrame | None = None,
     include_current: bool = True,
+    slices: Slices | None = None,
 ) -> DataFrame:
     """Add to each row the totals over its key's rows so far.
 
     ``order`` names integer columns that are never null. Without ``keys`` the totals run over the
-    whole table. ``opening`` gives totals to start from, as rows of keys and totals.
+    whole table. ``opening`` gives totals to start from, as rows of keys and totals. A caller who
+    knows the hot keys passes their ``slices``, which saves probing ``rows`` for them.
 
     A hot key is cut into slices along ``order``. The totals of the slices, which are few, give
     each slice its starting values, and then all slices are scanned side by side. The rows
@@ -70,7 +76,8 @@ def running_totals(
         scanned = scanned.unionByName(opening.select(*keys, *totals), allowMissingColumns=True)
 
     groups = list(keys)
-    if slices := Slices.measure(rows, keys, order):
+    slices = Slices.measure(rows, keys, order) if slices is None else slices
+    if slices:
         groups.append("_slice")
         # Rows that add nothing stay in, since their slices need starting values too.
         hot = slices.number(scanned.where(slices.is_hot()), "_slice")

@@ -98,6 +98,34 @@ def measure_lanes(sides: Sequence[DataFrame], keys: Sequence[str]) -> list[Lanes
     return [Lanes(keys, by_hash, probe.share_rows) for by_hash in hot]
 
 
+def measure_pair_lanes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Lanes]:
+    """Lanes for both sides of an inner join, from the rows and the pairs that each key has.
+
+    A key with few rows can still have most of the pairs. Its lanes form a grid in the proportions
+    of its two sides, which copies the fewest rows. Only the busiest keys are collected.
+    """
+    tagged = left.select(key_hash(keys), F.lit(True)), right.select(key_hash(keys), F.lit(False))
+    shares = _share_count(left.sparkSession)
+    busiest = (
+        DataFrame.union(*tagged)
+        .toDF("hashed", "is_left")
+        .groupBy("hashed")
+        .agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
+        .withColumn("work", F.expr("double(lefts) * rights + lefts + rights"))
+        .orderBy(F.desc("work"), "hashed")
+        .take(shares)
+    )
+    share = max(sum(key.work for key in busiest) / shares, min_share_rows(left.sparkSession))
+    hot: list[dict[int, int]] = [{}, {}]
+    for hashed, lefts, rights, work in busiest:
+        if (tiles := work / share) >= 2:
+            across = max(1, round(min(math.sqrt(tiles * lefts / max(rights, 1)), tiles)))
+            for lanes, count in zip(hot, (across, round(tiles / across))):
+                if count > 1:
+                    lanes[hashed] = count
+    return [Lanes(keys, by_hash) for by_hash in hot]
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -108,7 +136,7 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"cannot salt a join of type {how!r}")
-    lanes = measure_lanes([left, right] if how == "inner" else [left], keys)
+    lanes = measure_pair_lanes(left, right, keys) if how == "inner" else measure_lanes([left], keys)
     sides = [left, right]
     own_columns = [left.columns, right.columns]
     lane_columns = []
@@ -119,6 +147,10 @@ def salted_join(
             # Spark's size estimate does not see the copies, so it must not choose a broadcast.
             sides[copied] = sides[copied].withColumn(lane, hot.every()).hint("merge")
             lane_columns.append(lane)
+    if len(lane_columns) == 2:
+        # Adaptive execution would merge the lanes again, since it sees their rows, not their pairs.
+        width = _share_count(left.sparkSession)
+        sides = [side.repartition(width, *keys, *lane_columns) for side in sides]
     return sides[0].join(sides[1], [*keys, *lane_columns], how).drop(*lane_columns)
 
 
@@ -146,6 +178,19 @@ class Slices:
                 cuts += seen[probe.per_share :: probe.per_share]
         return cls(keys, order, cuts)
 
+    @classmethod
+    def spaced(cls, extents: DataFrame, total: int, keys: Sequence[str], order: str) -> Slices:
+        """Evenly spaced cuts, from each key's ``rows`` and its ``first`` and ``last`` in order."""
+        spark = extents.sparkSession
+        share = max(total // _share_count(spark), min_share_rows(spark))
+        hot = extents.where(f"rows >= {2 * share}").select(key_hash(keys), "rows", "first", "last")
+        cuts = [
+            (hashed, first + (last - first) * step // (rows // share))
+            for hashed, rows, first, last in hot.collect()
+            for step in range(1, rows // share)
+        ]
+        return cls(keys, [order], sorted(cuts))
+
     def __bool__(self) -> bool:
         return bool(self.cuts)
 
@@ -175,12 +220,15 @@ class _Probe(NamedTuple):
     share_rows: int
 
 
+def _share_count(spark: SparkSession) -> int:
+    return min(max(_MIN_SHARES, _SHARES_PER_TASK * shuffle_width(spark)), _MAX_SHARES)
+
+
 def _probe(rows: DataFrame) -> _Probe:
     """At most about ``_MAX_SHARES * _PROBES_PER_SHARE`` integer rows, whatever the input's size."""
     spark = rows.sparkSession
     total = rows.count()
-    wanted = max(_MIN_SHARES, _SHARES_PER_TASK * shuffle_width(spark))
-    shares = min(wanted, _MAX_SHARES, total // min_share_rows(spark))
+    shares = min(_share_count(spark), total // min_share_rows(spark))
     if shares < 2:
         return _Probe([], 1, total)
     per_share = min(_PROBES_PER_SHARE, total // shares)
