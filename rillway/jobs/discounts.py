@@ -1,52 +1,73 @@
-"""Jobs that join the coupon and purchase logs."""
+"""Jobs that join the coupon and purchase logs.
+
+The streams keep their records as ``rillway.streaming.retained`` describes, and process each
+micro-batch with the batch operators. A product is therefore spread over tasks whenever it is hot.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from rillway.functions.clock import DAY_MS, HOUR_MS
 from rillway.operators.aggregates import sum_by_key
 from rillway.operators.interval import JoinWindow
-from rillway.operators.keyed import branch, merge_topics
+from rillway.operators.keyed import merge_topics
 from rillway.plans import discounts as plans
-from rillway.plans.discounts import PRODUCT, TIME
+from rillway.plans.discounts import EVENT, PRODUCT
 from rillway.records import COUPON, PURCHASE
 from rillway.session import in_parallel, materialize
-from rillway.sources.stored import StoredTable
+from rillway.sources.stored import StoredTable, read_output
 from rillway.sources.upserts import UpsertTable
-from rillway.streaming.joins import EndOfInput, StreamJoin
-from rillway.streaming.retained import RetainedRecords, Retention
-from rillway.streaming.runner import Progress, finish, start_append, start_batches, start_upserts
+from rillway.streaming.replay import Inbox
+from rillway.streaming.retained import (
+    END_OF_INPUT,
+    PLACE,
+    Arrivals,
+    RetainedRecords,
+    Retention,
+    late_records,
+)
+from rillway.streaming.runner import Progress, continuing, start_batches
+
+_TOPICS = (COUPON.topic, PURCHASE.topic)
 
 
 @dataclass(frozen=True)
 class Terms:
     """Which purchases a coupon applies to, and how long a stream waits for them.
 
-    A record sent more than ``retention_ms`` from its own event time is skipped and counted.
-    ``disorder_ms`` is how far out of sending order records may arrive. The live join skips
-    nothing: it keeps each record for ``retention_ms``, and waits up to ``max_lag_ms`` longer for
-    a stream that has fallen behind.
+    A record sent more than ``retention_ms`` from its own event time is skipped and counted; the
+    live join instead pairs the records that were sent within ``retention_ms`` of each other. A
+    record is late if it arrives more than ``disorder_ms`` out of sending order, or on a stream
+    that is more than ``max_lag_ms`` behind the other. ``time_rules`` gives each topic's event
+    time; see ``plans.event_ms``.
     """
 
     window: JoinWindow = plans.EITHER_SIDE
     retention_ms: int = plans.RETENTION_MS
     disorder_ms: int = HOUR_MS
     max_lag_ms: int = 7 * DAY_MS
+    time_rules: Mapping[str, str] = field(default_factory=plans.PAYLOAD_TIME.copy)
+
+    def __post_init__(self) -> None:
+        plans.require_time_rules(self.time_rules)
 
     @property
     def lateness_ms(self) -> int:
         """One accepted record may be a retention ahead of its sending, and the next one behind."""
         return 2 * self.retention_ms + self.disorder_ms
 
-    def accept(self, records: DataFrame, name: str) -> DataFrame:
-        """The on-time records. The run's report gets ``name.read`` and ``name.skipped``."""
-        return _counted_filter(records, name, plans.is_on_time(self.retention_ms))
+    def event_ms(self) -> Column:
+        """The event time of a row of either ``topic``."""
+        rules = [(topic, plans.event_ms(topic, self.time_rules)) for topic in _TOPICS]
+        return F.coalesce(*(F.when(F.col("topic") == topic, time) for topic, time in rules))
 
 
 STANDARD_TERMS = Terms()
@@ -58,19 +79,20 @@ def start_discounts(
     output: str,
     progress: Progress,
     terms: Terms = STANDARD_TERMS,
-    history: Sequence[DataFrame] = (),
 ) -> StreamingQuery:
     """Append a discounted purchase to ``output`` for every matching coupon and purchase.
 
-    ``history`` is the stored coupon and purchase logs. They are read on the first start only, to
-    find the products whose records have to be spread over several tasks.
+    A pair is written with the batch that brings its second record, however late that is.
     """
+    records = _memory(coupons.sparkSession, progress, terms, terms.lateness_ms, terms.max_lag_ms)
     discounts = StoredTable(coupons.sparkSession, output)
-    bought = terms.accept(purchases, "purchases").drop("record_key", "record_time")
-    pairs = _join(coupons.sparkSession, terms, history, progress).pairs(
-        plans.offers(terms.accept(coupons, "coupons")), bought, "coupon"
-    )
-    return start_batches(plans.apply_discounts(pairs), discounts.append, [discounts], progress)
+    join = partial(plans.discounted_purchases, window=terms.window, time_rules=terms.time_rules)
+
+    def append_pairs(batch: DataFrame, number: int) -> None:
+        arrivals = records.admit(batch, number)
+        discounts.append(_matched(arrivals, terms.window.reach_ms, join), number)
+
+    return start_batches(_on_time(coupons, purchases, terms), append_pairs, [discounts], progress)
 
 
 def start_discount_costs(
@@ -79,14 +101,17 @@ def start_discount_costs(
     table: str,
     progress: Progress,
     terms: Terms = STANDARD_TERMS,
-    history: Sequence[DataFrame] = (),
 ) -> StreamingQuery:
     """Keep the cost of discounts per product and day in ``table``; see ``read_discount_costs``."""
-    bought = terms.accept(purchases, "purchases").select("seq", PRODUCT, TIME, "amount")
-    pairs = _join(coupons.sparkSession, terms, history, progress).pairs(
-        plans.offers(terms.accept(coupons, "coupons")), bought, "coupon"
-    )
-    return start_upserts(plans.discount_costs(pairs), _costs(pairs.sparkSession, table), progress)
+    records = _memory(coupons.sparkSession, progress, terms, terms.lateness_ms, terms.max_lag_ms)
+    costs = _costs(coupons.sparkSession, table)
+    cost = partial(plans.discount_costs, window=terms.window, time_rules=terms.time_rules)
+
+    def add_costs(batch: DataFrame, number: int) -> None:
+        costs.upsert(_matched(records.admit(batch, number), terms.window.reach_ms, cost), number)
+
+    needed = _on_time(coupons, purchases, terms).drop("record_key", "productdescription")
+    return start_batches(needed, add_costs, [costs], progress)
 
 
 def read_discount_costs(spark: SparkSession, table: str) -> DataFrame:
@@ -100,25 +125,48 @@ def start_full_price(
     output: str,
     progress: Progress,
     terms: Terms = STANDARD_TERMS,
-    history: Sequence[DataFrame] = (),
     final: bool = False,
 ) -> StreamingQuery:
-    """Append each purchase that no coupon matches, once it is too late for one to arrive.
+    """Append each purchase that no coupon matches, once a coupon for it would be late.
 
-    ``final`` declares the inputs complete. That settles the purchases still waiting, and closes
-    the job for good.
+    The job waits for the slower stream however long it takes. ``final`` declares the inputs
+    complete, which settles the purchases still waiting. A row is never retracted; if coupons can
+    be late, see ``contradicted_full_price``, or raise ``disorder_ms``.
     """
-    end = EndOfInput(coupons.sparkSession, progress)
-    unmatched = _join(coupons.sparkSession, terms, history, progress).unmatched(
-        terms.accept(coupons, "coupons").select(PRODUCT, TIME),
-        terms.accept(purchases, "purchases"),
-        end,
-    )
-    if final:
-        # The signal would overtake any input that is still waiting, so that is worked off first.
-        finish(start_append(unmatched, output, replace(progress, every=None)))
-        end.announce()
-    return start_append(unmatched, output, progress, flush_state=True)
+    spark, reach_ms = coupons.sparkSession, terms.window.reach_ms
+    records = _memory(spark, progress, terms, terms.lateness_ms)
+    settled = StoredTable(spark, output)
+
+    def append_settled(batch: DataFrame, number: int) -> None:
+        arrivals = records.admit(batch, number)
+        since, until = arrivals.old_horizon_ms - reach_ms, arrivals.horizon_ms - reach_ms
+        due = arrivals.stored(PURCHASE.topic, [(since, until - 1)])
+        due = due.union(arrivals.new(PURCHASE.topic).where(F.col(PLACE) < since))
+        spans = [span for span in arrivals.spans(PURCHASE.topic, reach_ms) if span[0] < since]
+        offers = arrivals.stored(COUPON.topic, [*spans, (since - reach_ms, until + reach_ms)])
+        counted = plans.with_coupon_count(offers, due, terms.window, terms.time_rules)
+        settled.append(counted.where("coupon_count = 0").select(*purchases.columns), number)
+
+    end = Inbox(spark, progress.path(END_OF_INPUT), StructType().add("topic", "string"))
+    stream = _on_time(coupons, purchases, terms).unionByName(end.stream(), allowMissingColumns=True)
+    start = partial(start_batches, stream, append_settled, [settled])
+    if not final:
+        return start(progress)
+    # The marker would overtake any input that is still waiting, so that is worked off first.
+    backlog = start(replace(progress, every=None))
+    backlog.awaitTermination()
+    end.deliver(spark.range(1, numPartitions=1).select(F.lit(END_OF_INPUT).alias("topic")))
+    return continuing(backlog, start(progress))
+
+
+def contradicted_full_price(
+    spark: SparkSession, output: str, progress: Progress, terms: Terms = STANDARD_TERMS
+) -> DataFrame:
+    """The rows of ``start_full_price`` that a late coupon matches after all, to be refunded."""
+    late = late_records(spark, progress).where(F.col("topic") == COUPON.topic)
+    settled = read_output(spark, output)
+    counted = plans.with_coupon_count(late, settled, terms.window, terms.time_rules)
+    return counted.where("coupon_count > 0")
 
 
 def start_live_discounts(
@@ -130,74 +178,90 @@ def start_live_discounts(
 ) -> StreamingQuery:
     """Discount purchases on unevenly paced streams, joining any record whose partner is retained.
 
-    No usable record is skipped for being late. A pair is missed only if its first record had
-    been evicted when the second arrived.
+    No usable record is skipped. A record is retained from the time it was sent, so a pair counts
+    if its two records were sent within the retention of each other, whatever the streams' pace.
     """
-    streams = {
-        COUPON.topic: _counted_filter(coupons, "coupons", plans.is_usable()),
-        PURCHASE.topic: _counted_filter(purchases, "purchases", plans.is_usable()),
-    }
     join_arrivals = live_join(coupons.sparkSession, progress, terms)
     discounts = StoredTable(coupons.sparkSession, output)
 
     def append_pairs(batch: DataFrame, number: int) -> None:
         discounts.append(join_arrivals(batch, number), number)
 
-    return start_batches(merge_topics(streams), append_pairs, [discounts], progress)
+    return start_batches(_merged(coupons, purchases), append_pairs, [discounts], progress)
 
 
 def live_join(
     spark: SparkSession, progress: Progress, terms: Terms = STANDARD_TERMS
 ) -> Callable[[DataFrame, int], DataFrame]:
     """A function from a numbered batch of coupons and purchases to the discounts it completes."""
-    by_topic = {each.topic: F.col("topic") == each.topic for each in (COUPON, PURCHASE)}
+    records = _memory(spark, progress, terms, terms.retention_ms, terms.max_lag_ms)
     columns = ["topic", "seq", "record_time", *{**COUPON.fields, **PURCHASE.fields}]
-    retention = Retention(terms.retention_ms, terms.max_lag_ms)
-    records = RetainedRecords(spark, progress, list(by_topic), TIME, retention)
+    place = F.when(plans.is_usable(EVENT), F.unix_millis("record_time")).alias(PLACE)
+
+    def join(coupons: DataFrame, purchases: DataFrame) -> DataFrame:
+        return plans.discounted_purchases(
+            coupons, purchases, terms.window, terms.time_rules, sent_within_ms=terms.retention_ms
+        )
 
     def join_arrivals(batch: DataFrame, number: int) -> DataFrame:
-        arrived, retained = records.admit(batch.where(plans.is_usable()).select(columns), number)
-        new_coupons, new_purchases = branch(arrived, by_topic).values()
-        old_coupons, old_purchases = branch(retained, by_topic).values()
-        sides = [(new_coupons, new_purchases.union(old_purchases)), (old_coupons, new_purchases)]
-        pairs = in_parallel(lambda logs: plans.discounted_purchases(*logs, terms.window), sides)
-        return DataFrame.union(*pairs)
+        placed = batch.withColumn(EVENT, terms.event_ms()).select(*columns, place)
+        return _matched(records.admit(placed, number), terms.retention_ms, join)
 
     return join_arrivals
 
 
 def backfill_discounts(
-    coupons: DataFrame, purchases: DataFrame, output: str, window: JoinWindow = plans.EITHER_SIDE
+    coupons: DataFrame, purchases: DataFrame, output: str, terms: Terms = STANDARD_TERMS
 ) -> None:
-    """Rebuild the discounted purchases from the stored logs."""
-    discounts = plans.discounted_purchases(coupons, purchases, window)
+    """Rebuild the discounted purchases from the stored logs, however late their records came."""
+    discounts = plans.discounted_purchases(coupons, purchases, terms.window, terms.time_rules)
     StoredTable(coupons.sparkSession, output).replace(discounts)
 
 
 def repair_late_discounts(
     coupons: DataFrame, purchases: DataFrame, output: str, terms: Terms = STANDARD_TERMS
 ) -> DataFrame:
-    """Add the pairs with a late record to the output of ``start_discounts``, while it is stopped.
+    """Add the pairs with a skipped record to the output of ``start_discounts``, once it stopped.
 
-    Pairs that an earlier repair added are not added again. Returns all late pairs.
+    Pairs that an earlier repair added are not added again. Returns all such pairs.
     """
-    late = plans.late_discounts(coupons, purchases, terms.window, terms.retention_ms)
+    late = plans.late_discounts(
+        coupons, purchases, terms.window, terms.retention_ms, terms.time_rules
+    )
     missed = materialize(late, "late-discounts")
     stored = StoredTable(coupons.sparkSession, output)
     stored.add_missing(missed.drop("late_side"), ["coupon_seq", "purchase_seq"])
     return missed
 
 
-def _counted_filter(records: DataFrame, name: str, keep: Column) -> DataFrame:
-    counters = F.count("*").alias("read"), F.count(F.when(~keep, 1)).alias("skipped")
-    return records.observe(name, *counters).where(keep)
+def _merged(coupons: DataFrame, purchases: DataFrame) -> DataFrame:
+    return merge_topics(dict(zip(_TOPICS, (coupons, purchases))))
 
 
-def _join(
-    spark: SparkSession, terms: Terms, history: Sequence[DataFrame], progress: Progress
-) -> StreamJoin:
-    join = StreamJoin(PRODUCT, TIME, terms.window, terms.lateness_ms)
-    return join.sized_for(spark, history, progress)
+def _on_time(coupons: DataFrame, purchases: DataFrame, terms: Terms) -> DataFrame:
+    """Both streams as one, placed at their event times unless they are to be skipped."""
+    timed = _merged(coupons, purchases).withColumn(EVENT, terms.event_ms())
+    place = F.when(plans.is_on_time(terms.retention_ms, EVENT), F.col(EVENT))
+    return timed.withColumn(PLACE, place).drop(EVENT)
+
+
+def _memory(
+    spark: SparkSession, progress: Progress, terms: Terms, keep_ms: int, lag_ms: int | None = None
+) -> RetainedRecords:
+    progress.require(spark, "window", str(terms.window))
+    progress.require(spark, "time rules", ", ".join(terms.time_rules[each] for each in _TOPICS))
+    return RetainedRecords(spark, progress, _TOPICS, Retention(keep_ms, lag_ms))
+
+
+def _matched(
+    arrivals: Arrivals, reach_ms: int, match: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``match`` so that it sees, once, each coupon and purchase of which either is new."""
+    coupon, purchase = _TOPICS
+    all_purchases = arrivals.stored(purchase, arrivals.spans(coupon, reach_ms))
+    old_coupons = arrivals.stored(coupon, arrivals.spans(purchase, reach_ms), with_new=False)
+    sides = [(arrivals.new(coupon), all_purchases), (old_coupons, arrivals.new(purchase))]
+    return DataFrame.union(*in_parallel(lambda logs: match(*logs), sides))
 
 
 def _costs(spark: SparkSession, path: str) -> UpsertTable:

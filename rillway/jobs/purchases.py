@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from rillway.jobs.discounts import STANDARD_TERMS, Terms
 from rillway.operators.aggregates import first_copies, sum_by_key
 from rillway.operators.keyed import payload_time, rekey
-from rillway.plans.discounts import PRODUCT, TIME
+from rillway.plans.discounts import PRODUCT, TIME, is_on_time
 from rillway.sources.stored import StoredTable
 from rillway.sources.upserts import UpsertTable
-from rillway.streaming.runner import Progress, start_batches, start_upserts
+from rillway.streaming.runner import Progress, start_batches
 from rillway.streaming.seen import SeenRows
 
 
@@ -22,10 +22,10 @@ def republish_by_product(purchases: DataFrame, output: str) -> None:
 
 
 def start_resend_filter(purchases: DataFrame, output: str, progress: Progress) -> StreamingQuery:
-    """Append the first copy of each purchase to ``output``, and drop its resends.
+    """Append the first copy of each record to ``output``, and drop its resends.
 
     The output is the job's memory. Copies share their ``record_time``, so each batch is compared
-    only with the stored purchases of its own time range.
+    only with the stored records of its own time range. Any log can take the purchases' place.
     """
     identity = [name for name in purchases.columns if name != "seq"]
     firsts = SeenRows(purchases.sparkSession, output, purchases.schema, identity, "record_time")
@@ -50,10 +50,18 @@ def start_sliding_demand(
     does not matter, and the job holds no state for its many overlapping windows.
     """
     window = F.window(payload_time(TIME), length, step)
-    counts = terms.accept(purchases, "purchases").select(
-        PRODUCT, window["start"].alias("window_start"), F.lit(1).alias("purchase_count")
-    )
-    return start_upserts(counts, _demand(purchases.sparkSession, table), progress)
+    on_time = is_on_time(terms.retention_ms)
+    demand = _demand(purchases.sparkSession, table)
+
+    def add_demand(batch: DataFrame, number: int) -> None:
+        read, kept = batch.select(F.count("*"), F.count_if(on_time)).first()
+        counts = {"purchases.read": read, "purchases.skipped": read - kept}
+        progress.add_counts(batch.sparkSession, number, counts)
+        windows = batch.where(on_time).select(PRODUCT, window["start"].alias("window_start"))
+        demand.upsert(windows.withColumn("purchase_count", F.lit(1)), number)
+
+    needed = purchases.select(PRODUCT, TIME, "record_time")
+    return start_batches(needed, add_demand, [demand], progress)
 
 
 def read_sliding_demand(spark: SparkSession, table: str) -> DataFrame:

@@ -37,6 +37,11 @@ class JoinWindow:
         """The number of distinct milliseconds in the window, which is also the width of a cell."""
         return self.before_ms + self.after_ms + 1
 
+    @property
+    def reach_ms(self) -> int:
+        """The greatest distance between two matching records."""
+        return max(self.before_ms, self.after_ms)
+
     def mirrored(self) -> JoinWindow:
         """The same window as seen from the right record."""
         return JoinWindow(self.after_ms, self.before_ms)
@@ -83,7 +88,7 @@ def interval_join(
     """One row per left and right record with equal ``key`` and ``time`` within ``window``.
 
     ``time`` is in epoch milliseconds. A row has the right record's columns, and the left record
-    in the struct ``left_name``. For streams, see ``rillway.streaming.joins``.
+    in the struct ``left_name``. For streams, see ``rillway.streaming.retained``.
     """
     candidates = salted_join(
         right_cells(right, key, time, window), left_cells(left, key, time, window), [key, CELL]

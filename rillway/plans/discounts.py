@@ -2,15 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillway.functions.clock import DAY_MS, MINUTE_MS, is_within, utc_date
 from rillway.functions.money import discounted, finite_or_zero, reduction
-from rillway.operators.interval import JoinWindow, interval_join, is_placed
+from rillway.operators.interval import (
+    CELL,
+    JoinWindow,
+    interval_join,
+    is_placed,
+    left_cells,
+    right_cells,
+)
+from rillway.operators.nearby import NearbySum, aggregate_nearby
+from rillway.operators.skew import salted_join
+from rillway.records import COUPON, PURCHASE
 
 PRODUCT = "productid"
 TIME = "timestamp_ms"
+# The column for a record's event time under its topic's rule.
+EVENT = "event_ms"
+
+_NAMED_RULES = {"payload": TIME, "metadata": "unix_millis(record_time)"}
+PAYLOAD_TIME = {COUPON.topic: "payload", PURCHASE.topic: "payload"}
 
 # An offer lasts five minutes. By default it also covers the five minutes before its launch.
 OFFER_MS = 5 * MINUTE_MS
@@ -20,48 +37,51 @@ AFTER_LAUNCH = JoinWindow(before_ms=0, after_ms=OFFER_MS)
 RETENTION_MS = DAY_MS
 
 
-def is_usable() -> Column:
-    """Whether a coupon or purchase names a product and a time."""
-    return is_placed(PRODUCT, TIME)
+def require_time_rules(time_rules: Mapping[str, str]) -> None:
+    """Refuse rules that leave out a topic, rather than guess its time."""
+    if missing := [topic for topic in PAYLOAD_TIME if topic not in time_rules]:
+        raise ValueError(f"no event-time rule for topic {', '.join(missing)}")
 
 
-def is_on_time(retention_ms: int = RETENTION_MS) -> Column:
-    """Whether a record is usable and was sent within the retention of its own event time.
+def event_ms(topic: str, time_rules: Mapping[str, str]) -> Column:
+    """A topic's event time in epoch milliseconds.
 
-    This also catches times in the wrong unit or from a broken clock, any one of which would
-    otherwise carry a stream's watermark years ahead.
+    Its rule is ``payload``, ``metadata`` (the sender's stamp), or an SQL expression.
     """
-    return is_usable() & is_within(F.col(TIME), F.col("record_time"), retention_ms)
+    require_time_rules(time_rules)
+    return F.expr(_NAMED_RULES.get(time_rules[topic], time_rules[topic])).cast("long")
 
 
-def offers(coupons: DataFrame, *extra: Column) -> DataFrame:
-    """The part of a coupon that a join has to keep."""
-    return coupons.select(PRODUCT, "seq", TIME, "discount", *extra)
+def is_usable(time: str = TIME) -> Column:
+    """Whether a coupon or purchase names a product and a time."""
+    return is_placed(PRODUCT, time)
 
 
-def apply_discounts(pairs: DataFrame, *extra: Column) -> DataFrame:
-    """Turn purchases paired with a ``coupon`` into discounted purchases, keyed by product.
+def is_on_time(retention_ms: int = RETENTION_MS, time: str = TIME) -> Column:
+    """Whether a record is usable and was sent within the retention of its own event time.
 
-    Each pair is discounted from the original amount. ``event_ms`` is the later of its two times.
+    This also catches times in the wrong unit or from a broken clock.
     """
-    return pairs.select(
-        F.col("coupon.seq").alias("coupon_seq"),
-        F.col("seq").alias("purchase_seq"),
-        F.col(PRODUCT).alias("record_key"),
-        TIME,
-        PRODUCT,
-        "productdescription",
-        discounted(F.col("amount"), F.col("coupon.discount")).alias("amount"),
-        F.greatest(TIME, f"coupon.{TIME}").alias("event_ms"),
-        *extra,
-    )
+    return is_usable(time) & is_within(F.col(time), F.col("record_time"), retention_ms)
 
 
 def discounted_purchases(
-    coupons: DataFrame, purchases: DataFrame, window: JoinWindow = EITHER_SIDE
+    coupons: DataFrame,
+    purchases: DataFrame,
+    window: JoinWindow = EITHER_SIDE,
+    time_rules: Mapping[str, str] = PAYLOAD_TIME,
+    sent_within_ms: int | None = None,
 ) -> DataFrame:
-    """One discounted purchase per matching pair of stored records, however late they came."""
-    return apply_discounts(_pairs(offers(coupons), purchases, window))
+    """One discounted purchase per matching pair of stored records, however late they came.
+
+    With ``sent_within_ms``, only the pairs whose two records were sent that close together.
+    """
+    coupons, purchases = _timed(coupons, purchases, time_rules)
+    if sent_within_ms is None:
+        return _apply_discounts(_pairs(_offers(coupons), purchases, window))
+    sent = F.unix_micros("record_time").alias("sent")
+    pairs = _pairs(_offers(coupons, sent), purchases.select("*", sent), window)
+    return _apply_discounts(pairs.where(f"abs(sent - coupon.sent) <= {1_000 * sent_within_ms}"))
 
 
 def late_discounts(
@@ -69,31 +89,104 @@ def late_discounts(
     purchases: DataFrame,
     window: JoinWindow = EITHER_SIDE,
     retention_ms: int = RETENTION_MS,
+    time_rules: Mapping[str, str] = PAYLOAD_TIME,
 ) -> DataFrame:
-    """The discounted purchases that a stream misses, with the ``late_side`` that is to blame.
+    """The discounted purchases that a stream skips, with the ``late_side`` that is to blame.
 
     Each join has only late records on one side, so the many on-time pairs are never formed.
     """
-    late = ~is_on_time(retention_ms)
-    coupons, purchases = offers(coupons, late.alias("late")), purchases.withColumn("late", late)
+    coupons, purchases = _timed(coupons, purchases, time_rules)
+    late = (~is_on_time(retention_ms, EVENT)).alias("late")
+    coupons, purchases = _offers(coupons, late), purchases.select("*", late)
     pairs = _pairs(coupons.where("late"), purchases, window).unionByName(
         _pairs(coupons.where("NOT late"), purchases.where("late"), window)
     )
     side = F.when(~F.col("late"), "coupon").when(F.col("coupon.late"), "both").otherwise("purchase")
-    return apply_discounts(pairs, side.alias("late_side"))
+    return _apply_discounts(pairs, side.alias("late_side"))
 
 
-def discount_costs(pairs: DataFrame) -> DataFrame:
-    """What each pair adds to the count and cost of discounts on its product and UTC day."""
-    cost = finite_or_zero(reduction(F.col("amount"), F.col("coupon.discount")))
-    return pairs.select(
-        PRODUCT,
-        utc_date(F.col(TIME)).alias("purchase_day"),
-        F.lit(1).cast("long").alias("pair_count"),
-        cost.alias("discount_total"),
+def with_coupon_count(
+    coupons: DataFrame,
+    purchases: DataFrame,
+    window: JoinWindow = EITHER_SIDE,
+    time_rules: Mapping[str, str] = PAYLOAD_TIME,
+) -> DataFrame:
+    """Every purchase with the ``coupon_count`` that matches it. No pairs are formed."""
+    return _count_coupons(*_timed(coupons, purchases, time_rules), PRODUCT, window).drop(EVENT)
+
+
+def discount_costs(
+    coupons: DataFrame,
+    purchases: DataFrame,
+    window: JoinWindow = EITHER_SIDE,
+    time_rules: Mapping[str, str] = PAYLOAD_TIME,
+) -> DataFrame:
+    """What each purchase adds to the count and cost of discounts on its product and UTC day.
+
+    Pairs grow with the square of a product's traffic, but its different percentages are few. So a
+    purchase meets each percentage once, and its rounded reduction is multiplied by the coupons.
+    """
+    coupons, purchases = _timed(coupons, purchases, time_rules)
+    offer = F.concat_ws("%", F.coalesce(F.col("discount").cast("string"), F.lit("")), PRODUCT)
+    offers = coupons.select(PRODUCT, EVENT, "discount", offer.alias("offer"))
+    running = left_cells(offers, PRODUCT, EVENT, window)
+    candidates = salted_join(
+        right_cells(purchases.select(PRODUCT, "seq", EVENT, "amount"), PRODUCT, EVENT, window),
+        running.select(PRODUCT, CELL, "left.offer", "left.discount").distinct(),
+        [PRODUCT, CELL],
+    )
+    cost = finite_or_zero(reduction(F.col("amount"), F.col("discount")))
+    return (
+        _count_coupons(offers, candidates.drop(CELL), "offer", window)
+        .where("coupon_count > 0")
+        .select(
+            PRODUCT,
+            utc_date(F.col(EVENT)).alias("purchase_day"),
+            F.col("coupon_count").alias("pair_count"),
+            (cost * F.col("coupon_count")).alias("discount_total"),
+        )
+    )
+
+
+def _timed(
+    coupons: DataFrame, purchases: DataFrame, time_rules: Mapping[str, str]
+) -> tuple[DataFrame, DataFrame]:
+    return (
+        coupons.withColumn(EVENT, event_ms(COUPON.topic, time_rules)),
+        purchases.withColumn(EVENT, event_ms(PURCHASE.topic, time_rules)),
     )
 
 
+def _offers(coupons: DataFrame, *extra: Column) -> DataFrame:
+    """The part of a coupon that a join has to keep."""
+    return coupons.select(PRODUCT, "seq", EVENT, "discount", *extra)
+
+
 def _pairs(coupons: DataFrame, purchases: DataFrame, window: JoinWindow) -> DataFrame:
     bought = purchases.drop("record_key", "record_time")
-    return interval_join(coupons, bought, PRODUCT, TIME, window, "coupon")
+    return interval_join(coupons, bought, PRODUCT, EVENT, window, "coupon")
+
+
+def _apply_discounts(pairs: DataFrame, *extra: Column) -> DataFrame:
+    """Turn purchases paired with a ``coupon`` into discounted purchases, keyed by product.
+
+    Each pair is discounted from the original amount. ``event_ms`` is the later of its two times.
+    """
+    return pairs.select(
+        F.col("coupon.seq").alias("coupon_seq"),
+        F.col("seq").alias("purchase_seq"),
+        F.col(PRODUCT).alias("record_key"),
+        TIME,
+        PRODUCT,
+        "productdescription",
+        discounted(F.col("amount"), F.col("coupon.discount")).alias("amount"),
+        F.greatest(EVENT, f"coupon.{EVENT}").alias(EVENT),
+        *extra,
+    )
+
+
+def _count_coupons(
+    coupons: DataFrame, purchases: DataFrame, key: str, window: JoinWindow
+) -> DataFrame:
+    count = {"coupon_count": NearbySum("coupons", window.mirrored())}
+    return aggregate_nearby(purchases, coupons.withColumn("coupons", F.lit(1)), key, EVENT, count)

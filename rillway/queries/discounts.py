@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from rillway.functions.clock import DAY_MS
 from rillway.jobs import discounts as jobs
+from rillway.launcher import launch
 from rillway.operators.interval import JoinWindow
-from rillway.plans.discounts import AFTER_LAUNCH, EITHER_SIDE
-from rillway.session import new_workspace
+from rillway.operators.keyed import merge_topics
+from rillway.plans.discounts import AFTER_LAUNCH, EITHER_SIDE, PAYLOAD_TIME
+from rillway.session import in_parallel, new_workspace
 from rillway.sources.stored import read_output
-from rillway.sources.tables import read_tables
-from rillway.streaming.replay import Replay
+from rillway.sources.tables import read_tables, stream_table
+from rillway.sources.topics import Location
+from rillway.streaming.replay import Replay, in_two_runs
 from rillway.streaming.runner import Progress, finish
 
 _LOGS = ("coupon_events", "purchase_events")
@@ -88,10 +91,9 @@ FROM pairs WHERE NOT on_time
 def coupon_late_pair_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming join, then add and return the discounts it missed for being late."""
     work = new_workspace(spark, "late-repair")
-    logs = _unkeyed_logs(spark, data_dir)
-    progress = Progress(f"{work}/progress")
-    for streams in _in_sending_order(logs, work, at_least=1):
-        finish(jobs.start_discounts(*streams, f"{work}/discounts", progress, history=logs))
+    streams = [stream_table(spark, data_dir, name) for name in _LOGS]
+    finish(jobs.start_discounts(*streams, f"{work}/discounts", Progress(f"{work}/progress")))
+    logs = read_tables(spark, data_dir, *_LOGS)
     return jobs.repair_late_discounts(*logs, f"{work}/discounts").drop("event_ms")
 
 
@@ -105,12 +107,12 @@ WHERE abs(epoch_us(c.record_time) - epoch_us(p.record_time)) <= 86400000000
 def coupon_join_live_eviction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join unevenly paced streams, where a late record still joins while its partner is retained.
 
-    The logs are played back with the coupons two days behind the purchases. Every pair whose
-    records were sent within a day of each other is found, and so are others while the first is
-    still retained.
+    The logs are played back with the coupons two days behind the purchases. A record is retained
+    for a day from its sending, so the pairs are those whose records were sent within a day of each
+    other, however the streams are cut into batches.
     """
     work = new_workspace(spark, "live-discounts")
-    logs = _unkeyed_logs(spark, data_dir)
+    logs = [log.drop("record_key") for log in read_tables(spark, data_dir, *_LOGS)]
     sent_ms = F.unix_millis("record_time")
     arrivals = [sent_ms + _COUPON_LAG_MS, sent_ms]
     progress = Progress(f"{work}/progress")
@@ -131,10 +133,11 @@ def full_price_purchases_stream(spark: SparkSession, data_dir: str) -> DataFrame
     work = new_workspace(spark, "full-price")
     logs = read_tables(spark, data_dir, *_LOGS)
     output, progress = f"{work}/purchases", Progress(f"{work}/progress")
-    deliveries = _in_sending_order(logs, work)
+    # A row is never retracted, so the stored logs are played in the order they were sent.
+    deliveries = Replay(logs, work, [F.unix_millis("record_time")] * len(logs))
     for turn, streams in enumerate(deliveries, start=1):
         final = turn == len(deliveries)
-        finish(jobs.start_full_price(*streams, output, progress, history=logs, final=final))
+        finish(jobs.start_full_price(*streams, output, progress, final=final))
     return read_output(spark, output)
 
 
@@ -150,27 +153,77 @@ FROM pairs WHERE on_time GROUP BY ALL
 def discount_cost_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain the streaming join into a table of what the discounts cost per product and day."""
     work = new_workspace(spark, "discount-costs")
-    logs = [log.drop("productdescription") for log in _unkeyed_logs(spark, data_dir)]
-    progress = Progress(f"{work}/progress")
-    for streams in _in_sending_order(logs, work):
-        finish(jobs.start_discount_costs(*streams, f"{work}/costs", progress, history=logs))
+    for streams in in_two_runs(spark, data_dir, work, *_LOGS):
+        finish(jobs.start_discount_costs(*streams, f"{work}/costs", Progress(f"{work}/progress")))
     return jobs.read_discount_costs(spark, f"{work}/costs")
 
 
-def _stream_discounts(spark: SparkSession, data_dir: str, window: JoinWindow) -> DataFrame:
-    work = new_workspace(spark, "discounts")
-    logs = _unkeyed_logs(spark, data_dir)
-    output, progress = f"{work}/discounts", Progress(f"{work}/progress")
-    for streams in _in_sending_order(logs, work):
-        finish(jobs.start_discounts(*streams, output, progress, jobs.Terms(window), logs))
-    return read_output(spark, output)
+DISCOUNTS_BY_TIME_RULE_SQL = """
+WITH coupons AS (SELECT *, floor(epoch_us(record_time) / 1000)::BIGINT AS sent FROM coupon_events),
+bought AS (SELECT *, floor(epoch_us(record_time) / 1000)::BIGINT AS sent FROM purchase_events),
+pairs AS (
+  SELECT c.seq AS coupon_seq, p.seq AS purchase_seq, productid AS record_key, p.timestamp_ms,
+         productid, productdescription, p.amount - discount * p.amount / 100::FLOAT AS amount,
+         coalesce(c.timestamp_ms >= 0 AND p.timestamp_ms >= 0
+                  AND abs(p.timestamp_ms::HUGEINT - c.timestamp_ms) <= 300000, false) AS payload,
+         least(c.sent, p.sent) >= 0 AND abs(p.sent - c.sent) <= 300000 AS metadata
+  FROM coupons c JOIN bought p USING (productid))
+SELECT * EXCLUDE (payload, metadata),
+       IF(payload, IF(metadata, 'both', 'payload'), 'metadata') AS matched_by
+FROM pairs WHERE payload OR metadata
+"""
 
 
-def _unkeyed_logs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """Both logs without their own keys, which the join replaces by the product."""
-    return [log.drop("record_key") for log in read_tables(spark, data_dir, *_LOGS)]
+def coupon_join_by_time_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join under payload time and under sender time, and show which rule finds each discount."""
+    work = new_workspace(spark, "time-rules")
+    logs = read_tables(spark, data_dir, *_LOGS)
 
+    def join_under(rule: str) -> tuple[str, DataFrame]:
+        terms = jobs.Terms(time_rules=dict.fromkeys(PAYLOAD_TIME, rule))
+        jobs.backfill_discounts(*logs, f"{work}/{rule}", terms)
+        return rule, read_output(spark, f"{work}/{rule}").drop("event_ms")
+
+    found = merge_topics(dict(in_parallel(join_under, ["payload", "metadata"])), "rule")
+    pair = ["coupon_seq", "purchase_seq"]
+    details = [F.any_value(name).alias(name) for name in found.drop("rule", *pair).columns]
+    matched_by = F.when(F.count("*") > 1, "both").otherwise(F.min("rule"))
+    return found.groupBy(*pair).agg(*details, matched_by.alias("matched_by"))
+
+
+DISCOUNTS_OF_FIRST_COPIES_SQL = f"""
+{MATCHING_PAIRS_SQL} SELECT {_DISCOUNTED_COLUMNS} FROM pairs
+WHERE on_time
+  AND coupon_seq IN (SELECT min(seq) FROM coupon_events
+                     GROUP BY record_key, record_time, timestamp_ms, productid, discount)
+  AND purchase_seq IN (SELECT min(seq) FROM purchase_events GROUP BY record_key, record_time,
+                              timestamp_ms, productid, productdescription, amount)
+"""
 
-def _in_sending_order(logs: list[DataFrame], work: str, at_least: int = 2) -> Replay:
-    """Deliveries cut by sending time, so that no stored record falls behind the watermark."""
-    return Replay(logs, work, [F.unix_millis("record_time")] * len(logs), at_least)
+
+def chained_jobs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clear both streams of resends, and feed those jobs' outputs to the coupon join."""
+    work = new_workspace(spark, "chain")
+    deliveries = Replay(read_tables(spark, data_dir, *_LOGS), work, [F.col("seq")] * len(_LOGS))
+    filters = {"coupons": "coupon_resend_filter", "purchases": "resend_filter"}
+    arriving = dict(zip(filters, deliveries.locations()))
+    cleared = {log: Location(f"{work}/{log}") for log in filters}
+
+    def run(job: str, inputs: dict[str, Location], **outputs: str | Location) -> None:
+        finish(launch(spark, job, inputs, outputs, Progress(f"{work}/progress/{job}")))
+
+    def clear(log: str) -> None:
+        run(filters[log], {log: arriving[log]}, first_copies=cleared[log])
+
+    for _ in deliveries:
+        in_parallel(clear, filters)
+        run("coupon_discounts", cleared, discounted_purchases=f"{work}/discounts")
+    return read_output(spark, f"{work}/discounts").drop("event_ms")
+
+
+def _stream_discounts(spark: SparkSession, data_dir: str, window: JoinWindow) -> DataFrame:
+    work = new_workspace(spark, "discounts")
+    output, progress = f"{work}/discounts", Progress(f"{work}/progress")
+    for streams in in_two_runs(spark, data_dir, work, *_LOGS):
+        finish(jobs.start_discounts(*streams, output, progress, jobs.Terms(window)))
+    return read_output(spark, output)

@@ -1,99 +1,200 @@
-"""A stream join that turns no record away for being late.
+"""The memory of a stream join that turns no record away for being late.
 
-Spark's own stream join drops every record behind the watermark, even if its partner is still in
-state, and forgets nothing while one input is idle. Here each micro-batch is stored once and
-joined, as a table, with the records still retained, so lateness and retention are independent.
-The price is that every batch reads all retained records, which suits batches of minutes or hours.
+Spark's own stream join drops every record behind its watermark, lets one wrong clock move that
+watermark for good, and fixes how its state is spread on the first start. Here each micro-batch is
+stored once, and joined as a table with the stored batches that reach into its own days.
+
+Batches behind the horizon are thus forgotten: no punctual record makes the join read them. A
+record behind the horizon is late. It is listed in a late output, and its partners are fetched from
+the forgotten batches, so the pairs never depend on the order of arrival or on batch boundaries.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillway.functions.clock import DAY_MS, floor_div
 from rillway.sources.stored import StoredTable
-from rillway.streaming.runner import Progress
+from rillway.streaming.notes import Notes
+from rillway.streaming.runner import EVICTED, LATE, RETAINED, Progress
+
+# The column that places a record in time, in epoch milliseconds; null for one that is skipped.
+PLACE = "place_ms"
+# The topic of a marker row that declares all input complete.
+END_OF_INPUT = "end_of_input"
+
+_NEVER = 2**62
+_DOUBTFUL_LEAP_MS = 30 * DAY_MS
+
+Span = tuple[int, int]
+
+
+class Day(NamedTuple):
+    """What is stored of one topic and day, and between which batches."""
+
+    topic: str
+    first_ms: int
+    last_ms: int
+    rows: int
+    first_batch: int
+    last_batch: int
 
-_RECORDS = "retained"
-_LEDGER = "retained_ledger"
+    def merged(self, later: Day) -> Day:
+        ends = min(self.first_ms, later.first_ms), max(self.last_ms, later.last_ms)
+        return Day(self.topic, *ends, self.rows + later.rows, self.first_batch, later.last_batch)
 
 
 @dataclass(frozen=True)
 class Retention:
-    """A record is kept until the clock is ``keep_ms`` past the time it was sent.
+    """The horizon trails the clock by ``keep_ms``.
 
-    The clock follows the slowest topic, so that a fast one does not evict what a slow one still
-    needs. It trails the fastest by at most ``max_lag_ms``, so an idle topic cannot stop eviction.
+    The clock follows the slowest topic, so that a fast one does not make a slow one late. With
+    ``max_lag_ms`` it trails the fastest by that much at most, so an idle topic cannot stop it.
     """
 
     keep_ms: int
-    max_lag_ms: int
-
-    def horizon_ms(self, clocks: list[int | None]) -> int:
-        """The earliest sending time still retained, given each topic's clock if it has one."""
-        running = [clock for clock in clocks if clock is not None]
-        if not running:
-            return -(2**63)
-        clock = max(running) - self.max_lag_ms
-        if len(running) == len(clocks):
-            clock = max(clock, min(running))
+    max_lag_ms: int | None = None
+
+    def horizon_ms(self, topics: Sequence[str], days: Sequence[Day]) -> int:
+        clocks = [_clock_ms([day for day in days if day.topic == topic]) for topic in topics]
+        unhurried = self.max_lag_ms is None
+        clock = min(clocks) if unhurried else max(min(clocks), max(clocks) - self.max_lag_ms)
         return clock - self.keep_ms
 
 
+@dataclass(frozen=True)
+class Arrivals:
+    """A stored batch, the horizon before and after it, and the way to all stored records."""
+
+    number: int
+    old_horizon_ms: int
+    horizon_ms: int
+    _new_days: Sequence[Day]
+    _all_days: Sequence[Day]
+    _records: StoredTable
+
+    def new(self, topic: str) -> DataFrame:
+        return self._within(topic, self.spans(topic), {self.number})
+
+    def spans(self, topic: str, reach_ms: int = 0) -> list[Span]:
+        """The stretches of time within ``reach_ms`` of the topic's new records."""
+        days = (day for day in self._new_days if day.topic == topic)
+        return [(day.first_ms - reach_ms, day.last_ms + reach_ms) for day in days]
+
+    def stored(self, topic: str, spans: Sequence[Span], with_new: bool = True) -> DataFrame:
+        """The topic's records in the ``spans``, and perhaps some between them."""
+        batches = {
+            batch
+            for day in self._all_days
+            if day.topic == topic and any(a <= day.last_ms and day.first_ms <= z for a, z in spans)
+            for batch in range(day.first_batch, day.last_batch + 1)
+        }
+        return self._within(topic, spans, batches if with_new else batches - {self.number})
+
+    def _within(self, topic: str, spans: Sequence[Span], batches: set[int]) -> DataFrame:
+        if not spans:
+            return self._records.read_batches([])
+        first, last = min(first for first, _ in spans), max(last for _, last in spans)
+        wanted = (F.col("topic") == topic) & F.col(PLACE).between(first, last)
+        return self._records.read_batches(batches).where(wanted)
+
+
 class RetainedRecords:
-    """The recent records of several topics, which are told apart by their ``topic`` column.
+    """The records of several topics, which have a ``topic`` and a ``PLACE`` column.
 
-    Besides the records, a ledger lists the batches that still hold retained ones, with one row
-    per batch and topic. Batches that have left it are never read again.
+    The note on each batch holds the horizon and a line per topic and day, not per batch.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        progress: Progress,
-        topics: list[str],
-        time: str,
-        retention: Retention,
+        self, spark: SparkSession, progress: Progress, topics: Sequence[str], retention: Retention
     ):
-        self._records = StoredTable(spark, progress.path(_RECORDS))
-        self._ledger = StoredTable(spark, progress.path(_LEDGER))
-        self._topics = topics
-        self._time = time
-        self._retention = retention
-
-    def admit(self, batch: DataFrame, number: int) -> tuple[DataFrame, DataFrame]:
-        """Store a batch. Returns it, and the earlier records that were retained when it came."""
+        self._records = StoredTable(spark, progress.path("retained"))
+        self._late = StoredTable(spark, progress.path("late"))
+        self._notes = Notes(spark, progress.path("retained_days"))
+        self._progress, self._topics, self._retention = progress, topics, retention
+
+    def admit(self, batch: DataFrame, number: int) -> Arrivals:
+        """Store a batch, list its late records, count them all, and move the horizon on."""
         self._records.append(batch, number)
         arrived = self._records.read_batches([number])
-        sent_ms = F.unix_millis("record_time")
-        entries = arrived.groupBy("topic").agg(
-            F.lit(number).cast("long").alias("batch"),
-            F.max(sent_ms).alias("last_sent_ms"),
-            # Both of a record's times must be wrong to move the clock into the future.
-            F.max(F.least(sent_ms, self._time)).alias("clock_ms"),
+        old_horizon, old_days = _noted(self._notes, number - 1)
+        is_late = F.col(PLACE) < old_horizon
+        found = arrived.groupBy("topic", floor_div(F.col(PLACE), DAY_MS)).agg(
+            F.min(PLACE), F.max(PLACE), F.count("*"), F.count_if(is_late)
         )
 
-        ledger = self._ledger.read(before_batch=number) if number else entries.where(F.lit(False))
-        known = ledger.collect()
-        clocks = {
-            topic: max((entry.clock_ms for entry in known if entry.topic == topic), default=None)
-            for topic in self._topics
-        }
-        horizon_ms = self._retention.horizon_ms(list(clocks.values()))
-        live = ledger.where(F.col("last_sent_ms") >= horizon_ms)
-        self._ledger.replace(live.unionByName(entries), number)
-
-        batches = {entry.batch for entry in known if entry.last_sent_ms >= horizon_ms}
-        return arrived, self._records.read_batches(batches).where(sent_ms >= horizon_ms)
+        counts = Counter({f"{t}s.{name}": 0 for t in self._topics for name in ("read", "skipped")})
+        days = {(day.topic, day.first_ms // DAY_MS): day for day in old_days}
+        new_days, horizon = [], old_horizon
+        for topic, date, first_ms, last_ms, rows, late in found.collect():
+            if topic == END_OF_INPUT:
+                horizon = _NEVER
+                continue
+            counts.update({f"{topic}s.read": rows, LATE: late})
+            if date is None:
+                counts[f"{topic}s.skipped"] += rows
+            else:
+                new_days.append(day := Day(topic, first_ms, last_ms, rows, number, number))
+                days[topic, date] = days[topic, date].merged(day) if (topic, date) in days else day
+        all_days = sorted(days.values())
+        horizon = max(horizon, self._retention.horizon_ms(self._topics, all_days))
+
+        counts[RETAINED] = _rows_from(horizon, all_days) - _rows_from(old_horizon, old_days)
+        counts[EVICTED] = sum(day.rows for day in new_days) - counts[RETAINED]
+        if counts[LATE]:
+            self._late.append(arrived.where(is_late).drop(PLACE), number)
+        self._notes.add(number, (horizon, all_days))
+        self._progress.add_counts(batch.sparkSession, number, counts)
+        return Arrivals(number, old_horizon, horizon, new_days, all_days, self._records)
+
+
+def late_records(spark: SparkSession, progress: Progress) -> DataFrame:
+    """The records that came behind the horizon, each with its ``topic``."""
+    schema = StoredTable(spark, progress.path("retained")).read().drop(PLACE).schema
+    return StoredTable(spark, progress.path("late"), schema).read()
 
 
 def evicted_folders(spark: SparkSession, progress: Progress) -> list[str]:
-    """The stored batches that not even a retry will read, for a retention policy to clear away."""
-    ledger = StoredTable(spark, progress.path(_LEDGER))
-    last = ledger.last_batch()
-    if last < 1:
-        return []
-    live = {entry.batch for entry in ledger.read(before_batch=last).collect()}
-    return StoredTable(spark, progress.path(_RECORDS)).batch_folders(set(range(last)) - live)
+    """The stored batches that only a late record would still need, a retried batch included.
+
+    A retention policy may clear them away while the job is stopped. Records that come later still
+    are then listed as late, but miss those partners.
+    """
+    notes = Notes(spark, progress.path("retained_days"))
+    last = notes.last_batch()
+    horizon, days = _noted(notes, last - 1)
+    live = [day.first_batch for day in days if day.last_ms >= horizon - DAY_MS]
+    return StoredTable(spark, progress.path("retained")).batch_folders(range(min([*live, last])))
+
+
+def _noted(notes: Notes, number: int) -> tuple[int, list[Day]]:
+    horizon, days = notes.get(number, (-_NEVER, []))
+    return horizon, [Day(*day) for day in days]
+
+
+def _rows_from(horizon_ms: int, days: Sequence[Day]) -> int:
+    return sum(day.rows for day in days if day.last_ms >= horizon_ms)
+
+
+def _clock_ms(days: Sequence[Day]) -> int:
+    """The latest time that enough of a topic's records vouch for.
+
+    The further the leap, the more records it takes: a typical day's worth for a month, and twice
+    that at most. So a few senders with a wrong clock do not move it, but real traffic does.
+    """
+    if not days:
+        return -_NEVER
+    clock, believed_rows, believed_days, doubted_rows = days[0].last_ms, days[0].rows, 1, 0
+    for day in days[1:]:
+        doubted_rows += day.rows
+        leap = min((day.last_ms - clock) / _DOUBTFUL_LEAP_MS, 2)
+        if doubted_rows >= leap * believed_rows / believed_days:
+            believed_rows, believed_days = believed_rows + doubted_rows, believed_days + 1
+            clock, doubted_rows = day.last_ms, 0
+    return clock

@@ -5,10 +5,11 @@ from __future__ import annotations
 import json
 import logging
 import threading
+import weakref
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import TypeVar
+from typing import Protocol, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -18,16 +19,32 @@ from rillway.sources.files import Folder
 from rillway.sources.stored import StoredTable
 from rillway.sources.topics import Location
 from rillway.sources.upserts import UpsertTable
+from rillway.streaming.notes import Notes
 
 Choice = TypeVar("Choice")
 
+# The counters of jobs that keep records in tables of their own.
+RETAINED, EVICTED, LATE = "rows.retained", "rows.evicted", "rows.late"
+
 _log = logging.getLogger(__name__)
 _starting = threading.Lock()
+# For each started query: its session, its progress, and the last batch finished before it.
+_origins: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
 
+class Output(Protocol):
+    """Where a job writes its numbered batches."""
+
+    path: str
+
+    def append(self, rows: DataFrame, batch: int) -> bool: ...
+
+    def last_batch(self) -> int: ...
+
+
 @dataclass(frozen=True)
 class Progress:
     """Where a job saves its position and state, and how it is paced.
@@ -48,8 +65,21 @@ class Progress:
         """Whether a job has ever run under this progress."""
         return Folder(spark, self.path("checkpoint")).exists("metadata")
 
-    def has_finished_a_batch(self, spark: SparkSession) -> bool:
-        return any(map(str.isdigit, Folder(spark, self.path("checkpoint/commits")).names()))
+    def last_batch(self, spark: SparkSession) -> int:
+        """The last batch that was finished, or -1."""
+        return Notes(spark, self.path("checkpoint/commits")).last_batch()
+
+    def add_counts(self, spark: SparkSession, batch: int, counts: Mapping[str, int]) -> None:
+        """Add a batch's counts to the job's saved totals, once however often it is retried."""
+        notes = Notes(spark, self.path("counts"))
+        totals = Counter(notes.get(batch - 1))
+        totals.update(counts)
+        notes.add(batch, totals)
+
+    def counts(self, spark: SparkSession, through: int | None = None) -> Counter[str]:
+        """The job's totals over all its runs, or ``through`` a batch; readable while it runs."""
+        batch = self.last_batch(spark) if through is None else through
+        return Counter(Notes(spark, self.path("counts")).get(batch))
 
     def remember(self, spark: SparkSession, name: str, choose: Callable[[], Choice]) -> Choice:
         """Make a small choice once, save it as JSON, and return the saved one ever after."""
@@ -66,7 +96,7 @@ class Progress:
 
 @dataclass(frozen=True)
 class RunReport:
-    """What a run did, over the batches that ``spark.sql.streaming.numRecentProgressUpdates`` keeps.
+    """What a run did, over all its batches.
 
     ``observed`` holds the job's own counters, such as ``coupons.skipped``.
     """
@@ -74,35 +104,28 @@ class RunReport:
     batches: int
     rows_in_state: int
     rows_evicted: int
-    rows_behind_watermark: int
+    rows_late: int
     observed: Mapping[str, int]
 
     @property
     def rows_left_out(self) -> int:
-        """The rows that the job skipped or that came too late."""
-        skipped = sum(n for name, n in self.observed.items() if name.endswith(".skipped"))
-        return skipped + self.rows_behind_watermark
-
+        """The rows that the job skipped. Late ones are not among them."""
+        return sum(n for name, n in self.observed.items() if name.endswith(".skipped"))
 
-def start_append(
-    stream: DataFrame, output: str | Location, progress: Progress, flush_state: bool = False
-) -> StreamingQuery:
-    """Append every row to one of Spark's own sinks; its file sinks write each exactly once.
 
-    ``flush_state`` is for streams that release rows as the watermark moves, and so need one more
-    batch after their last input.
-    """
-    sink = Location(output) if isinstance(output, str) else output
+def start_append(stream: DataFrame, output: str | Location, progress: Progress) -> StreamingQuery:
+    """Append every row to one of Spark's own sinks; its file sinks write each exactly once."""
+    sink = Location.of(output)
     if Folder(stream.sparkSession, f"{sink.path}/_spark_metadata").names():
         _require_saved_progress(stream.sparkSession, progress, sink.path)
     writer = stream.writeStream.format(sink.provider).options(path=sink.path, **sink.options)
-    return _start(stream.sparkSession, writer, progress, flush_state)
+    return _start(stream.sparkSession, writer, progress)
 
 
 def start_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], object],
-    outputs: Sequence[StoredTable],
+    outputs: Sequence[Output],
     progress: Progress,
     mode: str = "append",
 ) -> StreamingQuery:
@@ -114,7 +137,7 @@ def start_batches(
     for output in outputs:
         if output.last_batch() >= 0:
             _require_saved_progress(stream.sparkSession, progress, output.path)
-        elif progress.has_finished_a_batch(stream.sparkSession):
+        elif progress.last_batch(stream.sparkSession) >= 0:
             raise ValueError(f"{output.path} lacks the batches that {progress.folder} has passed")
 
     def process(batch: DataFrame, number: int) -> None:
@@ -122,25 +145,25 @@ def start_batches(
             batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(process)
-    return _start(stream.sparkSession, writer, progress, flush_state=False)
+    return _start(stream.sparkSession, writer, progress)
 
 
 def start_fan_out(
     stream: DataFrame,
     outputs: Mapping[str, Callable[[DataFrame], DataFrame]],
     progress: Progress,
-    prepare: Callable[[DataFrame, int], DataFrame] = lambda batch, number: batch,
+    prepare: Callable[[DataFrame, int, bool], DataFrame] = lambda batch, number, is_retry: batch,
 ) -> StreamingQuery:
     """Feed several output folders from one stream, each through its own transformation.
 
     After a failure between two writes, the retried batch goes only to the outputs that lack it.
-    ``prepare`` is the step that the outputs share. It is not cached, since scanning a batch again
-    costs less than caching it.
+    ``prepare`` is the step that the outputs share, and is told if one of them has the batch. It is
+    not cached, since scanning a batch again costs less than caching it.
     """
     tables = {StoredTable(stream.sparkSession, path): shape for path, shape in outputs.items()}
 
     def write_all(batch: DataFrame, number: int) -> None:
-        shared = prepare(batch, number)
+        shared = prepare(batch, number, any(table.has_batch(number) for table in tables))
         in_parallel(lambda table: table.append(tables[table](shared), number), tables)
 
     return start_batches(stream, write_all, list(tables), progress)
@@ -163,34 +186,51 @@ def start_updates(aggregate: DataFrame, table: UpsertTable, progress: Progress)
 def finish(query: StreamingQuery) -> RunReport:
     """Wait for a job to end, raise its failure if it had one, and report on the run."""
     query.awaitTermination()
-    batches = [update for update in query.recentProgress if "addBatch" in update.durationMs]
-    operators = [operator for batch in batches for operator in batch.stateOperators]
-    observed: Counter[str] = Counter()
-    for batch in batches:
-        for group, counters in batch.observedMetrics.items():
-            observed.update({f"{group}.{name}": n for name, n in counters.asDict().items()})
+    spark, progress, before = _origins[query]
+    last = progress.last_batch(spark)
+    totals, earlier = progress.counts(spark, last), progress.counts(spark, before)
+    observed = {name: count - earlier[name] for name, count in totals.items() if name != RETAINED}
+    operators = query.lastProgress.stateOperators if query.lastProgress else []
     report = RunReport(
-        batches=len(batches),
-        rows_in_state=sum(o.numRowsTotal for last in batches[-1:] for o in last.stateOperators),
-        rows_evicted=sum(operator.numRowsRemoved for operator in operators),
-        rows_behind_watermark=sum(operator.numRowsDroppedByWatermark for operator in operators),
-        observed=dict(observed),
+        batches=last - before,
+        rows_in_state=totals[RETAINED] + sum(operator.numRowsTotal for operator in operators),
+        rows_evicted=observed.pop(EVICTED, 0),
+        rows_late=observed.pop(LATE, 0),
+        observed=observed,
     )
     _log.log(logging.WARNING if report.rows_left_out else logging.INFO, "%s", report)
     return report
 
 
-def _start(
-    spark: SparkSession, writer: DataStreamWriter, progress: Progress, flush_state: bool
-) -> StreamingQuery:
+def await_batch(query: StreamingQuery, batch: int) -> None:
+    """Wait until a running job has finished a batch.
+
+    ``processAllAvailable`` alone may return on a look for input that began before the input came.
+    """
+    spark, progress, _ = _origins[query]
+    query.processAllAvailable()
+    while query.isActive and progress.last_batch(spark) < batch:
+        query.processAllAvailable()
+
+
+def continuing(earlier: StreamingQuery, query: StreamingQuery) -> StreamingQuery:
+    """Have the report on ``query`` take in the ``earlier`` run of the same job."""
+    _origins[query] = _origins[earlier]
+    return query
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter, progress: Progress) -> StreamingQuery:
+    origin = spark, progress, progress.last_batch(spark)
     pace = {"processingTime": progress.every} if progress.every else {"availableNow": True}
     writer = writer.option("checkpointLocation", progress.path("checkpoint")).trigger(**pace)
     # A query copies the session's settings as it starts, so they can be put back right after.
-    with _starting, settings(spark, _stream_settings(spark, progress, flush_state)):
-        return writer.start()
+    with _starting, settings(spark, _stream_settings(spark, progress)):
+        query = writer.start()
+    _origins[query] = origin
+    return query
 
 
-def _stream_settings(spark: SparkSession, progress: Progress, flush_state: bool) -> dict[str, str]:
+def _stream_settings(spark: SparkSession, progress: Progress) -> dict[str, str]:
     """The job's own settings, and defaults for those that the session leaves open."""
     # Unlike the default INT96, this timestamp encoding lets readers skip files by time.
     defaults = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
@@ -210,7 +250,6 @@ def _stream_settings(spark: SparkSession, progress: Progress, flush_state: bool)
             f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
         )
     chosen = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    chosen["spark.sql.streaming.noDataMicroBatches.enabled"] = str(flush_state).lower()
     if progress.state_partitions:
         chosen["spark.sql.shuffle.partitions"] = str(progress.state_partitions)
     return chosen

@@ -1,19 +1,32 @@
 """The coupon join: its window, its state, late records, and their repair."""
 
-from pathlib import Path
-
 import pytest
+from pyspark.sql import functions as F
 
 from rillway.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
 from rillway.jobs import discounts as jobs
-from rillway.plans.discounts import AFTER_LAUNCH, EITHER_SIDE, discounted_purchases
+from rillway.operators import skew
+from rillway.operators.interval import interval_join
+from rillway.plans.discounts import AFTER_LAUNCH, EITHER_SIDE, discounted_purchases, is_on_time
+from rillway.queries.discounts import ON_TIME_DISCOUNTS_SQL
 from rillway.records import COUPON, PURCHASE
+from rillway.session import settings
 from rillway.sources.stored import read_output
+from rillway.sources.tables import read_topics
 from rillway.sources.topics import Location, stream_log
-from rillway.streaming.retained import evicted_folders
+from rillway.streaming.retained import evicted_folders, late_records
 from rillway.streaming.runner import finish
-from tests.builders import T0, Topic, coupon, failing_after_write, failing_write, purchase, table
-from tests.compare import rows_of
+from tests.builders import (
+    T0,
+    Topic,
+    arriving_files,
+    coupon,
+    failing_after_write,
+    failing_write,
+    purchase,
+    table,
+)
+from tests.compare import assert_same_result, rows_of, run_sql
 
 OFFSETS_MS = [-300_001, -300_000, -1, 0, 180_000, 300_000, 300_001, 480_000]
 
@@ -104,30 +117,70 @@ def test_state_outlasts_the_latest_acceptable_record_and_is_then_dropped(run, pa
     for seq in (2, 3):
         ahead(seq, 2 * DAY_MS + HOUR_MS)
     report = run(jobs.start_discounts, [], [purchase(9, 0, sent_ms=DAY_MS)])
-    assert (pairs(), report.rows_behind_watermark) == ([(1, 9)], 0)
+    assert (pairs(), report.rows_late) == ([(1, 9)], 0)
 
-    ahead(4, 30 * DAY_MS)
-    assert ahead(5, 30 * DAY_MS).rows_evicted == report.rows_in_state
+    last = ahead(4, 12 * DAY_MS)
+    assert (last.rows_evicted, last.rows_in_state) == (report.rows_in_state, 2)
 
 
-def test_a_record_far_out_of_sending_order_is_dropped_and_reported(run, pairs):
+def test_a_record_far_out_of_sending_order_is_listed_and_still_joins(spark, run, pairs, progress):
     run(jobs.start_discounts, [coupon(1, 0)], [])
-    for seq in (2, 3):
-        run(jobs.start_discounts, [coupon(seq, 9 * DAY_MS)], [purchase(seq, 10 * DAY_MS)])
+    run(jobs.start_discounts, [coupon(2, 9 * DAY_MS)], [purchase(2, 10 * DAY_MS)])
+    assert late_records(spark, progress).isEmpty()
     report = run(jobs.start_discounts, [], [purchase(4, 0)])
-    assert (pairs(), report.rows_behind_watermark, report.rows_left_out) == ([], 1, 1)
+    assert (pairs(), report.rows_late, report.rows_left_out) == ([(1, 4)], 1, 0)
+    assert rows_of(late_records(spark, progress).select(PURCHASE.schema.names)) == [purchase(4, 0)]
 
 
-@pytest.mark.parametrize("hours", [1, 8], ids=["one burst", "steadily hot"])
-def test_a_hot_product_keeps_its_lanes_on_restart(spark, at_scale, run, output, progress, hours):
-    offers = [coupon(seq, seq % hours * HOUR_MS) for seq in range(8 * hours)]
-    rush = [purchase(seq, seq % hours * HOUR_MS) for seq in range(12 * hours)]
-    history = table(spark, COUPON.schema, offers), table(spark, PURCHASE.schema, rush)
-    run(jobs.start_discounts, offers[:5], rush[5:], history=history)
-    saved = progress.remember(spark, "lanes", list)
-    assert sorted((side, lanes) for side, _, lanes in saved) == [("left", 2), ("right", 3)]
-    run(jobs.start_discounts, offers[5:], rush[:5])
-    assert rows_of(read_output(spark, output)) == rows_of(discounted_purchases(*history))
+def test_a_sender_whose_clock_is_far_ahead_makes_nothing_late(run, pairs):
+    run(jobs.start_discounts, [coupon(1, 0)], [purchase(1, 0)])
+    run(jobs.start_discounts, [coupon(2, 400 * DAY_MS)], [purchase(2, 400 * DAY_MS)])
+    report = run(jobs.start_discounts, [coupon(3, HOUR_MS)], [purchase(3, HOUR_MS)])
+    assert (pairs(), report.rows_late) == ([(1, 1), (2, 2), (3, 3)], 0)
+
+
+def test_files_in_any_order_give_every_pair_and_count_every_batch(
+    spark, sample_dir, tmp_path, output, progress
+):
+    logs = read_topics(spark, sample_dir, COUPON, PURCHASE)
+    order = [3, 4, 5, 0, 1, 2]
+    files = {each: arriving_files(log, tmp_path / each.topic, order) for each, log in logs.items()}
+    streams = [stream_log(spark, location, each.schema) for each, location in files.items()]
+    with settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": "2"}):
+        report = finish(jobs.start_discounts(*streams, output, progress))
+    assert_same_result(read_output(spark, output), run_sql(sample_dir, ON_TIME_DISCOUNTS_SQL))
+    assert (report.batches, report.observed["purchases.read"]) == (6, logs[PURCHASE].count())
+    assert report.rows_left_out == sum(log.where(~is_on_time()).count() for log in logs.values())
+    assert report.rows_late == late_records(spark, progress).count() > 3 * report.rows_in_state
+
+
+def test_a_product_that_turns_hot_after_the_first_start_gets_lanes(
+    spark, at_scale, run, output, monkeypatch
+):
+    def recording(*arguments, measure=skew.measure_pair_lanes):
+        measured.append(lanes := measure(*arguments))
+        return lanes
+
+    measured = []
+    monkeypatch.setattr(skew, "measure_pair_lanes", recording)
+    offers, rush = [coupon(seq, seq) for seq in range(40)], [purchase(seq, 0) for seq in range(60)]
+    run(jobs.start_discounts, offers[:1], rush[:1])
+    assert not any(map(any, measured))
+    run(jobs.start_discounts, offers[1:], rush[1:])
+    assert any(map(all, measured))
+    logs = table(spark, COUPON.schema, offers), table(spark, PURCHASE.schema, rush)
+    assert rows_of(read_output(spark, output)) == rows_of(discounted_purchases(*logs))
+
+
+def test_a_burst_with_few_rows_but_most_pairs_is_spread_over_tasks(spark):
+    log = spark.range(200_000).selectExpr(
+        "id AS seq", "IF(id < 5000, 'lamp', string(id)) AS key", f"{T0} + id % 100 AS time"
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = interval_join(log, log, "key", "time", EITHER_SIDE, "coupon")
+        by_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 5_000**2 + 195_000
+    assert max(by_task) < sum(by_task) / 10
 
 
 def test_the_window_cannot_change_under_saved_state(run):
@@ -155,12 +208,7 @@ def test_discount_costs_count_a_retried_batch_once(spark, run, output):
     assert (product, str(day), count, cost) == ("lamp", "2024-01-01", 3, 7.5)
 
 
-@pytest.mark.parametrize("on_cluster", [False, True], ids=["state in memory", "state in RocksDB"])
-def test_a_purchase_is_full_price_only_when_no_coupon_can_come(
-    spark, run, output, progress, monkeypatch, on_cluster
-):
-    monkeypatch.setattr("rillway.streaming.runner.is_local", lambda spark: not on_cluster)
-
+def test_a_purchase_is_full_price_only_when_no_coupon_can_come(spark, run, output):
     def settled(coupons, purchases, **options):
         run(jobs.start_full_price, coupons, purchases, **options)
         return [row[0] for row in rows_of(read_output(spark, output))]
@@ -171,7 +219,26 @@ def test_a_purchase_is_full_price_only_when_no_coupon_can_come(
     assert settled([coupon(2, week, product="rug")], [purchase(3, week)]) == [2]
     assert settled([], [], final=True) == [2, 3]
     assert settled([], [], final=True) == [2, 3]
-    assert any(Path(progress.folder).rglob("*.changelog")) == on_cluster
+
+
+def test_late_purchases_are_settled_and_late_coupons_reported(spark, run, output, progress):
+    later = 9 * DAY_MS
+    run(jobs.start_full_price, [coupon(1, 0), coupon(2, later)], [purchase(1, HOUR_MS)])
+    run(jobs.start_full_price, [], [purchase(2, later)])
+    late = [coupon(3, HOUR_MS)], [purchase(3, 0), purchase(4, 2 * HOUR_MS)]
+    assert run(jobs.start_full_price, *late, final=True).rows_late == 3
+    assert rows_of(read_output(spark, output).select("seq")) == [(1,), (4,)]
+    contradicted = jobs.contradicted_full_price(spark, output, progress)
+    assert rows_of(contradicted) == [(*purchase(1, HOUR_MS), 1)]
+
+
+def test_the_time_rule_of_each_topic_drives_the_stream(run, pairs):
+    terms = jobs.Terms(time_rules={"coupon": "metadata", "purchase": "timestamp_ms + 60000"})
+    bought = [purchase(1, 0), purchase(2, HOUR_MS - 6 * MINUTE_MS)]
+    run(jobs.start_discounts, [coupon(1, 0, sent_ms=HOUR_MS)], bought, terms=terms)
+    assert pairs() == [(1, 2)]
+    with pytest.raises(ValueError, match="no event-time rule for topic purchase"):
+        jobs.Terms(time_rules={"coupon": "payload"})
 
 
 def test_closing_the_full_price_job_waits_for_input_that_takes_several_batches(
@@ -194,16 +261,23 @@ class TestLiveJoin:
 
     def test_a_fast_stream_waits_for_a_slow_one(self, send, pairs):
         send([coupon(1, -DAY_MS)], [purchase(1, 0), purchase(2, 4 * DAY_MS)])
-        send([coupon(2, 0, sent_ms=4 * DAY_MS)], [])
+        assert send([coupon(2, 0)], []).rows_late == 0
         assert pairs() == [(2, 1)]
 
+    def test_retention_holds_within_a_batch_as_it_does_between_batches(self, send, pairs):
+        def on_the_edge(seq):
+            return [purchase(seq, 0, sent_ms=DAY_MS), purchase(seq + 1, 0, sent_ms=DAY_MS + 1)]
+
+        send([coupon(1, 0)], on_the_edge(1))
+        send([], on_the_edge(3))
+        assert pairs() == [(1, 1), (1, 3)]
+
     def test_an_idle_stream_does_not_stop_eviction(self, spark, send, pairs, progress):
         send([], [purchase(1, 0)])
-        send([], [purchase(2, 7 * DAY_MS)])
-        send([coupon(1, 0), coupon(2, 7 * DAY_MS)], [])
-        assert pairs() == [(2, 2)]
+        assert send([], [purchase(2, 8 * DAY_MS)]).rows_evicted == 1
         assert evicted_folders(spark, progress) == []
-        send([coupon(3, 8 * DAY_MS)], [])
+        send([coupon(2, 8 * DAY_MS)], [])
+        assert pairs() == [(2, 2)]
         evicted = spark.read.parquet(*evicted_folders(spark, progress))
         assert rows_of(evicted.select("topic", "seq")) == [("purchase", 1)]
 
