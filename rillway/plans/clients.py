@@ -48,12 +48,8 @@ def previous_status() -> dict[str, Total]:
 
 
 def status_changes(records: DataFrame) -> DataFrame:
-    """Of records that carry the ``previous`` status, those that change it.
-
-    A record that turns up after a later one of the same client is out of date and changes nothing.
-    """
+    """Of records that carry the ``previous`` status, those that change it."""
     is_vip = F.col("vip").eqNullSafe(True)
-    is_news = F.col("previous").isNull() | (F.col("seq") > F.col("previous.seq"))
-    changed = records.where(is_news & (is_vip != F.col("previous.is_vip").eqNullSafe(True)))
+    changed = records.where(is_vip != F.col("previous.is_vip").eqNullSafe(True))
     change = F.when(is_vip, "gained").otherwise("lost")
     return changed.select("seq", "record_key", "record_time", change.alias("status_change"))

@@ -7,43 +7,77 @@ divide hot keys. State is stored per batch, so a retried batch starts from the s
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillway.operators.running import Total, combine_totals, contributions, running_totals
-from rillway.session import cached
+from rillway.operators.skew import Slices
 from rillway.sources.stored import StoredTable
 from rillway.sources.upserts import UpsertTable
+from rillway.streaming.notes import Notes
 from rillway.streaming.runner import Progress, start_batches
 
 
+class OutOfOrder(ValueError):
+    """A record came after a later one of its key, so totals that are already written are wrong."""
+
+
 class RunningState:
     """Running totals that continue from batch to batch. Keys must not be null.
 
-    Batches count in the order they arrive; within a batch, ``seq`` decides.
+    Within a batch, ``seq`` decides the order. A batch that goes back below the highest ``seq`` of
+    one of its keys is refused, unless ``by_arrival`` lets batches count in the order they come.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], totals: Mapping[str, Total]
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        totals: Mapping[str, Total],
+        by_arrival: bool = False,
     ):
-        self._keys = keys
-        self._totals = totals
-        self._saved = UpsertTable(spark, path, lambda rows: combine_totals(rows, keys, totals))
+        seq = F.col("seq")
+        extent = {"rows": Total.count(), "first": Total.least(seq), "last": Total.greatest(seq)}
+        self._keys, self._totals, self._by_arrival = list(keys), totals, by_arrival
+        self._kept = {**totals, **extent}
+        self._saved = UpsertTable(spark, path, lambda rows: combine_totals(rows, keys, self._kept))
+        self._highest_seq = Notes(spark, f"{path}/highest_seq")
 
     def advance(self, batch: DataFrame, number: int, include_current: bool = True) -> DataFrame:
         """Save what the batch adds, and return its rows with the totals so far."""
-        self._saved.upsert(contributions(batch, self._totals), number)
+        self._saved.upsert(contributions(batch, self._kept), number)
+        added = self._saved.read_batches([number])
+        rows, first, last = added.agg(F.sum("rows"), F.min("first"), F.max("last")).first()
+        opening = self._saved.rows_changed_by(number, self._keys) if number else None
+
+        highest = self._highest_seq.get(number - 1, -math.inf)
+        if rows and first <= highest and not self._by_arrival:
+            self._require_order(added, opening)
+        self._highest_seq.add(number, max(highest, last) if rows else highest)
         return running_totals(
             batch,
             self._keys,
             ["seq"],
             self._totals,
-            opening=self._saved.rows_changed_by(number, self._keys) if number else None,
+            opening=opening,
             include_current=include_current,
+            slices=Slices.spaced(added, rows or 0, self._keys, "seq"),
         )
 
+    def _require_order(self, added: DataFrame, opening: DataFrame) -> None:
+        earlier = opening.select(*self._keys, F.col("last").alias("earlier"))
+        behind = added.join(earlier, self._keys).where("first < earlier")
+        if found := behind.select("first", "earlier", *self._keys).first():
+            raise OutOfOrder(
+                f"seq {found[0]} of {found[2:]} came after its seq {found[1]}; "
+                "start anew with the files in order or in one batch, or run a backfill"
+            )
+
 
 def start_changelog(
     stream: DataFrame,
@@ -61,7 +95,6 @@ def start_changelog(
     changelog = StoredTable(stream.sparkSession, output)
 
     def append_updates(batch: DataFrame, number: int) -> None:
-        with cached(prepare(batch)) as records:
-            changelog.append(state.advance(records, number).select("seq", key, *totals), number)
+        changelog.append(state.advance(prepare(batch), number).select("seq", key, *totals), number)
 
     return start_batches(stream, append_updates, [changelog], progress)
