@@ -1,7 +1,8 @@
-"""Avro's binary encoding of flat records, for a whole Arrow batch at a time.
+"""Avro's binary encoding of records, for a whole Arrow batch at a time.
 
 Integers are zigzag varints, floats are little-endian, a boolean is one byte, and text is a varint
-length followed by UTF-8. The loops run over fields, never over rows. This stands in for
+length followed by UTF-8. The loops run over fields, never over rows. Fields of primitive types
+are read, optional or not, and those of any other type are passed over. This stands in for
 ``from_avro`` and ``to_avro``, which need the optional ``spark-avro`` module and read only one
 writer schema at a time.
 """
@@ -16,6 +17,11 @@ import pyarrow.compute as pc
 
 PRIMITIVES = ("null", "boolean", "int", "long", "float", "double", "bytes", "string")
 
+# A primitive's name, a union's branches, or a complex type as ``avro_schemas`` reduces it.
+Kind = str | list | dict
+Fields = Mapping[str, Kind]
+
+_DEEPEST_NESTING = 100
 _NUMPY_TYPES = {"boolean": "?", "int": "<i4", "long": "<i8", "float": "<f4", "double": "<f8"}
 
 # The well-formed UTF-8 byte sequences, as the Unicode Standard lists them.
@@ -31,32 +37,39 @@ _WELL_FORMED_UTF8 = (
 )
 
 
-def read_records(bodies: pa.Array, layouts: pa.Array, wanted: Mapping[str, str]) -> pa.Array:
+def reads_as(written: Kind | None, wanted: str | None) -> bool:
+    """Whether a value of one type can be read as the other; an int widens to a long."""
+    return written == wanted or (written, wanted) == ("int", "long")
+
+
+def read_records(
+    bodies: pa.Array, schema_ids: pa.Array, writers: Mapping[int, Fields], wanted: Mapping[str, str]
+) -> pa.Array:
     """The ``wanted`` fields of each body as a struct, which is null if the body is malformed.
 
-    A row's layout lists the fields it was written with, as in ``age:int,note:null|string``.
-    Rows without a layout are passed over.
+    A field that was not written, or written as null, is null. Rows without an id are passed over.
     """
     cursor = _Cursor(bodies)
     values = {name: _blank(kind, len(bodies)) for name, kind in wanted.items()}
-    encoded = layouts.dictionary_encode()
-    layout_of = encoded.indices.fill_null(-1).to_numpy()
-    for index, layout in enumerate(encoded.dictionary.to_pylist()):
-        rows = np.flatnonzero(layout_of == index)
-        for name, _, kind in (field.partition(":") for field in layout.split(",")):
-            value = cursor.read(kind, rows)
-            if wanted.get(name) == kind or (wanted.get(name), kind) == ("long", "int"):
-                values[name][rows] = value
-
-    failed = cursor.failed | (layout_of < 0)
-    columns = [
-        cursor.cut(values[name][~failed]).cast(pa.string())
-        if kind == "string"
-        else pa.array(values[name][~failed])
-        for name, kind in wanted.items()
-    ]
-    decoded = pa.StructArray.from_arrays(columns, list(wanted))
-    return decoded.take(pa.array(np.cumsum(~failed) - 1, mask=failed))
+    filled = {name: np.zeros(len(bodies), bool) for name in wanted}
+    encoded = schema_ids.dictionary_encode()
+    writer_of = encoded.indices.fill_null(-1).to_numpy()
+    for index, schema_id in enumerate(encoded.dictionary.to_pylist()):
+        rows = np.flatnonzero(writer_of == index)
+        for name, kind in writers[schema_id].items():
+            for branch, chosen in cursor.branches(kind, rows):
+                value = cursor.read(branch, chosen)
+                if reads_as(branch, wanted.get(name)):
+                    values[name][chosen], filled[name][chosen] = value, True
+
+    failed = cursor.failed | (writer_of < 0)
+    columns = []
+    for name, kind in wanted.items():
+        present = filled[name] & ~failed
+        found = values[name][present]
+        dense = cursor.cut(found).cast(pa.string()) if kind == "string" else pa.array(found)
+        columns.append(dense.take(pa.array(np.cumsum(present) - 1, mask=~present)))
+    return pa.StructArray.from_arrays(columns, list(wanted), mask=pa.array(failed))
 
 
 def write_records(columns: Sequence[pa.Array], kinds: Sequence[str]) -> pa.Array:
@@ -80,14 +93,17 @@ class _Cursor:
         self._position, self._end = bounds[:-1].copy(), bounds[1:]
         self.failed = np.zeros(len(bodies), bool)
 
-    def read(self, kind: str, rows: np.ndarray) -> np.ndarray | None:
-        """Read one field in ``rows``. Text is returned as (start, stop) spans for ``cut``."""
-        if "|" in kind:
-            branches = kind.split("|")
-            chosen = self._varint(rows, 32)
-            self.failed[rows] |= (chosen < 0) | (chosen >= len(branches))
-            for index, branch in enumerate(branches):
-                self.read(branch, rows[chosen == index])
+    def branches(self, kind: Kind, rows: np.ndarray) -> list[tuple[Kind, np.ndarray]]:
+        """Read a union's choice, and part ``rows`` by it. Any other type is its only branch."""
+        if not isinstance(kind, list):
+            return [(kind, rows)]
+        chosen = self._choice(rows, len(kind))
+        return [(branch, rows[chosen == index]) for index, branch in enumerate(kind)]
+
+    def read(self, kind: str | dict, rows: np.ndarray, depth: int = 0) -> np.ndarray | None:
+        """Read one value in ``rows``. Text is returned as (start, stop) spans for ``cut``."""
+        if isinstance(kind, dict):
+            self._pass_over(kind, rows, depth)
         elif kind in ("int", "long"):
             return self._varint(rows, 32 if kind == "int" else 64)
         elif kind in ("string", "bytes"):
@@ -112,6 +128,36 @@ class _Cursor:
         alternating = pa.Array.from_buffers(pa.large_binary(), spans.size, buffers)
         return alternating.take(np.arange(0, spans.size, 2))
 
+    def _pass_over(self, kind: dict, rows: np.ndarray, depth: int) -> None:
+        def pass_values(kinds: Sequence[Kind], some: np.ndarray) -> None:
+            for each in kinds:
+                for branch, chosen in self.branches(each, some):
+                    self.read(branch, chosen, depth + 1)
+
+        self.failed[rows] |= depth > _DEEPEST_NESTING
+        rows = rows[~self.failed[rows]]
+        if kind["type"] == "enum":
+            self._choice(rows, kind["size"])
+        elif kind["type"] == "fixed":
+            self._advance(rows, kind["size"])
+        elif kind["type"] == "record" and rows.size:
+            pass_values(kind["fields"], rows)
+        # Arrays and maps are blocks of entries; a negative count is followed by the block's size.
+        while "entry" in kind and rows.size:
+            counts = self._varint(rows, 64)
+            self._advance(rows[counts < 0], self._varint(rows[counts < 0], 64))
+            left = np.maximum(counts, 0)
+            while (active := np.flatnonzero((left > 0) & ~self.failed[rows])).size:
+                before = self._position[rows[active]]
+                pass_values(kind["entry"], rows[active])
+                left[active] = np.where(self._position[rows[active]] > before, left[active] - 1, 0)
+            rows = rows[(counts != 0) & ~self.failed[rows]]
+
+    def _choice(self, rows: np.ndarray, options: int) -> np.ndarray:
+        chosen = self._varint(rows, 32)
+        self.failed[rows] |= (chosen < 0) | (chosen >= options)
+        return chosen
+
     def _advance(self, rows: np.ndarray, length: np.ndarray | int) -> np.ndarray:
         start = self._position[rows]
         fits = (length >= 0) & (length <= self._end[rows] - start)

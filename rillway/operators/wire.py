@@ -1,8 +1,8 @@
 """Records as they travel: the byte 0, a four-byte big-endian schema id, then Avro binary.
 
-Spark reads the header, joins each record to the schema it was written under, and sorts out the
-records that cannot be read. Only the remaining bodies are decoded, in Arrow batches. No record
-can make a job fail: each gets a ``status``.
+Spark reads the header and sorts out the records that cannot be read. Only the remaining bodies
+are decoded, in Arrow batches, each under the schema it was written with. No record can make a job
+fail: each gets a ``status``.
 """
 
 from __future__ import annotations
@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from rillway.functions import avro_binary
-from rillway.operators.lookup import FOUND, Lookup
-from rillway.records import RecordType
+from rillway.functions.avro_schemas import missing_fields, writer_fields
+from rillway.records import FIELD_ALIASES, RecordType
 
 OK = "ok"
 
 _MAGIC = b"\x00"
 _HEADER_BYTES = 5
+_MOST_SCHEMAS = 50_000
 
 # The codec travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(avro_binary)
@@ -55,57 +56,82 @@ def long_bytes(value: Column) -> Column:
 class Decoder:
     """Decodes the topics of ``record_types``, given a table of the registered schemas.
 
-    Fields are matched by name, an int may be read as a long, and extra fields and trailing bytes
-    are ignored. ``status`` is the first of these that applies:
+    Fields are matched by name or by ``aliases``, and may be optional. An int may be read as a long,
+    and extra fields of any type and trailing bytes are ignored. The schemas travel with the tasks,
+    so more than 50,000 are refused. ``status`` is the first of these that applies:
 
     ``unknown_topic``   the topic is not one of ``record_types``
     ``deleted``         the payload is null
     ``bad_frame``       the payload does not start with a frame header
     ``unknown_schema``  the schema id is not registered
-    ``incompatible``    the schema lacks a needed field or its type, or is not a flat record
+    ``incompatible``    the schema lacks a needed field or its type, or is not a record
     ``bad_body``        the body is cut short or malformed, or holds invalid UTF-8
+    ``null_field``      a needed field is optional for the writer, and null
     ``ok``              the topic's fields are filled in
     """
 
-    def __init__(self, schemas: DataFrame, record_types: Sequence[RecordType]):
+    def __init__(
+        self,
+        schemas: DataFrame,
+        record_types: Sequence[RecordType],
+        aliases: Mapping[str, str] = FIELD_ALIASES,
+    ):
+        registered = schemas.where("schema_id IS NOT NULL").select("schema_id", "schema_json")
+        entries = registered.take(_MOST_SCHEMAS + 1)
+        if len(entries) > _MOST_SCHEMAS:
+            raise ValueError(f"more than {_MOST_SCHEMAS} schemas; pass those of the job's topics")
+        if len(dict(entries)) < len(set(entries)):
+            raise ValueError("two different schemas are registered under one id")
         self._record_types = record_types
-        served = [F.when(F.size(missing_fields(each)) == 0, each.topic) for each in record_types]
-        layouts = with_fields(schemas).select(
-            F.col("schema_id").alias("_schema_id"),
-            F.array_join("fields", ",").alias("_layout"),
-            F.when(F.col("is_flat"), F.array(*served)).alias("_topics"),
-        )
-        self._layouts = Lookup(layouts, "_schema_id")
+        self._writers = {number: writer_fields(text, aliases) for number, text in entries}
+
+    def missing_fields(self) -> list[tuple[str, int, list[str]]]:
+        """For each topic and schema id, the needed fields that the schema cannot supply."""
+        return [
+            (each.topic, number, missing_fields(fields, each.fields))
+            for each in self._record_types
+            for number, fields in self._writers.items()
+        ]
 
     def decode(self, records: DataFrame) -> DataFrame:
         """Add ``status`` and the payload fields to a table or stream of topics and payloads."""
-        topics = [each.topic for each in self._record_types]
-        readable = F.array_contains("_topics", F.col("topic")).eqNullSafe(True)
-        fault = (
-            F.when(~F.col("topic").isin(topics).eqNullSafe(True), "unknown_topic")
+        topic, schema_id = F.col("topic"), F.col("_schema_id")
+        served = [f"{number} {name}" for name, number, lacks in self.missing_fields() if not lacks]
+        readable = F.concat_ws(" ", schema_id, topic).isin(served)
+        is_known = topic.isin([each.topic for each in self._record_types]).eqNullSafe(True)
+        lacks_value = " OR ".join(
+            f"(topic = '{each.topic}' AND _body.{name} IS NULL)"
+            for each in self._record_types
+            for name in each.fields
+        )
+        status = (
+            F.when(~is_known, "unknown_topic")
             .when(F.col("payload").isNull(), "deleted")
-            .when(F.col("_schema_id").isNull(), "bad_frame")
-            .when(~F.col(FOUND), "unknown_schema")
+            .when(schema_id.isNull(), "bad_frame")
+            .when(~schema_id.isin(list(self._writers)), "unknown_schema")
             .when(~readable, "incompatible")
             .when(F.col("_body").isNull(), "bad_body")
+            .when(F.expr(lacks_value), "null_field")
+            .otherwise(OK)
         )
-        framed = records.withColumn("_schema_id", schema_id_of(F.col("payload")))
-        body = self._read_body(F.when(readable, F.col("_layout")))
         # Filters do not pass a generator, so one on ``status`` cannot decode a record twice.
-        decoded = self._layouts.attach(framed).withColumn("_body", F.explode(F.array(body)))
-        return decoded.select(
-            *records.columns, fault.otherwise(OK).alias("status"), *self._topic_fields()
+        return (
+            records.withColumn("_schema_id", schema_id_of(F.col("payload")))
+            .withColumn("_body", F.explode(F.array(self._read_body(F.when(readable, schema_id)))))
+            .withColumn("status", status)
+            .select(*records.columns, "status", *self._topic_fields())
         )
 
-    def _read_body(self, layout: Column) -> Column:
+    def _read_body(self, schema_id: Column) -> Column:
         wanted = {name: kind for each in self._record_types for name, kind in each.fields.items()}
         columns = {name: each.schema[name] for each in self._record_types for name in each.fields}
+        writers = self._writers
 
         @F.arrow_udf(StructType(list(columns.values())))
-        def read_avro(bodies: pa.Array, layouts: pa.Array) -> pa.Array:
-            return avro_binary.read_records(bodies, layouts, wanted)
+        def read_avro(bodies: pa.Array, schema_ids: pa.Array) -> pa.Array:
+            return avro_binary.read_records(bodies, schema_ids, writers, wanted)
 
-        return read_avro(F.substr("payload", F.lit(_HEADER_BYTES + 1)), layout)
+        return read_avro(F.substr("payload", F.lit(_HEADER_BYTES + 1)), schema_id)
 
     def _topic_fields(self) -> list[Column]:
         """Every payload field, filled only for the topics that declare it."""
@@ -113,8 +139,9 @@ class Decoder:
         for each in self._record_types:
             for name in each.fields:
                 owners.setdefault(name, []).append(each.topic)
+        is_ok = F.col("status") == OK
         return [
-            F.when(F.col("topic").isin(topics), F.col(f"_body.{name}")).alias(name)
+            F.when(is_ok & F.col("topic").isin(topics), F.col(f"_body.{name}")).alias(name)
             for name, topics in owners.items()
         ]
 
@@ -128,24 +155,3 @@ def rename_fields(schemas: DataFrame, new_names: Mapping[str, str]) -> DataFrame
     for old, new in new_names.items():
         renamed = F.regexp_replace(renamed, rf'"name"\s*:\s*"{old}"', f'"name": "{new}"')
     return schemas.withColumn("schema_json", renamed)
-
-
-def with_fields(schemas: DataFrame) -> DataFrame:
-    """Add each schema's ``fields`` as ``name:type`` and whether it ``is_flat``.
-
-    A flat record has only primitive fields and unions of them, which are written ``null|string``.
-    """
-    primitive = f"({'|'.join(avro_binary.PRIMITIVES)})"
-    fields = r"""transform(
-        from_json(schema_json, 'fields array<struct<name: string, type: string>>').fields,
-        f -> f.name || ':' || translate(
-            coalesce(get_json_object(f.type, '$.type'), f.type), ',[]" \t\r\n', '|'))"""
-    is_flat = f"forall(fields, f -> f RLIKE '^[^:,]+:{primitive}([|]{primitive})*$') <=> true"
-    return schemas.withColumn("fields", F.expr(fields)).withColumn("is_flat", F.expr(is_flat))
-
-
-def missing_fields(record_type: RecordType) -> Column:
-    """The fields of ``record_type`` that a schema from ``with_fields`` cannot supply."""
-    needed = ", ".join(f"'{name}:{kind}'" for name, kind in record_type.fields.items())
-    widened = "transform(fields, f -> regexp_replace(f, ':int$', ':long'))"
-    return F.expr(f"array_except(array({needed}), concat(fields, {widened}))")

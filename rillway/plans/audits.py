@@ -13,7 +13,7 @@ from rillway.operators.keyed import merge_topics, with_event_time
 from rillway.operators.lookup import Lookup
 from rillway.operators.running import Total, running_totals
 from rillway.operators.sketches import estimate_quantiles
-from rillway.operators.wire import OK, Decoder, missing_fields, schema_id_of, with_fields
+from rillway.operators.wire import OK, Decoder, schema_id_of
 from rillway.records import RecordType
 
 Logs = Mapping[RecordType, DataFrame]
@@ -119,9 +119,9 @@ def decode_failures(
     archive: DataFrame, schemas: DataFrame, record_types: Sequence[RecordType]
 ) -> DataFrame:
     """The undecodable records by topic, fault and schema id, with any fields that schema lacks."""
+    decoder = Decoder(schemas, record_types)
     failures = (
-        Decoder(schemas, record_types)
-        .decode(archive)
+        decoder.decode(archive)
         .where(F.col("status") != OK)
         .withColumn("schema_id", schema_id_of(F.col("payload")))
         .groupBy("topic", "status", "schema_id")
@@ -131,10 +131,12 @@ def decode_failures(
             F.max("record_time").alias("last_time"),
         )
     )
-    lacking = [F.when(F.col("topic") == each.topic, missing_fields(each)) for each in record_types]
-    listed = F.when(F.col("status") == "incompatible", F.array_join(F.coalesce(*lacking), ", "))
-    layouts = Lookup(with_fields(schemas).select("schema_id", "fields"), "schema_id")
-    return layouts.attach(failures).select(*failures.columns, listed.alias("missing_fields"))
+    lacking = archive.sparkSession.createDataFrame(
+        [(*of, "incompatible", ", ".join(names)) for *of, names in decoder.missing_fields()],
+        "topic string, schema_id long, status string, missing_fields string",
+    )
+    explained = failures.join(lacking, ["topic", "status", "schema_id"], "left")
+    return explained.select(*failures.columns, "missing_fields")
 
 
 def _together(logs: Logs, *columns: Column | str) -> DataFrame:

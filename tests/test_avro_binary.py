@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rillway.functions.avro_binary import read_records, write_records
+from rillway.functions.avro_schemas import writer_fields
 from rillway.records import CLIENT, PURCHASE
 from tests import plain_avro
 from tests.compare import in_order
@@ -27,13 +28,10 @@ BODIES = st.binary(max_size=24) | st.lists(TELLING_BYTES).map(bytes)
 thorough = settings(max_examples=300, deadline=None, database=None)
 
 
-def layout(fields):
-    return ",".join(f"{name}:{kind}" for name, kind in fields.items())
-
-
 def read(bodies, fields, wanted=None):
-    layouts = pa.array([layout(fields)] * len(bodies), pa.string())
-    return read_records(pa.array(bodies, pa.binary()), layouts, wanted or fields).to_pylist()
+    ids = pa.array([1] * len(bodies), pa.int64())
+    records = read_records(pa.array(bodies, pa.binary()), ids, {1: fields}, wanted or fields)
+    return records.to_pylist()
 
 
 def test_the_examples_of_the_avro_specification():
@@ -76,11 +74,34 @@ def test_a_null_value_gives_no_body():
 
 def test_a_batch_may_mix_layouts_and_be_a_slice_of_a_larger_one():
     bodies = pa.array([b"junk", b"\x02a\x04", None, b"\x02\x02x\x06\x02b", b"\x00\x08\x02c"])
-    newer = "note:null|string,n:int,text:string"
-    layouts = pa.array([None, "text:string,n:long", None, newer, newer])
-    assert read_records(bodies[1:], layouts[1:], {"n": "long", "text": "string"}).to_pylist() == [
+    wanted = {"text": "string", "n": "long"}
+    writers = {1: wanted, 2: {"note": ["null", "string"], "n": "int", "text": "string"}}
+    ids = pa.array([None, 1, None, 2, 2])
+    assert read_records(bodies[1:], ids[1:], writers, wanted).to_pylist() == [
         {"n": 2, "text": "a"},
         None,
         {"n": 3, "text": "b"},
         {"n": 4, "text": "c"},
     ]
+
+
+@pytest.mark.parametrize(
+    "kind, well_formed, malformed",
+    [
+        ({"type": "enum", "name": "E", "symbols": ["a", "b"]}, ["00", "02"], ["04", "01"]),
+        ({"type": "fixed", "name": "F", "size": 2}, ["ffff"], []),
+        ({"type": "array", "items": "string"}, ["00", "04026100020000", "0104026100"], ["7e"]),
+        ({"type": "array", "items": "null"}, ["feffffffff0f00"], []),
+        ({"type": "map", "values": ["null", "int"]}, ["040261000262020800"], ["02026104"]),
+        (
+            {"type": "record", "name": "a.R", "fields": [{"name": "r", "type": ["null", "R"]}]},
+            ["00", "020200"],
+            ["02" * 5_000 + "00"],
+        ),
+    ],
+)
+def test_extra_fields_of_any_type_are_passed_over(kind, well_formed, malformed):
+    fields = writer_fields(plain_avro.schema_json("T", {"extra": kind, "n": ["int", "null"]}), {})
+    bodies = [bytes.fromhex(extra + "000e") for extra in well_formed + malformed]
+    expected = [{"n": 7}] * len(well_formed) + [None] * len(malformed)
+    assert read(bodies, fields, {"n": "long"}) == expected
