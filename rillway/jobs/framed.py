@@ -4,13 +4,14 @@ Rows with equal topic and ``seq`` are one record delivered twice, and count once
 be processed goes to a quarantine with its bytes and a ``status`` that says why. A quarantine is
 itself an archive, so it can be fed to a backfill once a missing schema has been registered.
 
-The streams read schemas and stores when they start. After a failure, let a stream finish its
-batch before changing those, or the batch's outputs could disagree with each other.
+The streams take schemas and stores as they are at the start. A batch that an earlier run left
+unfinished is finished under that run's. Their outputs are folders, or a ``Topic`` each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rillway.jobs.discounts import STANDARD_TERMS, Terms, live_join
-from rillway.operators.keyed import map_records, map_values, merge_topics
-from rillway.operators.lookup import FOUND
+from rillway.operators.keyed import map_records, map_values
+from rillway.operators.lookup import FOUND, Lookup
 from rillway.operators.wire import OK, Decoder, frame, long_bytes
 from rillway.plans.clients import vip_clients
 from rillway.plans.discounts import discounted_purchases
@@ -30,6 +31,7 @@ from rillway.records import (
     CLIENT,
     COUPON,
     ENVELOPE,
+    FIELD_ALIASES,
     INPUT_TYPES,
     PURCHASE,
     SALE,
@@ -38,7 +40,9 @@ from rillway.records import (
     RecordType,
 )
 from rillway.session import cached, in_parallel, materialize
+from rillway.sources.broker import Topic, TopicOutput
 from rillway.sources.stored import StoredTable, replace_outputs
+from rillway.streaming.lookups import PinnedTable
 from rillway.streaming.runner import Progress, start_batches
 from rillway.streaming.seen import SeenRows
 from rillway.streaming.state import RunningState
@@ -50,26 +54,40 @@ PURCHASE_SCHEMA_ID = 5
 
 _POSITION = StructType([ARCHIVE["topic"], ARCHIVE["seq"]])
 
-# The rows for each output folder.
-_Outputs = Mapping[str, DataFrame]
+_QUARANTINE = "quarantine"
+_FIELDS = {name: each.schema[name] for each in INPUT_TYPES for name in each.fields}
+_DECODED = StructType([*ARCHIVE, *_FIELDS.values()]).add("status", "string").add("table", "string")
 
+# The rows for each output.
+_Outputs = Mapping[str | Topic, DataFrame]
 
-def decode_archive(archive: DataFrame, schemas: DataFrame, output: str) -> None:
-    """Write one typed table per known topic under ``output``, and a ``quarantine`` beside them."""
-    decoded = _decode_all(archive, schemas, INPUT_TYPES)
-    tables = {f"{output}/{each.topic}": _typed(decoded, each) for each in INPUT_TYPES}
-    replace_outputs({**tables, f"{output}/quarantine": _quarantined(decoded)})
+
+def decode_archive(
+    archive: DataFrame, schemas: DataFrame, output: str, aliases: Mapping[str, str] = FIELD_ALIASES
+) -> None:
+    """Write a typed table per known topic and a quarantine, as ``table=`` folders, in one pass."""
+    decoded = _decoded_once(archive, Decoder(schemas, INPUT_TYPES, aliases))
+    table = F.when(F.col("status") == OK, F.col("topic")).otherwise(_QUARANTINE)
+    stored = StoredTable(archive.sparkSession, output)
+    stored.replace(decoded.withColumn("table", table), partition_by=["table"])
+
+
+def read_decoded(spark: SparkSession, output: str, record_type: RecordType) -> DataFrame:
+    """The typed table that ``decode_archive`` wrote for one topic."""
+    rows = StoredTable(spark, output, _DECODED).read()
+    return rows.where(F.col("table") == record_type.topic).select(*record_type.schema.names)
+
+
+def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    """The records that ``decode_archive`` could not decode, with their bytes and ``status``."""
+    rows = StoredTable(spark, output, _DECODED).read()
+    return _quarantined(rows.where(F.col("table") == _QUARANTINE))
 
 
 def read_decoded_archive(spark: SparkSession, output: str) -> DataFrame:
     """All that ``decode_archive`` wrote, as one table with the fields of every topic."""
-    tables = {
-        each.topic: StoredTable(spark, f"{output}/{each.topic}", each.schema).read()
-        for each in INPUT_TYPES
-    }
-    decoded = merge_topics(tables).withColumn("status", F.lit(OK))
-    failed = StoredTable(spark, f"{output}/quarantine").read().select("topic", *ENVELOPE, "status")
-    return failed.unionByName(decoded, allowMissingColumns=True)
+    rows = StoredTable(spark, output, _DECODED).read()
+    return rows.select("topic", *ENVELOPE, "status", *_FIELDS)
 
 
 def start_framed_vip_filter(
@@ -103,12 +121,12 @@ def start_framed_enrichment(
 
     The output schema requires address and city, so a sale whose store lacks one is quarantined.
     """
-    lookup = store_lookup(stores)
+    lookup = PinnedTable(stores, store_lookup, progress.path("stores"))
     known = F.col(FOUND)
     status = F.coalesce(F.when(known & ~SALE_AND_STORE.is_complete(), "incomplete_store"), "status")
 
     def route(decoded: DataFrame, number: int) -> _Outputs:
-        matched = lookup.attach(decoded).withColumn("status", status)
+        matched = decoded.withColumn("status", status)
         usable = matched.where(F.col("status") == OK)
         return {
             enriched: _reframed(usable.where(known), SALE_AND_STORE, schema_id),
@@ -116,7 +134,7 @@ def start_framed_enrichment(
             quarantine: _quarantined(matched),
         }
 
-    return _start(archive, schemas, [SALE], route, [enriched, errors, quarantine], progress)
+    return _start(archive, schemas, [SALE], route, [enriched, errors, quarantine], progress, lookup)
 
 
 def start_framed_discounts(
@@ -130,7 +148,7 @@ def start_framed_discounts(
 ) -> StreamingQuery:
     """Decode a stream's coupons and purchases, and append the discounted purchases framed.
 
-    A record joins, however late it is, as long as its partner is retained.
+    Two records pair if they were sent within the retention of each other, whenever they arrive.
     """
     join_arrivals = live_join(archive.sparkSession, progress, terms)
 
@@ -142,10 +160,19 @@ def start_framed_discounts(
 
 
 def start_framed_artist_counts(
-    archive: DataFrame, schemas: DataFrame, output: str, quarantine: str, progress: Progress
+    archive: DataFrame,
+    schemas: DataFrame,
+    output: str,
+    quarantine: str,
+    progress: Progress,
+    by_arrival: bool = False,
 ) -> StreamingQuery:
-    """Decode a stream's songs, and append each running count as an artist key and eight bytes."""
-    counts = RunningState(archive.sparkSession, progress.path("totals"), ["artist"], song_counts())
+    """Decode a stream's songs, and append each running count as an artist key and eight bytes.
+
+    ``by_arrival`` is for a topic of several partitions, whose positions have no common order.
+    """
+    spark, saved = archive.sparkSession, progress.path("totals")
+    counts = RunningState(spark, saved, ["artist"], song_counts(), by_arrival)
 
     def route(decoded: DataFrame, number: int) -> _Outputs:
         updates = _framed_counts(counts.advance(plays(decoded), number))
@@ -182,19 +209,30 @@ def _start(
     schemas: DataFrame,
     record_types: Sequence[RecordType],
     route: Callable[[DataFrame, int], _Outputs],
-    outputs: Sequence[str],
+    outputs: Sequence[str | Topic],
     progress: Progress,
+    lookup: PinnedTable[Lookup] | None = None,
 ) -> StreamingQuery:
-    """Decode each batch's new records once, and append what ``route`` makes of them."""
+    """Decode each batch's new records once, look them up, and append what ``route`` makes."""
     spark = archive.sparkSession
-    decoder = Decoder(schemas, record_types)
-    tables = {path: StoredTable(spark, path) for path in outputs}
+    make_decoder = partial(Decoder, record_types=record_types)
+    decoder = PinnedTable(schemas, make_decoder, progress.path("schemas"))
     seen = SeenRows(spark, progress.path("seen"), _POSITION, _POSITION.names, "seq")
+    tables = {
+        output: TopicOutput(spark, output, progress.path("sent"))
+        if isinstance(output, Topic)
+        else StoredTable(spark, output)
+        for output in outputs
+    }
 
     def process(batch: DataFrame, number: int) -> None:
-        with cached(decoder.decode(seen.unseen(batch.distinct(), number))) as decoded:
+        # The positions are a batch's first write, so without them nothing of it is out yet.
+        is_retry = seen.has_batch(number)
+        matcher = lookup.for_batch(is_retry) if lookup else None
+        fresh = seen.unseen(batch.distinct(), number)
+        with cached(decoder.for_batch(is_retry).decode(fresh)) as decoded:
             seen.append(decoded.select(*_POSITION.names), number)
-            routed = route(decoded, number)
+            routed = route(matcher.attach(decoded) if matcher else decoded, number)
             in_parallel(lambda path: tables[path].append(routed[path], number), routed)
 
     records = archive.where(_is_of(record_types))
@@ -204,10 +242,14 @@ def _start(
 def _decode_all(
     records: DataFrame, schemas: DataFrame, record_types: Sequence[RecordType]
 ) -> DataFrame:
-    """Decode each record once for all its readers. Only failed ones keep their bytes."""
-    decoded = Decoder(schemas, record_types).decode(records.select(*ARCHIVE.names).distinct())
-    only_if_failed = F.when(F.col("status") != OK, F.col("payload"))
-    return materialize(decoded.withColumn("payload", only_if_failed), "decoded")
+    """Decode each record once for all its readers."""
+    return materialize(_decoded_once(records, Decoder(schemas, record_types)), "decoded")
+
+
+def _decoded_once(records: DataFrame, decoder: Decoder) -> DataFrame:
+    """Each distinct record decoded. Only failed ones keep their bytes."""
+    decoded = decoder.decode(records.select(*ARCHIVE.names).distinct())
+    return decoded.withColumn("payload", F.when(F.col("status") != OK, F.col("payload")))
 
 
 def _is_of(record_types: Sequence[RecordType]) -> Column:

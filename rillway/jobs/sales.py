@@ -13,7 +13,7 @@ from rillway.operators.lookup import FOUND, Lookup, require_unique
 from rillway.plans import sales as plans
 from rillway.records import SALE, SALE_AND_STORE
 from rillway.session import materialize
-from rillway.sources.stored import StoredTable, replace_outputs
+from rillway.sources.stored import StoredTable, VersionedTable, replace_outputs
 from rillway.streaming.lookups import LiveLookup
 from rillway.streaming.runner import Progress, start_batches, start_fan_out
 from rillway.streaming.state import start_changelog
@@ -47,8 +47,8 @@ def start_live_enrichment(
     """
     stores = LiveLookup(sales.sparkSession, store_table, _open_store_lookup, progress)
 
-    def match(batch: DataFrame, number: int) -> DataFrame:
-        version, lookup = stores.for_batch(number)
+    def match(batch: DataFrame, number: int, is_retry: bool) -> DataFrame:
+        version, lookup = stores.for_batch(number, is_retry)
         return lookup.attach(batch).withColumn("lookup_version", F.lit(version).cast("long"))
 
     def known(matched: DataFrame) -> DataFrame:
@@ -128,19 +128,19 @@ def create_store_table(stores: DataFrame, store_table: str) -> None:
 
 def update_stores(updates: DataFrame, store_table: str) -> None:
     """Publish the next version of a stored lookup, with inserts, replacements and deletions."""
-    current = StoredTable(updates.sparkSession, store_table)
+    current = VersionedTable(updates.sparkSession, store_table)
     changed = plans.apply_store_updates(current.read(), updates)
     _publish(changed, store_table, version=current.last_batch() + 1)
 
 
 def read_stores(spark: SparkSession, store_table: str) -> DataFrame:
     """The newest version of a stored lookup, with the ``last_seq`` that changed each store."""
-    return plans.open_stores(StoredTable(spark, store_table).read())
+    return plans.open_stores(VersionedTable(spark, store_table).read())
 
 
 def _publish(entries: DataFrame, store_table: str, version: int) -> None:
     require_unique(entries, "storeid")
-    StoredTable(entries.sparkSession, store_table).replace(entries, version)
+    VersionedTable(entries.sparkSession, store_table).replace(entries, version)
 
 
 def _open_store_lookup(entries: DataFrame) -> Lookup:

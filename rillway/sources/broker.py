@@ -1,21 +1,74 @@
-"""Adapters between wire-format records and the rows of Spark's Kafka connector.
+"""Named topics of wire-format records, on a broker or in a folder that stands in for one.
 
-The connector itself is the ``spark-sql-kafka-0-10`` package, which has to be added to the session.
+A broker is reached through Spark's Kafka connector, the ``spark-sql-kafka-0-10`` package, which
+has to be added to the session.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillway.records import RecordType
-from rillway.sources.topics import Location
+from rillway.records import ARCHIVE, RecordType
+from rillway.sources.stored import StoredTable
+from rillway.sources.topics import Location, stream_log
+
+# The format of a ``Location`` whose path is a broker's bootstrap servers.
+BROKER = "kafka"
 
 _MAX_PARTITIONS = 2**16
 
 
+@dataclass(frozen=True)
+class Topic:
+    """A topic to publish to: its name, and the broker or the folder of topics that holds it."""
+
+    name: str
+    home: Location
+
+
+class TopicOutput:
+    """Publishes a job's batches as topic name, key bytes and payload bytes.
+
+    A folder gets each batch once, in a subfolder named after the topic. A broker gets it at least
+    once: a batch is sent again if the job fails before it has left its receipt in ``receipts``.
+    """
+
+    def __init__(self, spark: SparkSession, topic: Topic, receipts: str):
+        self._topic = topic
+        home = Location(receipts) if topic.home.format == BROKER else topic.home
+        self._stored = StoredTable(spark, home.child(topic.name))
+        self.path = self._stored.path
+
+    def last_batch(self) -> int:
+        return self._stored.last_batch()
+
+    def append(self, rows: DataFrame, batch: int) -> bool:
+        name, home = self._topic.name, self._topic.home
+        records = to_connector(rows).select(F.lit(name).alias("topic"), "*")
+        if home.format == BROKER and not self._stored.has_batch(batch):
+            send(records, broker_topic(home.path, name, **home.options))
+            records = records.limit(0)
+        return self._stored.append(records, batch)
+
+
+def stream_topics(
+    spark: SparkSession, home: Location, topics: Mapping[str, RecordType]
+) -> DataFrame:
+    """The named ``topics`` of a broker or of an archive folder, as input for the framed jobs."""
+    if home.format == BROKER:
+        return stream_broker(spark, home.path, topics, **home.options)
+    records = stream_log(spark, home, ARCHIVE).where(F.col("topic").isin(list(topics)))
+    return records.withColumn("topic", _record_topic(topics))
+
+
+def send(records: DataFrame, topic: Location) -> None:
+    records.write.save(format=topic.provider, mode="append", **topic.options)
+
+
 def stream_broker(
     spark: SparkSession, servers: str, topics: Mapping[str, RecordType], **options: str
 ) -> DataFrame:
@@ -39,12 +92,9 @@ def from_connector(rows: DataFrame, topics: Mapping[str, RecordType]) -> DataFra
 
     ``seq`` is unique within a topic and keeps the order of each partition.
     """
-    if len(set(topics.values())) < len(topics):
-        raise ValueError("two topics of one record type would have clashing positions")
-    renamed = [F.when(F.col("topic") == name, kind.topic) for name, kind in topics.items()]
     return rows.select(
         (F.col("offset") * _MAX_PARTITIONS + F.col("partition")).alias("seq"),
-        F.coalesce(*renamed, "topic").alias("topic"),
+        _record_topic(topics).alias("topic"),
         F.make_valid_utf8("key").alias("record_key"),
         F.col("timestamp").alias("record_time"),
         F.col("value").alias("payload"),
@@ -54,3 +104,11 @@ def from_connector(rows: DataFrame, topics: Mapping[str, RecordType]) -> DataFra
 def to_connector(records: DataFrame) -> DataFrame:
     """The output of a framed job as the keys and values that the connector sends."""
     return records.selectExpr("binary(record_key) AS key", "payload AS value")
+
+
+def _record_topic(topics: Mapping[str, RecordType]) -> Column:
+    """The name by which the jobs know a record's type, for the name of its topic."""
+    if len(set(topics.values())) < len(topics):
+        raise ValueError("two topics of one record type would have clashing positions")
+    renamed = [F.when(F.col("topic") == name, kind.topic) for name, kind in topics.items()]
+    return F.coalesce(*renamed, "topic")

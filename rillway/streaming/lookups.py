@@ -1,23 +1,27 @@
-"""A lookup that another job keeps changing while a stream reads it."""
+"""Tables beside a stream that may change, while a retried batch has to see them as they were.
+
+Otherwise a batch that failed between two outputs could route a record to both, or to neither. So
+a table's version changes only before a batch of which nothing has been written yet.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
+from typing import Generic, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rillway.operators.lookup import Lookup
-from rillway.sources.stored import StoredTable
+from rillway.sources.stored import VersionedTable
+from rillway.streaming.notes import Notes
 from rillway.streaming.runner import Progress
 
+Wrapped = TypeVar("Wrapped")
 
-class LiveLookup:
-    """Gives each micro-batch the newest published version of a stored table.
 
-    The choice is saved before it is used. Otherwise a batch that failed between two outputs could
-    be retried under a newer version, and route a record to both outputs or to neither.
-    """
+class LiveLookup:
+    """Gives each new micro-batch the newest version of a table that another job publishes."""
 
     def __init__(
         self,
@@ -26,16 +30,38 @@ class LiveLookup:
         wrap: Callable[[DataFrame], Lookup],
         progress: Progress,
     ):
-        self._table = StoredTable(spark, table)
-        if self._table.last_batch() < 0:
+        self._open = partial(VersionedTable, spark, table)
+        if self._open().last_batch() < 0:
             raise FileNotFoundError(f"no lookup has been published at {table}")
         self._wrap = wrap
-        self._remember = partial(progress.remember, spark)
-        self._loaded: tuple[int, Lookup] | None = None
-
-    def for_batch(self, number: int) -> tuple[int, Lookup]:
-        """The version for a batch and its lookup, which is checked once per version."""
-        version = self._remember(f"lookup-version-{number}", self._table.last_batch)
-        if self._loaded is None or self._loaded[0] != version:
-            self._loaded = version, self._wrap(self._table.read_batches([version]))
-        return self._loaded
+        self._adopted = Notes(spark, progress.path("lookup_versions"))
+        self._version = self._adopted.last_batch()
+        self._lookup: Lookup | None = None
+
+    def for_batch(self, number: int, is_retry: bool) -> tuple[int, Lookup]:
+        """The version for a batch and its lookup, which is checked and noted once per version."""
+        table = self._open()
+        if not is_retry and table.last_batch() > self._version:
+            self._version, self._lookup = table.last_batch(), None
+            self._adopted.add(self._version, {"from_batch": number})
+        self._lookup = self._lookup or self._wrap(table.read_batches([self._version]))
+        return self._version, self._lookup
+
+
+class PinnedTable(Generic[Wrapped]):
+    """A table that a job is given at its start, and that it copies to its progress before use."""
+
+    def __init__(self, rows: DataFrame, wrap: Callable[[DataFrame], Wrapped], path: str):
+        # A table that cannot be wrapped is refused here, before the job has written anything.
+        wrap(rows)
+        self._rows, self._wrap = rows, wrap
+        self._copies = VersionedTable(rows.sparkSession, path)
+        self._current: Wrapped | None = None
+
+    def for_batch(self, is_retry: bool) -> Wrapped:
+        if self._current is None:
+            if is_retry:
+                return self._wrap(self._copies.read())
+            self._copies.replace(self._rows)
+            self._current = self._wrap(self._copies.read())
+        return self._current

@@ -3,6 +3,7 @@
 import math
 from dataclasses import replace
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,12 +24,13 @@ from rillway.records import (
 )
 from rillway.session import settings
 from rillway.sources.stored import read_output
-from rillway.streaming.replay import REPLAY_ROWS_PER_CORE, replay
+from rillway.streaming.replay import REPLAY_ROWS_PER_CORE, in_two_runs, replay
 from rillway.streaming.runner import Progress, finish
 from tests import plain_avro
 from tests.builders import (
     T0,
     Topic,
+    arriving_files,
     failing_after_write,
     failing_write,
     purchase,
@@ -93,7 +95,7 @@ class TestClients:
 
         run(client(1, False), client(3, True))
         with failing_write(output):
-            run(client(2, False), client(4, True), deletion(5))
+            run(client(2, False, "bo"), client(4, True), deletion(5))
         run(client(6, True))
         changes = read_output(spark, output).select("seq", "status_change")
         assert rows_of(changes) == [(3, "gained"), (5, "lost"), (6, "gained")]
@@ -218,11 +220,16 @@ class TestSongs:
             (4, "Wren", 2),
         ]
 
-    def test_totals_count_a_retried_batch_once(self, spark, topic, output, progress):
+    @pytest.mark.parametrize("on_cluster", [False, True], ids=["state in memory", "in RocksDB"])
+    def test_totals_count_a_retried_batch_once(
+        self, spark, topic, output, progress, monkeypatch, on_cluster
+    ):
+        monkeypatch.setattr("rillway.streaming.runner.is_local", lambda spark: not on_cluster)
         with failing_after_write(output):
             finish(songs.start_artist_totals(topic.send(*self.PLAYS[:3]), output, progress))
         finish(songs.start_artist_totals(topic.send(*self.PLAYS[3:]), output, progress))
         assert rows_of(songs.read_artist_totals(spark, output)) == [("Owls", 3), ("Wren", 2)]
+        assert any(Path(progress.folder).rglob("*.changelog")) == on_cluster
 
     def test_a_replay_starts_at_a_position_with_new_progress(self, spark, topic, output, progress):
         rows = [song(1, "Owls", at_ms=-1), song(2, None), song(3, "Wren", at_ms=-DAY_MS)]
@@ -356,3 +363,37 @@ def test_a_framed_record_delivered_again_after_a_restart_counts_once(
     run(vip, broken, resent)
     assert rows_of(read_output(spark, output)) == [(1, "ann", 0, payload), (3, "ann", 0, payload)]
     assert rows_of(read_output(spark, errors)) == [(*broken, "bad_body")]
+
+
+@pytest.mark.parametrize("failing", ["enriched", "errors", "quarantine"])
+def test_a_framed_retry_keeps_the_stores_and_schemas_of_its_first_attempt(
+    spark, tmp_path, stores, progress, failing
+):
+    def run(known_schemas, known_stores, *rows):
+        schema = plain_avro.schema_json("Sale", SALE.fields)
+        schemas = table(spark, SCHEMA_REGISTRY, [(n, "Sale", 1, schema) for n in known_schemas])
+        inputs = topic.send(*rows), schemas, known_stores
+        finish(framed.start_framed_enrichment(*inputs, *outputs.values(), progress))
+
+    def sale(seq, schema_id, storeid):
+        values = {"amount": 1.0, "product": "Hat", "storeid": storeid}
+        return seq, "sale", None, 0, plain_avro.encode(schema_id, SALE.fields, values)
+
+    topic = Topic(spark, tmp_path / "archive", ARCHIVE)
+    outputs = {name: f"{tmp_path}/{name}" for name in ("enriched", "errors", "quarantine")}
+    with failing_write(outputs[failing]):
+        run([2], stores, sale(1, 2, 1), sale(2, 2, 9), sale(3, 7, 1))
+    run([2, 7], table(spark, STORES, [(9, "9 Quay", "Hull")]), sale(4, 7, 9))
+    routed = {name: rows_of(read_output(spark, at).select("seq")) for name, at in outputs.items()}
+    assert routed == {"enriched": [(1,), (4,)], "errors": [(2,)], "quarantine": [(3,)]}
+
+
+def test_a_table_of_several_files_is_streamed_where_it_lies(spark, tmp_path, output, progress):
+    rows = [song(seq, "Owls") for seq in range(6)]
+    arriving_files(table(spark, SONG.schema, rows), tmp_path / "song_events.parquet", [2, 0, 1])
+    sizes = []
+    for (stream,) in in_two_runs(spark, str(tmp_path), f"{tmp_path}/work", "song_events"):
+        finish(transfer.start_mirror(stream, output, progress))
+        sizes.append(read_output(spark, output).count())
+    assert (sizes, rows_of(read_output(spark, output))) == ([2, 6], rows)
+    assert not (tmp_path / "work").exists()
