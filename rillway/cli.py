@@ -6,13 +6,13 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from rillway.jobs.discounts import Terms
-from rillway.launcher import JOBS, launch
+from rillway.jobs.discounts import STANDARD_TERMS
+from rillway.launcher import JOBS, TOPIC_JOBS, launch, launch_between_topics
 from rillway.operators.interval import JoinWindow
 from rillway.queries import catalogue
 from rillway.sources.topics import Location
@@ -35,22 +35,38 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("jobs", help="list the streaming jobs").set_defaults(run=_list_jobs)
     commands.add_parser("queries", help="list the queries").set_defaults(run=_list_queries)
 
-    start = commands.add_parser("start", help="start or resume a streaming job")
-    start.add_argument("job", choices=JOBS, metavar="job")
     named = {"action": "append", "type": _name_and_value, "default": [], "metavar": "NAME=VALUE"}
-    start.add_argument("--input", help="the path of one of the job's inputs", **named)
-    start.add_argument("--output", help="the path of one of the job's outputs", **named)
-    start.add_argument("--progress", required=True, help="folder for the job's position and state")
-    start.add_argument("--format", default="parquet", help="file format of the inputs")
-    start.add_argument("--read-option", help="such as maxBytesPerTrigger=1000000000", **named)
-    start.add_argument("--every", help="keep running, with a batch every '10 seconds' or the like")
-    start.add_argument("--state-partitions", type=int, help="fixed on the first start")
-    start.add_argument(
+    job = argparse.ArgumentParser(add_help=False)
+    job.add_argument("--input", help="the path of one of the job's inputs", **named)
+    job.add_argument("--progress", required=True, help="folder for the job's position and state")
+    job.add_argument("--format", default="parquet", help="format of the inputs, or of the source")
+    job.add_argument("--output-format", default="parquet", help="of the outputs, or of the sink")
+    job.add_argument("--read-option", help="such as maxBytesPerTrigger=1000000000", **named)
+    job.add_argument("--alias", help="a producer's name for a field: name=clientname", **named)
+    job.add_argument("--time-rule", help="per topic: coupon=payload or coupon=metadata", **named)
+    job.add_argument("--every", help="keep running, with a batch every '10 seconds' or the like")
+    job.add_argument("--state-partitions", type=int, help="fixed on the first start")
+    job.add_argument(
         "--window-ms", type=int, nargs=2, metavar=("BEFORE", "AFTER"), help="bounds of an offer"
     )
+
+    start = commands.add_parser("start", parents=[job], help="start or resume a streaming job")
+    start.add_argument("job", choices=JOBS, metavar="job")
+    start.add_argument("--output", help="the path of one of the job's outputs", **named)
     start.add_argument("--final", action="store_true", help="settle and close the full_price job")
     start.set_defaults(run=_start)
 
+    relay = commands.add_parser("relay", parents=[job], help="run a job between named topics")
+    relay.add_argument("job", choices=TOPIC_JOBS, metavar="job")
+    relay.add_argument("--topic", help="the topic of one of the job's inputs or outputs", **named)
+    relay.add_argument("--source", required=True, help="an archive folder, or a broker's servers")
+    relay.add_argument("--sink", required=True, help="a folder of topics, or a broker's servers")
+    relay.set_defaults(run=_relay)
+
+    counts = commands.add_parser("counts", help="show what a job has read and skipped so far")
+    counts.add_argument("--progress", required=True)
+    counts.set_defaults(run=_counts)
+
     query = commands.add_parser("query", help="run a query over a data folder")
     query.add_argument("name", choices=catalogue(), metavar="name")
     query.add_argument("--data", required=True, help="folder that holds the tables")
@@ -86,14 +102,44 @@ def _list_queries(options: argparse.Namespace) -> None:
 
 def _start(options: argparse.Namespace) -> None:
     spark = SparkSession.builder.appName(f"rillway {options.job}").getOrCreate()
-    reading = options.format, dict(options.read_option)
+    reading = options.format, dict(options.read_option), dict(options.alias)
     inputs = {name: Location(path, *reading) for name, path in options.input}
-    progress = Progress(options.progress, options.every, options.state_partitions)
-    extras: dict[str, object] = {"final": True} if options.final else {}
+    outputs = {name: Location(path, options.output_format) for name, path in options.output}
+    extras = _terms(options) | ({"final": True} if options.final else {})
+    job = launch(spark, options.job, inputs, outputs, _progress(options), **extras)
+    print(json.dumps(asdict(finish(job))))
+
+
+def _relay(options: argparse.Namespace) -> None:
+    job = launch_between_topics(
+        SparkSession.builder.appName(f"rillway {options.job}").getOrCreate(),
+        options.job,
+        dict(options.topic),
+        Location(options.source, options.format, dict(options.read_option)),
+        Location(options.sink, options.output_format),
+        {name: Location(path, aliases=dict(options.alias)) for name, path in options.input},
+        _progress(options),
+        **_terms(options),
+    )
+    print(json.dumps(asdict(finish(job))))
+
+
+def _counts(options: argparse.Namespace) -> None:
+    print(json.dumps(Progress(options.progress).counts(SparkSession.builder.getOrCreate())))
+
+
+def _progress(options: argparse.Namespace) -> Progress:
+    return Progress(options.progress, options.every, options.state_partitions)
+
+
+def _terms(options: argparse.Namespace) -> dict[str, object]:
+    """The ``terms`` option of the discount jobs, if the command line changes any of them."""
+    changes: dict[str, object] = {}
     if options.window_ms:
-        extras["terms"] = Terms(JoinWindow(*options.window_ms))
-    report = finish(launch(spark, options.job, inputs, dict(options.output), progress, **extras))
-    print(json.dumps(asdict(report)))
+        changes["window"] = JoinWindow(*options.window_ms)
+    if options.time_rule:
+        changes["time_rules"] = dict(options.time_rule)
+    return {"terms": replace(STANDARD_TERMS, **changes)} if changes else {}
 
 
 def _query(options: argparse.Namespace) -> None:

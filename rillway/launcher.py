@@ -4,18 +4,23 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rillway.jobs import clients, discounts, framed, purchases, sales, songs
+from rillway.operators.wire import rename_fields
 from rillway.records import ARCHIVE, CLIENT, COUPON, PURCHASE, SALE, SCHEMA_REGISTRY, SONG, STORES
+from rillway.sources.broker import BROKER, Topic, stream_topics
 from rillway.sources.files import Folder
+from rillway.sources.inspection import check_every_file
 from rillway.sources.topics import Location, read_log, stream_log
 from rillway.streaming.runner import Progress
 
+BATCH_BYTES_PER_CORE = "spark.rillway.batchBytesPerCore"
+
 
 class LaunchError(ValueError):
     """A job cannot be started as asked. Nothing has been written."""
@@ -23,12 +28,16 @@ class LaunchError(ValueError):
 
 @dataclass(frozen=True)
 class Job:
-    """A function that takes its streams, tables and outputs in that order, then its progress."""
+    """A function that takes its streams, tables and outputs in that order, then its progress.
+
+    A job that ``needs_order`` takes all waiting files as one batch, in which ``seq`` orders them.
+    """
 
     start: Callable[..., StreamingQuery]
     streams: Mapping[str, StructType]
     outputs: tuple[str, ...]
     tables: Mapping[str, StructType] = field(default_factory=dict)
+    needs_order: bool = False
 
     @property
     def inputs(self) -> tuple[str, ...]:
@@ -41,7 +50,8 @@ class Job:
 _CLIENTS = {"clients": CLIENT.schema}
 _SALES = {"sales": SALE.schema}
 _PURCHASES = {"purchases": PURCHASE.schema}
-_OFFERS = {"coupons": COUPON.schema, **_PURCHASES}
+_COUPONS = {"coupons": COUPON.schema}
+_OFFERS = {**_COUPONS, **_PURCHASES}
 _SONGS = {"songs": SONG.schema}
 _STORES = {"stores": STORES}
 _ARCHIVE = {"archive": ARCHIVE}
@@ -53,15 +63,26 @@ JOBS = {
         sales.start_enrichment, _SALES, ("enriched_sales", "error_sales"), _STORES
     ),
     "coupon_discounts": Job(discounts.start_discounts, _OFFERS, ("discounted_purchases",)),
-    "artist_changelog": Job(songs.start_artist_changelog, _SONGS, ("artist_counts",)),
+    "artist_changelog": Job(
+        songs.start_artist_changelog, _SONGS, ("artist_counts",), needs_order=True
+    ),
     "client_profiles": Job(clients.start_profile_table, _CLIENTS, ("profiles",)),
-    "vip_status_changes": Job(clients.start_vip_status_changes, _CLIENTS, ("changes",)),
+    "vip_status_changes": Job(
+        clients.start_vip_status_changes, _CLIENTS, ("changes",), needs_order=True
+    ),
     "vip_counts_by_age": Job(clients.start_vip_counts_by_age, _CLIENTS, ("counts",)),
-    "city_changelog": Job(sales.start_city_changelog, _SALES, ("city_totals",), _STORES),
+    "city_changelog": Job(
+        sales.start_city_changelog, _SALES, ("city_totals",), _STORES, needs_order=True
+    ),
     "live_discounts": Job(discounts.start_live_discounts, _OFFERS, ("discounted_purchases",)),
     "discount_costs": Job(discounts.start_discount_costs, _OFFERS, ("costs",)),
-    "full_price": Job(discounts.start_full_price, _OFFERS, ("full_price",)),
-    "resend_filter": Job(purchases.start_resend_filter, _PURCHASES, ("first_copies",)),
+    "full_price": Job(discounts.start_full_price, _OFFERS, ("full_price",), needs_order=True),
+    "resend_filter": Job(
+        purchases.start_resend_filter, _PURCHASES, ("first_copies",), needs_order=True
+    ),
+    "coupon_resend_filter": Job(
+        purchases.start_resend_filter, _COUPONS, ("first_copies",), needs_order=True
+    ),
     "sliding_demand": Job(purchases.start_sliding_demand, _PURCHASES, ("demand",)),
     "artist_totals": Job(songs.start_artist_totals, _SONGS, ("totals",)),
     "hourly_counts": Job(songs.start_hourly_counts, _SONGS, ("counts",)),
@@ -80,41 +101,113 @@ JOBS = {
         framed.start_framed_discounts, _ARCHIVE, ("discounted_purchases", "quarantine"), _SCHEMAS
     ),
     "framed_artist_changelog": Job(
-        framed.start_framed_artist_counts, _ARCHIVE, ("artist_counts", "quarantine"), _SCHEMAS
+        framed.start_framed_artist_counts,
+        _ARCHIVE,
+        ("artist_counts", "quarantine"),
+        _SCHEMAS,
+        needs_order=True,
     ),
 }
 
+# The jobs that also run between topics, as their framed forms, with the records of each input.
+TOPIC_JOBS = {
+    "vip_filter": {"clients": CLIENT},
+    "sale_enrichment": {"sales": SALE},
+    "coupon_discounts": {"coupons": COUPON, "purchases": PURCHASE},
+    "artist_changelog": {"songs": SONG},
+}
+
 
 def launch(
     spark: SparkSession,
     name: str,
     inputs: Mapping[str, Location],
-    outputs: Mapping[str, str],
+    outputs: Mapping[str, str | Location],
     progress: Progress,
     **options: object,
 ) -> StreamingQuery:
     """Start the job ``name``, or resume it if it has run under ``progress`` before.
 
-    ``options`` go to the job's function. One that sizes itself on ``history`` is given the
-    present content of its streams, unless the caller passes another.
+    Every present input file is checked for the declared fields first. Unless an input sets its own
+    limit, a batch takes ``spark.rillway.batchBytesPerCore`` of it. ``options`` go to the job.
     """
-    if name not in JOBS:
-        raise LaunchError(f"unknown job {name!r}; the jobs are {', '.join(JOBS)}")
-    job = JOBS[name]
+    job = _job(name, JOBS, options)
+    paths = {key: Location.of(place).path for key, place in outputs.items()}
     _require_names("input", job.inputs, {key: at.path for key, at in inputs.items()})
-    _require_names("output", job.outputs, outputs)
-    _require_locations(spark, inputs, outputs, progress)
-    if unknown := [option for option in options if not job.takes(option)]:
-        raise LaunchError(f"{name} has no option called {', '.join(unknown)}")
-
-    streams = [stream_log(spark, inputs[key], schema) for key, schema in job.streams.items()]
-    tables = [read_log(spark, inputs[key], schema) for key, schema in job.tables.items()]
-    if job.takes("history") and "history" not in options and not progress.has_started(spark):
-        options["history"] = [read_log(spark, inputs[key], job.streams[key]) for key in job.streams]
+    _require_names("output", job.outputs, paths)
+    _require_locations(spark, inputs, paths, progress)
+
+    streams = []
+    for key, schema in job.streams.items():
+        streams.append(stream_log(spark, _paced(spark, inputs[key], job), schema))
+        check_every_file(spark, inputs[key], schema)
+    tables = _read_tables(spark, job, inputs)
     progress.require(spark, "job", name)
     return job.start(*streams, *tables, *(outputs[key] for key in job.outputs), progress, **options)
 
 
+def launch_between_topics(
+    spark: SparkSession,
+    name: str,
+    topics: Mapping[str, str],
+    source: Location,
+    sink: Location,
+    tables: Mapping[str, Location],
+    progress: Progress,
+    **options: object,
+) -> StreamingQuery:
+    """Start or resume one of the ``TOPIC_JOBS`` from wire-format topics to wire-format topics.
+
+    ``topics`` names the topic of each of its inputs and outputs. ``source`` and ``sink`` are
+    brokers (format ``kafka``) or folders; a source folder is an archive of all its topics.
+    """
+    job = _job(name, {each: JOBS[f"framed_{each}"] for each in TOPIC_JOBS}, options)
+    _require_names("topic", (*TOPIC_JOBS[name], *job.outputs), topics)
+    _require_names("table", tuple(job.tables), {key: at.path for key, at in tables.items()})
+    if len(set(topics.values())) < len(topics):
+        raise LaunchError("each input and output needs a topic of its own")
+    folders = tables if source.format == BROKER else {**tables, "source": source}
+    _require_locations(spark, folders, {"sink": sink.path}, progress)
+
+    read = {topics[key]: record_type for key, record_type in TOPIC_JOBS[name].items()}
+    if source.format != BROKER:
+        check_every_file(spark, source, ARCHIVE)
+        source = _paced(spark, source, job)
+    elif job.takes("by_arrival"):
+        options.setdefault("by_arrival", True)
+    arguments = stream_topics(spark, source, read), *_read_tables(spark, job, tables)
+    progress.require(spark, "job", f"{name} between {sorted(topics.items())}")
+    outputs = [Topic(topics[key], sink) for key in job.outputs]
+    return job.start(*arguments, *outputs, progress, **options)
+
+
+def _job(name: str, jobs: Mapping[str, Job], options: Mapping[str, object]) -> Job:
+    if name not in jobs:
+        raise LaunchError(f"unknown job {name!r}; the jobs are {', '.join(jobs)}")
+    if unknown := [option for option in options if not jobs[name].takes(option)]:
+        raise LaunchError(f"{name} has no option called {', '.join(unknown)}")
+    return jobs[name]
+
+
+def _paced(spark: SparkSession, location: Location, job: Job) -> Location:
+    if job.needs_order or "maxFilesPerTrigger" in location.options:
+        return location
+    per_core = int(spark.conf.get(BATCH_BYTES_PER_CORE, str(256 * 2**20)))
+    batch_bytes = per_core * spark.sparkContext.defaultParallelism
+    return location.with_defaults(maxBytesPerTrigger=str(batch_bytes))
+
+
+def _read_tables(spark: SparkSession, job: Job, inputs: Mapping[str, Location]) -> list[DataFrame]:
+    """The job's tables. The aliases of the ``schemas`` are for the fields that they declare."""
+    tables = []
+    for key, schema in job.tables.items():
+        location = replace(inputs[key], aliases={}) if key in _SCHEMAS else inputs[key]
+        table = read_log(spark, location, schema)
+        check_every_file(spark, location, schema)
+        tables.append(rename_fields(table, inputs[key].aliases) if key in _SCHEMAS else table)
+    return tables
+
+
 def _require_names(kind: str, needed: tuple[str, ...], given: Mapping[str, str]) -> None:
     if missing := [key for key in needed if not given.get(key)]:
         raise LaunchError(f"missing {kind} location: {', '.join(missing)}")

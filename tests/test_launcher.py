@@ -7,14 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from rillway.cli import main
-from rillway.launcher import JOBS, LaunchError, launch
+from rillway.launcher import BATCH_BYTES_PER_CORE, JOBS, LaunchError, launch
 from rillway.queries import catalogue
-from rillway.records import CLIENT
+from rillway.records import CLIENT, COUPON, PURCHASE
+from rillway.session import settings
 from rillway.sources.stored import read_output
-from rillway.sources.tables import TABLE_SCHEMAS, table_location
+from rillway.sources.tables import TABLE_SCHEMAS, read_table, table_location
 from rillway.sources.topics import Location, SchemaMismatch
 from rillway.streaming.runner import finish
-from tests.builders import record, table
+from rillway.streaming.state import OutOfOrder
+from tests.builders import arriving_files, coupon, purchase, record, table
 from tests.compare import rows_of
 
 
@@ -96,3 +98,74 @@ def test_the_command_line_describes_what_it_can_run(capsys, command, names):
     main([command])
     lines = capsys.readouterr().out.splitlines()
     assert [line.split(":")[0] for line in lines[::2]] == list(names)
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "avro", "orc", "json"])
+def test_one_file_without_a_declared_field_is_refused(spark, tmp_path, progress, file_format):
+    log = table(spark, CLIENT.schema, [record(1, "Ann", None, True)])
+    source = Location(f"{tmp_path}/in", file_format)
+    for day, rows in enumerate([log, log.drop("vip"), log]):
+        rows.write.save(f"{source.path}/day={day}", source.provider, ignoreNullFields=False)
+    with pytest.raises(SchemaMismatch, match="lacks declared fields: vip"):
+        launch(spark, "vip_filter", {"clients": source}, {"vip_clients": f"{tmp_path}/o"}, progress)
+    assert [path.name for path in tmp_path.iterdir()] == ["in"]
+
+
+def test_a_long_history_is_joined_in_bounded_batches(spark, tmp_path, progress):
+    logs = {
+        "coupons": table(spark, COUPON.schema, [coupon(n, n * 10**8) for n in range(9)]),
+        "purchases": table(spark, PURCHASE.schema, [purchase(n, n * 10**8) for n in range(9)]),
+    }
+    inputs = {
+        key: Location(arriving_files(logs[key], tmp_path / key, order).path)
+        for key, order in zip(logs, ([0, 1, 2], [2, 0, 1]))
+    }
+    outputs = {"discounted_purchases": f"{tmp_path}/out"}
+    with settings(spark, {BATCH_BYTES_PER_CORE: "1"}):
+        assert finish(launch(spark, "coupon_discounts", inputs, outputs, progress)).batches == 3
+    pairs = spark.read.parquet(f"{tmp_path}/out").select("coupon_seq", "purchase_seq")
+    assert rows_of(pairs) == [(n, n) for n in range(9)]
+
+
+@pytest.mark.parametrize(
+    "name", ["artist_changelog", "city_changelog", "vip_status_changes", "framed_artist_changelog"]
+)
+def test_files_out_of_order_are_refused_before_they_are_counted(
+    spark, sample_dir, tmp_path, progress, name
+):
+    job, tables = JOBS[name], {schema: table for table, schema in TABLE_SCHEMAS.items()}
+    inputs = {key: table_location(sample_dir, tables[schema]) for key, schema in job.tables.items()}
+    for key, schema in job.streams.items():
+        log = read_table(spark, sample_dir, tables[schema])
+        inputs[key] = arriving_files(log, tmp_path / key, [1, 0, 2, 3])
+    outputs = {key: f"{tmp_path}/{key}" for key in job.outputs}
+    with pytest.raises(Exception, match=OutOfOrder.__name__):
+        finish(launch(spark, name, inputs, outputs, progress))
+    for path in outputs.values():
+        assert [part.name for part in Path(path).iterdir()] == ["batch=0"]
+
+
+def test_the_command_line_takes_aliases_time_rules_and_an_output_format(spark, tmp_path, capsys):
+    logs = {COUPON: coupon(1, 0, sent_ms=10**6), PURCHASE: purchase(2, 10**7, sent_ms=10**6)}
+    for each, row in logs.items():
+        log = table(spark, each.schema, [row]).withColumnRenamed("timestamp_ms", "timestamp")
+        log.write.parquet(f"{tmp_path}/{each.topic}")
+    main(
+        f"start coupon_discounts --input coupons={tmp_path}/coupon --alias timestamp=timestamp_ms "
+        f"--input purchases={tmp_path}/purchase --output discounted_purchases={tmp_path}/out "
+        "--time-rule coupon=metadata --time-rule purchase=metadata --output-format orc "
+        f"--progress {tmp_path}/progress".split()
+    )
+    assert rows_of(spark.read.orc(f"{tmp_path}/out").select("purchase_seq")) == [(2,)]
+    main(["counts", "--progress", f"{tmp_path}/progress"])
+    assert json.loads(capsys.readouterr().out.splitlines()[-1])["coupons.read"] == 1
+
+
+def test_the_command_line_runs_a_job_between_topics(spark, sample_dir, tmp_path):
+    main(
+        f"relay vip_filter --source {sample_dir}/topic_archive.parquet --sink {tmp_path}/topics "
+        "--topic clients=client --topic vip_clients=vips --topic quarantine=bad "
+        f"--input schemas={sample_dir}/record_schemas.parquet --progress {tmp_path}/p".split()
+    )
+    published = spark.read.parquet(f"{tmp_path}/topics/vips")
+    assert rows_of(published.select("topic").distinct()) == [("vips",)]

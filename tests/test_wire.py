@@ -5,12 +5,19 @@ from unittest import mock
 
 import pytest
 
-from rillway.jobs.framed import decode_archive, start_framed_vip_filter
+from rillway.jobs.framed import (
+    decode_archive,
+    read_decoded,
+    read_quarantine,
+    start_framed_vip_filter,
+)
 from rillway.jobs.transfer import start_mirror
+from rillway.launcher import launch_between_topics
 from rillway.operators.wire import Decoder, rename_fields
 from rillway.records import ARCHIVE, CLIENT, SCHEMA_REGISTRY
-from rillway.sources.broker import broker_topic, stream_broker, to_connector
+from rillway.sources.broker import broker_topic, from_connector, stream_broker, to_connector
 from rillway.sources.stored import StoredTable, read_output
+from rillway.sources.topics import Location
 from rillway.streaming.runner import Progress, finish
 from tests import plain_avro
 from tests.builders import Topic, table
@@ -46,6 +53,8 @@ def test_each_record_gets_the_first_status_that_applies(spark):
         4: client_schema(vip=["null", "boolean"]),
         5: client_schema(tags={"type": "array", "items": "string"}),
         6: "not a schema",
+        7: client_schema(vip=["null", "boolean", "string"]),
+        8: plain_avro.schema_json("Client", {"name": "string", "age": "int", "vip": "boolean"}),
     }
     cases = [
         ("client", frame(1), "ok"),
@@ -56,7 +65,12 @@ def test_each_record_gets_the_first_status_that_applies(spark):
         ("client", frame(1)[:-1] + b"\x02", "bad_body"),
         ("client", frame(1).replace(b"Ann", b"A\xffn"), "bad_body"),
         ("client", frame(1)[:5], "bad_body"),
-        *(("client", frame(n), "incompatible") for n in (3, 4, 5, 6)),
+        ("client", frame(4)[:-1] + b"\x02\x01", "ok"),
+        ("client", frame(4)[:-1] + b"\x00", "null_field"),
+        ("client", frame(5) + b"\x02\x02a\x00", "ok"),
+        ("client", frame(5), "bad_body"),
+        ("client", frame(8), "ok"),
+        *(("client", frame(n), "incompatible") for n in (3, 6, 7)),
         ("client", frame(-1), "unknown_schema"),
         ("client", frame(1)[:4], "bad_frame"),
         ("client", b"\x01" + frame(1)[1:], "bad_frame"),
@@ -73,10 +87,11 @@ def test_each_record_gets_the_first_status_that_applies(spark):
 def test_a_quarantine_can_be_decoded_once_its_schema_is_registered(spark, tmp_path):
     archive = table(spark, ARCHIVE, [(1, "client", "ann", 0, frame(2))])
     decode_archive(archive, registry(spark, {}), f"{tmp_path}/first")
-    held_back = read_output(spark, f"{tmp_path}/first/quarantine")
+    held_back = read_quarantine(spark, f"{tmp_path}/first")
     assert rows_of(held_back) == [(1, "client", "ann", 0, frame(2), "unknown_schema")]
     decode_archive(held_back, registry(spark, {2: client_schema()}), f"{tmp_path}/again")
-    assert rows_of(read_output(spark, f"{tmp_path}/again/client")) == [(1, "ann", 0, *ANN.values())]
+    clients = read_decoded(spark, f"{tmp_path}/again", CLIENT)
+    assert rows_of(clients) == [(1, "ann", 0, *ANN.values())]
 
 
 def test_a_job_runs_from_connector_rows_to_connector_rows(spark, tmp_path, progress):
@@ -106,3 +121,24 @@ def test_a_broker_topic_is_a_sink_for_the_connector():
     sink = broker_topic(SERVERS, "crm.vips")
     assert sink.provider == "kafka"
     assert sink.options == {"kafka.bootstrap.servers": SERVERS, "topic": "crm.vips"}
+
+
+def test_the_launcher_runs_a_job_from_broker_topics_to_broker_topics(
+    spark, tmp_path, progress, monkeypatch
+):
+    theirs = plain_avro.schema_json("Client", {"who": "string", "age": "int", "vip": "boolean"})
+    registry(spark, {1: theirs}).write.parquet(f"{tmp_path}/schemas")
+    tables = {"schemas": Location(f"{tmp_path}/schemas", aliases={"who": "clientname"})}
+    topics = {"clients": "crm.clients", "vip_clients": "crm.vips", "quarantine": "crm.bad"}
+    incoming = Topic(spark, tmp_path / "broker", table(spark, CONNECTOR_ROWS, []).schema).send(
+        (b"ann", frame(1), "crm.clients", 0, 7, 0), (None, b"?", "crm.clients", 1, 7, 0)
+    )
+    sent = []
+    monkeypatch.setattr(
+        "rillway.sources.broker.stream_broker", lambda _, __, read: from_connector(incoming, read)
+    )
+    monkeypatch.setattr("rillway.sources.broker.send", lambda rows, _: sent.extend(rows_of(rows)))
+    broker = Location(SERVERS, "kafka")
+    for _ in range(2):
+        finish(launch_between_topics(spark, "vip_filter", topics, broker, broker, tables, progress))
+    assert sorted(sent) == [("crm.bad", None, b"?"), ("crm.vips", b"ann", frame(1))]
