@@ -8,7 +8,7 @@ from rillway.jobs import clients as jobs
 from rillway.session import new_workspace
 from rillway.sources.stored import read_output
 from rillway.sources.tables import read_table
-from rillway.streaming.replay import replay
+from rillway.streaming.replay import in_two_runs, replay
 from rillway.streaming.runner import Progress, finish
 
 VIP_CLIENTS_SQL = "SELECT * FROM client_events WHERE vip"
@@ -17,7 +17,7 @@ VIP_CLIENTS_SQL = "SELECT * FROM client_events WHERE vip"
 def vip_clients_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the client records and pass on only the VIP ones."""
     work = new_workspace(spark, "vip-filter")
-    for clients in replay(read_table(spark, data_dir, "client_events"), work):
+    for (clients,) in in_two_runs(spark, data_dir, work, "client_events"):
         finish(jobs.start_vip_filter(clients, f"{work}/vip", Progress(f"{work}/progress")))
     return read_output(spark, f"{work}/vip")
 
@@ -43,7 +43,7 @@ WHERE clientname IS NOT NULL OR age IS NOT NULL OR vip IS NOT NULL
 def client_table_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the client stream into a table of current profiles, with upserts and deletions."""
     work = new_workspace(spark, "profiles")
-    for clients in replay(read_table(spark, data_dir, "client_events"), work):
+    for (clients,) in in_two_runs(spark, data_dir, work, "client_events"):
         finish(jobs.start_profile_table(clients, f"{work}/profiles", Progress(f"{work}/progress")))
     return jobs.read_profiles(spark, f"{work}/profiles")
 
@@ -74,6 +74,6 @@ def vip_count_by_age_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the current VIP clients per age band, taking clients out as they change or leave."""
     work = new_workspace(spark, "vip-ages")
     progress = Progress(f"{work}/progress")
-    for clients in replay(read_table(spark, data_dir, "client_events"), work):
+    for (clients,) in in_two_runs(spark, data_dir, work, "client_events"):
         finish(jobs.start_vip_counts_by_age(clients, f"{work}/counts", progress))
     return jobs.read_vip_counts_by_age(spark, f"{work}/counts")

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillway.jobs import framed as jobs
+from rillway.launcher import JOBS, TOPIC_JOBS, launch_between_topics
 from rillway.operators.keyed import merge_topics
 from rillway.plans.audits import decode_failures, schema_usage
 from rillway.records import CLIENT, COUPON, INPUT_TYPES, PURCHASE, SALE, SONG
-from rillway.session import new_workspace
+from rillway.session import in_parallel, new_workspace
 from rillway.sources.stored import read_output
-from rillway.sources.tables import read_tables
+from rillway.sources.tables import read_table, read_tables, table_location
+from rillway.sources.topics import Location
 from rillway.streaming.replay import Replay, replay
 from rillway.streaming.runner import Progress, finish
 
 _TABLES = ("topic_archive", "record_schemas")
+_SIDE_TABLES = {"schemas": "record_schemas", "stores": "stores"}
 
 
 def archive_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,5 +110,28 @@ def framed_artist_count_changelog(spark: SparkSession, data_dir: str) -> DataFra
     return _as_hex(read_output(spark, f"{work}/counts"), "seq")
 
 
+def topic_to_topic_jobs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the four core jobs between named topics, and count what each key received."""
+    work = new_workspace(spark, "topics")
+    deliveries = Replay([read_table(spark, data_dir, "topic_archive")], work, [F.col("seq")])
+    (source,), sink = deliveries.locations(), Location(f"{work}/topics")
+    framed = {name: JOBS[f"framed_{name}"] for name in TOPIC_JOBS}
+
+    def run(name: str) -> None:
+        topics = {key: record_type.topic for key, record_type in TOPIC_JOBS[name].items()}
+        topics |= {key: key for key in framed[name].outputs} | {"quarantine": f"{name}.quarantine"}
+        tables = {key: table_location(data_dir, _SIDE_TABLES[key]) for key in framed[name].tables}
+        progress = Progress(f"{work}/progress/{name}")
+        finish(launch_between_topics(spark, name, topics, source, sink, tables, progress))
+
+    for _ in deliveries:
+        in_parallel(run, TOPIC_JOBS)
+    names = [key for job in framed.values() for key in job.outputs if key != "quarantine"]
+    published = reduce(DataFrame.union, (read_output(spark, sink.child(key).path) for key in names))
+    return published.groupBy(
+        F.col("topic").alias("output_topic"), F.col("key").cast("string").alias("record_key")
+    ).agg(F.count("*").alias("record_count"), F.sum(F.length("value")).alias("payload_bytes"))
+
+
 def _as_hex(records: DataFrame, *leading: str) -> DataFrame:
     return records.select(*leading, "record_key", F.lower(F.hex("payload")).alias("payload_hex"))

@@ -15,7 +15,7 @@ from rillway.records import COUPON, INPUT_TYPES, PURCHASE, SALE_AND_STORE, SONG,
 from rillway.session import in_parallel, new_workspace
 from rillway.sources.stored import read_output
 from rillway.sources.tables import read_table, read_tables, read_topics, table_location
-from rillway.streaming.replay import replay
+from rillway.streaming.replay import in_two_runs
 from rillway.streaming.runner import Progress, finish
 
 DOMINANT_KEYS = 20
@@ -63,7 +63,7 @@ MIRRORED_SONGS_SQL = "SELECT * FROM song_events"
 def topic_mirror_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the song stream into an append-only folder, each run adding only what is new."""
     work = new_workspace(spark, "mirror")
-    for songs in replay(read_table(spark, data_dir, "song_events"), work):
+    for (songs,) in in_two_runs(spark, data_dir, work, "song_events"):
         finish(transfer.start_mirror(songs, f"{work}/mirror", Progress(f"{work}/progress")))
     return read_output(spark, f"{work}/mirror")
 

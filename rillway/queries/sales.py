@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillway.functions.clock import DAY_MS, floor_div
 from rillway.jobs import sales as jobs
 from rillway.operators.keyed import merge_topics
 from rillway.plans import sales as plans
@@ -12,10 +13,10 @@ from rillway.records import SALE
 from rillway.session import new_workspace
 from rillway.sources.stored import read_output
 from rillway.sources.tables import read_table, read_tables
-from rillway.streaming.replay import Replay, replay
-from rillway.streaming.runner import Progress, finish
+from rillway.streaming.replay import Replay, in_two_runs, replay
+from rillway.streaming.runner import Progress, await_batch, finish
 
-_LOOKUP_CHANGES = 3
+PUBLISH_EVERY_MS = 7 * DAY_MS
 
 ROUTED_SALES_SQL = """
 SELECT seq, CASE WHEN stores.storeid IS NULL THEN 'error' ELSE 'enriched' END AS route,
@@ -29,9 +30,9 @@ FROM sale_events LEFT JOIN stores USING (storeid)
 def sale_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the sales, adding store details or routing them to the error output."""
     work = new_workspace(spark, "enrichment")
-    log, stores = read_tables(spark, data_dir, "sale_events", "stores")
+    stores = read_table(spark, data_dir, "stores")
     progress = Progress(f"{work}/progress")
-    for sales in replay(log, work):
+    for (sales,) in in_two_runs(spark, data_dir, work, "sale_events"):
         finish(jobs.start_enrichment(sales, stores, f"{work}/enriched", f"{work}/error", progress))
     return _read_both_routes(spark, work)
 
@@ -104,24 +105,38 @@ def store_lookup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_stores(spark, table)
 
 
-ROUTES_UNDER_UPDATED_STORES_SQL = f"""
-SELECT seq, CASE WHEN s.storeid IS NULL THEN 'error' ELSE 'enriched' END AS route,
-       storeaddress, storecity
-FROM sale_events LEFT JOIN ({UPDATED_STORES_SQL}) s USING (storeid)
+SALES_UNDER_WEEKLY_LOOKUPS_SQL = f"""
+WITH updates AS (
+  SELECT *, floor(epoch_us(record_time) / {1_000 * PUBLISH_EVERY_MS}) AS week FROM store_updates),
+sales AS (
+  SELECT *, floor(epoch_us(record_time) / {1_000 * PUBLISH_EVERY_MS}) AS week FROM sale_events),
+looked_up AS (
+  SELECT s.*, IF(u.seq IS NULL, o.storeaddress, u.storeaddress) AS address,
+         IF(u.seq IS NULL, o.storecity, u.storecity) AS city,
+         IF(u.seq IS NULL, o.storeid IS NOT NULL, coalesce(address, city) IS NOT NULL) AS known
+  FROM sales s LEFT JOIN stores o ON s.storeid = o.storeid
+  LEFT JOIN updates u ON s.storeid = u.storeid AND u.week < s.week
+  QUALIFY row_number() OVER (PARTITION BY s.seq ORDER BY u.seq DESC) = 1)
+SELECT seq, IF(known, 'enriched', 'error') AS route, record_key, record_time, amount, product,
+       IF(known, NULL, storeid) AS storeid, address AS storeaddress, city AS storecity,
+       (SELECT count(DISTINCT u.week) FROM updates u WHERE u.week < l.week) AS lookup_version
+FROM looked_up l
 """
 
 
 def sale_enrichment_live_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich one running stream of sales while new versions of the store lookup are published.
 
-    Sales and store updates are played back in step by time. Each stretch of updates is published
-    before the sales of that stretch are delivered, and the job is never restarted.
+    Sales and store updates are played back in step by time. A week's updates are published when
+    it ends, so no sale sees one from its future, and the job is never restarted.
     """
     work = new_workspace(spark, "live-enrichment")
     sales, stores, updates = read_tables(spark, data_dir, "sale_events", "stores", "store_updates")
     jobs.create_store_table(stores, f"{work}/stores")
     time = F.unix_millis("record_time")
-    deliveries = Replay([sales], work, [time], at_least=_LOOKUP_CHANGES)
+    weeks = updates.select(floor_div(time, PUBLISH_EVERY_MS)).distinct().collect()
+    week_ends = sorted((week + 1) * PUBLISH_EVERY_MS - 1 for (week,) in weeks)
+    deliveries = Replay([sales], work, [time], cuts=week_ends)
     running = jobs.start_live_enrichment(
         *deliveries.streams(),
         f"{work}/stores",
@@ -131,9 +146,11 @@ def sale_enrichment_live_lookup(spark: SparkSession, data_dir: str) -> DataFrame
     )
     try:
         for turn in range(len(deliveries)):
-            jobs.update_stores(updates.where(deliveries.turn_of(time) == turn), f"{work}/stores")
+            if turn:
+                published = updates.where(deliveries.turn_of(time) == turn - 1)
+                jobs.update_stores(published, f"{work}/stores")
             deliveries.deliver(turn)
-            running.processAllAvailable()
+            await_batch(running, turn)
     finally:
         running.stop()
     return _read_both_routes(spark, work, "lookup_version")
@@ -204,7 +221,7 @@ def sale_fan_out_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the sale stream to two outputs that stay equal through failures and retries."""
     work = new_workspace(spark, "fan-out")
     sinks = {name: f"{work}/{name}" for name in ("primary", "secondary")}
-    for sales in replay(read_table(spark, data_dir, "sale_events"), work):
+    for (sales,) in in_two_runs(spark, data_dir, work, "sale_events"):
         finish(jobs.start_copies(sales, list(sinks.values()), Progress(f"{work}/progress")))
     return merge_topics({name: read_output(spark, path) for name, path in sinks.items()}, "sink")
 

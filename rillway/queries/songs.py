@@ -16,7 +16,7 @@ from rillway.plans import songs as plans
 from rillway.session import new_workspace
 from rillway.sources.stored import read_output
 from rillway.sources.tables import read_table, stream_table
-from rillway.streaming.replay import replay
+from rillway.streaming.replay import in_two_runs, replay
 from rillway.streaming.runner import Progress, finish
 
 COMMIT_INTERVAL_MS = SECOND_MS
@@ -41,7 +41,7 @@ def songs_per_artist(spark: SparkSession, data_dir: str) -> DataFrame:
 def artist_totals_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of songs per artist current from the song stream."""
     work = new_workspace(spark, "artist-totals")
-    for songs in _replay(spark, data_dir, work, "artist"):
+    for songs in _in_any_order(spark, data_dir, work, "artist"):
         finish(jobs.start_artist_totals(songs, f"{work}/totals", Progress(f"{work}/progress")))
     return jobs.read_artist_totals(spark, f"{work}/totals")
 
@@ -55,7 +55,7 @@ FROM song_events WHERE artist IS NOT NULL
 def artist_count_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the songs and emit the artist's new running count after every single one."""
     work = new_workspace(spark, "artist-changelog")
-    for songs in _replay(spark, data_dir, work, "artist"):
+    for songs in replay(read_table(spark, data_dir, "song_events").select("seq", "artist"), work):
         finish(jobs.start_artist_changelog(songs, f"{work}/counts", Progress(f"{work}/progress")))
     return read_output(spark, f"{work}/counts")
 
@@ -137,7 +137,7 @@ FROM song_events WHERE artist IS NOT NULL GROUP BY ALL
 def artist_hourly_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly counts per artist, correcting past hours when late songs arrive."""
     work = new_workspace(spark, "hourly-counts")
-    for songs in _replay(spark, data_dir, work, "record_time", "artist"):
+    for songs in _in_any_order(spark, data_dir, work, "record_time", "artist"):
         finish(jobs.start_hourly_counts(songs, f"{work}/hours", Progress(f"{work}/progress")))
     return jobs.read_hourly_counts(spark, f"{work}/hours")
 
@@ -160,7 +160,7 @@ FROM numbered GROUP BY record_key, session
 def listening_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each listener's songs into sessions, merging those that a late song connects."""
     work = new_workspace(spark, "sessions")
-    for songs in _replay(spark, data_dir, work, "record_key", "record_time", "duration"):
+    for songs in _in_any_order(spark, data_dir, work, "record_key", "record_time", "duration"):
         finish(jobs.start_sessions(songs, f"{work}/sessions", Progress(f"{work}/progress")))
     return jobs.read_sessions(spark, f"{work}/sessions")
 
@@ -178,7 +178,7 @@ GROUP BY genre, artist QUALIFY chart_position <= 10
 def top_artists_per_genre_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a chart of the ten most played artists of each genre."""
     work = new_workspace(spark, "charts")
-    for songs in _replay(spark, data_dir, work, "artist", "genre"):
+    for songs in _in_any_order(spark, data_dir, work, "artist", "genre"):
         finish(jobs.start_genre_charts(songs, f"{work}/charts", Progress(f"{work}/progress")))
     return read_output(spark, f"{work}/charts")
 
@@ -230,6 +230,9 @@ def artist_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return plans.alias_groups(read_table(spark, data_dir, "song_events"))
 
 
-def _replay(spark: SparkSession, data_dir: str, work: str, *needed: str) -> Iterator[DataFrame]:
-    """The song log in deliveries, with just the declared columns that a job reads."""
-    return replay(read_table(spark, data_dir, "song_events").select("seq", *needed), work)
+def _in_any_order(
+    spark: SparkSession, data_dir: str, work: str, *needed: str
+) -> Iterator[DataFrame]:
+    """The song log in two runs, with just the declared columns that a job reads."""
+    for (songs,) in in_two_runs(spark, data_dir, work, "song_events", columns=["seq", *needed]):
+        yield songs

@@ -12,6 +12,8 @@ import pytest
 from rillway.functions.clock import DAY_MS
 from rillway.queries import discounts, framed, logs, offers, sales, songs
 from rillway.records import CLIENT, INPUT_TYPES, PURCHASE, SALE_AND_STORE
+from rillway.session import in_parallel
+from rillway.streaming.replay import REPLAY_ROWS_PER_CORE
 from tests import plain_avro
 from tests.compare import checks, in_order, rows_of, run_sql
 
@@ -111,15 +113,39 @@ def test_framed_discounts(result, data_dir):
     assert rows_of(result) == in_order(expected)
 
 
-@checks(framed.framed_coupon_discount_stream)
-def test_framed_discount_stream_misses_only_pairs_sent_over_a_day_apart(result, data_dir):
+def retained_discounts(data_dir):
     coupons, purchases = only_decoded(data_dir, "coupon"), only_decoded(data_dir, "purchase")
     sent = {(row["topic"], row["seq"]): row["record_time"] for row in coupons + purchases}
-    found = Counter(rows_of(result))
-    possible = Counter(framed_discounts(coupons, purchases))
-    assert found <= possible
-    for coupon_seq, purchase_seq, *_ in possible - found:
-        assert abs(sent["coupon", coupon_seq] - sent["purchase", purchase_seq]) > DAY_MS * 1_000
+    return in_order(
+        pair
+        for pair in framed_discounts(coupons, purchases)
+        if abs(sent["coupon", pair[0]] - sent["purchase", pair[1]]) <= DAY_MS * 1_000
+    )
+
+
+@checks(framed.framed_coupon_discount_stream)
+def test_framed_discount_stream_pairs_the_records_sent_within_a_day(result, data_dir):
+    assert rows_of(result) == retained_discounts(data_dir)
+
+
+@checks(framed.topic_to_topic_jobs_stream)
+def test_every_output_topic_is_accounted_for(result, data_dir):
+    stores = {store["storeid"]: store for store in run_sql(data_dir, "FROM stores").to_pylist()}
+    sizes = defaultdict(list)
+    for row in only_decoded(data_dir, "client"):
+        if row["vip"]:
+            sizes["vip_clients", row["record_key"]].append(len(hex_frame(1, CLIENT, row)) // 2)
+    for row in only_decoded(data_dir, "sale"):
+        if row["storeid"] not in stores:
+            sizes["error_sales", row["record_key"]].append(len(row["payload"]))
+        elif None not in stores[row["storeid"]].values():
+            payload = hex_frame(3, SALE_AND_STORE, row | stores[row["storeid"]])
+            sizes["enriched_sales", row["record_key"]].append(len(payload) // 2)
+    for *_, product, payload in retained_discounts(data_dir):
+        sizes["discounted_purchases", product].append(len(payload) // 2)
+    for row in only_decoded(data_dir, "song"):
+        sizes["artist_counts", row["artist"]].append(8)
+    assert rows_of(result) == in_order((*key, len(each), sum(each)) for key, each in sizes.items())
 
 
 @checks(framed.framed_artist_count_changelog, framed.framed_artist_count_stream)
@@ -207,21 +233,20 @@ def test_uptake_model_matches_plain_logistic_regression_on_held_out_coupons(resu
     assert log_loss(ours) <= log_loss(1 / (1 + np.exp(-inputs[~trains] @ weights))) + 1e-4
 
 
-@checks(discounts.coupon_join_live_eviction)
-def test_live_join_finds_all_pairs_sent_within_the_retention_and_no_false_one(result, data_dir):
-    found = rows_of(result)
-    assert len(found) == len(set(found))
-    assert set(rows_of(run_sql(data_dir, discounts.DISCOUNTS_SENT_WITHIN_A_DAY_SQL))) <= set(found)
-    assert set(found) <= set(rows_of(run_sql(data_dir, discounts.ALL_DISCOUNTS_SQL)))
-
-
-@checks(sales.sale_enrichment_live_lookup)
-def test_live_lookup_routes_each_sale_once_and_ends_on_the_updated_stores(result, data_dir):
-    every_sale = run_sql(data_dir, "SELECT seq FROM sale_events")
-    assert rows_of(result.select("seq")) == rows_of(every_sale)
-    versions = [version for _, version in rows_of(result.select("record_time", "lookup_version"))]
-    assert versions == sorted(versions)
-
-    final = sales.ROUTES_UNDER_UPDATED_STORES_SQL
-    last = result.where("lookup_version = 3").select("seq", "route", "storeaddress", "storecity")
-    assert set(rows_of(last)) <= set(rows_of(run_sql(data_dir, final)))
+@pytest.mark.parametrize("deliveries", [4, 7])
+def test_live_jobs_give_the_same_rows_in_any_number_of_deliveries(spark, awkward_dir, deliveries):
+    def check(case):
+        query, input_rows, expected = case
+        session = spark.newSession()
+        per_core = math.ceil(input_rows / deliveries / spark.sparkContext.defaultParallelism)
+        session.conf.set(REPLAY_ROWS_PER_CORE, per_core)
+        assert rows_of(query(session, awkward_dir)) == expected
+
+    pairs = rows_of(run_sql(awkward_dir, discounts.DISCOUNTS_SENT_WITHIN_A_DAY_SQL))
+    routes = rows_of(run_sql(awkward_dir, sales.SALES_UNDER_WEEKLY_LOOKUPS_SQL))
+    cases = [
+        (discounts.coupon_join_live_eviction, 1_120, pairs),
+        (framed.framed_coupon_discount_stream, 280, retained_discounts(awkward_dir)),
+        (sales.sale_enrichment_live_lookup, 640, routes),
+    ]
+    in_parallel(check, cases)

@@ -27,6 +27,10 @@ DEFINITIONS = {
     discounts.coupon_late_pair_repair: discounts.LATE_DISCOUNTS_SQL,
     discounts.full_price_purchases_stream: discounts.FULL_PRICE_PURCHASES_SQL,
     discounts.discount_cost_daily_stream: discounts.DAILY_DISCOUNT_COSTS_SQL,
+    discounts.coupon_join_live_eviction: discounts.DISCOUNTS_SENT_WITHIN_A_DAY_SQL,
+    discounts.coupon_join_by_time_rule: discounts.DISCOUNTS_BY_TIME_RULE_SQL,
+    discounts.chained_jobs_stream: discounts.DISCOUNTS_OF_FIRST_COPIES_SQL,
+    sales.sale_enrichment_live_lookup: sales.SALES_UNDER_WEEKLY_LOOKUPS_SQL,
     offers.best_coupon_per_purchase: offers.BEST_COUPON_BILLS_SQL,
     offers.coupon_redemption_counts: offers.REDEMPTIONS_SQL,
     offers.coupon_window_comparison: offers.WINDOW_COMPARISON_SQL,
