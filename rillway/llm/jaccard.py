@@ -7,8 +7,9 @@
 4. Candidates are gathered into blocks of bounded size, and blocks that share a node are compared
    exactly. A crowd of near copies is thus many even tasks, and its pairs never become rows.
 
-Every link between different sets is verified, so m sets that are all alike cost m * m / 2 cells of
-matrix products. Exact copies cost nothing beyond their own rows.
+Exact copies cost nothing beyond their own rows. To count links, each has to be verified, so m
+different sets that are all alike cost m * m / 2 cells of matrix products. Deduplication needs only
+the classes: it connects such a crowd in linear time first, and then skips the pairs within it.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ BLOCK_SHINGLES = 250_000
 
 # What a set weighs besides its shingles, so that a block of tiny sets is bounded too.
 _SET_WEIGHT = 500
+_NO_CROWD = -1
 
 
 def similarity_classes(
@@ -52,7 +54,8 @@ def similarity_classes(
     uniquely. Other columns are ignored, and an empty table gives no rows.
     """
     with scratch(documents.sparkSession, "jaccard-join") as store:
-        classified = _classified(documents, forest, block_shingles, store)
+        join = _ForestJoin(documents, forest, block_shingles, store)
+        classified = join.classified(join.links(join.blocks, _meetings(join.blocks)))
         columns = ("document.doc_id", "class_id", "class_size", "n_links")
         return materialize(classified.select(*columns), "similarity-classes")
 
@@ -65,7 +68,8 @@ def drop_near_duplicates(
     A null id counts as the least, and of repeated rows one stays.
     """
     with scratch(documents.sparkSession, "jaccard-join") as store:
-        classified = _classified(documents, forest, block_shingles, store)
+        join = _ForestJoin(documents, forest, block_shingles, store)
+        classified = join.classified(join.spanning_links())
         leaders = materialize(classified.where("document = leader").select("document"), "leaders")
     kept = keyed_rows(documents).dropDuplicates(["document"]).join(leaders, "document", "left_semi")
     return kept.select("row.*")
@@ -80,73 +84,136 @@ def similar_pairs(
     crowd of near copies gives very many rows; ``similarity_classes``, whose rules hold here, does
     not.
     """
-
-    def pairs(members: list[dict]) -> Iterator[tuple]:
-        for one, other, similarity in zip(*_links(members, forest, depth)):
-            yield members[one]["doc_id"], members[other]["doc_id"], similarity
-
     with scratch(documents.sparkSession, "jaccard-join") as store:
-        _, sets, depth = _signed_sets(documents, forest, store)
-        tiles = _tiles(documents, _blocks(sets, depth, block_shingles, store), block_shingles)
+        join = _ForestJoin(documents, forest, block_shingles, store)
+        tiles = join.tiles(join.blocks, _meetings(join.blocks))
+        pairs = partial(_list_links, forest=forest, depth=join.depth)
         found = flat_map(tiles, pairs, "one long, other long, similarity double").selectExpr(
             "least(one, other) AS doc_id", "greatest(one, other) AS other_id", "similarity"
         )
         return materialize(found, "similar-pairs")
 
 
-def _classified(
-    documents: DataFrame, forest: Forest, block_shingles: int, store: Store
-) -> DataFrame:
-    signed, sets, depth = _signed_sets(documents, forest, store)
-    tiles = _tiles(documents, _blocks(sets, depth, block_shingles, store), block_shingles)
-    summarize = partial(_summarize_links, forest=forest, depth=depth)
-    linked = store(flat_map(tiles, summarize, "set_id long, tile_root long, partners long"))
-
-    roots = connected_components(linked, "set_id", "tile_root").withColumnRenamed("node", "set_id")
-    partners = linked.groupBy("set_id").agg(F.sum("partners").alias("partners"))
-    rooted = store(
-        sets.join(roots, "set_id", "left")
-        .join(partners, "set_id", "left")
-        .selectExpr(
-            "set_hash",
-            "document",
-            "least_id",
-            "copies",
-            "coalesce(root, set_id) AS root",
-            "copies - 1 + coalesce(partners, 0) AS n_links",
+class _ForestJoin:
+    """The stored tables of one join: signed documents, distinct sets, and blocks of candidates."""
+
+    def __init__(self, documents: DataFrame, forest: Forest, block_shingles: int, store: Store):
+        self._forest, self._block_shingles, self._store = forest, block_shingles, store
+        texts = keyed_texts(documents)
+        self._signed = store(_signed(texts, forest))
+        self._sets = store(_distinct_sets(self._signed))
+        self.depth = forest.depth_for(dict(self._sets.groupBy("probe_prefix").count().collect()))
+        self._candidates = store(self._sets.join(self._homes(), "set_id"))
+        self.blocks = self._in_blocks(self._candidates.withColumn("crowd", F.lit(_NO_CROWD)))
+        wanted = texts.dropDuplicates(["document"]).join(self._candidates.hint("merge"), "document")
+        self._texts = store(wanted.select("set_id", "text"))
+
+    def tiles(self, blocks: DataFrame, meetings: DataFrame) -> DataFrame:
+        """Rows of ``members``: a host block, and about a block's worth of the guests it meets."""
+        queue = Window.partitionBy("host", "lane").orderBy(F.desc("weight"), F.desc("block"))
+        sitting = F.floor((F.sum("weight").over(queue) - F.col("weight")) / self._block_shingles)
+        seats = (
+            meetings.withColumn("tile", F.xxhash64("host", "lane", sitting))
+            .selectExpr("tile", "stack(2, host, true, block, false) AS (block, is_host)")
+            .groupBy("tile", "block")
+            .agg(F.max("is_host").alias("is_host"), (~F.min("is_host")).alias("is_guest"))
+        )
+        member = ("set_id", "document.doc_id", "copies", "labels", "is_host", "is_guest", "text")
+        return (
+            salted_join(self._store(seats), blocks, ["block"], "left")
+            .join(self._texts, "set_id")
+            .repartition(shuffle_width(blocks.sparkSession), "tile")
+            .groupBy("tile")
+            .agg(F.collect_list(F.struct(*member)).alias("members"))
+            .select("members")
         )
-    )
-    classes = rooted.groupBy("root").agg(
-        F.min("document").alias("leader"),
-        F.min("least_id").alias("class_id"),
-        F.sum("copies").alias("class_size"),
-    )
-    named = salted_join(rooted.select("root", "set_hash", "n_links"), classes, ["root"], "left")
-    return salted_join(signed.select("document", "set_hash"), named, ["set_hash"], "left")
 
+    def links(self, blocks: DataFrame, meetings: DataFrame) -> DataFrame:
+        """For each tile and set linked in it, a set that it is connected to, and its partners."""
+        summarize = partial(_summarize_links, forest=self._forest, depth=self.depth)
+        schema = "set_id long, root long, partners long"
+        return self._store(flat_map(self.tiles(blocks, meetings), summarize, schema))
+
+    def spanning_links(self) -> DataFrame:
+        """Enough links to give the same classes as all of them would.
+
+        A home of several blocks first meets just one of them. What that connects in numbers is a
+        crowd, which gets blocks of its own and has only outsiders left to meet.
+        """
+        divided = self.blocks.where("parts > 1")
+        if divided.isEmpty():
+            return self.links(self.blocks, _meetings(self.blocks))
+        guests = divided.select("home", "block", F.col("block").alias("lane"), "weight").distinct()
+        hosts = divided.groupBy("home").agg(F.min("block").alias("host"))
+        connected = _roots(self.links(divided, guests.join(hosts, "home")))
+        is_crowd = F.col("count") * _SET_WEIGHT * 8 >= self._block_shingles
+        crowds = connected.groupBy("root").count().where(is_crowd)
+        crowded = self._store(salted_join(connected, crowds, ["root"], "left_semi"))
+        moves = {"crowd": F.coalesce("root", F.lit(_NO_CROWD)), "home": F.coalesce("root", "home")}
+        moved = self._candidates.join(crowded, "set_id", "left").withColumns(moves)
+        blocks = self._in_blocks(moved)
+        return self.links(blocks, _meetings(blocks)).unionByName(crowded, allowMissingColumns=True)
+
+    def classified(self, links: DataFrame) -> DataFrame:
+        """Every document with its class, the class's ``leader``, and the count of its ``links``."""
+        partners = links.groupBy("set_id").agg(F.sum("partners").alias("partners"))
+        rooted = self._store(
+            self._sets.select("set_id", "set_hash", "document", "least_id", "copies")
+            .join(_roots(links), "set_id", "left")
+            .join(partners, "set_id", "left")
+            .withColumn("root", F.coalesce("root", "set_id"))
+            .withColumn("n_links", F.expr("copies - 1 + coalesce(partners, 0)"))
+        )
+        classes = rooted.groupBy("root").agg(
+            F.min("document").alias("leader"),
+            F.min("least_id").alias("class_id"),
+            F.sum("copies").alias("class_size"),
+        )
+        named = salted_join(rooted.select("root", "set_hash", "n_links"), classes, ["root"], "left")
+        return salted_join(self._signed.select("document", "set_hash"), named, ["set_hash"], "left")
+
+    def _homes(self) -> DataFrame:
+        """The sets that have candidates, with their ``nodes`` and the least set under any of them.
+
+        Similar sets mostly share that ``home``, so most candidates come to lie in one block.
+        """
+        leaves = self._store(_shared_leaves(self._sets, self.depth))
+        nodes = leaves.groupBy("node").agg(F.min("set_id").alias("home"), F.count("*").alias("n"))
+        return (
+            salted_join(leaves, nodes, ["node"], "left")
+            .where("n > 1")
+            .groupBy("set_id")
+            .agg(F.min("home").alias("home"), F.collect_list("node").alias("nodes"))
+        )
+
+    def _in_blocks(self, candidates: DataFrame) -> DataFrame:
+        """Divide each home into ``parts``, and add each set's ``block`` and that one's weight."""
+        group = ["home", "crowd"]
+        load = F.sum(F.col("shingles") + _SET_WEIGHT)
+        parts = F.ceil(load / self._block_shingles)
+        sizes = candidates.groupBy(group).agg(parts.alias("parts"), (load / parts).alias("weight"))
+        block = F.xxhash64(*group, F.pmod(F.xxhash64("set_id"), "parts"))
+        return self._store(salted_join(candidates, sizes, group, "left").withColumn("block", block))
 
-def _signed_sets(
-    documents: DataFrame, forest: Forest, store: Store
-) -> tuple[DataFrame, DataFrame, int]:
-    """A row per document, a row per distinct set of shingles, and the depth to match them at."""
 
+def _signed(texts: DataFrame, forest: Forest) -> DataFrame:
     def sign(document: dict, text: bytes) -> Iterator[tuple]:
         shingles = forest.shingles(text)
         yield document, xxh3_128_digest(shingles), len(shingles), *forest.sign(shingles)
 
-    schema = (
-        f"document {DOCUMENT_KEY_TYPE}, set_hash binary, shingles long, labels array<long>,"
-        " probe_prefix int"
-    )
-    signed = store(flat_map(keyed_texts(documents), sign, schema))
+    columns = "set_hash binary, shingles long, labels array<long>, probe_prefix int"
+    return flat_map(texts, sign, f"document {DOCUMENT_KEY_TYPE}, {columns}")
+
+
+def _distinct_sets(signed: DataFrame) -> DataFrame:
+    """A row per set of shingles. Its ``set_id`` holds only once the table is stored."""
     sets = signed.groupBy("set_hash").agg(
         F.min("document").alias("document"),
         F.min("document.doc_id").alias("least_id"),
         F.count("*").alias("copies"),
         *(F.any_value(name).alias(name) for name in ("shingles", "labels", "probe_prefix")),
     )
-    sets = store(sets.withColumn("set_id", F.monotonically_increasing_id()))
-    return signed, sets, forest.depth_for(dict(sets.groupBy("probe_prefix").count().collect()))
+    return sets.withColumn("set_id", F.monotonically_increasing_id())
 
 
 def _shared_leaves(sets: DataFrame, depth: int) -> DataFrame:
@@ -172,60 +239,28 @@ def _shared_leaves(sets: DataFrame, depth: int) -> DataFrame:
     return pruned.select(F.xxhash64("tree", "prefix").alias("node"), "set_id")
 
 
-def _blocks(sets: DataFrame, depth: int, block_shingles: int, store: Store) -> DataFrame:
-    """The sets that have candidates, with their ``nodes``, their ``block`` and its ``weight``.
+def _meetings(blocks: DataFrame) -> DataFrame:
+    """Which blocks to compare: those that share a node, unless they are of the same crowd.
 
-    A set's home is the least set under any of its nodes. Similar sets mostly share it, so that
-    most candidates lie in the same block. A heavy home is divided into several blocks.
+    The heavier is the ``host``, so that it is sent once for many light guests. A block outside a
+    crowd is also its own guest.
     """
-    leaves = store(_shared_leaves(sets, depth))
-    nodes = leaves.groupBy("node").agg(F.min("set_id").alias("home"), F.count("*").alias("leaves"))
-    homes = (
-        salted_join(leaves, store(nodes.where("leaves > 1")), ["node"])
-        .groupBy("set_id")
-        .agg(F.min("home").alias("home"), F.collect_list("node").alias("nodes"))
-    )
-    candidates = store(sets.join(homes, "set_id"))
-    load = F.sum(F.col("shingles") + _SET_WEIGHT)
-    parts = F.ceil(load / block_shingles)
-    divisions = candidates.groupBy("home").agg(parts.alias("parts"), (load / parts).alias("weight"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), "parts"))
-    return store(salted_join(candidates, divisions, ["home"], "left").withColumn("block", block))
-
-
-def _tiles(documents: DataFrame, blocks: DataFrame, block_shingles: int) -> DataFrame:
-    """Rows of ``members``: a host block, and about a block's worth of guests to compare it with.
-
-    Of two blocks that share a node the heavier is the host, so that it is sent once for many
-    light guests. Every block is also its own guest.
-    """
-    visits = blocks.select(F.explode("nodes").alias("node"), "block", "weight").distinct()
-    hosts = visits.toDF("node", "host", "host_weight")
-    queue = Window.partitionBy("host").orderBy(F.desc("weight"), F.desc("block"))
-    sitting = F.floor((F.sum("weight").over(queue) - F.col("weight")) / block_shingles)
-    seats = (
-        hosts.join(visits, "node")
+    visits = blocks.select(F.explode("nodes").alias("node"), "crowd", "block", "weight").distinct()
+    return (
+        visits.toDF("node", "host_crowd", "host", "host_weight")
+        .join(visits.select("node", "crowd").distinct(), "node")
+        .where(f"crowd != host_crowd OR crowd = {_NO_CROWD}")
+        .join(visits, ["node", "crowd"])
         .where("host_weight > weight OR (host_weight = weight AND host >= block)")
-        .select("host", "block", "weight")
+        .select("host", F.lit(0).alias("lane"), "block", "weight")
         .distinct()
-        .withColumn("tile", F.xxhash64("host", sitting))
-        .selectExpr("tile", "stack(2, host, true, block, false) AS (block, is_host)")
-        .groupBy("tile", "block")
-        .agg(F.max("is_host").alias("is_host"), (~F.min("is_host")).alias("is_guest"))
-    )
-    member = F.struct(
-        "set_id", "document.doc_id", "copies", "labels", "is_host", "is_guest", "text"
-    )
-    return (
-        blocks.join(seats, "block")
-        .join(keyed_texts(documents).dropDuplicates(["document"]), "document")
-        .repartition(shuffle_width(documents.sparkSession), "tile")
-        .groupBy("tile")
-        .agg(F.collect_list(member).alias("members"))
-        .select("members")
     )
 
 
+def _roots(links: DataFrame) -> DataFrame:
+    return connected_components(links, "set_id", "root").withColumnRenamed("node", "set_id")
+
+
 def _prefixes(labels: np.ndarray, depth: int) -> np.ndarray:
     return labels >> (64 - SYMBOL_BITS * depth)
 
@@ -246,6 +281,11 @@ def _links(members: list[dict], forest: Forest, depth: int) -> tuple[np.ndarray,
     return hosts[rows], guests[columns], similarities[rows, columns]
 
 
+def _list_links(members: list[dict], forest: Forest, depth: int) -> Iterator[tuple]:
+    for one, other, similarity in zip(*_links(members, forest, depth)):
+        yield members[one]["doc_id"], members[other]["doc_id"], similarity
+
+
 def _summarize_links(members: list[dict], forest: Forest, depth: int) -> Iterator[tuple]:
     """For each linked set of a tile, the least set it is connected to there, and its partners."""
     one, other, _ = _links(members, forest, depth)

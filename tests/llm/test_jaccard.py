@@ -60,6 +60,12 @@ def test_classes_and_link_counts_are_those_of_brute_force(spark, corpus, block_s
     assert rows_of(result) == plain_classes(corpus)
 
 
+def test_skipping_the_pairs_within_a_crowd_leaves_the_classes_as_they_are(spark, corpus):
+    kept = drop_near_duplicates(documents_of(spark, corpus), block_shingles=9_000)
+    leaders = {class_id for _, class_id, _, _ in plain_classes(corpus)}
+    assert rows_of(kept) == sorted(row for row in corpus if row[0] in leaders)
+
+
 def test_pairs_link_the_representatives_of_copies(spark, corpus):
     representatives = {shingles(text): doc_id for doc_id, text in sorted(corpus, reverse=True)}
     expected = [
