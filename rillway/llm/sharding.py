@@ -25,10 +25,11 @@ from rillway.operators.skew import Lanes, key_hash
 from rillway.session import shuffle_width
 from rillway.sources.scratch import scratch
 
-_CELL = ["is_alone", "arc", "lane"]
-_PLAN = "is_alone boolean, arc int, lane int, first long, last long, shard int, first_slot long"
+_CELL = ["is_alone", "arc_lane"]
+_PLAN = "is_alone boolean, arc_lane long, first long, last long, shard int, first_slot long"
 _MOST_POINTS = 2**20
 _LEAST_LANE_ROWS = 100
+_LANE_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,7 @@ def assign_shards(
     spark = rows.sparkSession
     positions, owners = ring.points()
     arc_of = column_function(
-        spark, lambda hashes: positions.searchsorted(hashes.to_numpy()) % len(positions), "int"
+        spark, lambda hashes: positions.searchsorted(hashes.to_numpy()) % len(positions), "long"
     )
     hashed = rows.drop("shard", "slot").select(
         F.xxhash64(F.coalesce(rows[key].cast("string"), F.lit(""))).alias("position"),
@@ -91,14 +92,16 @@ def assign_shards(
         keys = store(hashed.drop("row"))
         total = keys.count()
         lane = _lanes(keys, total).pick(["order"]).alias("lane")
+        arc_lane = F.shiftleft(arc_of("position"), _LANE_BITS) + F.col("lane")
         groups = keys.groupBy("position", lane).agg(F.count("*").alias("rows"))
-        cells = groups.groupBy(F.col("rows") == 1, arc_of("position"), "lane").sum("rows")
+        cells = groups.groupBy(F.col("rows") == 1, arc_lane).sum("rows")
         plan = list(_insert(sorted(cells.collect()), owners, ring.capacities(total)))
 
-    group, cell = Window.partitionBy("arc", "lane", "position"), Window.partitionBy(*_CELL)
+    group, cell = Window.partitionBy("arc_lane", "position"), Window.partitionBy(*_CELL)
     ranked = (
-        hashed.withColumns({"arc": arc_of("position"), "lane": lane})
-        .repartition("arc", "lane")
+        hashed.withColumn("lane", lane)
+        .withColumn("arc_lane", arc_lane)
+        .repartition("arc_lane")
         .withColumn("is_alone", F.count("*").over(group) == 1)
         .withColumn("rank", F.row_number().over(cell.orderBy("position", "order")) - 1)
     )
@@ -116,24 +119,24 @@ def write_shards(assigned: DataFrame, path: str) -> None:
 
 
 def _lanes(keys: DataFrame, total: int) -> Lanes:
-    """Lanes for the keys with more than a task's share of rows, of which each task has one."""
+    """Lanes for the keys with more than a task's share of rows: fewer keys than tasks."""
     share = max(total // shuffle_width(keys.sparkSession), _LEAST_LANE_ROWS)
     hot = keys.groupBy(key_hash(["position"])).count().where(F.col("count") > share).collect()
     return Lanes(["position"], {hashed: math.ceil(count / share) for hashed, count in hot})
 
 
 def _insert(
-    cells: Iterable[tuple[bool, int, int, int]], owners: Sequence[int], capacities: Sequence[int]
+    cells: Iterable[tuple[bool, int, int]], owners: Sequence[int], capacities: Sequence[int]
 ) -> Iterator[tuple]:
     """Insert each cell's rows in turn, yielding which of its ranks go where."""
     loads = [0] * len(capacities)
-    for is_alone, arc, lane, rows in cells:
-        placed, point = 0, arc
+    for is_alone, arc_lane, rows in cells:
+        placed, point = 0, arc_lane >> _LANE_BITS
         while placed < rows:
             shard = owners[point % len(owners)]
             taken = min(rows - placed, capacities[shard] - loads[shard])
             if taken:
-                yield is_alone, arc, lane, placed, placed + taken - 1, shard, loads[shard]
+                yield is_alone, arc_lane, placed, placed + taken - 1, shard, loads[shard]
             loads[shard] += taken
             placed += taken
             point += 1
