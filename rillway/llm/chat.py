@@ -160,7 +160,7 @@ def field_paths(record: Column) -> Column:
 def format_chat(conversations: DataFrame, learn_turn_end: bool = False) -> DataFrame:
     """Add the ``turns`` as ``formatted`` text, and the ``loss_spans`` that a model learns from.
 
-    A span is the ``start`` (from 0) and ``length``, in code points, of one assistant text; with
+    A span is the ``start`` (from 0) and ``length``, in UTF-8 bytes, of one assistant text; with
     ``learn_turn_end`` it takes in the end marker. No text or role can forge a marker, and
     ``parse_chat`` gives the turns back exactly.
 
@@ -180,7 +180,8 @@ def format_chat(conversations: DataFrame, learn_turn_end: bool = False) -> DataF
         return F.struct(position.cast("long").alias("position"), spans.alias("spans"))
 
     def advance(so_far: Column, turn: Column) -> Column:
-        start, length = so_far["position"] + F.length(turn["head"]), F.length(turn["body"])
+        start = so_far["position"] + F.octet_length(turn["head"])
+        length = F.octet_length(turn["body"])
         learnt = length + (len(TURN_END) if learn_turn_end else 0)
         span = F.struct(start.alias("start"), learnt.cast("long").alias("length"))
         spans = F.when(turn["is_learnt"], F.array_append(so_far["spans"], span))
@@ -209,9 +210,13 @@ def parse_chat(formatted: Column) -> Column:
 
 def learnt_texts(formatted: Column, loss_spans: Column) -> Column:
     """The unescaped text under each span of the loss mask."""
-    return F.transform(
-        loss_spans, lambda span: unescape(formatted.substr(span["start"] + 1, span["length"]))
-    )
+
+    def cut(content: Column) -> Column:
+        pieces = F.transform(loss_spans, lambda span: content.substr(span.start + 1, span.length))
+        return F.transform(pieces, lambda piece: unescape(piece.cast("string")))
+
+    # Bytes are cut in constant time, and the array makes Spark convert the text just once.
+    return F.transform(F.array(formatted.cast("binary")), cut)[0]
 
 
 def escape(text: Column) -> Column:

@@ -95,12 +95,12 @@ def test_no_text_or_role_can_forge_a_turn(spark):
 
 
 def test_null_empty_and_long_conversations(spark):
-    long = [("assistant", "x<|" * 500_000)] + EXCHANGE * 1000
+    long = [("assistant", "x<|" * 500_000)] + EXCHANGE * 10_000
     conversations = spark.createDataFrame([(None,), ([],), ([(None, None)],), (long,)], TURNS)
-    rows = format_chat(conversations).select(
-        parse_chat(F.col("formatted")), F.size("loss_spans")
-    )
-    assert rows.collect() == [(None, None), ([], 0), ([("", "")], 0), (long, 1001)]
+    learnt = learnt_texts(F.col("formatted"), F.col("loss_spans"))
+    rows = format_chat(conversations).select(parse_chat(F.col("formatted")), learnt)
+    answers = [text for role, text in long if role == "assistant"]
+    assert rows.collect() == [(None, None), ([], []), ([("", "")], []), (long, answers)]
 
 
 def test_clashing_columns_and_an_empty_table(spark):
