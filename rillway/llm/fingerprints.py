@@ -24,6 +24,7 @@ MAX_DIFFERENCE = 300
 
 _BUCKETS = 128
 _WINDOW = 5
+_WINDOWS_AT_ONCE = 2**16
 # A triplet is the window's newest byte and the two that lie this far back, with its own odd
 # multiplier for hashing.
 _TRIPLETS = (
@@ -80,7 +81,10 @@ def digests(texts: pa.BinaryArray) -> list[str]:
 
 
 def _digest(text: bytes) -> str:
-    counts = _bucket_counts(text)
+    # Zeros go before the text, so that each of its bytes ends one window.
+    padded = memoryview(bytes(_WINDOW - 1) + text)
+    starts = range(0, len(text) + 1, _WINDOWS_AT_ONCE)
+    counts = sum(_bucket_counts(padded[at : at + _WINDOWS_AT_ONCE + _WINDOW - 1]) for at in starts)
     quartiles = np.sort(counts)[_BUCKETS // 4 - 1 : -1 : _BUCKETS // 4]
     codes = quartiles.searchsorted(counts).reshape(-1, 4)
     low, middle, high = quartiles.tolist()
@@ -90,10 +94,9 @@ def _digest(text: bytes) -> str:
     return bytes([zlib.crc32(text) & 0xFF, length, ratios, *body]).hex()
 
 
-def _bucket_counts(text: bytes) -> np.ndarray:
-    """Zeros go before the text, so that each of its bytes ends one window."""
-    padded = np.frombuffer(bytes(_WINDOW - 1) + text, np.uint8).astype(np.uint32)
-    back = [padded[_WINDOW - 1 - steps : len(padded) - steps] for steps in range(_WINDOW)]
+def _bucket_counts(stretch: memoryview) -> np.ndarray:
+    values = np.frombuffer(stretch, np.uint8).astype(np.uint32)
+    back = [values[_WINDOW - 1 - steps : len(values) - steps] for steps in range(_WINDOW)]
     newest = back[0] << 16
     counts = np.zeros(_BUCKETS, np.int64)
     for nearer, farther, multiplier in _TRIPLETS:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillway.llm.corpus import whole_text
-from rillway.llm.hashing import GOLDEN, hash_words, ngram_hashes, run_starts
+from rillway.llm.hashing import GOLDEN, hash_words, run_starts
 from rillway.llm.tasks import column_function, flat_map
 from rillway.llm.weak_labels import BYTE_CLASSES, LABELLERS, Labeller, LabelModel, sigmoid, votes_on
 
@@ -128,18 +128,17 @@ def hashed_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     words = hash_words(text.split())
     if not len(words):
         return np.empty(0, np.int32), np.empty(0, np.float32)
-    classes = np.frombuffer(b"  " + text.translate(BYTE_CLASSES) + b" ", np.uint8)
     echoes = [np.count_nonzero(words[back:] == words[:-back]) for back in range(1, 5)]
-    features = (
-        words,
-        ngram_hashes(classes.astype(np.uint64), 4),
-        np.repeat(np.arange(1, 5, dtype=np.uint64), echoes),
-    )
-    slots = np.concatenate(features) * GOLDEN >> np.uint64(64 - FEATURE_BITS)
-    slots = np.sort(slots.astype(np.int32))
+    of_words = np.append(words, np.repeat(np.arange(1, 5, dtype=np.uint64), echoes))
+    classes = b"  " + text.translate(BYTE_CLASSES) + b" "
+    of_classes = np.ndarray(len(classes) - 3, "<u4", classes, strides=1)
+    slots = np.append(of_words.astype(np.uint32), of_classes)
+    slots *= np.uint32(GOLDEN >> np.uint64(32))
+    slots >>= 32 - FEATURE_BITS
+    slots.sort()
     firsts = run_starts(slots)
     frequencies = np.diff(firsts, append=len(slots)) / (len(slots) + _UNSEEN_FEATURES)
-    return slots[firsts], np.sqrt(frequencies, dtype=np.float32)
+    return slots[firsts].astype(np.int32), np.sqrt(frequencies, dtype=np.float32)
 
 
 def _fit_scorer(

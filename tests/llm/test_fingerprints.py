@@ -37,7 +37,7 @@ def plain_difference(one, other):
 
 
 def test_buckets_are_coded_by_the_quartile_of_their_triplet_count():
-    text = prose(1, 200)
+    text = prose(1, 15_000)
     padded, counts = bytes(4) + text.encode(), [0] * 128
     for at in range(4, len(padded)):
         for nearer, farther, multiplier in fingerprints._TRIPLETS:
