@@ -16,7 +16,7 @@ from rillway.llm.jaccard import drop_near_duplicates
 from rillway.llm.quality import drop_low_quality, train_quality_model
 from rillway.llm.queries import packing_plan
 from rillway.llm.substrings import remove_repeats
-from rillway.session import materialize
+from rillway.session import new_workspace, store_at
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,9 +70,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, and return where each piece was packed."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``, and return where each piece was packed.
+
+    Each stage's table is kept under its name in ``output``, by default a new shared folder.
+    """
+    folder = output or new_workspace(spark, "corpus-pipeline")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = store_at(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
