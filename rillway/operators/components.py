@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rillway.operators.skew import salted_join
 from rillway.session import materialize
+from rillway.sources.scratch import scratch
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -22,14 +23,15 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     edges = links.select(
         F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("root")
     )
-    edges = _store(edges)
-    while True:
-        has_forks, has_chains = _flaws(edges)
-        if not has_forks and not has_chains:
-            return edges
-        if has_forks:
-            edges = _store(_small_star(edges))
-        edges = _store(_large_star(edges))
+    with scratch(links.sparkSession, "component-steps") as store:
+        edges = store(_tidy(edges))
+        while True:
+            has_forks, has_chains = _flaws(edges)
+            if not has_forks and not has_chains:
+                return materialize(edges, "components")
+            if has_forks:
+                edges = store(_tidy(_small_star(edges)))
+            edges = store(_tidy(_large_star(edges)))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -58,5 +60,5 @@ def _flaws(edges: DataFrame) -> tuple[bool, bool]:
     return bool(forks), bool(chains)
 
 
-def _store(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where("node != root").distinct(), "components")
+def _tidy(edges: DataFrame) -> DataFrame:
+    return edges.where("node != root").distinct()
