@@ -66,7 +66,7 @@ def start_vip_counts_by_age(clients: DataFrame, table: str, progress: Progress)
         after = plans.latest_records(before.unionByName(profiles.read_batches([number])))
         counts.upsert(plans.vip_count_changes(before, after), number)
 
-    needed = clients.select("seq", "record_key", "age", "vip")
+    needed = clients.select("record_key", "seq", "age", "vip")
     return start_batches(needed, move_clients, [counts], progress)
 
 

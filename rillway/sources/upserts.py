@@ -6,9 +6,13 @@ from collections.abc import Callable, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rillway.sources.stored import VersionedTable
 
+_SMALL_BATCH_BYTES = 32 * 2**10
+_MOST_KEYS_TO_LIST = 1_000
+
 
 class UpsertTable(VersionedTable):
     """A stored table with one row per key, kept current at a cost that follows the changes.
@@ -18,6 +22,8 @@ class UpsertTable(VersionedTable):
     merged changes; readers merge those with the rest. The table is written out whole once there
     are more than ``compact_after`` parts and the changes have reached a quarter of its size, so
     rewriting never costs more than a fixed multiple of what was upserted.
+
+    Files are sorted by their first column. If that is the key, reading a few keys skips pages.
     """
 
     def __init__(
@@ -34,7 +40,7 @@ class UpsertTable(VersionedTable):
 
     def upsert(self, changes: DataFrame, batch: int, merged: bool = False) -> bool:
         """Apply a batch of changes once. Say ``merged`` if they already have one row per key."""
-        written = self.append(changes if merged else self._merge(changes), batch)
+        written = self.append(_by_key(changes if merged else self._merge(changes)), batch)
         parts = self._current_parts(None)
         if len(parts) > self._compact_after:
             *changed_bytes, base_bytes = (self._size(part.name) for part in parts)
@@ -42,11 +48,22 @@ class UpsertTable(VersionedTable):
                 self.compact()
         return written
 
+    def compact(self) -> None:
+        self.replace(_by_key(self.read()))
+
     def read(self, before_batch: int | None = None) -> DataFrame:
         parts = self._current_parts(before_batch)
         return self._merge(self._load(parts)) if len(parts) > 1 else self._load(parts)
 
     def rows_changed_by(self, batch: int, keys: Sequence[str]) -> DataFrame:
         """The rows that a stored batch changed, as they were before it."""
-        earlier = super().read(before_batch=batch)
-        return self._merge(earlier.join(self.read_batches([batch]), list(keys), "left_semi"))
+        earlier, changes = super().read(before_batch=batch), self.read_batches([batch])
+        if sum(self._size(part.name) for part in self._batch_parts([batch])) <= _SMALL_BATCH_BYTES:
+            listed = [key for (key,) in changes.select(keys[0]).take(_MOST_KEYS_TO_LIST + 1)]
+            if len(listed) <= _MOST_KEYS_TO_LIST:
+                earlier = earlier.where(F.col(keys[0]).isin(listed))
+        return self._merge(earlier.join(changes, list(keys), "left_semi"))
+
+
+def _by_key(rows: DataFrame) -> DataFrame:
+    return rows.sortWithinPartitions(rows.columns[0])

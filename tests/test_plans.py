@@ -6,12 +6,14 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from rillway.operators.aggregates import sum_by_key
 from rillway.operators.wire import Decoder
 from rillway.plans import clients, discounts, songs
 from rillway.queries import logs, offers, sales
 from rillway.queries.songs import custom_logic_artist_counts, songs_per_artist
 from rillway.records import INPUT_TYPES
 from rillway.sources.tables import read_table, read_tables
+from rillway.sources.upserts import UpsertTable
 
 
 def plan_of(rows, mode="simple"):
@@ -73,6 +75,24 @@ def test_offer_reports_form_no_pairs(spark, sample_dir, query):
     assert not re.search("Join|Cartesian|Python", plan_of(query(spark, sample_dir)))
 
 
+def test_a_small_batch_reads_only_its_own_keys_of_the_state(spark, tmp_path):
+    totals = UpsertTable(spark, str(tmp_path), lambda rows: sum_by_key(rows, ["key"]))
+    for batch, keys in enumerate([spark.range(50_000), spark.range(7, 9)]):
+        totals.upsert(keys.selectExpr("id AS key", "1L AS n"), batch)
+    changed = totals.rows_changed_by(1, ["key"])
+    assert "In(key, [7,8])" in plan_of(changed, "formatted")
+    assert sorted(changed.collect()) == [(7, 1), (8, 1)]
+
+
+def test_discount_costs_grow_with_the_percentages_not_with_the_coupons(spark):
+    log = spark.range(3_000).selectExpr(
+        "id AS seq", "'lamp' AS productid", "id AS timestamp_ms", "float(id % 2 * 10) AS discount"
+    )
+    costs = discounts.discount_costs(log, log.selectExpr("*", "float(50) AS amount"))
+    totals = costs.selectExpr("count(*)", "sum(pair_count)", "sum(discount_total)").first()
+    assert totals == (2 * 3_000, 3_000**2, 3_000 * 1_500 * 5)
+
+
 def test_a_top_list_is_cut_before_its_shuffle(spark, sample_dir):
     plan = plan_of(logs.rekey_skew_report(spark, sample_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
