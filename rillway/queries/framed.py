@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from rillway.session import in_parallel, new_workspace
 from rillway.sources.stored import read_output
 from rillway.sources.tables import read_table, read_tables, table_location
 from rillway.sources.topics import Location
-from rillway.streaming.replay import Replay, replay
+from rillway.streaming.replay import Replay, in_two_runs, replay
 from rillway.streaming.runner import Progress, finish
 
 _TABLES = ("topic_archive", "record_schemas")
@@ -54,9 +55,9 @@ def archive_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def framed_vip_clients_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the VIP filter from wire format to wire format."""
     work = new_workspace(spark, "framed-vip")
-    archive, schemas = read_tables(spark, data_dir, *_TABLES)
+    schemas = read_table(spark, data_dir, "record_schemas")
     outputs, progress = (f"{work}/vip", f"{work}/quarantine"), Progress(f"{work}/progress")
-    for records in replay(archive.where(F.col("topic") == CLIENT.topic), work):
+    for (records,) in _in_any_order(spark, data_dir, work, CLIENT.topic):
         finish(jobs.start_framed_vip_filter(records, schemas, *outputs, progress))
     return _as_hex(read_output(spark, f"{work}/vip"), "seq")
 
@@ -64,10 +65,10 @@ def framed_vip_clients_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def framed_sale_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the sale enrichment from wire format to wire format, with errors and a quarantine."""
     work = new_workspace(spark, "framed-enrichment")
-    archive, schemas, stores = read_tables(spark, data_dir, *_TABLES, "stores")
+    schemas, stores = read_tables(spark, data_dir, "record_schemas", "stores")
     outputs = {route: f"{work}/{route}" for route in ("enriched", "error", "quarantine")}
     progress = Progress(f"{work}/progress")
-    for records in replay(archive.where(F.col("topic") == SALE.topic), work):
+    for (records,) in _in_any_order(spark, data_dir, work, SALE.topic):
         finish(jobs.start_framed_enrichment(records, schemas, stores, *outputs.values(), progress))
     written = {route: read_output(spark, path) for route, path in outputs.items()}
     return _as_hex(merge_topics(written, "route"), "seq", "route")
@@ -133,5 +134,12 @@ def topic_to_topic_jobs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     ).agg(F.count("*").alias("record_count"), F.sum(F.length("value")).alias("payload_bytes"))
 
 
+def _in_any_order(
+    spark: SparkSession, data_dir: str, work: str, topic: str
+) -> Iterator[list[DataFrame]]:
+    is_own = F.col("topic") == topic
+    return in_two_runs(spark, data_dir, work, "topic_archive", needed=lambda log: log.where(is_own))
+
+
 def _as_hex(records: DataFrame, *leading: str) -> DataFrame:
     return records.select(*leading, "record_key", F.lower(F.hex("payload")).alias("payload_hex"))

@@ -234,5 +234,7 @@ def _in_any_order(
     spark: SparkSession, data_dir: str, work: str, *needed: str
 ) -> Iterator[DataFrame]:
     """The song log in two runs, with just the declared columns that a job reads."""
-    for (songs,) in in_two_runs(spark, data_dir, work, "song_events", columns=["seq", *needed]):
-        yield songs
+    runs = in_two_runs(
+        spark, data_dir, work, "song_events", needed=lambda log: log.select("seq", *needed)
+    )
+    return (songs for (songs,) in runs)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 from functools import reduce
 from urllib.parse import unquote
@@ -113,21 +113,25 @@ def replay(log: DataFrame, folder: str) -> Iterator[DataFrame]:
 
 
 def in_two_runs(
-    spark: SparkSession, data_dir: str, work: str, *tables: str, columns: Sequence[str] = ("*",)
+    spark: SparkSession,
+    data_dir: str,
+    work: str,
+    *tables: str,
+    needed: Callable[[DataFrame], DataFrame] = lambda log: log,
 ) -> Iterator[list[DataFrame]]:
     """Stream tables as they lie, for a job that needs no order: some files first, then all.
 
-    Only a single file cannot be stopped partway, and is cut into deliveries under ``work``.
+    Only a single file cannot be stopped partway; its ``needed`` part is copied under ``work``.
     """
     logs = [(table_location(data_dir, name), TABLE_SCHEMAS[name]) for name in tables]
     files = [files_of(spark, *log) for log in logs]
     if len(tables) == len(files[0]) == 1:
-        yield from Replay([read_log(spark, *logs[0]).select(*columns)], work, [F.col("seq")])
+        yield from Replay([needed(read_log(spark, *logs[0]))], work, [F.col("seq")])
         return
     firsts = [own[0] if len(own) > min(index, 1) else "-" for index, own in enumerate(files)]
     for names in ([unquote(first).rpartition("/")[2] for first in firsts], ["*"] * len(logs)):
         yield [
-            stream_log(spark, at.with_defaults(pathGlobFilter=name), schema).select(*columns)
+            needed(stream_log(spark, at.with_defaults(pathGlobFilter=name), schema))
             for (at, schema), name in zip(logs, names)
         ]
 
