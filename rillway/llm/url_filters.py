@@ -9,10 +9,11 @@ is, and a busy host's captures are never sorted or gathered in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillway.operators.lookup import Lookup
+from rillway.operators.running import Total, running_totals
 from rillway.session import materialize
 from rillway.sources.scratch import scratch
 
@@ -37,8 +38,6 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     when the list has the next entry for the pattern; a null ``valid_to`` means never. Of entries
     at the same instant the strictest holds, and then the longest, so repeats change nothing.
     Entries without a host, a time or a known action are ignored.
-
-    The window holds one row per instant at which one list changed one pattern.
     """
     expires_at = F.col("expires_at") if "expires_at" in entries.columns else F.lit(None)
     labels, segments = _address(F.col("pattern"))
@@ -60,12 +59,20 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         .groupBy("list_name", "pattern", "n_labels", "n_segments", "valid_from")
         .agg(F.max("change").alias("change"))
     )
-    history = Window.partitionBy("list_name", "pattern").orderBy("valid_from")
-    valid_to = F.least("change.expires_at", F.lead("valid_from").over(history))
+    # Scanned from the newest, the least time so far is the next change. Unlike ``lead``, this
+    # divides a pattern with a very long history between tasks.
+    followed = running_totals(
+        changes.withColumn("age", -F.unix_micros("valid_from")),
+        ["list_name", "pattern"],
+        ["age"],
+        {"next_change": Total.least(F.col("valid_from"))},
+        include_current=False,
+    )
+    valid_to = F.least("change.expires_at", "next_change")
     return (
-        changes.withColumns({"valid_to": valid_to, "action": F.col("change.action")})
+        followed.withColumns({"valid_to": valid_to, "action": F.col("change.action")})
         .where("action != 'remove' AND (valid_to IS NULL OR valid_to > valid_from)")
-        .drop("change")
+        .drop("change", "age", "next_change")
     )
 
 
