@@ -24,6 +24,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def valid_text() -> Column:
+    """``whole_text`` for code that needs characters: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(whole_text()).alias("text")
+
+
 def document_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillway.llm.cgk import closest_match, walks_for_recall
-from rillway.llm.corpus import DOCUMENT_KEY_TYPE, document_key, keyed_rows, whole_text
+from rillway.llm.corpus import DOCUMENT_KEY_TYPE, document_key, keyed_rows, valid_text
 from rillway.llm.hashing import hash_words, ngram_hashes, run_starts
 from rillway.llm.tasks import Columns, flat_map, map_slices
 from rillway.operators.skew import salted_join
@@ -94,8 +94,8 @@ def drop_leaks(
 
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text())
-    texts = documents.select(document_key(), whole_text())
+    items = benchmark.select(F.col("item_id").cast("long"), valid_text())
+    texts = documents.select(document_key(), valid_text())
     with scratch(documents.sparkSession, "leak-search") as store:
         parts = flat_map(items, _passages, "item_id long, part int, words binary")
         parts = store(parts.withColumn("passage", F.xxhash64("words")))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillway.llm.bins import best_fit_decreasing, improve_by_swaps
-from rillway.llm.corpus import document_id, whole_text
+from rillway.llm.corpus import document_id, valid_text
 from rillway.llm.tasks import Columns, extend_groups, map_slices
 from rillway.llm.tokenizer import Vocabulary
 from rillway.session import materialize
@@ -50,7 +50,7 @@ def cut_pieces(
         return list(zip(*pieces))
 
     schema = "doc_id long, piece int, start long, length long, token_bytes binary"
-    return map_slices(documents.select(document_id(), whole_text()), cut, schema)
+    return map_slices(documents.select(document_id(), valid_text()), cut, schema)
 
 
 def pack_pieces(

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rillway.llm.corpus import document_id, whole_text
+from rillway.llm.corpus import document_id, valid_text, whole_text
 from rillway.llm.tasks import Columns, map_partitions
 from rillway.llm.tokenizer import Vocabulary
 from rillway.session import shuffle_width
@@ -141,7 +141,7 @@ def write_token_files(
         documents.select(document_id(), whole_text())
         .repartitionByRange(min(layout.files or shuffle_width(spark), _MOST_FILES), *order)
         .sortWithinPartitions(*order)
-        .withColumn("file", F.spark_partition_id())
+        .select(F.spark_partition_id().alias("file"), "doc_id", valid_text())
     )
     tokens = map_partitions(ordered, tokenize, _TOKENS)
     tokens.write.options(**layout.writer_options()).parquet(f"{path}/tokens")

@@ -69,3 +69,13 @@ def test_a_whole_run(spark, folder, corpus, left):
     full_documents(spark, corpus).write.parquet(f"{folder}/documents.parquet")
     packed = corpus_pipeline.run(spark, folder)
     assert rows_of(packed.select("doc_id").distinct()) == list(zip(left))
+
+
+def test_bytes_that_are_not_utf8_stop_no_stage(spark, folder):
+    # The stray byte is put there on purpose.
+    damaged = F.concat(F.col("text").cast("binary"), F.lit(b" \xff")).cast("string")
+    docs = full_documents(spark, CLEAN[:3]).withColumn("text", damaged)
+    docs.write.parquet(f"{folder}/documents.parquet")
+    packed = corpus_pipeline.run(spark, folder, f"{folder}/stages")
+    assert rows_of(packed.select("doc_id")) == [(0,), (1,), (2,)]
+    assert spark.read.parquet(f"{folder}/stages/benchmark_decontamination").count() == 3
