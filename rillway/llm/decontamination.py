@@ -64,6 +64,9 @@ class LeakSearch:
         if not (0 <= self.edit_rate < 0.5 and 0 < self.target_recall < 1):
             raise ValueError("edit_rate must be in [0, 0.5) and target_recall in (0, 1)")
 
+    def edits_for(self, words: int) -> int:
+        return math.floor(round(self.edit_rate * words, 9))
+
 
 def find_leaks(
     documents: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
@@ -130,23 +133,31 @@ def _passages(item_id: int | None, text: str) -> Iterator[tuple]:
             yield item_id, part, passage.tobytes()
 
 
+def _surviving_pairs(passage: np.ndarray, edits: int) -> int:
+    """How many different word pairs of a passage are left, at least, after ``edits``.
+
+    An edit breaks two pairs at most, and a repeated pair is gone only with its last occurrence.
+    """
+    _, occurrences = np.unique(ngram_hashes(passage, 2), return_counts=True)
+    return int(np.count_nonzero(np.sort(occurrences).cumsum() > 2 * edits))
+
+
 class _SameLength:
-    """The hash tables of all passages that have one number of words."""
+    """The hash tables of passages that have one number of words."""
 
     def __init__(self, names: Sequence[int], passages: np.ndarray, search: LeakSearch):
         self._names, self._passages = names, passages
         self.length = passages.shape[1]
-        self.edits = math.floor(round(search.edit_rate * self.length, 9))
+        self.edits = search.edits_for(self.length)
         self._walks = walks_for_recall(self.length, self.edits, search.target_recall)
         keys = np.vstack(list(self._keys_by_chunk(passages)))
         order = keys.argsort(axis=None)
         self._keys = keys.ravel()[order]
         self._owners = (order // keys.shape[1]).astype(np.int32)
 
-        # An edit breaks two word pairs at most, so a match holds at least this many different ones.
-        pairs = [np.unique(ngram_hashes(passage, 2)) for passage in passages]
-        self.pairs = np.concatenate(pairs)
-        self.pairs_needed = min(map(len, pairs)) - 2 * self.edits if search.skip_hopeless else 0
+        self.pairs = np.concatenate([ngram_hashes(passage, 2) for passage in passages])
+        fewest = min(_surviving_pairs(passage, self.edits) for passage in passages)
+        self.pairs_needed = fewest if search.skip_hopeless else 0
 
     def matches(self, words: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """Passage, edits, start and end for each passage that collides and passes the check."""
@@ -167,21 +178,29 @@ class _SameLength:
 
 
 class _Index:
-    """One block of the benchmark: its tables by length, and the lengths that hold each pair."""
+    """One block of the benchmark: its tables by length, and the tables that hold each pair.
+
+    A table asks of a window only what its most repetitive passage does. Such passages therefore
+    get tables of their own, or one of them would have every window of the corpus walked.
+    """
 
     def __init__(self, passages: Sequence[tuple[int, bytes]], search: LeakSearch):
-        by_length: dict[int, dict[int, np.ndarray]] = defaultdict(dict)
-        for name, words in passages:
-            by_length[len(words)][name] = np.frombuffer(words, np.uint64)
+        alike: dict[tuple[int, int], dict[int, np.ndarray]] = defaultdict(dict)
+        for name, content in passages:
+            words = np.frombuffer(content, np.uint64)
+            surviving = _surviving_pairs(words, search.edits_for(len(words)))
+            repetitiveness = (len(words) // (surviving + 1)).bit_length()
+            alike[len(words), repetitiveness][name] = words
         self._tables = [
             _SameLength(list(group), np.stack(list(group.values())), search)
-            for group in by_length.values()
+            for group in alike.values()
         ]
         all_pairs = np.concatenate([np.empty(0, np.uint64), *(t.pairs for t in self._tables)])
         self._pairs = pd.Index(all_pairs).unique()
-        self._tables_of_pair = np.zeros(len(self._pairs), np.uint64)
-        for bit, table in enumerate(self._tables):
-            self._tables_of_pair[self._pairs.get_indexer(table.pairs)] |= np.uint64(1 << bit)
+        self._tables_of_pair = np.zeros((len(self._tables) // 8 + 1, len(self._pairs)), np.uint8)
+        for number, table in enumerate(self._tables):
+            byte, bit = divmod(number, 8)
+            self._tables_of_pair[byte, self._pairs.get_indexer(table.pairs)] |= 1 << bit
 
     def search(self, batch: pa.RecordBatch) -> Columns:
         texts = batch["text"].to_pylist()
@@ -209,18 +228,19 @@ class _Index:
         return list(zip(*found))
 
     def _promising_starts(self, words: np.ndarray) -> Iterator[tuple[_SameLength, np.ndarray]]:
-        """For each length, the window starts that are followed by enough different known pairs."""
+        """For each table, the window starts that are followed by enough different known pairs."""
         slots = self._pairs.get_indexer(ngram_hashes(words, 2))
         places = np.flatnonzero(slots >= 0)
         slots = slots[places]
         seen_before = pd.Series(places).groupby(slots).shift(fill_value=-1).to_numpy()
-        tables_of_place = self._tables_of_pair[slots]
-        for bit, table in enumerate(self._tables):
+        tables_of_place = self._tables_of_pair.take(slots, axis=1)
+        for number, table in enumerate(self._tables):
             if table.pairs_needed <= 0:
                 yield table, np.arange(len(words))
                 continue
             # A pair counts for the windows that hold it, but not an earlier copy of it.
-            own = np.flatnonzero(tables_of_place & np.uint64(1 << bit))
+            byte, bit = divmod(number, 8)
+            own = np.flatnonzero(tables_of_place[byte] & (1 << bit))
             lasts = places[own]
             firsts = np.sort(np.maximum(seen_before[own], lasts - table.length - table.edits) + 1)
             # With both ends sorted, n such ranges overlap from firsts[i + n - 1] to lasts[i].

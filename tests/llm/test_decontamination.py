@@ -1,12 +1,13 @@
 """Benchmark decontamination against a plain edit-distance search. The items are made up."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from rillway.llm.cgk import closest_match, walks_for_recall
-from rillway.llm.decontamination import LeakSearch, drop_leaks, find_leaks
+from rillway.llm.cgk import Walks, closest_match, walks_for_recall
+from rillway.llm.decontamination import LeakSearch, _Index, drop_leaks, find_leaks
 from rillway.llm.hashing import hash_words
 from tests.compare import in_order, rows_of
 from tests.llm.corpora import (
@@ -108,6 +109,35 @@ def test_long_short_unspaced_and_repetitive_items(spark):
     ]
 
 
+def test_edited_copies_of_repetitive_items_are_those_of_brute_force(spark):
+    periods = enumerate((1, 2, 3, 7, 15, 30))
+    items = [(item, (invented_words(70 + item, period) * 30)[:30]) for item, period in periods]
+    corpus = [
+        (10 * item + edits, invented_words(edits, 20) + edited(words, edits, item))
+        for item, words in items
+        for edits in range(10)
+    ]
+    expected = {
+        (doc_id, item, edits)
+        for doc_id, words in corpus
+        for item, pattern in items
+        if (edits := least_edits(pattern, words)) <= 6
+    }
+    corpus, items = ([(key, " ".join(words)) for key, words in rows] for rows in (corpus, items))
+    leaks = find_leaks(documents_of(spark, corpus), benchmark_of(spark, items))
+    found = set(rows_of(leaks.select("doc_id", "item_id", "edits")))
+    assert found <= expected and len(found) >= 0.98 * len(expected) > 40
+
+
+def test_a_repetitive_item_does_not_get_clean_text_walked(monkeypatch):
+    items = [["0", "1"] * 15, invented_words(1, 30)]
+    passages = [hash_words([word.encode() for word in words]).tobytes() for words in items]
+    index = _Index(list(enumerate(passages)), LeakSearch())
+    monkeypatch.setattr(Walks, "keys", lambda *_: pytest.fail("a hopeless window was walked"))
+    text = " ".join(invented_words(2, 5000) + items[1][:8])
+    assert index.search(pa.record_batch({"document": [1], "text": [text]})) == []
+
+
 def test_odd_rows_on_both_sides(spark):
     leak = ITEMS[0][1]
     items = [(0, leak), (None, leak), (1, None), (2, ""), (3, "?!")]
