@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillway.session import settings
+
 Document = tuple[int | None, str | None]
 
 _SYLLABLES = "ba be do fu gi ka le mi no pu ra se ti vo wa zu ñe ör".split()
@@ -62,6 +65,19 @@ def documents_of(spark: SparkSession, rows: Iterable[Document], id_name="doc_id"
     return spark.createDataFrame(table).repartition(3)
 
 
+def with_identical_rows(documents: DataFrame, row: Document, copies: int) -> DataFrame:
+    """Add ``copies`` of one row, spread over twelve partitions."""
+    values = F.lit(row[0]).cast("long"), F.lit(row[1])
+    return documents.union(documents.sparkSession.range(0, copies, 1, 12).select(*values))
+
+
+def largest_partition(rows: DataFrame) -> int:
+    """The most rows in one partition, when Spark does not merge the small ones."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = rows.withColumn("task", F.spark_partition_id()).collect()
+    return max(Counter(row.task for row in placed).values())
+
+
 def with_clashes(rows: DataFrame, names: str) -> DataFrame:
     """Add columns that hold their own names, and a map with a dot in its name."""
     awkward = F.create_map(F.lit("k"), F.lit(1))
