@@ -2,7 +2,8 @@
 
 Pieces are dealt by hash into buckets of a set size, and each bucket is packed by one task. Every
 bucket has the corpus's mix of lengths, so this wastes hardly more than packing all at once would,
-and a task's work does not grow with the corpus.
+and a task's work does not grow with the corpus. Identical pieces, which share a hash, are dealt
+round the buckets a short run at a time.
 """
 
 from __future__ import annotations
@@ -17,12 +18,15 @@ from pyspark.sql import functions as F
 
 from rillway.llm.bins import best_fit_decreasing, improve_by_swaps
 from rillway.llm.corpus import document_id, valid_text
+from rillway.llm.identical_rows import in_runs, largest_group
 from rillway.llm.tasks import Columns, extend_groups, map_slices
 from rillway.llm.tokenizer import Vocabulary
 from rillway.session import materialize
 
 SEQUENCE_TOKENS = 2048
 
+_RUNS_PER_BUCKET = 100
+
 
 def cut_pieces(
     documents: DataFrame, vocabulary: Vocabulary = Vocabulary(), capacity: int = SEQUENCE_TOKENS
@@ -64,7 +68,8 @@ def pack_pieces(
     rows each get a place. An empty table stays empty.
     """
     wrapped = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), "length")
-    stored = materialize(wrapped, "pieces")
+    # JSON makes a row of any type hashable, maps included.
+    stored = materialize(wrapped.withColumn("draw", F.xxhash64(F.to_json("row"))), "pieces")
     is_valid = F.col("length").between(1, capacity)
     total, valid = stored.select(F.count("*"), F.count_if(is_valid)).first()
     if valid < total:
@@ -82,9 +87,10 @@ def pack_pieces(
         ranks = np.lexsort((bucket["draw"].to_numpy(), lengths)).argsort()
         return np.array(places)[ranks, 1:].T
 
-    # JSON makes a row of any type hashable, maps included.
-    dealt = stored.withColumn("draw", F.xxhash64(F.to_json("row")))
-    dealt = dealt.withColumn("bucket", F.pmod("draw", max(1, math.ceil(total / bucket_pieces))))
+    buckets = max(1, math.ceil(total / bucket_pieces))
+    run_pieces = math.ceil(bucket_pieces / _RUNS_PER_BUCKET)
+    dealt = in_runs(stored, "draw", run_pieces, largest_group(stored, "draw"))
+    dealt = dealt.withColumn("bucket", (F.pmod("draw", buckets) + F.col("run")) % buckets)
     placed = extend_groups(dealt, "bucket", place, "sequence_id long, offset long")
     return placed.select("row.*", "sequence_id", "offset")
 

@@ -1,7 +1,7 @@
 """Bin packing against plain versions, and documents through sequences and back."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations, permutations
 
 import numpy as np
@@ -95,6 +95,15 @@ def test_ties_are_settled_the_same_way_under_any_partitioning(spark):
     assert_clashes_kept(one, names)
 
 
+def test_identical_pieces_are_dealt_evenly_and_fill_the_gaps_of_the_others(spark):
+    pieces = spark.range(3000).selectExpr("greatest(id, 999) AS id", "IF(id < 1000, 2, 4) length")
+    one, other = (pack_pieces(pieces.repartition(n), 10, 300).collect() for n in (1, 7))
+    assert sorted(one) == sorted(other)
+    assert sorted(row[:2] for row in one) == rows_of(pieces)
+    assert max(Counter(row.sequence_id >> 32 for row in one).values()) < 360
+    assert len(assert_gapless(one, 10)) < 1030
+
+
 @pytest.mark.parametrize("length", ["NULL", "0", "2049"])
 def test_a_piece_that_cannot_be_packed_is_refused(spark, length):
     with pytest.raises(ValueError, match="1 pieces"):
