@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillway.llm.hashing import hash_words
+from rillway.llm.identical_rows import in_runs, largest_group
 from rillway.llm.tasks import column_function
 from rillway.operators.skew import Lanes, key_hash
 from rillway.session import shuffle_width
@@ -88,10 +89,17 @@ def assign_shards(
         rows[order].alias("order"),
         F.struct("*").alias("row"),
     )
+    tie = F.xxhash64("position", "order")
     with scratch(spark, "sharding") as store:
         keys = store(hashed.drop("row"))
         total = keys.count()
-        lane = _lanes(keys, total).pick(["order"]).alias("lane")
+        lanes = _lanes(keys, total)
+        lane = lanes.pick(["order"]).alias("lane")
+        tied = largest_group(keys.select(tie.alias("tie")), "tie") if lanes else 0
+        if tied > lanes.lane_rows:
+            # Too many rows agree in key and order for these to choose their lanes.
+            hashed = in_runs(hashed.withColumn("tie", tie), "tie", 1, tied)
+            keys, lane = store(hashed.drop("row")), lanes.pick(["order", "run"]).alias("lane")
         arc_lane = F.shiftleft(arc_of("position"), _LANE_BITS) + F.col("lane")
         groups = keys.groupBy("position", lane).agg(F.count("*").alias("rows"))
         cells = groups.groupBy(F.col("rows") == 1, arc_lane).sum("rows")
@@ -122,7 +130,7 @@ def _lanes(keys: DataFrame, total: int) -> Lanes:
     """Lanes for the keys with more than a task's share of rows: fewer keys than tasks."""
     share = max(total // shuffle_width(keys.sparkSession), _LEAST_LANE_ROWS)
     hot = keys.groupBy(key_hash(["position"])).count().where(F.col("count") > share).collect()
-    return Lanes(["position"], {hashed: math.ceil(count / share) for hashed, count in hot})
+    return Lanes(["position"], {hashed: math.ceil(count / share) for hashed, count in hot}, share)
 
 
 def _insert(

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from rillway.llm.queries import shard_assignments
 from rillway.llm.sharding import Ring, assign_shards, write_shards
 from tests.compare import in_order, rows_of
-from tests.llm.corpora import ODD_ROWS, assert_clashes_kept, documents_of, with_clashes
+from tests.llm.corpora import (
+    ODD_ROWS,
+    assert_clashes_kept,
+    documents_of,
+    largest_partition,
+    with_clashes,
+    with_identical_rows,
+)
 
 CORPUS = [(number, f"text {number if number % 5 else number % 200}") for number in range(6000)]
 
@@ -58,6 +65,15 @@ def test_a_text_with_a_third_of_the_rows_overflows_instead_of_breaking_the_bound
     assert_balanced_and_gapless(assign_shards(documents_of(spark, corpus), Ring(16)), 16)
 
 
+@pytest.mark.parametrize("doc_id", [-1, None])
+def test_a_row_that_is_a_third_of_the_table_is_ranked_by_several_tasks(spark, doc_id):
+    documents = with_identical_rows(documents_of(spark, CORPUS), (doc_id, "the same row"), 3000)
+    assigned = assign_shards(documents, Ring(16))
+    assert rows_of(assigned.select("doc_id", "text")) == rows_of(documents)
+    assert_balanced_and_gapless(assigned, 16)
+    assert largest_partition(assigned.where("text = 'the same row'")) < 2500
+
+
 def test_odd_rows_and_clashing_columns(spark):
     corpus = [*ODD_ROWS, (1, "long " * 1_000_000)]
     names = "position arc lane rank row order first"
