@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillway.llm.corpus import document_id, valid_text, whole_text
+from rillway.llm.identical_rows import origin
 from rillway.llm.tasks import Columns, map_partitions
 from rillway.llm.tokenizer import Vocabulary
 from rillway.session import shuffle_width
@@ -136,9 +137,9 @@ def write_token_files(
             yield batch["file"], batch["doc_id"], written + offsets[:-1], np.diff(offsets), ids
             written += offsets[-1]
 
-    order = ("doc_id", F.xxhash64("text"))
+    order = ("doc_id", F.xxhash64("text"), "origin")
     ordered = (
-        documents.select(document_id(), whole_text())
+        documents.select(document_id(), whole_text(), origin())
         .repartitionByRange(min(layout.files or shuffle_width(spark), _MOST_FILES), *order)
         .sortWithinPartitions(*order)
         .select(F.spark_partition_id().alias("file"), "doc_id", valid_text())

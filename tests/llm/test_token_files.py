@@ -18,7 +18,7 @@ from rillway.llm.queries import token_file_checksums
 from rillway.llm.token_files import FileLayout, write_token_files
 from rillway.llm.tokenizer import DEFAULT_FILE, Encoder
 from tests.compare import in_order, rows_of
-from tests.llm.corpora import ODD_ROWS, documents_of, prose, with_clashes
+from tests.llm.corpora import ODD_ROWS, documents_of, prose, with_clashes, with_identical_rows
 
 CORPUS = [(3 * number, prose(number, 20 + number)) for number in reversed(range(600))]
 FRAGMENTS = [*" \n\t\r.,'sa1Aéß日😀 \u0085 ́\x00\x1f", "  ", "\n\n", "<|endoftext|>"]
@@ -91,6 +91,15 @@ def test_odd_and_long_rows_come_back_without_gaps(spark, tmp_path, plain_ids):
     assert [row.start for row in rows] == [0] + [row.start + row.n_tokens for row in rows[:-1]]
 
 
+def test_a_row_that_is_half_of_the_table_is_divided_between_files(spark, tmp_path):
+    documents = with_identical_rows(documents_of(spark, CORPUS), (700, "the same row"), 600)
+    files = write_token_files(documents, str(tmp_path), layout=FileLayout(files=8))
+    rows = files.metadata().orderBy("start").collect()
+    assert [(row.doc_id,) for row in rows] == rows_of(documents.select("doc_id"))
+    assert [row.start for row in rows] == [0] + [row.start + row.n_tokens for row in rows[:-1]]
+    assert max(pq.read_metadata(part).num_rows for part in tmp_path.glob("tokens/*.parquet")) < 250
+
+
 def test_an_empty_corpus_reads_as_empty_and_is_not_overwritten(spark, tmp_path):
     files = write_token_files(documents_of(spark, []), str(tmp_path))
     assert files.documents().isEmpty() and files.token_range(0, 5).isEmpty()
