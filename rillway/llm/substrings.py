@@ -27,10 +27,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from rillway.llm.corpus import DOCUMENT_KEY_TYPE, keyed_rows, keyed_texts
+from rillway.llm.corpus import DOCUMENT_KEY_TYPE, document_id, keyed_rows, keyed_texts
 from rillway.llm.hashing import SpanHashes, hash_words, run_starts
+from rillway.llm.identical_rows import origin
 from rillway.llm.tasks import Columns, column_function, flat_map, map_slices
-from rillway.operators.skew import salted_join
+from rillway.operators.skew import measure_lanes, salted_join
 from rillway.session import materialize
 from rillway.sources.scratch import Store, scratch
 
@@ -52,7 +53,8 @@ def repeated_spans(documents: DataFrame, least_words: int = LEAST_WORDS) -> Data
     them, do not count against each other, and a repeated row is reported once. Other columns are
     ignored, and an empty table gives no rows.
     """
-    return _spans(documents, least_words).select("document.doc_id", "start", "end", "source_id")
+    spans = _spans(documents, least_words, _has_hot_id(documents))
+    return spans.select("document.doc_id", "start", "end", "source_id")
 
 
 def remove_repeats(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -61,29 +63,39 @@ def remove_repeats(documents: DataFrame, least_words: int = LEAST_WORDS) -> Data
     A cut text is trimmed but keeps its inner spacing. A text without repeats, null included, is
     unchanged. Other columns pass through, except that an ``n_removed`` is replaced.
     """
+    has_hot_id = _has_hot_id(documents)
     spans = (
-        _spans(documents, least_words)
+        _spans(documents, least_words, has_hot_id)
         .groupBy("document")
         .agg(
             F.sort_array(F.collect_list(F.array("start", "end"))).alias("spans"),
             F.sum(F.col("end") - F.col("start")).alias("n_removed"),
         )
+        .hint("merge")
     )
+    rows = keyed_rows(documents.drop("n_removed"))
+    if has_hot_id:
+        rows = salted_join(rows.select("*", origin()), spans, ["document"], "left")
+    else:
+        rows = rows.join(spans, "document", "left")
     # Declared nondeterministic, or a caller's filter on the new text would cut each text twice.
     cut = column_function(documents.sparkSession, _without_spans, "binary").asNondeterministic()
     has_repeats = F.col("spans").isNotNull()
     marked = F.when(has_repeats, F.struct(F.col("row.text").cast("binary").alias("text"), "spans"))
     text = F.coalesce(cut(marked).cast("string"), "row.text")
-    return (
-        keyed_rows(documents.drop("n_removed"))
-        .join(spans.hint("merge"), "document", "left")
-        .withColumn("row", F.col("row").withField("text", text))
-        .select("row.*", F.coalesce("n_removed", F.lit(0)).alias("n_removed"))
-    )
+    rows = rows.withColumn("row", F.col("row").withField("text", text))
+    return rows.select("row.*", F.coalesce("n_removed", F.lit(0)).alias("n_removed"))
+
+
+def _has_hot_id(documents: DataFrame) -> bool:
+    """Whether one row might be repeated often enough to overload a task; no text is read."""
+    return any(measure_lanes([documents.select(document_id())], ["doc_id"]))
 
 
-def _spans(documents: DataFrame, least_words: int) -> DataFrame:
+def _spans(documents: DataFrame, least_words: int, has_hot_id: bool) -> DataFrame:
     texts = keyed_texts(documents.where(F.col("doc_id").isNotNull()))
+    if has_hot_id:
+        texts = texts.dropDuplicates(["document"])
     with scratch(documents.sparkSession, "substrings") as store:
         seeds = _shared_seeds(texts, least_words, store)
         place = F.struct("document", F.col("starts")[0].alias("start"), "lead", "length")

@@ -14,7 +14,9 @@ from tests.llm.corpora import (
     documents_of,
     edited,
     invented_words,
+    largest_partition,
     with_clashes,
+    with_identical_rows,
 )
 
 
@@ -73,6 +75,14 @@ def test_odd_rows_long_texts_and_spacing(spark):
     assert_clashes_kept(result, names)
 
 
+def test_a_row_that_is_most_of_the_table_is_cut_by_several_tasks(spark, at_scale):
+    passage = " ".join(invented_words(1, 60))
+    first = documents_of(spark, [(1, passage)])
+    result = remove_repeats(with_identical_rows(first, (2, f"Quote: {passage}"), 1200))
+    assert rows_of(result) == [(1, passage, 0)] + [(2, "Quote:", 60)] * 1200
+    assert largest_partition(result) < 600
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents_of(spark, [])).isEmpty()
 
