@@ -20,6 +20,7 @@ TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>"
 
 _DEEPEST_PATH = 6
+_TURNS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -187,17 +188,29 @@ def format_chat(conversations: DataFrame, learn_turn_end: bool = False) -> DataF
         spans = F.when(turn["is_learnt"], F.array_append(so_far["spans"], span))
         return progress(start + length + len(tail), spans.otherwise(so_far["spans"]))
 
+    def advance_by_block(so_far: Column, first: Column) -> Column:
+        """Appending copies an array, so the spans are gathered in short ones first."""
+        return F.aggregate(
+            F.slice("rendered", first, _TURNS_AT_ONCE),
+            progress(so_far["position"], no_spans),
+            advance,
+            lambda block: progress(block["position"], F.concat(so_far["spans"], block["spans"])),
+        )
+
     tail = f"{TURN_END}\n"
     texts = F.transform("rendered", lambda turn: F.concat(turn["head"], turn["body"], F.lit(tail)))
-    beginning = progress(F.lit(0), F.array().cast("array<struct<start: long, length: long>>"))
+    no_spans = F.array().cast("array<struct<start: long, length: long>>")
+    beginning = progress(F.lit(0), no_spans)
+    firsts = F.expr(f"sequence(1, greatest(size(rendered), 1), {_TURNS_AT_ONCE})")
     return (
         conversations.drop("formatted", "loss_spans")
         .select(F.struct("*").alias("row"), F.transform("turns", rendered).alias("rendered"))
         .select(
-            "row.*",
+            "row",
             F.array_join(texts, "").alias("formatted"),
-            F.aggregate("rendered", beginning, advance)["spans"].alias("loss_spans"),
+            F.aggregate(firsts, beginning, advance_by_block)["spans"].alias("loss_spans"),
         )
+        .select("row.*", "formatted", "loss_spans")
     )
 
 

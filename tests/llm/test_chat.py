@@ -116,3 +116,14 @@ def test_formatting_needs_no_python_and_no_shuffle(spark, capsys):
     format_chat(canonical_turns(spark.range(9).selectExpr("string(id) AS record"))).explain()
     plan = capsys.readouterr().out
     assert "Python" not in plan and "Exchange" not in plan
+
+
+@pytest.mark.parametrize("count", [512, 513, 40_000])
+def test_spans_of_a_conversation_with_very_many_turns(spark, count):
+    # Made-up turns that say their own numbers.
+    turn = "named_struct('role', IF(n % 2 = 0, 'assistant', 'user'), 'text', 'é' || n)"
+    turns = spark.range(1).selectExpr(f"transform(sequence(id, {count - 1}), n -> {turn}) AS turns")
+    row = format_chat(turns).drop("turns").first()
+    content = row.formatted.encode()
+    learnt = [content[start : start + length].decode() for start, length in row.loss_spans]
+    assert learnt == [f"é{number}" for number in range(0, count, 2)]
