@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from rillway.llm.corpus import DOCUMENT_KEY_TYPE, keyed_rows, keyed_texts
+from rillway.llm.identical_rows import origin
 from rillway.llm.minhash import SYMBOL_BITS, Forest, jaccard_matrix
 from rillway.llm.tasks import Columns, flat_map, map_slices
 from rillway.operators.components import connected_components
@@ -170,7 +171,8 @@ class _ForestJoin:
             F.sum("copies").alias("class_size"),
         )
         named = salted_join(rooted.select("root", "set_hash", "n_links"), classes, ["root"], "left")
-        return salted_join(self._signed.select("document", "set_hash"), named, ["set_hash"], "left")
+        members = self._signed.select("document", "set_hash", origin())
+        return salted_join(members, named, ["set_hash"], "left").drop("origin")
 
     def _homes(self) -> DataFrame:
         """The sets that have candidates, with their ``nodes`` and the least set under any of them.
