@@ -15,8 +15,8 @@ from rillway.operators.wire import rename_fields
 from rillway.records import ARCHIVE, CLIENT, COUPON, PURCHASE, SALE, SCHEMA_REGISTRY, SONG, STORES
 from rillway.sources.broker import BROKER, Topic, stream_topics
 from rillway.sources.files import Folder
-from rillway.sources.inspection import check_every_file
-from rillway.sources.topics import Location, read_log, stream_log
+from rillway.sources.inspection import arrived_in_order, check_every_file
+from rillway.sources.topics import Location, check_fields, read_log, stream_log
 from rillway.streaming.runner import Progress
 
 BATCH_BYTES_PER_CORE = "spark.rillway.batchBytesPerCore"
@@ -30,7 +30,8 @@ class LaunchError(ValueError):
 class Job:
     """A function that takes its streams, tables and outputs in that order, then its progress.
 
-    A job that ``needs_order`` takes all waiting files as one batch, in which ``seq`` orders them.
+    A job that ``needs_order`` takes all waiting files as one batch, in which ``seq`` orders them,
+    unless it is catching up on a single log whose files arrived in that order.
     """
 
     start: Callable[..., StreamingQuery]
@@ -139,8 +140,9 @@ def launch(
 
     streams = []
     for key, schema in job.streams.items():
-        streams.append(stream_log(spark, _paced(spark, inputs[key], job), schema))
+        check_fields(spark, inputs[key], schema)
         check_every_file(spark, inputs[key], schema)
+        streams.append(stream_log(spark, _paced(spark, inputs[key], job, progress), schema))
     tables = _read_tables(spark, job, inputs)
     progress.require(spark, "job", name)
     return job.start(*streams, *tables, *(outputs[key] for key in job.outputs), progress, **options)
@@ -172,7 +174,7 @@ def launch_between_topics(
     read = {topics[key]: record_type for key, record_type in TOPIC_JOBS[name].items()}
     if source.format != BROKER:
         check_every_file(spark, source, ARCHIVE)
-        source = _paced(spark, source, job)
+        source = _paced(spark, source, job, progress)
     elif job.takes("by_arrival"):
         options.setdefault("by_arrival", True)
     arguments = stream_topics(spark, source, read), *_read_tables(spark, job, tables)
@@ -189,14 +191,29 @@ def _job(name: str, jobs: Mapping[str, Job], options: Mapping[str, object]) -> J
     return jobs[name]
 
 
-def _paced(spark: SparkSession, location: Location, job: Job) -> Location:
-    if job.needs_order or "maxFilesPerTrigger" in location.options:
+def _paced(spark: SparkSession, location: Location, job: Job, progress: Progress) -> Location:
+    if "maxFilesPerTrigger" in location.options:
+        return location
+    if job.needs_order and not _catches_up_in_order(spark, location, job, progress):
         return location
     per_core = int(spark.conf.get(BATCH_BYTES_PER_CORE, str(256 * 2**20)))
     batch_bytes = per_core * spark.sparkContext.defaultParallelism
     return location.with_defaults(maxBytesPerTrigger=str(batch_bytes))
 
 
+def _catches_up_in_order(
+    spark: SparkSession, location: Location, job: Job, progress: Progress
+) -> bool:
+    """Whether this is a first run, to the end of one log that can be cut between any two files.
+
+    Files still to come cannot be vouched for, and later runs should not scan the history again.
+    """
+    schema, *others = job.streams.values()
+    if others or progress.every or progress.has_started(spark):
+        return False
+    return not Folder(spark, location.path).is_file() and arrived_in_order(spark, location, schema)
+
+
 def _read_tables(spark: SparkSession, job: Job, inputs: Mapping[str, Location]) -> list[DataFrame]:
     """The job's tables. The aliases of the ``schemas`` are for the fields that they declare."""
     tables = []

@@ -1,4 +1,4 @@
-"""Checking every file of an input for the declared fields, on the executors."""
+"""Checking every file of an input, on the executors: its fields, and its place in the log."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from urllib.parse import unquote
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,6 +47,24 @@ def check_every_file(spark: SparkSession, location: Location, schema: StructType
         check_fields(spark, replace(location, path=unquote(file), aliases={}), wanted)
 
 
+def arrived_in_order(spark: SparkSession, location: Location, schema: StructType) -> bool:
+    """Whether each present file is newer than those with a lower ``seq``, and overlaps none.
+
+    A stream takes files by age, so it can then be cut anywhere. Only ``seq`` is read, and only a
+    row per file is sorted.
+    """
+    stored = location.stored_schema(StructType([schema["seq"]]))
+    rows = spark.read.load(location.path, location.provider, stored, **location.options)
+    seq, age = stored.names[0], F.col("_metadata.file_modification_time").alias("arrival")
+    files = rows.groupBy("_metadata.file_path", age).agg(
+        F.min(seq).alias("first"), F.max(seq).alias("last")
+    )
+    in_log = Window.orderBy("first")
+    overlaps = F.lag("last").over(in_log) >= F.col("first")
+    overtakes = F.lag("arrival").over(in_log) >= F.col("arrival")
+    return files.select((overlaps | overtakes).alias("is_astray")).where("is_astray").isEmpty()
+
+
 def _footer_fields(spark: SparkSession, files: list[str]) -> DataFrame:
     def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

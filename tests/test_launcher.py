@@ -1,6 +1,7 @@
 """Starting jobs by name, from Python and from the command line."""
 
 import json
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ import pytest
 from rillway.cli import main
 from rillway.launcher import BATCH_BYTES_PER_CORE, JOBS, LaunchError, launch
 from rillway.queries import catalogue
-from rillway.records import CLIENT, COUPON, PURCHASE
+from rillway.records import CLIENT, COUPON, PURCHASE, SONG
 from rillway.session import settings
 from rillway.sources.stored import read_output
 from rillway.sources.tables import TABLE_SCHEMAS, read_table, table_location
@@ -127,6 +128,24 @@ def test_a_long_history_is_joined_in_bounded_batches(spark, tmp_path, progress):
     assert rows_of(pairs) == [(n, n) for n in range(9)]
 
 
+@pytest.mark.parametrize(
+    "order, same_age, batches",
+    [([0, 1, 2], False, 3), ([1, 0, 2], False, 1), ([0, 1, 2], True, 1)],
+)
+def test_a_long_history_is_counted_in_bounded_batches_if_its_files_are_in_order(
+    spark, tmp_path, progress, order, same_age, batches
+):
+    log = table(spark, SONG.schema, [record(n, "Tune", 60, "Ann", "One", "pop") for n in range(9)])
+    source = Location(arriving_files(log, tmp_path / "songs", order).path)
+    for file in Path(source.path).rglob("*.parquet") if same_age else ():
+        os.utime(file, (10**9, 10**9))
+    outputs = {"artist_counts": f"{tmp_path}/out"}
+    with settings(spark, {BATCH_BYTES_PER_CORE: "1"}):
+        report = finish(launch(spark, "artist_changelog", {"songs": source}, outputs, progress))
+    assert report.batches == batches
+    assert rows_of(read_output(spark, f"{tmp_path}/out")) == [(n, "Ann", n + 1) for n in range(9)]
+
+
 @pytest.mark.parametrize(
     "name", ["artist_changelog", "city_changelog", "vip_status_changes", "framed_artist_changelog"]
 )
