@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rillway.session import shuffle_width
 
@@ -132,13 +133,14 @@ def salted_join(
     """An equi-join of bounded tables in which no task gets all the rows of a hot key.
 
     An inner join divides the hot keys of both sides. The left, semi and anti joins divide those
-    of the left side. Rows are spread by their values, so identical rows stay together.
+    of the left side. Rows are spread by their values, so identical rows stay together. Columns
+    that hold maps or variants, which Spark does not hash, play no part in that.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"cannot salt a join of type {how!r}")
     lanes = measure_pair_lanes(left, right, keys) if how == "inner" else measure_lanes([left], keys)
     sides = [left, right]
-    own_columns = [left.columns, right.columns]
+    own_columns = [[c.name for c in side.schema if _is_hashable(c.dataType)] for side in sides]
     lane_columns = []
     for divided, hot in enumerate(lanes):
         if hot:
@@ -220,6 +222,14 @@ class _Probe(NamedTuple):
     share_rows: int
 
 
+def _is_hashable(kind: T.DataType) -> bool:
+    if isinstance(kind, T.StructType):
+        return all(_is_hashable(column.dataType) for column in kind)
+    if isinstance(kind, T.ArrayType):
+        return _is_hashable(kind.elementType)
+    return not isinstance(kind, (T.MapType, T.VariantType))
+
+
 def _share_count(spark: SparkSession) -> int:
     return min(max(_MIN_SHARES, _SHARES_PER_TASK * shuffle_width(spark)), _MAX_SHARES)
 

@@ -248,3 +248,10 @@ class TestSummariesBeyondTheirExactRange:
             rank, remainder = divmod(value - 2**62, 7)
             assert remainder == 0
             assert rank == pytest.approx(1_000 * permille, abs=500)
+
+
+@pytest.mark.parametrize("payload", ["map(1, id)", "array(struct(map(1, id)))", "parse_json('1')"])
+def test_hot_keys_are_salted_beside_columns_that_cannot_be_hashed(spark, at_scale, payload):
+    rows = spark.range(200).selectExpr("'hot' AS key", "id", f"{payload} AS payload")
+    joined = salted_join(rows, spark.sql("SELECT 'hot' AS key, 1 AS found"), ["key"], "left")
+    assert rows_of(joined.select("id", "found")) == [(number, 1) for number in range(200)]
