@@ -4,7 +4,9 @@
 2. Each set gets a MinHash label per tree, and the labels are sorted into prefix tries.
 3. The prefix that has to match is shortened until the forest reaches its target recall. Sets
    under one trie node of that depth are candidates.
-4. Candidates are gathered into blocks of bounded size, and blocks that share a node are compared
+4. Boilerplate makes candidates of very many sets that are not alike. So the sets under a busy node
+   are ruled out if too many of their shingles are theirs alone, a bound that loses no link.
+5. Candidates are gathered into blocks of bounded size, and blocks that share a node are compared
    exactly. A crowd of near copies is thus many even tasks, and its pairs never become rows.
 
 Exact copies cost nothing beyond their own rows. To count links, each has to be verified, so m
@@ -25,7 +27,7 @@ from xxhash import xxh3_128_digest
 
 from rillway.llm.corpus import DOCUMENT_KEY_TYPE, keyed_rows, keyed_texts
 from rillway.llm.identical_rows import origin
-from rillway.llm.minhash import SYMBOL_BITS, Forest, jaccard_matrix
+from rillway.llm.minhash import SEVERAL, SYMBOL_BITS, Forest, jaccard_matrix, sole_holders
 from rillway.llm.tasks import Columns, flat_map, map_slices
 from rillway.operators.components import connected_components
 from rillway.operators.skew import salted_join
@@ -37,6 +39,8 @@ BLOCK_SHINGLES = 250_000
 # What a set weighs besides its shingles, so that a block of tiny sets is bounded too.
 _SET_WEIGHT = 500
 _NO_CROWD = -1
+# Up to this many sets under a node are cheaper to compare than to rule out.
+_QUIET_NODE_SETS = 8
 
 
 def similarity_classes(
@@ -104,10 +108,11 @@ class _ForestJoin:
         self._signed = store(_signed(texts, forest))
         self._sets = store(_distinct_sets(self._signed))
         self.depth = forest.depth_for(dict(self._sets.groupBy("probe_prefix").count().collect()))
-        self._candidates = store(self._sets.join(self._homes(), "set_id"))
-        self.blocks = self._in_blocks(self._candidates.withColumn("crowd", F.lit(_NO_CROWD)))
-        wanted = texts.dropDuplicates(["document"]).join(self._candidates.hint("merge"), "document")
+        candidates = store(self._sets.join(self._homes(), "set_id"))
+        wanted = texts.dropDuplicates(["document"]).join(candidates.hint("merge"), "document")
         self._texts = store(wanted.select("set_id", "text"))
+        self._candidates = self._without_hopeless(candidates)
+        self.blocks = self._in_blocks(self._candidates.withColumn("crowd", F.lit(_NO_CROWD)))
 
     def tiles(self, blocks: DataFrame, meetings: DataFrame) -> DataFrame:
         """Rows of ``members``: a host block, and about a block's worth of the guests it meets."""
@@ -185,9 +190,38 @@ class _ForestJoin:
             salted_join(leaves, nodes, ["node"], "left")
             .where("n > 1")
             .groupBy("set_id")
-            .agg(F.min("home").alias("home"), F.collect_list("node").alias("nodes"))
+            .agg(
+                F.min("home").alias("home"),
+                F.collect_list("node").alias("nodes"),
+                (F.max("n") > _QUIET_NODE_SETS).alias("is_busy"),
+            )
         )
 
+    def _without_hopeless(self, candidates: DataFrame) -> DataFrame:
+        """Leave out the sets under busy nodes that share too few shingles to reach the threshold.
+
+        Shingles are counted over all the sets that a busy one could meet. Those that it alone holds
+        are in none of its overlaps, but in every one of its unions.
+        """
+        busy = candidates.where("is_busy")
+        if busy.isEmpty():
+            return candidates
+        node = F.explode("nodes").alias("node")
+        leaves, visited = candidates.select("set_id", node), busy.select(node).distinct()
+        nearby = salted_join(leaves, visited, ["node"], "left_semi").select("set_id").distinct()
+        texts = self._texts.join(nearby, "set_id", "left_semi")
+        own = (
+            map_slices(texts, partial(_holders, forest=self._forest), "shingle long, set_id long")
+            .groupBy("shingle")
+            .agg(F.min("set_id").alias("set_id"), F.count("*").alias("slices"))
+            .where(f"slices = 1 AND set_id != {SEVERAL}")
+            .groupBy("set_id")
+            .agg(F.count("*").alias("own"))
+        )
+        at_best = F.expr("(shingles - own) / shingles")
+        hopeless = busy.join(own, "set_id").where(at_best < self._forest.threshold)
+        return self._store(candidates.join(hopeless.select("set_id"), "set_id", "left_anti"))
+
     def _in_blocks(self, candidates: DataFrame) -> DataFrame:
         """Divide each home into ``parts``, and add each set's ``block`` and that one's weight."""
         group = ["home", "crowd"]
@@ -241,6 +275,11 @@ def _shared_leaves(sets: DataFrame, depth: int) -> DataFrame:
     return pruned.select(F.xxhash64("tree", "prefix").alias("node"), "set_id")
 
 
+def _holders(texts: pa.RecordBatch, forest: Forest) -> Columns:
+    sets = [forest.shingles(text) for text in texts["text"].to_pylist()]
+    return sole_holders(sets, texts["set_id"].to_numpy())
+
+
 def _meetings(blocks: DataFrame) -> DataFrame:
     """Which blocks to compare: those that share a node, unless they are of the same crowd.
 

@@ -16,6 +16,7 @@ from rillway.llm.hashing import GOLDEN, hash_words, ngram_hashes, odd_multiplier
 # labels therefore lays out a trie: the leaves under any node are consecutive.
 LABEL_SYMBOLS = 8
 SYMBOL_BITS = 8
+SEVERAL = -1
 
 _SHINGLES_AT_ONCE = 1024
 _COLUMNS_AT_ONCE = 4096
@@ -85,6 +86,15 @@ class Forest:
         return minima
 
 
+def sole_holders(sets: Sequence[np.ndarray], names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct shingle, and the name of the one set that has it, or else ``SEVERAL``."""
+    codes, shingles = pd.factorize(np.concatenate(sets))
+    holders = np.empty(len(shingles), np.int64)
+    holders[codes] = np.repeat(names, [len(each) for each in sets])
+    holders[np.bincount(codes) > 1] = SEVERAL
+    return shingles.view(np.int64), holders
+
+
 def jaccard_matrix(sets: Sequence[np.ndarray], rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """The exact similarity of each set numbered in ``rows`` to each other one in ``columns``.
 

@@ -4,8 +4,9 @@ from itertools import combinations
 
 import pytest
 
-from rillway.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_classes
+from rillway.llm.jaccard import _ForestJoin, drop_near_duplicates, similar_pairs, similarity_classes
 from rillway.llm.minhash import Forest
+from rillway.sources.scratch import scratch
 from tests.compare import in_order, rows_of
 from tests.llm.corpora import (
     ODD_ROWS,
@@ -78,6 +79,22 @@ def test_pairs_link_the_representatives_of_copies(spark, corpus):
     assert rows_of(pairs) == sorted(expected)
 
 
+def test_sets_that_share_only_boilerplate_are_not_compared_and_no_link_is_lost(spark):
+    boilerplate = invented_words(0, 84)
+    texts = [boilerplate + [f"own{n}x{at}" for at in range(30)] for n in range(300)]
+    # A near copy, and a text with just so many shingles of its own that it ties with the next.
+    texts += [texts[7] + ["more"], boilerplate + invented_words(1, 20), boilerplate]
+    corpus = [(number, " ".join(words)) for number, words in enumerate(texts)]
+    documents = documents_of(spark, corpus)
+    with scratch(spark, "boilerplate") as store:
+        blocks = _ForestJoin(documents, Forest(), 9_000, store).blocks
+        busy = blocks.where("is_busy").select("document.doc_id")
+        assert rows_of(busy) == [(7,), (300,), (301,), (302,)]
+        assert blocks.count() < len(corpus) / 20
+    assert jaccard(shingles(corpus[301][1]), shingles(corpus[302][1])) == 0.8
+    assert rows_of(similarity_classes(documents)) == plain_classes(corpus)
+
+
 def test_the_prefix_is_shortened_until_recall_is_on_target():
     assert Forest(target_recall=0.9).depth_for({}) == 8
     assert Forest().depth_for({8: 1000}) == 6
