@@ -167,7 +167,10 @@ class _SameLength:
             firsts = np.unique(firsts[self._keys.take(firsts, mode="clip") == keys])
             for first, last in zip(firsts, self._keys.searchsorted(self._keys[firsts], "right")):
                 collides[self._owners[first:last]] = True
-        for candidate in np.flatnonzero(collides):
+        # Items with a common template all collide. Each word that the text lacks costs an edit.
+        candidates = np.flatnonzero(collides)
+        absent = np.isin(self._passages[candidates], words, invert=True).sum(axis=1)
+        for candidate in candidates[absent <= self.edits]:
             edits, start, end = closest_match(self._passages[candidate], words)
             if edits <= self.edits:
                 yield self._names[candidate], edits, start, end

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from rillway.llm import decontamination
 from rillway.llm.cgk import Walks, closest_match, walks_for_recall
 from rillway.llm.decontamination import LeakSearch, _Index, drop_leaks, find_leaks
 from rillway.llm.hashing import hash_words
@@ -138,6 +139,23 @@ def test_a_repetitive_item_does_not_get_clean_text_walked(monkeypatch):
     assert index.search(pa.record_batch({"document": [1], "text": [text]})) == []
 
 
+def test_items_that_share_only_a_template_with_a_leak_are_not_aligned(monkeypatch):
+    template = invented_words(1, 20)
+    items = [template + [f"item{n}x{at}" for at in range(20)] for n in range(300)]
+    passages = [hash_words([word.encode() for word in words]).tobytes() for words in items]
+    index, aligned = _Index(list(enumerate(passages)), LeakSearch()), []
+
+    def align(passage, words):
+        aligned.append(passage.tobytes())
+        return closest_match(passage, words)
+
+    monkeypatch.setattr(decontamination, "closest_match", align)
+    text = " ".join(items[5][:32] + ["changed"] * 8)
+    _, found, edits, *_ = index.search(pa.record_batch({"document": [1], "text": [text]}))
+    assert (found, edits) == ((5,), (8,))
+    assert set(aligned) == {passages[5]}
+
+
 def test_odd_rows_on_both_sides(spark):
     leak = ITEMS[0][1]
     items = [(0, leak), (None, leak), (1, None), (2, ""), (3, "?!")]
