@@ -2,7 +2,8 @@
 
 The paths of a record's nested fields are hashed into a fingerprint, which selects the layout that
 says where its turns are. Layouts are data: supporting another source takes one more ``Layout``.
-Everything here is a Spark SQL expression on a single row, so only the report shuffles.
+Mapping and formatting are Spark SQL expressions on a single row, and do not shuffle. A table with
+a row per turn is gathered first, in parts if one conversation would overload a task.
 """
 
 from __future__ import annotations
@@ -15,12 +16,15 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillway.operators.skew import Slices
+
 # The markers of the ChatML template.
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>"
 
 _DEEPEST_PATH = 6
 _TURNS_AT_ONCE = 512
+_LAST_TURN = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -97,6 +101,27 @@ LAYOUTS = (
 )
 
 
+def gather_turns(rows: DataFrame) -> DataFrame:
+    """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into lists of canonical turns.
+
+    Returns ``conv_id``, ``part`` and ``turns``. A conversation is one row, unless it has more than
+    a task's share of all turns: then it is divided between turn numbers, and its parts ascend,
+    though not from 0. Their formatted texts, end to end, are that of the whole conversation.
+
+    A null turn comes last, equal turns are ordered by role and text, and repeated rows stay. A null
+    role or text becomes empty, and the rows with a null id are one conversation. Texts are taken
+    whole, other columns are ignored, and an empty table gives no rows.
+    """
+    placed = rows.select(
+        "conv_id",
+        F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("place"),
+        _turn(F.col("role"), F.col("text")).alias("said"),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("place", "said")))
+    parted = Slices.measure(placed, ["conv_id"], ["place"]).number(placed, "part")
+    return parted.groupBy("conv_id", "part").agg(in_order["said"].alias("turns"))
+
+
 def canonical_turns(
     records: DataFrame, record: str = "record", layouts: Sequence[Layout] = LAYOUTS
 ) -> DataFrame:

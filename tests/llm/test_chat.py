@@ -14,6 +14,7 @@ from rillway.llm.chat import (
     Turn,
     canonical_turns,
     format_chat,
+    gather_turns,
     layout_report,
     learnt_texts,
     parse_chat,
@@ -127,3 +128,31 @@ def test_spans_of_a_conversation_with_very_many_turns(spark, count):
     content = row.formatted.encode()
     learnt = [content[start : start + length].decode() for start, length in row.loss_spans]
     assert learnt == [f"é{number}" for number in range(0, count, 2)]
+
+
+def turn_rows(spark, rows):
+    return spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+
+
+def test_rows_are_gathered_in_order_with_nulls_ties_and_repeats(spark):
+    long = "word " * 200_000
+    rows = [(1, None, "user", long), (1, 2, "user", "b"), (1, 2, "user", "a"), (1, -1, None, None)]
+    rows += [(None, 0, "assistant", "again")] * 2
+    gathered = gather_turns(with_clashes(turn_rows(spark, rows), "part place said turns"))
+    assert {row.conv_id: row.turns for row in gathered.collect()} == {
+        1: [("", ""), ("user", "a"), ("user", "b"), ("user", long)],
+        None: [("assistant", "again")] * 2,
+    }
+    assert gather_turns(turn_rows(spark, [])).isEmpty()
+
+
+def test_a_conversation_with_a_third_of_all_turns_is_formatted_in_parts(spark, at_scale):
+    turns = [(("user", "assistant")[number % 2], f"text {number}") for number in range(600)]
+    rows = [(-7, number, *turn) for number, turn in enumerate(turns)]
+    rows += [(conv_id, 0, "user", "Hi?") for conv_id in range(1200)]
+    formatted = format_chat(gather_turns(turn_rows(spark, rows))).collect()
+    parts = sorted(row for row in formatted if row.conv_id == -7)
+    assert len(formatted) - len(parts) == 1200
+    assert max(len(part.turns) for part in parts) < 100
+    whole = "".join(f"{TURN_START}{role}\n{text}{TURN_END}\n" for role, text in turns)
+    assert "".join(part.formatted for part in parts) == whole
