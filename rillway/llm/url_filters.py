@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillway.llm.identical_rows import origin
 from rillway.operators.lookup import Lookup
 from rillway.operators.running import Total, running_totals
+from rillway.operators.skew import salted_join
 from rillway.session import materialize
 from rillway.sources.scratch import scratch
 
@@ -93,7 +95,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     with scratch(captures.sparkSession, "url-rules") as store:
         rules = store(validity_intervals(entries))
         verdicts = materialize(_deciding_rules(keyed.select("fetch"), rules), "url-verdicts")
-    return keyed.join(verdicts, "fetch", "left").select(
+    return salted_join(keyed.select("*", origin()), verdicts, ["fetch"], "left").select(
         "row.*",
         F.coalesce("rule.blocked", F.lit(False)).alias("blocked"),
         *(f"rule.{name}" for name in VERDICT_COLUMNS[1:]),

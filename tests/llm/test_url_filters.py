@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rillway.llm.url_filters import ACTIONS, judge_captures, validity_intervals
 from tests.compare import in_order, rows_of
-from tests.llm.corpora import assert_clashes_kept, with_clashes
+from tests.llm.corpora import assert_clashes_kept, largest_partition, with_clashes
 
 HOSTS = ["test", "a.test", "b.test", "www.a.test", "x.www.a.test", "xa.test"]
 PATHS = ["", "/docs", "/docs/old", "/docsx", "/Docs"]
@@ -111,3 +111,12 @@ def test_empty_tables(spark):
     assert judge_captures(captures_of(spark, []), entries).isEmpty()
     judged = judge_captures(captures_of(spark, [("a.test", 1)]), entries_of(spark, []))
     assert rows_of(judged) == [("a.test", 1, False, None, None, None, None)]
+
+
+def test_identical_captures_are_divided_between_tasks(spark, at_scale):
+    columns = ("'http://a.test/' AS url", "timestamp_micros(5) AS fetched_at")
+    captures = with_clashes(spark.range(0, 1200, 1, 12).selectExpr(*columns), "origin fetch")
+    judged = judge_captures(captures, entries_of(spark, [("abuse", "a.test", "block", 0, None)]))
+    assert judged.where("blocked").count() == 1200
+    assert largest_partition(judged) <= 600
+    assert_clashes_kept(judged, "origin fetch")
