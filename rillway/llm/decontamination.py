@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from rillway.llm.cgk import closest_match, walks_for_recall
 from rillway.llm.corpus import DOCUMENT_KEY_TYPE, document_key, keyed_rows, valid_text
 from rillway.llm.hashing import hash_words, ngram_hashes, run_starts
+from rillway.llm.identical_rows import origin
 from rillway.llm.tasks import Columns, flat_map, map_slices
 from rillway.operators.skew import salted_join
 from rillway.session import materialize
@@ -91,9 +92,12 @@ def drop_leaks(
 ) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, with all their columns unchanged."""
     leaked = _leaks(documents, benchmark, search).select("document")
+    rows = keyed_rows(documents)
     if leaked.count() <= _MOST_KEYS_TO_BROADCAST:
-        leaked = F.broadcast(leaked)
-    return keyed_rows(documents).join(leaked, "document", "left_anti").select("row.*")
+        kept = rows.join(F.broadcast(leaked), "document", "left_anti")
+    else:
+        kept = salted_join(rows.select("*", origin()), leaked.distinct(), ["document"], "left_anti")
+    return kept.select("row.*")
 
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
@@ -108,7 +112,8 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch) -> Da
             _search_block(texts, passages.where(F.pmod("passage", blocks) == block), search, store)
             for block in range(blocks)
         ]
-        leaks = salted_join(reduce(DataFrame.union, found), parts.drop("words"), ["passage"])
+        matches = reduce(DataFrame.union, found).select("*", origin())
+        leaks = salted_join(matches, parts.drop("words"), ["passage"]).drop("origin")
         return materialize(leaks, "leaks")
 
 

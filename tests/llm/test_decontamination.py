@@ -17,8 +17,10 @@ from tests.llm.corpora import (
     documents_of,
     edited,
     invented_words,
+    largest_partition,
     prose,
     with_clashes,
+    with_identical_rows,
 )
 
 ITEMS = [(item, " ".join(invented_words(500 + item, 10 + 6 * item))) for item in range(10)]
@@ -175,3 +177,13 @@ def test_empty_tables(spark):
     assert find_leaks(documents_of(spark, []), benchmark_of(spark)).isEmpty()
     kept = drop_leaks(documents_of(spark, ODD_ROWS), benchmark_of(spark, []))
     assert rows_of(kept) == in_order(ODD_ROWS)
+
+
+def test_too_many_leaks_to_broadcast_are_dropped_in_even_tasks(spark, at_scale, monkeypatch):
+    monkeypatch.setattr(decontamination, "_MOST_KEYS_TO_BROADCAST", 0)
+    leaky = with_identical_rows(documents_of(spark, ODD_ROWS), (1, ITEMS[0][1]), 120)
+    documents = with_clashes(with_identical_rows(leaky, (2, "clean"), 1200), "origin")
+    kept = drop_leaks(documents, benchmark_of(spark, ITEMS[:1]))
+    assert rows_of(kept.select("doc_id", "text")) == in_order(ODD_ROWS + [(2, "clean")] * 1200)
+    assert largest_partition(kept) <= 600
+    assert_clashes_kept(kept, "origin")
