@@ -15,7 +15,7 @@ from rillway.operators.wire import rename_fields
 from rillway.records import ARCHIVE, CLIENT, COUPON, PURCHASE, SALE, SCHEMA_REGISTRY, SONG, STORES
 from rillway.sources.broker import BROKER, Topic, stream_topics
 from rillway.sources.files import Folder
-from rillway.sources.inspection import arrived_in_order, check_every_file
+from rillway.sources.inspection import arrived_in_order, check_every_file, checking_arrivals
 from rillway.sources.topics import Location, check_fields, read_log, stream_log
 from rillway.streaming.runner import Progress
 
@@ -129,8 +129,9 @@ def launch(
 ) -> StreamingQuery:
     """Start the job ``name``, or resume it if it has run under ``progress`` before.
 
-    Every present input file is checked for the declared fields first. Unless an input sets its own
-    limit, a batch takes ``spark.rillway.batchBytesPerCore`` of it. ``options`` go to the job.
+    Every present input file is checked for the declared fields first, and a job that keeps running
+    checks Parquet files as they arrive. Unless an input sets its own limit, a batch takes
+    ``spark.rillway.batchBytesPerCore`` of it. ``options`` go to the job.
     """
     job = _job(name, JOBS, options)
     paths = {key: Location.of(place).path for key, place in outputs.items()}
@@ -142,7 +143,8 @@ def launch(
     for key, schema in job.streams.items():
         check_fields(spark, inputs[key], schema)
         check_every_file(spark, inputs[key], schema)
-        streams.append(stream_log(spark, _paced(spark, inputs[key], job, progress), schema))
+        stream = stream_log(spark, _paced(spark, inputs[key], job, progress), schema)
+        streams.append(checking_arrivals(stream, inputs[key], schema, bool(progress.every)))
     tables = _read_tables(spark, job, inputs)
     progress.require(spark, "job", name)
     return job.start(*streams, *tables, *(outputs[key] for key in job.outputs), progress, **options)

@@ -9,10 +9,11 @@ from urllib.parse import unquote
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rillway.sources.files import Folder
 from rillway.sources.topics import Location, SchemaMismatch, check_fields, files_of
 
 # The file systems on which Arrow can read a footer without further libraries.
@@ -31,14 +32,11 @@ def check_every_file(spark: SparkSession, location: Location, schema: StructType
     elif len(files) < 2 or location.format not in ("parquet", "orc", "avro"):
         return
     elif location.format == "parquet" and files[0].startswith(_ARROW_SCHEMES):
-        present = _footer_fields(spark, files)
+        present = _footer_fields(spark.createDataFrame(pa.table({"file": files})))
     else:
         present = _filled_fields(spark, location, stored)
 
-    absent = F.array_except(F.lit(stored.names), "fields")
-    # A field may also be in the name of a partition folder.
-    missing = F.array_except(absent, F.regexp_extract_all("file", F.lit(r"/(\w+)=")))
-    suspects = present.select("file", missing.alias("missing")).where("size(missing) > 0")
+    suspects = present.select("file", _missing(stored)).where("size(missing) > 0")
     for file, names in suspects.toLocalIterator():
         if location.format == "json":
             raise SchemaMismatch(f"{file} lacks declared fields: {', '.join(names)}")
@@ -47,6 +45,35 @@ def check_every_file(spark: SparkSession, location: Location, schema: StructType
         check_fields(spark, replace(location, path=unquote(file), aliases={}), wanted)
 
 
+def checking_arrivals(
+    stream: DataFrame, location: Location, schema: StructType, expects_files: bool
+) -> DataFrame:
+    """The stream of a log, made to fail on a batch in which some file lacks a declared field.
+
+    The check is a branch of the plan that reads footers and gives no rows, so it stops the write to
+    any sink. It covers Parquet files that Arrow can reach; other streams are returned as they are.
+
+    Saved progress lists the source once per branch. A run that expects no new files therefore keeps
+    the branch, empty, so that either kind of run can resume the other.
+    """
+
+    def refuse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            raise ValueError(f"{row['file']} lacks declared fields: {', '.join(row['missing'])}")
+        return iter(())
+
+    is_local = Folder(stream.sparkSession, location.path).is_on_local_disk()
+    if location.format != "parquet" or not (is_local or location.path.startswith(_ARROW_SCHEMES)):
+        return stream
+    # Both branches start from this one frame, or Spark would track them as two sources.
+    traced = stream.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _row")
+    files = traced.where((F.col("_row") == 0) & F.lit(expects_files)).selectExpr("_file AS file")
+    checked = _footer_fields(files).select("file", _missing(location.stored_schema(schema)))
+    # Unlike ``raise_error``, this cannot be optimised away under the job's own filters.
+    no_rows = checked.where("size(missing) > 0").mapInArrow(refuse, stream.schema)
+    return traced.select(*stream.columns).union(no_rows)
+
+
 def arrived_in_order(spark: SparkSession, location: Location, schema: StructType) -> bool:
     """Whether each present file is newer than those with a lower ``seq``, and overlaps none.
 
@@ -65,15 +92,21 @@ def arrived_in_order(spark: SparkSession, location: Location, schema: StructType
     return files.select((overlaps | overtakes).alias("is_astray")).where("is_astray").isEmpty()
 
 
-def _footer_fields(spark: SparkSession, files: list[str]) -> DataFrame:
+def _missing(stored: StructType) -> Column:
+    """The declared fields that are not among the ``fields`` of a ``file``."""
+    absent = F.array_except(F.lit(stored.names), "fields")
+    # A field may also be in the name of a partition folder.
+    return F.array_except(absent, F.regexp_extract_all("file", F.lit(r"/(\w+)="))).alias("missing")
+
+
+def _footer_fields(files: DataFrame) -> DataFrame:
     def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places = map(FileSystem.from_uri, batch["file"].to_pylist())
             fields = [pq.read_schema(path, filesystem=system).names for system, path in places]
             yield batch.append_column("fields", pa.array(fields, pa.list_(pa.string())))
 
-    listed = spark.createDataFrame(pa.table({"file": files}))
-    return listed.mapInArrow(read_footers, "file string, fields array<string>")
+    return files.mapInArrow(read_footers, "file string, fields array<string>")
 
 
 def _json_keys(spark: SparkSession, location: Location) -> DataFrame:

@@ -2,10 +2,12 @@
 
 import json
 import os
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from rillway.cli import main
 from rillway.launcher import BATCH_BYTES_PER_CORE, JOBS, LaunchError, launch
@@ -15,7 +17,7 @@ from rillway.session import settings
 from rillway.sources.stored import read_output
 from rillway.sources.tables import TABLE_SCHEMAS, read_table, table_location
 from rillway.sources.topics import Location, SchemaMismatch
-from rillway.streaming.runner import finish
+from rillway.streaming.runner import await_batch, finish
 from rillway.streaming.state import OutOfOrder
 from tests.builders import arriving_files, coupon, purchase, record, table
 from tests.compare import rows_of
@@ -188,3 +190,43 @@ def test_the_command_line_runs_a_job_between_topics(spark, sample_dir, tmp_path)
     )
     published = spark.read.parquet(f"{tmp_path}/topics/vips")
     assert rows_of(published.select("topic").distinct()) == [("vips",)]
+
+
+@pytest.mark.parametrize("name", ["vip_filter", "vip_status_changes"])
+def test_a_running_job_stops_at_a_new_file_without_a_field(spark, tmp_path, progress, name):
+    def arrive(seq, *without):
+        rows = table(spark, CLIENT.schema, [record(seq, "Ann", 39, True, key=f"k{seq}")])
+        pq.write_table(rows.drop(*without).toArrow(), tmp_path / "arriving")
+        (tmp_path / "arriving").rename(tmp_path / "in" / f"{seq}.parquet")
+
+    (tmp_path / "in").mkdir()
+    inputs = {"clients": Location(f"{tmp_path}/in")}
+    outputs = dict.fromkeys(JOBS[name].outputs, f"{tmp_path}/out")
+    arrive(1)
+    finish(launch(spark, name, inputs, outputs, progress))
+    job = launch(spark, name, inputs, outputs, replace(progress, every="100 milliseconds"))
+    try:
+        arrive(2)
+        await_batch(job, 1)
+        arrive(3, "vip")
+        with pytest.raises(StreamingQueryException, match="3.parquet lacks declared fields: vip"):
+            job.awaitTermination(30)
+    finally:
+        job.stop()
+    assert rows_of(read_output(spark, f"{tmp_path}/out").select("seq")) == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_every_job_also_keeps_running_with_its_arrivals_checked(spark, awkward_dir, progress, name):
+    job = JOBS[name]
+    tables = {schema: table for table, schema in TABLE_SCHEMAS.items()}
+    schemas = {**job.streams, **job.tables}
+    inputs = {key: table_location(awkward_dir, tables[schema]) for key, schema in schemas.items()}
+    outputs = {key: f"{progress.folder}-{key}" for key in job.outputs}
+    running = launch(spark, name, inputs, outputs, replace(progress, every="100 milliseconds"))
+    try:
+        await_batch(running, 0)
+        assert running.isActive
+    finally:
+        running.stop()
+    assert all(any(Path(path).rglob("*.parquet")) for path in outputs.values())
