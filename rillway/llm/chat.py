@@ -104,9 +104,9 @@ LAYOUTS = (
 def gather_turns(rows: DataFrame) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into lists of canonical turns.
 
-    Returns ``conv_id``, ``part`` and ``turns``. A conversation is one row, unless it has more than
-    a task's share of all turns: then it is divided between turn numbers, and its parts ascend,
-    though not from 0. Their formatted texts, end to end, are that of the whole conversation.
+    Returns ``conv_id``, ``part`` and ``turns``. A conversation is one row, with a null ``part``,
+    unless it has more than a task's share of all turns. Then it is divided between turn numbers
+    into ascending parts, whose formatted texts, end to end, are that of the whole conversation.
 
     A null turn comes last, equal turns are ordered by role and text, and repeated rows stay. A null
     role or text becomes empty, and the rows with a null id are one conversation. Texts are taken
@@ -118,7 +118,9 @@ def gather_turns(rows: DataFrame) -> DataFrame:
         _turn(F.col("role"), F.col("text")).alias("said"),
     )
     in_order = F.sort_array(F.collect_list(F.struct("place", "said")))
-    parted = Slices.measure(placed, ["conv_id"], ["place"]).number(placed, "part")
+    slices = Slices.measure(placed, ["conv_id"], ["place"])
+    part = F.when(slices.is_hot(), F.col("slice"))
+    parted = slices.number(placed, "slice").withColumn("part", part)
     return parted.groupBy("conv_id", "part").agg(in_order["said"].alias("turns"))
 
 

@@ -152,7 +152,7 @@ def test_a_conversation_with_a_third_of_all_turns_is_formatted_in_parts(spark, a
     rows += [(conv_id, 0, "user", "Hi?") for conv_id in range(1200)]
     formatted = format_chat(gather_turns(turn_rows(spark, rows))).collect()
     parts = sorted(row for row in formatted if row.conv_id == -7)
-    assert len(formatted) - len(parts) == 1200
+    assert len(formatted) - len(parts) == sum(row.part is None for row in formatted) == 1200
     assert max(len(part.turns) for part in parts) < 100
     whole = "".join(f"{TURN_START}{role}\n{text}{TURN_END}\n" for role, text in turns)
     assert "".join(part.formatted for part in parts) == whole
