@@ -205,7 +205,7 @@ def live_join(
 
     def join_arrivals(batch: DataFrame, number: int) -> DataFrame:
         placed = batch.withColumn(EVENT, terms.event_ms()).select(*columns, place)
-        return _matched(records.admit(placed, number), terms.retention_ms, join)
+        return _matched(records.admit(placed, number, batch.is_cached), terms.retention_ms, join)
 
     return join_arrivals
 

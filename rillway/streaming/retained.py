@@ -78,6 +78,7 @@ class Arrivals:
     _new_days: Sequence[Day]
     _all_days: Sequence[Day]
     _records: StoredTable
+    _cached: DataFrame | None
 
     def new(self, topic: str) -> DataFrame:
         return self._within(topic, self.spans(topic), {self.number})
@@ -102,7 +103,12 @@ class Arrivals:
             return self._records.read_batches([])
         first, last = min(first for first, _ in spans), max(last for _, last in spans)
         wanted = (F.col("topic") == topic) & F.col(PLACE).between(first, last)
-        return self._records.read_batches(batches).where(wanted)
+        return self._read(batches).where(wanted)
+
+    def _read(self, batches: set[int]) -> DataFrame:
+        if self._cached is None or self.number not in batches:
+            return self._records.read_batches(batches)
+        return self._records.read_batches(batches - {self.number}).unionByName(self._cached)
 
 
 class RetainedRecords:
@@ -119,10 +125,15 @@ class RetainedRecords:
         self._notes = Notes(spark, progress.path("retained_days"))
         self._progress, self._topics, self._retention = progress, topics, retention
 
-    def admit(self, batch: DataFrame, number: int) -> Arrivals:
-        """Store a batch, list its late records, count them all, and move the horizon on."""
-        self._records.append(batch, number)
-        arrived = self._records.read_batches([number])
+    def admit(self, batch: DataFrame, number: int, is_cached: bool = False) -> Arrivals:
+        """Store a batch, list its late records, count them all, and move the horizon on.
+
+        A batch that ``is_cached`` is not read back from storage, unless an earlier attempt stored
+        it: that copy is the one which later batches will meet.
+        """
+        is_first_attempt = self._records.append(batch, number)
+        cached = batch if is_cached and is_first_attempt else None
+        arrived = self._records.read_batches([number]) if cached is None else cached
         old_horizon, old_days = _noted(self._notes, number - 1)
         is_late = F.col(PLACE) < old_horizon
         found = arrived.groupBy("topic", floor_div(F.col(PLACE), DAY_MS)).agg(
@@ -151,7 +162,7 @@ class RetainedRecords:
             self._late.append(arrived.where(is_late).drop(PLACE), number)
         self._notes.add(number, (horizon, all_days))
         self._progress.add_counts(batch.sparkSession, number, counts)
-        return Arrivals(number, old_horizon, horizon, new_days, all_days, self._records)
+        return Arrivals(number, old_horizon, horizon, new_days, all_days, self._records, cached)
 
 
 def late_records(spark: SparkSession, progress: Progress) -> DataFrame:

@@ -1,5 +1,7 @@
 """The coupon join: its window, its state, late records, and their repair."""
 
+from contextlib import nullcontext
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,10 +9,11 @@ from rillway.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
 from rillway.jobs import discounts as jobs
 from rillway.operators import skew
 from rillway.operators.interval import interval_join
+from rillway.operators.keyed import merge_topics
 from rillway.plans.discounts import AFTER_LAUNCH, EITHER_SIDE, discounted_purchases, is_on_time
 from rillway.queries.discounts import ON_TIME_DISCOUNTS_SQL
 from rillway.records import COUPON, PURCHASE
-from rillway.session import settings
+from rillway.session import cached, settings
 from rillway.sources.stored import read_output
 from rillway.sources.tables import read_topics
 from rillway.sources.topics import Location, stream_log
@@ -24,6 +27,7 @@ from tests.builders import (
     failing_after_write,
     failing_write,
     purchase,
+    record,
     table,
 )
 from tests.compare import assert_same_result, rows_of, run_sql
@@ -290,3 +294,42 @@ class TestLiveJoin:
             send([], [purchase(1, 1, sent_ms=now), purchase(2, broken, sent_ms=now)])
         send([], [purchase(3, 2, sent_ms=now)])
         assert pairs() == [(1, 1), (1, 3)]
+
+
+class TestLiveJoinOfCachedBatches:
+    @pytest.fixture
+    def offer(self, spark, progress):
+        """Join a batch after a restart; give its pairs and the stored batches that they read."""
+
+        def join_batch(number, coupons, purchases, hold=cached):
+            logs = {COUPON: coupons, PURCHASE: purchases}
+            topics = {each.topic: table(spark, each.schema, rows) for each, rows in logs.items()}
+            with hold(merge_topics(topics)) as batch:
+                found = jobs.live_join(spark, progress)(batch, number)
+                read = {file.split("/")[-2] for file in found.inputFiles()}
+                return rows_of(found.select("coupon_seq", "purchase_seq")), read
+
+        return join_batch
+
+    def test_only_earlier_batches_are_read_from_storage(self, offer):
+        assert offer(0, [coupon(1, 0)], [purchase(1, 0)]) == ([(1, 1)], set())
+        completed = [(1, 2), (2, 1), (2, 2)]
+        assert offer(1, [coupon(2, 0)], [purchase(2, 0)]) == (completed, {"batch=0"})
+
+    def test_a_retry_joins_what_its_first_attempt_stored(self, offer):
+        offer(0, [coupon(1, 0)], [purchase(1, 0)])
+        assert offer(0, [coupon(1, 0)], [purchase(2, 0)]) == ([(1, 1)], {"batch=0"})
+
+    @pytest.mark.parametrize("hold", [cached, nullcontext])
+    def test_null_repeated_and_late_records_count_as_without_a_cache(
+        self, spark, offer, progress, hold
+    ):
+        coupons = [coupon(1, 0), coupon(2, 0, product=None), coupon(3, 3 * DAY_MS)]
+        timeless = record(2, None, "lamp", "Desk lamp", 25.0)
+        purchases = [purchase(1, 0), purchase(1, 0), timeless, purchase(3, 3 * DAY_MS)]
+        assert offer(0, coupons, purchases, hold)[0] == [(1, 1), (1, 1), (3, 3)]
+        assert offer(1, [], [], hold)[0] == []
+        assert offer(2, [], [purchase(4, 1), purchase(5, 1, product=None)], hold)[0] == [(1, 4)]
+        assert rows_of(late_records(spark, progress).select("topic", "seq")) == [("purchase", 4)]
+        counts = progress.counts(spark, through=2)
+        assert (counts["coupons.skipped"], counts["purchases.skipped"]) == (1, 2)
