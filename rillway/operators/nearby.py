coupon_redemption_counts: shuffle the timeline before widening it

Symptom: Counting each coupon's purchases shuffled 66 MB for 0.03 GB of input.
Evidence: 52 MB of that was the timeline of coupons and purchases, where Spark built each row's offset and the two structs of the running maximum before the shuffle.
Fix: When a maximum is asked for, aggregate_nearby partitions the narrow rows first and builds those columns afterwards. The task count follows the session's shuffle partitions; hot keys are merged and divided as before.
Effect: at 1 GB of input CPU 316 -> 270 s, shuffle 0.81 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 12 -> 3 s, peak JVM execution memory of a task 470 -> 101 MB; at 6 GB of input CPU 907 -> 849 s, shuffle 4.91 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 503 -> 369 MB; with hot keys, at 1 GB of input CPU 314 -> 259 s, shuffle 0.79 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 12 -> 3 s, peak JVM execution memory of a task 470 -> 101 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rillway.operators.interval import CELL, JoinWindow, cell_of, cells_reached, is_placed
 from rillway.operators.skew import measure_lanes
+from rillway.session import shuffle_width
 
 # Partners near the edge of a cell are copied into its neighbour; wider cells mean fewer copies.
 _WINDOWS_PER_CELL = 4
@@ -99,13 +100,17 @@ def aggregate_nearby(
     lanes = measure_lanes([placed], [key, CELL])[0].limited_by(merged)
     asking = placed.withColumns({"_lane": lanes.pick(records.columns), "_asks": F.lit(True)})
     answering = merged.withColumn("_lane", lanes.every())
+    timeline = asking.unionByName(answering, allowMissingColumns=True)
+    if any(isinstance(measure, NearbyMax) for measure in measures.values()):
+        # Spark's own shuffle would come after the offset and the two structs of each maximum, and
+        # carry them. The number of tasks is given, or narrower rows would make for larger sorts.
+        timeline = timeline.repartition(shuffle_width(records.sparkSession), key, CELL, "_lane")
 
     offset_in_cell = F.expr(f"{time} % {width} + ({time} div {width} - {CELL}) * {width}")
     partition = f"{key}, {CELL}, _lane"
     results = [f"{measure.sql(partition)} AS `{name}`" for name, measure in measures.items()]
     return (
-        asking.unionByName(answering, allowMissingColumns=True)
-        .withColumn("_offset", offset_in_cell)
+        timeline.withColumn("_offset", offset_in_cell)
         .selectExpr(*records.columns, "_asks", *results)
         .where("_asks")
         .drop("_asks")

@@ -11,6 +11,7 @@ from rillway.operators import skew
 from rillway.operators.interval import interval_join
 from rillway.operators.keyed import merge_topics
 from rillway.plans.discounts import AFTER_LAUNCH, EITHER_SIDE, discounted_purchases, is_on_time
+from rillway.plans.offers import redemptions
 from rillway.queries.discounts import ON_TIME_DISCOUNTS_SQL
 from rillway.records import COUPON, PURCHASE
 from rillway.session import cached, settings
@@ -296,6 +297,21 @@ class TestLiveJoin:
         assert pairs() == [(1, 1), (1, 3)]
 
 
+def test_redemptions_keep_unusable_and_repeated_coupons(spark, either_scale):
+    def counted(coupons, purchases):
+        logs = table(spark, COUPON.schema, coupons), table(spark, PURCHASE.schema, purchases)
+        return rows_of(redemptions(*logs).drop("productid", "discount"))
+
+    coupons = [coupon(1, 0), coupon(1, 0), coupon(2, 0, product=""), coupon(3, 0, product=None)]
+    coupons += [record(4, None, "lamp", 10.0), record(5, -1, "lamp", None)]
+    purchases = [purchase(1, -1), purchase(2, 7), purchase(2, 7), purchase(3, -5, product="")]
+    purchases += [purchase(4, 0, product=None), record(5, None, "lamp", None, None)]
+    unusable = [(seq, 0, 0, None) for seq in (3, 4, 5)]
+    assert counted(coupons, purchases) == [(1, 3, 2, 7), (1, 3, 2, 7), (2, 1, 0, None), *unusable]
+    assert counted(coupons, []) == [(seq, 0, 0, None) for seq, *_ in coupons]
+    assert counted([], purchases) == []
+
+
 class TestLiveJoinOfCachedBatches:
     @pytest.fixture
     def offer(self, spark, progress):

@@ -75,6 +75,13 @@ def test_offer_reports_form_no_pairs(spark, sample_dir, query):
     assert not re.search("Join|Cartesian|Python", plan_of(query(spark, sample_dir)))
 
 
+def test_redemptions_build_their_window_inputs_after_the_shuffle(spark, awkward_dir, either_scale):
+    plan = plan_of(offers.coupon_redemption_counts(spark, awkward_dir), "formatted")
+    _, timeline = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", re.sub(r"#\d+L?", "", plan))
+    added = set(timeline.split(", ")) - {"seq", "productid", "timestamp_ms", "discount"}
+    assert added == {"_cell", "_lane", "_asks", "_sum_one", "_max_inverted_time"}
+
+
 def test_a_small_batch_reads_only_its_own_keys_of_the_state(spark, tmp_path):
     totals = UpsertTable(spark, str(tmp_path), lambda rows: sum_by_key(rows, ["key"]))
     for batch, keys in enumerate([spark.range(50_000), spark.range(7, 9)]):
