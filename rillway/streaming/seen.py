@@ -6,14 +6,19 @@ and then drops late records that it has never seen. A table on shared storage do
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
+from rillway.sources.files import Folder
 from rillway.sources.stored import Part, StoredTable
 
+# The hidden file in which a part keeps its range.
+_RANGE = "_range"
+
 
 class SeenRows(StoredTable):
     """An append-only table that tells which rows of a batch it has never held.
@@ -35,7 +40,17 @@ class SeenRows(StoredTable):
         self._identity = identity
         self._column = F.col(clustered_by)
         self._is_time = isinstance(schema[clustered_by].dataType, TimestampType)
-        self._ranges: dict[str, tuple[int, int] | None] = {}
+        self._ranges: dict[str, Sequence[int] | None] = {}
+
+    def append(self, rows: DataFrame, batch: int | None = None) -> bool:
+        """Add ``rows``. A batch's range is saved with it, so that no later run scans for it."""
+        observed = Observation()
+        written = super().append(rows.observe(observed, *self._ends()), batch)
+        if written and batch is not None:
+            low, high = observed.get.values()
+            part = Folder(self._spark, *self.batch_folders([batch]))
+            part.write_text(_RANGE, json.dumps(None if low is None else (low, high)))
+        return written
 
     def unseen(self, rows: DataFrame, batch: int) -> DataFrame:
         """Those of ``rows`` whose identity no earlier batch stored. Null equals null."""
@@ -43,6 +58,7 @@ class SeenRows(StoredTable):
         low, high = rows.agg(*self._ends()).first() if earlier else (None, None)
         if low is None:
             return rows
+        self._recall([part for part in earlier if part.name not in self._ranges])
         self._measure([part for part in earlier if part.name not in self._ranges])
         near = [
             part
@@ -59,6 +75,12 @@ class SeenRows(StoredTable):
         position = F.unix_micros(self._column) if self._is_time else self._column
         return F.min(position), F.max(position)
 
+    def _recall(self, parts: Sequence[Part]) -> None:
+        """Note the saved ranges. A part has none if it was compacted, or a crash came first."""
+        for part in parts:
+            if self._folder.exists(saved := f"{self._places[part]}/{_RANGE}"):
+                self._ranges[part.name] = json.loads(self._folder.read_text(saved))
+
     def _measure(self, parts: Sequence[Part]) -> None:
         """Note the range of each part, or None if it is empty. Parts never change."""
         part_name = F.element_at(F.split("_metadata.file_path", "/"), -2)
