@@ -7,6 +7,7 @@ from dataclasses import replace
 from urllib.parse import unquote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -37,7 +38,7 @@ def check_every_file(spark: SparkSession, location: Location, schema: StructType
         present = _filled_fields(spark, location, stored)
 
     suspects = present.select("file", _missing(stored)).where("size(missing) > 0")
-    for file, names in suspects.toLocalIterator():
+    for file, names in suspects.collect():
         if location.format == "json":
             raise SchemaMismatch(f"{file} lacks declared fields: {', '.join(names)}")
         # A column that is all null looks like an absent one until the file's schema is read.
@@ -77,15 +78,20 @@ def checking_arrivals(
 def arrived_in_order(spark: SparkSession, location: Location, schema: StructType) -> bool:
     """Whether each present file is newer than those with a lower ``seq``, and overlaps none.
 
-    A stream takes files by age, so it can then be cut anywhere. Only ``seq`` is read, and only a
-    row per file is sorted.
+    A stream takes files by age, so it can then be cut anywhere. Parquet files are judged by their
+    footers, where Arrow can reach them; of others only ``seq`` is read. A row per file is sorted.
     """
     stored = location.stored_schema(StructType([schema["seq"]]))
     rows = spark.read.load(location.path, location.provider, stored, **location.options)
-    seq, age = stored.names[0], F.col("_metadata.file_modification_time").alias("arrival")
-    files = rows.groupBy("_metadata.file_path", age).agg(
-        F.min(seq).alias("first"), F.max(seq).alias("last")
-    )
+    seq, paths = stored.names[0], rows.inputFiles()
+    one = "".join(paths[:1])
+    if location.format == "parquet" and one.startswith(_ARROW_SCHEMES) and f"/{seq}=" not in one:
+        files = _footer_ranges(spark.createDataFrame(pa.table({"file": paths})), seq)
+    else:
+        age = F.col("_metadata.file_modification_time").alias("arrival")
+        files = rows.groupBy("_metadata.file_path", age).agg(
+            F.min(seq).alias("first"), F.max(seq).alias("last")
+        )
     in_log = Window.orderBy("first")
     overlaps = F.lag("last").over(in_log) >= F.col("first")
     overtakes = F.lag("arrival").over(in_log) >= F.col("arrival")
@@ -109,6 +115,35 @@ def _footer_fields(files: DataFrame) -> DataFrame:
     return files.mapInArrow(read_footers, "file string, fields array<string>")
 
 
+def _footer_ranges(files: DataFrame, column: str) -> DataFrame:
+    """Per file with rows: its ``arrival`` in milliseconds, and the two ends of an integer column.
+
+    The column itself is read only in row groups that were written without statistics.
+    """
+
+    def ends_in(file: pq.ParquetFile) -> Iterator[int | None]:
+        for index in range(file.num_row_groups):
+            group = file.metadata.row_group(index)
+            chunks = map(group.column, range(group.num_columns))
+            for known in (chunk.statistics for chunk in chunks if chunk.path_in_schema == column):
+                if known and known.has_min_max:
+                    yield from (known.min, known.max)
+                else:
+                    yield from pc.min_max(file.read_row_group(index, [column])[0]).as_py().values()
+
+    def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema(dict.fromkeys(["arrival", "first", "last"], pa.int64()))
+        for uri in (uri for batch in batches for uri in batch["file"].to_pylist()):
+            system, path = FileSystem.from_uri(uri)
+            with pq.ParquetFile(path, filesystem=system) as file:
+                if file.metadata.num_rows:
+                    ends = [end for end in ends_in(file) if isinstance(end, int)] or [None]
+                    arrival = system.get_file_info(path).mtime_ns // 1_000_000
+                    yield pa.record_batch([[arrival], [min(ends)], [max(ends)]], schema=schema)
+
+    return files.mapInArrow(read_ranges, "arrival long, first long, last long")
+
+
 def _json_keys(spark: SparkSession, location: Location) -> DataFrame:
     keys = F.explode(F.json_object_keys("value")).alias("key")
     lines = spark.read.options(**location.options).text(location.path)

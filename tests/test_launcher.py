@@ -5,6 +5,7 @@ import os
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,6 +15,7 @@ from rillway.launcher import BATCH_BYTES_PER_CORE, JOBS, LaunchError, launch
 from rillway.queries import catalogue
 from rillway.records import CLIENT, COUPON, PURCHASE, SONG
 from rillway.session import settings
+from rillway.sources.inspection import arrived_in_order, check_every_file
 from rillway.sources.stored import read_output
 from rillway.sources.tables import TABLE_SCHEMAS, read_table, table_location
 from rillway.sources.topics import Location, SchemaMismatch
@@ -230,3 +232,53 @@ def test_every_job_also_keeps_running_with_its_arrivals_checked(spark, awkward_d
     finally:
         running.stop()
     assert all(any(Path(path).rglob("*.parquet")) for path in outputs.values())
+
+
+class TestChecksAtLaunch:
+    @pytest.fixture
+    def write(self, tmp_path):
+        """Write a log of one file for each list of positions, each a second after the last."""
+
+        def write_files(*files, damaged=False, **options):
+            for arrival, positions in enumerate(files):
+                path = tmp_path / f"part {arrival}.parquet"
+                rows = pa.table({"seq": pa.array(positions, pa.int64())})
+                pq.write_table(rows, path, row_group_size=2, **options)
+                if damaged:
+                    # Damage to the first page, made up for the test, so that a scan fails.
+                    path.write_bytes(b"PAR1" + bytes(16) + path.read_bytes()[20:])
+                os.utime(path, (10**9 + arrival,) * 2)
+            return Location(str(tmp_path))
+
+        return write_files
+
+    def test_the_order_of_parquet_files_is_read_from_their_footers(self, spark, write):
+        assert arrived_in_order(spark, write([1, 2], [3, 4], damaged=True), SONG.schema)
+
+    @pytest.mark.parametrize("statistics", [True, False])
+    @pytest.mark.parametrize(
+        "files, in_order",
+        [
+            ([], True),
+            ([[2, 0, 0], [], [None, None, 3]], True),
+            ([[1, 2, 3], [3, 4]], False),
+            ([[1, 2, 9], [3, 4]], False),
+            ([[3, 4], [1, 2]], False),
+            ([[1, 2], [None]], False),
+        ],
+    )
+    def test_order_with_empty_files_nulls_and_repeats(
+        self, spark, write, files, in_order, statistics
+    ):
+        log = write(*files, write_statistics=statistics)
+        assert arrived_in_order(spark, log, SONG.schema) == in_order
+
+    def test_the_fields_of_all_files_are_checked_in_one_job(self, spark, write):
+        log, jobs = write([1], [2], [3], [4]), spark.sparkContext.statusTracker()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", log.path)
+        try:
+            check_every_file(spark, log, SONG.schema[:1])
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        assert len(jobs.getJobIdsForGroup(log.path)) == 1
